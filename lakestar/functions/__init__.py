@@ -1 +1,4 @@
-"""Column builders. All of them are native Spark expressions."""
+"""Column builders. All of them are native Spark expressions.
+
+Every step in building a column is a call into the JVM, so the builders that most jobs use are cached.
+"""

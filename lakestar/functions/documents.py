@@ -2,10 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column that holds a row's parsed JSON object.
+DOCUMENT = "document"
+# The type of an object whose fields are not known beforehand.
+ANY_FIELDS = "map<string, variant>"
+
 _END_MARK = "_lakestar_end_of_text"
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
@@ -16,28 +22,29 @@ _STRICT_JSON = {
 
 # A JSON number, or a JSON string of digits with an optional minus.
 _COUNT_JSON = r'^(?:-?\d|"-?\d+"\z)'
-# A date, or a date and time with optional fraction and zone. The group is the part before the zone.
-_ISO_TIME = (
-    r"^((?!0000)\d{4}-\d\d-\d\d(?:\z|T\d\d:\d\d:\d\d(?:\.\d+)?))"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
-)
+# A date, or a date and time with an optional fraction: in UTC, and with an offset from UTC.
+_DATE, _CLOCK = r"^(?!0000)\d{4}-\d\d-\d\d", r"T\d\d:\d\d:\d\d(?:\.\d+)?"
+_UTC_TIME = rf"{_DATE}(?:{_CLOCK}Z?)?\z"
+_OFFSET_TIME = rf"({_DATE}{_CLOCK})([+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
-def parse_enveloped(text: Column, object_type: str) -> Column:
-    """Parse ``text`` as ``object_type`` inside an envelope; ``sole_object`` takes it out again.
+@cache
+def parse_enveloped(text: str, parsed_type: str) -> Column:
+    """Parse the column ``text`` as ``parsed_type`` inside an envelope; ``sole_object`` takes it out again.
 
     Spark's JSON functions stop after the first value and overlook whatever follows it. Here the text becomes
     the first element of an array that ends in a mark, and the mark comes out second only if the text is
     exactly one value.
     """
     enveloped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    return F.from_json(enveloped, f"items array<{object_type}>, damaged string", _STRICT_JSON)
+    return F.from_json(enveloped, f"items array<{parsed_type}>, damaged string", _STRICT_JSON)
 
 
-def sole_object(envelope: Column) -> Column:
-    """The parsed object, or null if the text was anything but exactly one valid JSON object."""
-    items = envelope["items"]
-    return F.when(envelope["damaged"].isNull() & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
+@cache
+def sole_object(envelope: str) -> Column:
+    """The object in the column ``envelope``, or null if the text was anything but exactly one valid JSON object."""
+    items, damaged = F.col(envelope)["items"], F.col(envelope)["damaged"]
+    return F.when(damaged.isNull() & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
 
 
 def to_count(value: Column) -> Column:
@@ -47,10 +54,10 @@ def to_count(value: Column) -> Column:
 
 def to_time(text: Column) -> Column:
     """ISO-8601 text as a UTC time; null if it is no valid date or date and time."""
-    local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    ending = F.substring(text, -6, 6)
-    has_offset = ending.startswith("+") | (ending.startswith("-") & ending.contains(":"))
-    return F.when(has_offset, local - ending.try_cast("interval hour to minute")).otherwise(local)
+    in_utc = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+    local, offset = (F.regexp_extract(text, _OFFSET_TIME, group) for group in (1, 2))
+    shifted = local.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
+    return F.when(text.rlike(_UTC_TIME), in_utc).when(text.rlike(_OFFSET_TIME), shifted)
 
 
 def to_text_list(value: Column) -> Column:
@@ -98,23 +105,22 @@ class Field:
     name: str
     kind: Kind
 
-    def is_missing(self, document: Column) -> Column:
-        """Whether the field is absent or JSON null."""
-        return document[self.name].cast("string").isNull()
+    def is_missing(self) -> Column:
+        """Whether the field is absent from the row's document, or JSON null."""
+        return F.col(DOCUMENT)[self.name].cast("string").isNull()
 
-    def converted(self, document: Column) -> Column:
-        """The typed value; null if it is missing or unreadable."""
-        return self.kind.convert(document[self.name])
+    def converted(self) -> Column:
+        """The typed value in the row's document; null if it is missing or unreadable."""
+        return self.kind.convert(F.col(DOCUMENT)[self.name])
 
-    def read(self, document: Column) -> Column:
-        """The output column: the typed value, else the fallback of its kind."""
-        value = self.converted(document)
-        if self.kind.fallback is not None:
-            value = F.coalesce(value, F.lit(self.kind.fallback))
-        return value.alias(self.column)
 
-
-ANY_FIELDS = "map<string, variant>"
+@cache
+def output_column(field: Field) -> Column:
+    """The field under its column's name: the typed value, else the fallback of its kind."""
+    value = field.converted()
+    if field.kind.fallback is not None:
+        value = F.coalesce(value, F.lit(field.kind.fallback))
+    return value.alias(field.column)
 
 
 def object_type(*fields: Field) -> str:

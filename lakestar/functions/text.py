@@ -16,6 +16,11 @@ def tag_set(tags: Column | str) -> Column:
     return F.array_except(tags, F.array(F.lit(""), F.lit(None)))
 
 
+def tag_kind(tag: Column) -> Column:
+    """The text before a tag's first colon, such as ``license``; ``plain`` if it has no colon."""
+    return F.when(tag.contains(":"), F.substring_index(tag, ":", 1)).otherwise("plain")
+
+
 def tag_target(tag: Column, kind: str) -> Column:
     """What a tag of the form ``<kind>:<target>`` points at; null for any other tag."""
     prefix = f"{kind}:"

@@ -4,7 +4,7 @@ Every time in the warehouse is a UTC wall-clock ``timestamp_ntz``, so no result
 session or of the machine.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,15 +15,29 @@ def naive_utc(value: datetime) -> datetime:
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """The dates from ``first`` through ``last``."""
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
 def time_literal(value: datetime) -> Column:
+    """A Python time as a constant column."""
     return F.lit(naive_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def date_literal(value: date) -> Column:
+    """A Python date as a constant column."""
     return F.lit(value.isoformat()).cast("date")
 
 
+def utc_now() -> Column:
+    """The time at which the query, or the batch of a stream, started."""
+    since_epoch = F.unix_micros(F.current_timestamp())
+    return F.timestamp_add("MICROSECOND", since_epoch, time_literal(datetime(1970, 1, 1)))
+
+
 def day_of(time: str) -> Column:
+    """The UTC date of a time column."""
     return F.col(time).cast("date")
 
 
@@ -38,6 +52,7 @@ def week_start(day: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the month of ``day``."""
     return F.trunc(day, "month")
 
 

@@ -3,33 +3,27 @@
 import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import KW_ONLY, dataclass
 from datetime import date, datetime, timedelta
-from functools import cache
-from typing import Protocol
+from functools import reduce
+from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import date_literal, hours_between, time_literal
+from lakestar.operators.counting import count_by_number
 from lakestar.operators.joins import lookup, union_all
+from lakestar.sources.tables import Tables
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 WARN_AFTER_HOURS, ERROR_AFTER_HOURS = 24, 48
 
-Read = Callable[[str], DataFrame]
-
 _log = logging.getLogger(__name__)
 
 
-class Tables(Protocol):
-    """Anything that gives a table for a name: a dict, ``Inputs`` or a ``Warehouse``."""
-
-    def __getitem__(self, name: str, /) -> DataFrame: ...
-
-
 @dataclass(frozen=True)
 class Check(ABC):
     """A test of one column. ``reason``, if given, is attached to the violating rows."""
@@ -41,12 +35,17 @@ class Check(ABC):
     severity: str = ERROR
     reason: str | None = None
 
+    def needs(self) -> list[tuple[str, str]]:
+        """The tables and columns that the check reads."""
+        return [(self.table, self.column)]
+
     def violations(self, tables: Tables) -> DataFrame:
-        rows = self.find(tables.__getitem__)
+        """The rows behind the check's failures, for whoever has to fix them."""
+        rows = self.find(tables)
         return rows.withColumn("failure_reason", F.lit(self.reason)) if self.reason else rows
 
     @abstractmethod
-    def find(self, read: Read) -> DataFrame:
+    def find(self, tables: Tables) -> DataFrame:
         """One row for each failure."""
 
 
@@ -58,8 +57,8 @@ class RowCheck(Check):
     def fails(self) -> Column:
         """The condition under which a row violates the check."""
 
-    def find(self, read: Read) -> DataFrame:
-        return read(self.table).where(self.fails())
+    def find(self, tables: Tables) -> DataFrame:
+        return tables[self.table].where(self.fails())
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -99,24 +98,30 @@ class Unique(Check):
 
     name: str = "unique"
 
-    def find(self, read: Read) -> DataFrame:
-        values = read(self.table).where(F.col(self.column).isNotNull()).groupBy(self.column)
+    def find(self, tables: Tables) -> DataFrame:
+        values = tables[self.table].where(F.col(self.column).isNotNull()).groupBy(self.column)
         return values.agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Relationship(Check):
-    """Every non-null value occurs in the table ``parent``, in ``parent_column`` or the column of the same name."""
+    """Every non-null value occurs in ``parent_column`` of the table ``parent``.
+
+    If very many rows can share a value, ``spread_by`` should name a column in which such rows differ.
+    """
 
     name: str = "relationships"
     parent: str
-    parent_column: str | None = None
+    parent_column: str
+    spread_by: str = "*"
+
+    def needs(self) -> list[tuple[str, str]]:
+        return [(self.table, self.column), (self.parent, self.parent_column)]
 
-    def find(self, read: Read) -> DataFrame:
-        children = read(self.table).where(F.col(self.column).isNotNull())
-        parents = read(self.parent).select(F.col(self.parent_column or self.column).alias(self.column))
-        hashed = children.withColumn("_row_hash", F.xxhash64("*"))
-        return lookup(hashed, parents, self.column, "_row_hash", "left_anti").select(*children.columns)
+    def find(self, tables: Tables) -> DataFrame:
+        children = tables[self.table].where(F.col(self.column).isNotNull())
+        parents = tables[self.parent].select(self.parent_column).toDF(self.column)
+        return lookup(children, parents, self.column, self.spread_by, "left_anti").select(*children.columns)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -127,9 +132,9 @@ class Recency(Check):
     on_day: date
     max_age_days: int
 
-    def find(self, read: Read) -> DataFrame:
+    def find(self, tables: Tables) -> DataFrame:
         oldest_allowed = date_literal(self.on_day - timedelta(self.max_age_days))
-        newest = read(self.table).agg(F.max(self.column).alias("newest"))
+        newest = tables[self.table].agg(F.max(self.column).alias("newest"))
         return newest.where(F.col("newest").isNull() | (F.col("newest").cast("date") < oldest_allowed))
 
 
@@ -141,49 +146,69 @@ def select_checks(checks: Iterable[Check], tables: Collection[str] = (), names:
 def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check: ``table_name``, ``check_name``, ``column_name``, ``severity``, ``failures``, ``status``.
 
-    No check stops another. One whose table or column is missing gets null failures and the status ``error``.
+    All checks are counted in one query, and none stops another. One whose table or column is missing gets null
+    failures and the status ``error``.
     """
     if not checks:
         raise ValueError("there are no checks to run")
-    read = cache(tables.__getitem__)
-    row_checks = defaultdict(list)
-    results = []
-    for check in checks:
-        try:
-            violations = check.find(read)
-        except (AnalysisException, FileNotFoundError, KeyError) as problem:
-            _log.error("cannot run %s on %s.%s: %s", check.name, check.table, check.column, problem)
-            results.append(_tally(spark.range(0), {check: F.lit(None).cast("bigint")}))
-            continue
+    found = _readable(tables, {table for check in checks for table, _ in check.needs()})
+    runnable = {number: check for number, check in enumerate(checks) if _can_run(check, found)}
+    labels = [(check.table, check.name, check.column, check.severity) for check in checks]
+    counted = count_by_number(spark, labels, _failures(runnable, found))
+    return counted.withColumn("failures", F.when(F.col("number").isin(list(runnable)), F.col("count"))).selectExpr(
+        "labels[0] AS table_name",
+        "labels[1] AS check_name",
+        "labels[2] AS column_name",
+        "labels[3] AS severity",
+        "failures",
+        f"CASE WHEN failures = 0 THEN '{PASS}' WHEN failures > 0 THEN severity ELSE '{ERROR}' END AS status",
+    )
+
+
+def _readable(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
+    found = {}
+    for name in names:
+        with suppress(FileNotFoundError, KeyError):
+            found[name] = tables[name]
+    return found
+
+
+def _can_run(check: Check, tables: Mapping[str, DataFrame]) -> bool:
+    for table, column in check.needs():
+        if table not in tables or column not in tables[table].columns:
+            _log.error("cannot run %s on %s: %s.%s is missing", check.name, check.table, table, column)
+            return False
+    return True
+
+
+def _failures(checks: Mapping[int, Check], tables: Tables) -> Iterator[DataFrame]:
+    """Frames that together hold a check's number once for each of its failures."""
+    row_checks = defaultdict(dict)
+    for number, check in checks.items():
         if isinstance(check, RowCheck):
-            row_checks[check.table].append(check)
+            row_checks[check.table][number] = check.fails()
         else:
-            results.append(_tally(violations, {check: F.count("*")}))
-    for table, own in row_checks.items():
-        results.append(_tally(read(table), {check: F.count_if(check.fails()) for check in own}))
-    failures = F.col("failures")
-    status = F.when(failures == 0, PASS).when(failures > 0, F.col("severity")).otherwise(ERROR)
-    return union_all(results).select(F.inline("results")).withColumn("status", status)
-
-
-def _tally(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.severity).alias("severity"),
-            count.alias("failures"),
-        )
-        for check, count in failures.items()
-    ]
-    return rows.agg(F.array(*results).alias("results"))
-
-
-def worst_status(results: DataFrame) -> str:
-    """The gravest ``status`` in the results of checks or of ``freshness``."""
-    found = results.agg(F.collect_set("status")).first()[0]
-    return next((status for status in (ERROR, WARN) if status in found), PASS)
+            yield check.find(tables).select(F.lit(number))
+    for table, conditions in row_checks.items():
+        failed = F.array_compact(F.array(*(F.when(fails, number) for number, fails in conditions.items())))
+        yield tables[table].where(reduce(or_, conditions.values())).select(F.explode(failed))
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """The ``results`` of checks or of ``freshness``, and the gravest ``status`` among them."""
+
+    status: str
+    results: DataFrame
+
+
+def report(results: DataFrame) -> Outcome:
+    """Log each result that is not a pass, and sum them up. There is only one row per check or table."""
+    failed = results.where(F.col("status") != PASS).collect()
+    for row in failed:
+        _log.warning("check did not pass: %s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    found = {row.status for row in failed}
+    return Outcome(next((status for status in (ERROR, WARN) if status in found), PASS), results)
 
 
 def staleness_status(

@@ -1,0 +1,19 @@
+"""Counting many things in one query."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def count_by_number(spark: SparkSession, labels: Sequence[Sequence[str]], numbers: Iterable[DataFrame]) -> DataFrame:
+    """For each entry of ``labels``, how often its index occurs in the one-column frames ``numbers``.
+
+    Returns ``number``, ``labels`` and ``count``, which may be 0. All frames share a single aggregation, where a
+    count of each would take a shuffle of its own.
+    """
+    every_number_once = spark.range(len(labels), numPartitions=1).toDF("number")
+    counted = reduce(DataFrame.union, numbers, every_number_once).groupBy("number")
+    own_labels = F.lit([list(entry) for entry in labels])[F.col("number")]
+    return counted.agg(own_labels.alias("labels"), (F.count("*") - 1).alias("count"))

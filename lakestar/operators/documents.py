@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.functions.documents import Field, object_type, parse_enveloped, sole_object
+from lakestar.functions.documents import DOCUMENT, Field, object_type, output_column, parse_enveloped, sole_object
 
 
 def with_document(rows: DataFrame, text_column: str, parsed_type: str) -> DataFrame:
@@ -12,12 +12,11 @@ def with_document(rows: DataFrame, text_column: str, parsed_type: str) -> DataFr
     The value comes out of a one-element generator. Spark cannot push a filter through that, and so cannot copy
     the parse into the filter: each text is parsed once, whatever is done with the result.
     """
-    parsed = rows.withColumn("_envelope", parse_enveloped(F.col(text_column), parsed_type))
-    return parsed.withColumn("document", F.explode(F.array(sole_object(F.col("_envelope"))))).drop("_envelope")
+    parsed = rows.withColumn("_envelope", parse_enveloped(text_column, parsed_type))
+    return parsed.withColumn(DOCUMENT, F.explode(F.array(sole_object("_envelope")))).drop("_envelope")
 
 
 def with_fields(rows: DataFrame, *fields: Field, text_column: str = "raw_data") -> DataFrame:
-    """Add one typed column for each field. A text that is no JSON object has no fields."""
-    document = F.col("document")
+    """Add one typed column for each field, with one parse. A text that is no JSON object has no fields."""
     parsed = with_document(rows, text_column, object_type(*fields))
-    return parsed.select("*", *(field.read(document) for field in fields)).drop("document")
+    return parsed.select("*", *map(output_column, fields)).drop(DOCUMENT)

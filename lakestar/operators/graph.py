@@ -116,19 +116,26 @@ def _least_neighbours(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Add ``score``, the PageRank of each ``node`` over edges with ``source``, ``target`` and ``weight``.
 
-    Scores start equal, and a node without outgoing edges gives its score to all. Whatever does not flow along
-    an edge is thus shared evenly, so a step need only store the inflows; the even share is a single number.
+    Scores start equal, and a node without outgoing edges gives its score to all. A score is thus an even share,
+    which is the same number for all nodes, plus the damped inflow along edges. What the even share sends along
+    edges is summed once, so the steps need only the edges of nodes that have an inflow themselves.
     """
     node_count = max(nodes.count(), 1)
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     weighed = lookup(edges, out_weights, "source", "target", "inner")
-    share = F.col("weight") / F.col("out_weight")
-    links = spill(weighed.select(F.col("source").alias("node"), "target", share.alias("share")))
+    shares = spill(weighed.selectExpr("source AS node", "target", "weight / out_weight AS share"))
+    targets = spill(shares.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("even_shares")))
+    links = spill(
+        lookup(shares, targets, "node", "target", "left_semi")
+        .withColumn("even_shares", F.lit(0.0))
+        .unionByName(targets.withColumns({"target": F.col("node"), "share": F.lit(0.0)}))
+    )
 
-    inflows = links.limit(0).select("node", F.col("share").alias("inflow"))
-    score = F.lit(1 / node_count)
+    even, inflows = 1 / node_count, targets.select("node", F.lit(0.0).alias("inflow"))
     for _ in range(iterations):
-        flows = lookup(links, inflows, "node", "target").groupBy(F.col("target").alias("node"))
-        inflows, flowed = _step(flows.agg(F.sum(score * F.col("share")).alias("inflow")), F.sum("inflow"))
-        score = (1 - damping * (flowed or 0)) / node_count + damping * F.zeroifnull("inflow")
+        flow = even * F.col("even_shares") + damping * F.col("inflow") * F.col("share")
+        flows = lookup(links, inflows, "node", "target", "inner").groupBy(F.col("target").alias("node"))
+        inflows, flowed = _step(flows.agg(F.sum(flow).alias("inflow")), F.sum("inflow"))
+        even = (1 - damping * (flowed or 0)) / node_count
+    score = even + damping * F.zeroifnull("inflow")
     return nodes.join(inflows, "node", "left").withColumn("score", score).drop("inflow")

@@ -1,5 +1,6 @@
 """Keyed upserts and watermark-driven incremental loads."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -10,6 +11,8 @@ from lakestar.functions.times import time_literal
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import NULL_PARTITION, Table
 
+_log = logging.getLogger(__name__)
+
 
 class RepeatedKeyError(ValueError):
     """A batch holds a key more than once, so it is unclear which row should be stored."""
@@ -91,11 +94,14 @@ def load_incrementally(
 
     A candidate is new if its time is later than the greatest stored time minus ``lookback``. That bound is
     passed to ``candidates`` (``None`` when everything is wanted), which may use it to read less. A table that
-    exists but holds no time has no bound and takes nothing until it is fully refreshed. If the table is
-    partitioned, it must be by the date of ``time_column``.
+    exists but holds no time has no bound and takes only new columns until it is fully refreshed. If the table
+    is partitioned, it must be by the date of ``time_column``.
     """
     if full_refresh or not table.exists():
         table.overwrite(candidates(None))
     elif watermark := high_watermark(table, time_column):
         since = watermark - min(lookback, watermark - datetime.min)
         merge_into(table, candidates(since).where(F.col(time_column) > time_literal(since)), key, insert_only)
+    else:
+        _log.warning("%s holds no %s and takes no rows until it is fully refreshed", table.path, time_column)
+        table.append(candidates(None).limit(0))

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.functions.documents import ANY_FIELDS, COUNT, Field, json_type, object_type
+from lakestar.functions.documents import ANY_FIELDS, COUNT, DOCUMENT, Field, json_type, object_type
 from lakestar.functions.times import day_of, hours_between, midnight_after
 from lakestar.operators.calendar import each_day
 from lakestar.operators.checks import staleness_status
@@ -30,25 +30,26 @@ def _all_rows(feeds: Feeds) -> DataFrame:
 
 def rows_with_bad_values(feeds: Feeds) -> DataFrame:
     """The raw rows in which staging would default or drop something, each with its list of ``findings``."""
-    document = F.col("document")
+    values = (staging.DOWNLOADS, staging.LIKES, staging.CREATED, staging.UPDATED)
+    rows = _all_rows({feed: _with_findings(raw, staging.FEED_KEYS[feed], *values) for feed, raw in feeds.items()})
+    return rows.where(F.size("findings") > 0)
 
-    def finding(name: str, problem: Column) -> Column:
-        return F.struct(F.lit(name).alias("field_name"), problem.alias("problem"))
 
-    def examined(raw: DataFrame, *fields: Field) -> DataFrame:
-        in_fields = F.array(*(finding(field.name, _problem(field, document)) for field in fields))
-        candidates = F.when(document.isNull(), F.array(finding("raw_data", F.lit("unreadable")))).otherwise(in_fields)
-        findings = F.filter(candidates, lambda candidate: candidate["problem"].isNotNull())
-        return with_document(raw, "raw_data", object_type(*fields)).withColumn("findings", findings).drop("document")
+def _with_findings(raw: DataFrame, *fields: Field) -> DataFrame:
+    in_fields = F.array(*(_finding(field.name, _problem(field)) for field in fields))
+    in_text = F.array(_finding("raw_data", F.lit("unreadable")))
+    candidates = F.when(F.col(DOCUMENT).isNull(), in_text).otherwise(in_fields)
+    findings = F.filter(candidates, lambda candidate: candidate["problem"].isNotNull())
+    return with_document(raw, "raw_data", object_type(*fields)).withColumn("findings", findings).drop(DOCUMENT)
 
-    values = (staging.DOWNLOADS, staging.LIKES, staging.CREATED, staging.UPDATED)
-    rows = _all_rows({feed: examined(raw, staging.FEED_KEYS[feed], *values) for feed, raw in feeds.items()})
-    return rows.where(F.size("findings") > 0)
+
+def _finding(field_name: str, problem: Column) -> Column:
+    return F.struct(F.lit(field_name).alias("field_name"), problem.alias("problem"))
 
 
-def _problem(field: Field, document: Column) -> Column:
-    value = field.converted(document)
-    problem = F.when(field.is_missing(document), "missing").when(value.isNull(), "unreadable")
+def _problem(field: Field) -> Column:
+    value = field.converted()
+    problem = F.when(field.is_missing(), "missing").when(value.isNull(), "unreadable")
     return problem.when(value < 0, "negative") if field.kind is COUNT else problem
 
 
@@ -103,8 +104,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def field_inventory(feeds: Feeds) -> DataFrame:
     """Every top-level field and JSON type that a feed has sent, how often, and when first and last."""
-    objects = with_document(_all_rows(feeds), "raw_data", ANY_FIELDS).where(F.col("document").isNotNull())
-    fields = objects.select("feed", "ingested_at", F.posexplode_outer("document").alias("index", "field_name", "value"))
+    objects = with_document(_all_rows(feeds), "raw_data", ANY_FIELDS).where(F.col(DOCUMENT).isNotNull())
+    fields = objects.select("feed", "ingested_at", F.posexplode_outer(DOCUMENT).alias("index", "field_name", "value"))
     # Each object is counted at its first field. An empty object has one row without a field for that.
     kinds = checkpoint(
         fields.groupBy("feed", "field_name", json_type(F.col("value")).alias("json_type")).agg(
@@ -147,6 +148,29 @@ def reconcile_staging(raw: DataFrame, min_downloads: int = staging.MIN_DOWNLOADS
     )
 
 
+def stale_models(raw: DataFrame, min_downloads: int = staging.MIN_DOWNLOADS) -> DataFrame:
+    """The staged models whose record was fetched before another of theirs, because its file was loaded late.
+
+    ``latest_downloads`` is the greatest count of the latest fetch. Records without a fetch stamp prove nothing.
+    """
+    records = staging.keyed(raw, [staging.MODEL_ID], [staging.FETCHED, staging.DOWNLOADS])
+    fetch = ("fetched_at", "downloads_count")
+    models = records.groupBy("model_id").agg(
+        staging.newest_raw_row(*fetch).alias("staged"), F.max(F.struct(*fetch)).alias("latest")
+    )
+    staged, latest = F.col("staged"), F.col("latest")
+    is_stale = (staged["downloads_count"] >= min_downloads) & (staged["fetched_at"] < latest["fetched_at"])
+    return models.where(is_stale).select(
+        "model_id",
+        "staged.source_file",
+        staged["fetched_at"].alias("staged_fetched_at"),
+        latest["fetched_at"].alias("latest_fetched_at"),
+        hours_between(staged["fetched_at"], latest["fetched_at"]).alias("hours_behind"),
+        staged["downloads_count"].alias("staged_downloads"),
+        latest["downloads_count"].alias("latest_downloads"),
+    )
+
+
 def load_health(feeds: Feeds, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """For each feed and day from its first load to its last: the volume, the late rows and the freshness."""
     loaded = with_fields(_all_rows(feeds).where(F.col("ingested_at").isNotNull()), staging.FETCHED)

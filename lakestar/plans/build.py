@@ -4,7 +4,8 @@ Each write either happens completely or not at all, and has the same effect when
 failure at any point, run the same job again with the same times.
 """
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -13,22 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import naive_utc
-from lakestar.operators.checks import ERROR, freshness, run_checks, worst_status
-from lakestar.operators.joins import lookup, union_all
+from lakestar.operators.checks import ERROR, Check, Outcome, freshness, report, run_checks
+from lakestar.operators.counting import count_by_number
+from lakestar.operators.joins import lookup
 from lakestar.plans import dimensions
 from lakestar.plans.facts import load_activity
 from lakestar.plans.history import snapshot_models
 from lakestar.plans.ingestion import ingest, load_new_files
-from lakestar.plans.quality import FACT, STAGING_CHECKS, star_schema_checks
-from lakestar.plans.staging import MIN_DOWNLOADS, stage_datasets, stage_models
+from lakestar.plans.quality import STAGING_CHECKS, star_schema_checks
+from lakestar.plans.staging import MIN_DOWNLOADS, refresh_staged_datasets, refresh_staged_models
 from lakestar.plans.tagging import tag_models
 from lakestar.session import run_together
 from lakestar.sources.inputs import FEEDS
 from lakestar.sources.landing import LandingZone
-from lakestar.sources.warehouse import LiveWarehouse, Warehouse, layer_of
+from lakestar.sources.warehouse import FACT, LiveWarehouse, Warehouse, layer_of
 
 STAR_SCHEMA = ("dim_authors", "dim_tasks", "dim_models", "dim_date", FACT)
-BUILT_TABLES = ("task_categories", "stg_models", "stg_datasets", "int_models_tagged", "scd_dim_models", *STAR_SCHEMA)
+PUBLISHED_TABLES = ("stg_models", "int_models_tagged", *STAR_SCHEMA)
+BUILT_TABLES = ("task_categories", "stg_datasets", "scd_dim_models", *PUBLISHED_TABLES)
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -40,25 +45,33 @@ class Rules:
     min_downloads: int = MIN_DOWNLOADS
 
 
-def build_models(warehouse: Warehouse, raw_models: DataFrame, rules: Rules, run_time: datetime) -> DataFrame:
-    """Store the staged and the tagged models. Everything later reads these, so the JSON is parsed once per run."""
-    staged = warehouse.table("stg_models").overwrite(stage_models(raw_models, run_time, rules.min_downloads))
-    tagged = tag_models(staged, naive_utc(run_time).date(), rules.major_labs)
-    return warehouse.table("int_models_tagged").overwrite(tagged)
+@dataclass(frozen=True)
+class DayTimes:
+    """When the three steps of a day take place."""
+
+    fetch: datetime
+    load: datetime
+    build: datetime
 
 
-def build_dimensions(warehouse: Warehouse, tagged: DataFrame, task_categories: DataFrame, run_date: date) -> None:
-    rebuilt = {
-        "dim_authors": partial(dimensions.author_dimension, tagged),
-        "dim_tasks": partial(dimensions.task_dimension, tagged, task_categories),
-        "dim_models": partial(dimensions.model_dimension, tagged),
-        "dim_date": partial(dimensions.date_dimension, warehouse.spark, run_date),
-    }
+def build_models(
+    warehouse: Warehouse, raw_models: DataFrame, rules: Rules, run_time: datetime, full_refresh: bool = False
+) -> DataFrame:
+    """Store the staged and the tagged models, and return the latter. Every later step reads these, not the JSON."""
+    staging_table = warehouse.table("stg_models")
+    staged = refresh_staged_models(staging_table, raw_models, run_time, rules.min_downloads, full_refresh)
+    return warehouse.store("int_models_tagged", tag_models(staged, naive_utc(run_time).date(), rules.major_labs))
 
-    def store(name: str) -> None:
-        warehouse.table(name).overwrite(rebuilt[name]())
 
-    run_together(warehouse.spark, *(partial(store, name) for name in rebuilt))
+def build_dimensions(warehouse: Warehouse, tagged: DataFrame, task_categories: DataFrame, run_date: date) -> None:
+    """Replace the four dimensions. None of them reads another, so they are written at the same time."""
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table("dim_authors").overwrite(dimensions.author_dimension(tagged)),
+        lambda: warehouse.table("dim_tasks").overwrite(dimensions.task_dimension(tagged, task_categories)),
+        lambda: warehouse.table("dim_models").overwrite(dimensions.model_dimension(tagged)),
+        lambda: warehouse.table("dim_date").overwrite(dimensions.date_dimension(warehouse.spark, run_date)),
+    )
 
 
 def build_star_schema(
@@ -69,28 +82,31 @@ def build_star_schema(
     load_activity(warehouse.table(FACT), lambda _: tagged, run_time, full_refresh)
 
 
-def check_warehouse(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Test the stored staging and mart tables; store the results under the run's id and return them."""
-    run_time = naive_utc(run_time)
-    run_id = int(f"{run_time:%Y%m%d%H%M%S}")
-    results = run_checks(warehouse.spark, [*STAGING_CHECKS, *star_schema_checks(run_time.date())], warehouse)
-    stored = warehouse.table("check_results")
-    stored.replace_partitions(results.withColumn("run_id", F.lit(run_id)), [run_id])
-    return stored.read([run_id])
+def warehouse_checks(run_time: datetime) -> list[Check]:
+    """The tests of staging and of the star schema that follow a build."""
+    return [*STAGING_CHECKS, *star_schema_checks(naive_utc(run_time).date())]
+
+
+def check_warehouse(warehouse: Warehouse, run_time: datetime) -> Outcome:
+    """Test the stored tables. The results are kept in ``check_results``, under the run time as ``run_id``."""
+    run_id = int(f"{naive_utc(run_time):%Y%m%d%H%M%S}")
+    results = run_checks(warehouse.spark, warehouse_checks(run_time), warehouse).withColumn("run_id", F.lit(run_id))
+    return report(warehouse.table("check_results").replace_partitions(results, [run_id]).read([run_id]))
 
 
 def build_warehouse(
     warehouse: Warehouse, raw: Mapping[str, DataFrame], rules: Rules, run_time: datetime, full_refresh: bool = False
-) -> DataFrame:
-    """Build all tables from the raw table of each feed and return the test results. Failed tests undo nothing.
+) -> Outcome:
+    """Build all tables from the raw table of each feed, and test them. Failed tests undo nothing.
 
-    ``full_refresh`` rebuilds the fact from the current models; the type-2 history is always kept.
+    ``full_refresh`` reads all raw rows again and rebuilds the fact from the current models; the type-2 history
+    is always kept.
     """
     task_categories, tagged, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.table("task_categories").overwrite(rules.task_categories),
-        lambda: build_models(warehouse, raw["models"], rules, run_time),
-        lambda: warehouse.table("stg_datasets").overwrite(stage_datasets(raw["datasets"], run_time)),
+        lambda: warehouse.store("task_categories", rules.task_categories),
+        lambda: build_models(warehouse, raw["models"], rules, run_time, full_refresh),
+        lambda: refresh_staged_datasets(warehouse.table("stg_datasets"), raw["datasets"], run_time, full_refresh),
     )
     snapshot_models(warehouse.table("scd_dim_models"), tagged, run_time)
     build_star_schema(warehouse, tagged, task_categories, run_time, full_refresh)
@@ -99,34 +115,23 @@ def build_warehouse(
 
 def build_and_publish(
     sandbox: Warehouse, live: LiveWarehouse, raw_models: DataFrame, rules: Rules, run_time: datetime
-) -> tuple[bool, DataFrame]:
-    """Build the star schema in ``sandbox`` and release it to ``live`` unless a test ends in an error.
-
-    Returns whether it was released, and the test results.
-    """
+) -> Outcome:
+    """Build and test the star schema in ``sandbox``, and release it to ``live`` unless the outcome is an error."""
     build_star_schema(sandbox, build_models(sandbox, raw_models, rules, run_time), rules.task_categories, run_time)
-    results = check_warehouse(sandbox, run_time)
-    passed = worst_status(results) != ERROR
-    if passed:
-        live.publish(sandbox, STAR_SCHEMA)
-    return passed, results
-
-
-@dataclass(frozen=True)
-class DayTimes:
-    """When the three steps of a day take place."""
-
-    fetch: datetime
-    load: datetime
-    build: datetime
+    outcome = check_warehouse(sandbox, run_time)
+    if outcome.status == ERROR:
+        _log.warning("tests have failed, so %s stays at release %d", live.root, live.release)
+    else:
+        live.publish(sandbox, PUBLISHED_TABLES)
+    return outcome
 
 
 def run_day(
     warehouse: Warehouse, zone: LandingZone, catalogs: Mapping[str, DataFrame], rules: Rules, times: DayTimes
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[Outcome, Outcome]:
     """Land each feed's daily selection from its catalogue, load the new files, and build the warehouse.
 
-    Returns the stored freshness of the raw tables and the stored test results.
+    Returns the outcomes of the raw tables' freshness and of the data tests. Both are stored as well.
     """
     for feed in FEEDS:
         ingest(zone, catalogs[feed], feed, times.fetch)
@@ -134,17 +139,14 @@ def run_day(
 
     raw = {feed: warehouse[f"raw_{feed}"] for feed in FEEDS}
     ages = freshness({f"raw_{feed}": rows for feed, rows in raw.items()}, times.build)
-    return warehouse.table("source_freshness").overwrite(ages), build_warehouse(warehouse, raw, rules, times.build)
+    return report(warehouse.store("source_freshness", ages)), build_warehouse(warehouse, raw, rules, times.build)
 
 
-def row_counts(warehouse: Warehouse, names: Iterable[str] = BUILT_TABLES) -> DataFrame:
+def row_counts(warehouse: Warehouse, names: Sequence[str] = BUILT_TABLES) -> DataFrame:
     """``table_name``, ``layer`` and ``row_count`` of stored tables as they are now, whenever it is evaluated."""
-    return union_all(
-        warehouse[name].agg(
-            F.lit(name).alias("table_name"), F.lit(layer_of(name)).alias("layer"), F.count("*").alias("row_count")
-        )
-        for name in names
-    )
+    rows = (warehouse[name].select(F.lit(number)) for number, name in enumerate(names))
+    counted = count_by_number(warehouse.spark, [(name, layer_of(name)) for name in names], rows)
+    return counted.selectExpr("labels[0] AS table_name", "labels[1] AS layer", "count AS row_count")
 
 
 def described_activity(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The four dimensions of the star schema. Each is rebuilt in full from the tagged models on every run."""
+"""The dimensions of the star schema. Each is rebuilt in full from the tagged models on every run."""
 
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.classify import author_tier, domain_group
 from lakestar.functions.keys import date_key, surrogate_key
 from lakestar.functions.measures import whole_mean
-from lakestar.functions.text import UNKNOWN
+from lakestar.functions.text import UNKNOWN, tag_kind, tag_set
 from lakestar.functions.times import quarter_label, year_month
 from lakestar.operators.calendar import date_spine
 from lakestar.operators.ranking import rollup_with_modes
@@ -106,6 +106,17 @@ def model_dimension(tagged: DataFrame) -> DataFrame:
     )
 
 
+def tag_bridge(models: DataFrame) -> DataFrame:
+    """One row per model and tag, so that facts can be filtered and grouped by tag through ``model_key``.
+
+    A model's ``weight`` values add up to 1. Weighted sums over tags thus count each download once.
+    """
+    tag = F.col("tag")
+    listed = models.select(surrogate_key("model_id").alias("model_key"), tag_set("tags_raw").alias("tags"))
+    tagged = listed.select("model_key", F.size("tags").alias("tag_count"), F.explode("tags").alias("tag"))
+    return tagged.select("model_key", tag, tag_kind(tag).alias("tag_kind"), (1 / F.col("tag_count")).alias("weight"))
+
+
 def date_dimension(spark: SparkSession, last: date, first: date = CALENDAR_START) -> DataFrame:
     """One row per day. Weekdays count from Sunday as 0; weeks are ISO weeks."""
     day = F.col("day")

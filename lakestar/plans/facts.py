@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.keys import date_key, surrogate_key
-from lakestar.functions.times import day_of, millisecond_text, naive_utc, time_literal
+from lakestar.functions.times import day_of, days_from, millisecond_text, naive_utc, time_literal
 from lakestar.operators.calendar import on_spine
-from lakestar.operators.documents import with_fields
 from lakestar.operators.merge import load_incrementally, merge_into
 from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
@@ -125,18 +124,18 @@ def daily_rows(records: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> DataFr
 
 def daily_activity(raw: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> DataFrame:
     """One row per model and load day, from that day's newest record if it has enough downloads."""
-    return daily_rows(staging.newest_models_per_day(raw, *DAILY_VALUES), min_downloads)
+    return daily_rows(staging.newest_per_day(raw, staging.MODEL_ID, DAILY_VALUES), min_downloads)
 
 
-def backfill_daily_activity(fact: Table, raw: DataFrame, days: tuple[date, date] | None = None) -> DataFrame:
-    """Rebuild the stored daily fact, or only the first through the last of ``days``; return all stored rows."""
+def backfill_daily_activity(fact: Table, raw: DataFrame, days: tuple[date, date] | None = None) -> None:
+    """Rebuild the stored daily fact, or only the first through the last of ``days``, leaving all other days."""
     if days is None:
-        return fact.overwrite(daily_activity(raw))
+        fact.overwrite(daily_activity(raw))
+        return
     first, last = days
     start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
     rebuilt = daily_activity(raw.where(F.col("ingested_at").between(time_literal(start), time_literal(end))))
-    fact.replace_partitions(rebuilt, [first + timedelta(offset) for offset in range((last - first).days + 1)])
-    return fact.read()
+    fact.replace_partitions(rebuilt, days_from(first, last))
 
 
 def landed_daily_activity(lines: DataFrame) -> DataFrame:
@@ -144,8 +143,8 @@ def landed_daily_activity(lines: DataFrame) -> DataFrame:
     path = F.col("file_path")
     dated = lines.where(feed_of(path) == "models").withColumn("activity_date", folder_date(path))
     raw = dated.dropna(subset="activity_date").withColumnsRenamed({"line": "raw_data", "landed_at": "ingested_at"})
-    last_lines = first_per_key(staging.keyed(raw, staging.MODEL_ID), DAILY_KEY, [path.desc(), F.desc("line_no")])
-    return daily_rows(with_fields(last_lines, *DAILY_VALUES))
+    records = staging.keyed(raw, [staging.MODEL_ID], DAILY_VALUES)
+    return daily_rows(first_per_key(records, DAILY_KEY, [path.desc(), F.desc("line_no")]))
 
 
 def merge_landed_days(fact: Table, lines: DataFrame) -> None:
@@ -158,10 +157,15 @@ def load_fetches(fact: Table, raw: DataFrame, run_time: datetime, lookback: time
 
     Files can be loaded days after they were fetched, and a strict watermark on the fetch time would lose them.
     Going back is safe because rows are merged by key. ``first_loaded_at`` is the run that inserted the row.
+
+    Only the raw rows loaded since the last run are parsed: whatever the others could add within the lookback,
+    an earlier run has stored already. A fact that is still empty takes everything.
     """
+    is_empty = not fact.partitions()
+    increment = next_increment(fact, raw, "ingested_at", {"lookback": str(lookback)}, start_over=is_empty)
     key = ["model_id", "fetched_at"]
-    newest = first_per_key(staging.keyed(raw, staging.MODEL_ID, staging.FETCHED), key, staging.newest_first())
-    kept = with_fields(newest, staging.DOWNLOADS, staging.LIKES).where(has_enough_downloads())
+    records = staging.keyed(increment.rows, [staging.MODEL_ID, staging.FETCHED], [staging.DOWNLOADS, staging.LIKES])
+    kept = first_per_key(records, key, staging.newest_first()).where(has_enough_downloads())
     candidates = kept.select(
         *key,
         "downloads_count",
@@ -170,7 +174,12 @@ def load_fetches(fact: Table, raw: DataFrame, run_time: datetime, lookback: time
         time_literal(run_time).alias("first_loaded_at"),
         day_of("fetched_at").alias("fetch_date"),
     )
-    is_empty = not fact.partitions()
     load_incrementally(
-        fact, lambda _: candidates, key, "fetched_at", lookback, full_refresh=is_empty, insert_only=["first_loaded_at"]
+        increment.target,
+        lambda _: candidates,
+        key,
+        "fetched_at",
+        lookback,
+        full_refresh=is_empty,
+        insert_only=["first_loaded_at"],
     )

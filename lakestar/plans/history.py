@@ -37,6 +37,12 @@ def snapshot_models(history: Table, tagged: DataFrame, run_time: datetime) -> No
     scd2.take_snapshot(history, source, "model_id", scd2.ByTimestamp("updated_at"), run_time)
 
 
+def snapshot_authors(history: Table, authors: DataFrame, run_time: datetime) -> None:
+    """Open a version for each row of the author dimension whose tier, primary task or primary library has changed."""
+    tracked = ("author_tier", "primary_task", "primary_library")
+    scd2.take_snapshot(history, authors.select("author_name", *tracked), "author_name", scd2.ByValue(tracked), run_time)
+
+
 def nightly_states(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """What staging held for a model at the midnight after each day on which it was loaded.
 
@@ -46,7 +52,8 @@ def nightly_states(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     usual = (staging.TASK, staging.LIBRARY, staging.DOWNLOADS, staging.UPDATED)
     values = [field for field in staging.MODEL_VALUES if field in usual or field.column in also]
     nights = {"run_time": midnight_after("activity_date"), "is_present": staging.has_enough_downloads()}
-    return with_classes(staging.newest_models_per_day(raw, *values)).withColumns(nights).drop("raw_data", "source_file")
+    records = staging.newest_per_day(raw, staging.MODEL_ID, values).drop("raw_data", "source_file")
+    return with_classes(records).withColumns(nights)
 
 
 def nightly_versions(states: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """From the catalogue to the raw tables: select, stamp, land, load."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.functions.documents import TEXT, Field, object_type
+from lakestar.functions.documents import DOCUMENT, TEXT, Field, object_type, output_column
 from lakestar.functions.times import naive_utc, time_literal
 from lakestar.operators.documents import with_document
-from lakestar.operators.joins import lookup, union_all
+from lakestar.operators.joins import union_all
 from lakestar.operators.ranking import top_rows
 from lakestar.sources.landing import LandingZone, feed_of, folder_date
 from lakestar.sources.scratch import checkpoint
@@ -27,9 +28,12 @@ _RECORD_ID = Field("record_id", "id", TEXT)
 
 @dataclass(frozen=True)
 class Selection:
-    """Which catalogue entries to take: the first ``limit`` by ``sort_by``, optionally only those with a ``tag``."""
+    """Which catalogue entries to take: the first ``limit`` by ``sort_by``, optionally only those with a ``tag``.
 
-    limit: int
+    A ``limit`` of ``None`` takes all entries, in no order, for a sweep of the whole catalogue.
+    """
+
+    limit: int | None
     sort_by: str = "downloads"
     descending: bool = True
     tag: str | None = None
@@ -39,9 +43,14 @@ DAILY_SELECTIONS = {"models": Selection(1000), "datasets": Selection(500)}
 
 
 def list_entries(catalog: DataFrame, selection: Selection) -> DataFrame:
-    """The selected entries with their ``list_position``. Nulls sort last and ties go to the smaller id."""
+    """The selected entries, with their ``list_position`` if there is a limit.
+
+    Nulls sort last and ties go to the smaller id.
+    """
     if selection.tag is not None:
         catalog = catalog.where(F.array_contains("tags", selection.tag))
+    if selection.limit is None:
+        return catalog
     direction = F.desc_nulls_last if selection.descending else F.asc_nulls_last
     return top_rows(catalog, [direction(selection.sort_by), F.asc("id")], selection.limit)
 
@@ -55,24 +64,25 @@ def stamp_provenance(records: DataFrame, source: str, run_time: datetime) -> Dat
 def ingest(
     zone: LandingZone, catalog: DataFrame, feed: str, run_time: datetime, selection: Selection | None = None
 ) -> DataFrame:
-    """Land a feed's selection, by default the daily one, and return that day's records as read back."""
+    """Land a feed's selection, by default the daily one, and return its records as read back from the files."""
     entries = list_entries(catalog, selection or DAILY_SELECTIONS[feed]).drop("list_position")
     records = stamp_provenance(entries.withColumnsRenamed(JSON_NAMES), f"catalog_api_{feed}", run_time)
-    zone.land(records, feed, run_time)
-    day = naive_utc(run_time).date()
-    return zone.read_records(zone.day_folders(day, day, [feed]), records.schema)
+    return zone.read_records(zone.land(records, feed, run_time), records.schema)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Give each ``line`` a ``status``, a ``reason`` if it is rejected, and a ``record_id`` if it has one."""
-    document, line = F.col("document"), F.col("line")
-    status = F.when(document.isNotNull(), LOADED).when(F.trim(line) == "", BLANK).otherwise(REJECTED)
+    """Give each ``line`` a ``status``, a ``reason`` if it is rejected, and a ``record_id`` if it has one.
+
+    A line is ``loaded`` if it is exactly one JSON object, ``blank`` if it has only spaces, else ``rejected``.
+    """
+    line = F.col("line")
+    status = F.when(F.col(DOCUMENT).isNotNull(), LOADED).when(F.trim(line) == "", BLANK).otherwise(REJECTED)
     reason = F.when(F.ltrim(line).startswith("{"), "malformed JSON object").otherwise("not a JSON object")
     return with_document(lines, "line", object_type(_RECORD_ID)).select(
         *lines.columns,
         status.alias("status"),
         F.when(status == REJECTED, reason).alias("reason"),
-        _RECORD_ID.read(document),
+        output_column(_RECORD_ID),
     )
 
 
@@ -86,39 +96,47 @@ def load_new_files(zone: LandingZone, warehouse: Warehouse, feed: str, load_time
     ``loaded_rows``, ``rejected_rows`` and ``blank_rows``.
     """
     raw, quarantine = warehouse.table(f"raw_{feed}"), warehouse.table(f"rejected_{feed}")
-    files = checkpoint(zone.files(feed).join(_files_in(raw).withColumn("skipped", F.lit(True)), "source_file", "left"))
-
-    tallies, waiting = [], files.where(F.col("skipped").isNull())
-    while True:
-        batch = [file.location for file in waiting.orderBy("location").take(FILES_PER_COMMIT)]
-        tallies.append(_load_lines(zone.read_lines(batch), raw, quarantine, load_time))
-        if len(batch) < FILES_PER_COMMIT:
-            break
-        waiting = waiting.where(F.col("location") > batch[-1])
-
+    files = checkpoint(_marked(_marked(zone.files(feed), raw, "skipped"), quarantine, "quarantined"))
+    tallies = [
+        _load_lines(zone.read_lines(locations), raw, quarantine, quarantined, load_time)
+        for locations, quarantined in _batches(files.where(~F.col("skipped")))
+    ]
     return files.join(union_all(tallies), "source_file", "left").select(
         "source_file",
         F.lit(feed).alias("feed"),
-        F.col("skipped").isNotNull().alias("skipped"),
+        "skipped",
         *(F.zeroifnull(status).alias(f"{status}_rows") for status in (LOADED, REJECTED, BLANK)),
     )
 
 
-def _files_in(table: Table) -> DataFrame:
-    if not table.exists():
-        return no_rows(table.spark, "source_file string")
-    return table.read().select("source_file").distinct()
+def _marked(files: DataFrame, table: Table, mark: str) -> DataFrame:
+    """Add the column ``mark``: whether ``table`` has a row of the file."""
+    stored = table.read() if table.exists() else no_rows(table.spark, "source_file string")
+    known = stored.select("source_file", F.lit(True).alias(mark)).distinct()
+    return files.join(known, "source_file", "left").fillna(False, mark)
 
 
-def _load_lines(lines: DataFrame, raw: Table, quarantine: Table, load_time: datetime) -> DataFrame:
+def _batches(files: DataFrame) -> Iterator[tuple[list[str], list[str]]]:
+    """The locations of at most ``FILES_PER_COMMIT`` files at a time, and which of those files are quarantined."""
+    while True:
+        batch = files.orderBy("location").take(FILES_PER_COMMIT)
+        yield [file.location for file in batch], [file.source_file for file in batch if file.quarantined]
+        if len(batch) < FILES_PER_COMMIT:
+            return
+        files = files.where(F.col("location") > batch[-1].location)
+
+
+def _load_lines(
+    lines: DataFrame, raw: Table, quarantine: Table, quarantined: list[str], load_time: datetime
+) -> DataFrame:
     """Store the lines of some whole files and count them by file and status."""
     status = F.col("status")
     judged = classify_lines(lines).withColumn("ingested_at", time_literal(load_time)).drop("record_id").persist()
     try:
         # Rejects go first and skip files that are quarantined already: after a stop between the two writes the
         # files still count as new, and their second load adds only what is missing.
-        rejects = judged.where(status == REJECTED).select("source_file", "line", "reason", "ingested_at")
-        quarantine.append(lookup(rejects, _files_in(quarantine), "source_file", "line", "left_anti"))
+        rejects = judged.where((status == REJECTED) & ~F.col("source_file").isin(quarantined))
+        quarantine.append(rejects.select("source_file", "line", "reason", "ingested_at"))
         raw.append(judged.where(status == LOADED).selectExpr("line as raw_data", "ingested_at", "source_file"))
         counts = [F.count_if(status == name).alias(name) for name in (LOADED, REJECTED, BLANK)]
         return checkpoint(judged.groupBy("source_file").agg(*counts))

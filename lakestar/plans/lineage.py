@@ -8,12 +8,17 @@ from lakestar.operators.graph import connected_components, find_roots, page_rank
 from lakestar.operators.joins import lookup
 from lakestar.sources.scratch import spill
 
+NO_LICENSE = "none"
 
-def parent_links(catalog: DataFrame) -> DataFrame:
-    """One row per tag that names another known model: ``id``, ``parent_id``, both authors, and ``tag_index``."""
-    tags = catalog.select("id", "author", F.posexplode("tags").alias("tag_index", "tag"))
+
+def parent_links(catalog: DataFrame, *columns: str) -> DataFrame:
+    """One row per tag that names another known model: ``id``, ``parent_id`` and ``tag_index``.
+
+    Each of ``columns`` is included for the model and, as ``parent_<column>``, for its parent.
+    """
+    tags = catalog.select("id", *columns, F.posexplode("tags").alias("tag_index", "tag"))
     named = tags.withColumn("parent_id", tag_target(F.col("tag"), "base_model")).drop("tag")
-    parents = catalog.select(F.col("id").alias("parent_id"), F.col("author").alias("parent_author"))
+    parents = catalog.selectExpr(*(f"{name} AS parent_{name}" for name in ("id", *columns)))
     return lookup(named.where(F.col("parent_id") != F.col("id")), parents, "parent_id", "id", "inner")
 
 
@@ -75,7 +80,8 @@ def families(catalog: DataFrame) -> DataFrame:
 
 def influence(catalog: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of authors, where building on another author's model is a vote for that author."""
-    votes = parent_links(catalog).where(F.col("author") != F.col("parent_author")).drop("tag_index").distinct()
+    links = parent_links(catalog, "author").drop("tag_index")
+    votes = links.where(F.col("author") != F.col("parent_author")).distinct()
     edges = spill(votes.groupBy("author", "parent_author").count().toDF("source", "target", "weight"))
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("incoming_weight"))
     authors = catalog.select(F.col("author").alias("node")).dropna().distinct()
@@ -85,3 +91,17 @@ def influence(catalog: DataFrame, iterations: int = 20) -> DataFrame:
         F.zeroifnull("incoming_weight").alias("incoming_weight"),
         F.col("score").alias("influence"),
     )
+
+
+def license_flows(catalog: DataFrame) -> DataFrame:
+    """For each licence of a base model and licence of a model derived from it: the derived models and their use.
+
+    A model's licence is its first ``license:`` tag. A model counts once for each different licence of its bases.
+    """
+    stated = F.array_compact(F.transform("tags", lambda tag: tag_target(tag, "license")))
+    licensed = catalog.withColumn("license", F.coalesce(F.get(stated, 0), F.lit(NO_LICENSE)))
+    derived = parent_links(licensed, "license", "downloads").select("id", "downloads", "parent_license", "license")
+    flows = derived.distinct().groupBy(F.col("parent_license").alias("base_license"), "license")
+    return flows.agg(
+        F.count("*").alias("model_count"), F.zeroifnull(F.sum("downloads")).alias("total_downloads")
+    ).withColumn("is_relicensed", F.col("license") != F.col("base_license"))

@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.measures import best_by
 from lakestar.functions.text import clean_label
-from lakestar.operators.checks import (
-    WARN,
-    AcceptedRange,
-    AcceptedValues,
-    Check,
-    NotNull,
-    Recency,
-    Relationship,
-    Tables,
-    Unique,
-)
+from lakestar.operators.checks import WARN, AcceptedRange, AcceptedValues, Check, NotNull, Recency, Relationship, Unique
 from lakestar.operators.joins import union_all
+from lakestar.sources.tables import Tables
+from lakestar.sources.warehouse import FACT
 
-FACT = "fact_model_activity"
 MAX_FACT_AGE_DAYS = 2
 
 # The task tags that staging accepts without a warning, by domain. The last three have no domain.
@@ -67,6 +58,7 @@ def _has_dimension(dimension: str, foreign_key: str, parent: str) -> Relationshi
         foreign_key,
         parent=parent,
         parent_column=f"{dimension}_key",
+        spread_by="activity_id",
         name=f"has_{dimension}_dimension",
         reason=f"Missing {dimension} dimension key",
     )
@@ -96,7 +88,7 @@ def star_schema_checks(run_date: date) -> list[Check]:
         AcceptedRange(
             FACT, "downloads_count", least=0, name="no_negative_downloads", reason="Negative downloads detected"
         ),
-        Relationship(FACT, "model_key", parent="dim_models"),
+        Relationship(FACT, "model_key", parent="dim_models", parent_column="model_key", spread_by="activity_id"),
         DIMENSION_CHECKS["model"],
         Recency(FACT, "activity_date", on_day=run_date, max_age_days=MAX_FACT_AGE_DAYS),
     ]

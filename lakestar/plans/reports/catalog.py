@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.functions.text import tag_set, tag_target
+from lakestar.functions.classify import domain_group
+from lakestar.functions.measures import best_by
+from lakestar.functions.text import clean_label, tag_kind, tag_set, tag_target
 from lakestar.operators.itemsets import frequent_pairs
 
 
@@ -17,10 +19,9 @@ def _both_kinds(models: DataFrame, datasets: DataFrame, downloads: str) -> DataF
 def tag_totals(catalog_models: DataFrame, catalog_datasets: DataFrame) -> DataFrame:
     """For each tag, its kind and the number and downloads of the models and datasets that carry it."""
     tag = F.col("tag")
-    kind = F.when(tag.contains(":"), F.substring_index(tag, ":", 1)).otherwise("plain")
     uses = _both_kinds(catalog_models, catalog_datasets, "downloads").withColumn("tag", F.explode(tag_set("tags")))
     return uses.groupBy(tag).agg(
-        kind.alias("tag_kind"),
+        tag_kind(tag).alias("tag_kind"),
         F.count("model_downloads").alias("model_count"),
         F.count("dataset_downloads").alias("dataset_count"),
         F.zeroifnull(F.sum("model_downloads")).alias("model_downloads"),
@@ -74,3 +75,39 @@ def author_profiles(models: DataFrame, datasets: DataFrame) -> DataFrame:
         F.count_distinct("paper_id").alias("paper_count"),
         F.min("created_at").alias("first_created"),
     )
+
+
+def coverage(catalog_models: DataFrame, staged: DataFrame) -> DataFrame:
+    """For each domain: how much of the catalogue is staged, and how many staged models it no longer has.
+
+    A model counts under its domain in the catalogue, or in staging if it has been removed. Null and negative
+    downloads count as none.
+    """
+    listed = catalog_models.select(
+        F.col("id").alias("model_id"),
+        domain_group().alias("listed_domain"),
+        F.greatest("downloads", F.lit(0)).alias("downloads"),
+    )
+    models = listed.join(staged.select("model_id", domain_group().alias("staged_domain")), "model_id", "full")
+    is_listed, is_staged = F.col("listed_domain").isNotNull(), F.col("staged_domain").isNotNull()
+    domains = models.groupBy(F.coalesce("listed_domain", "staged_domain").alias("domain_group")).agg(
+        F.count_if(is_listed).alias("catalog_models"),
+        F.count_if(is_listed & is_staged).alias("covered_models"),
+        F.count_if(~is_listed).alias("removed_models"),
+        F.zeroifnull(F.sum("downloads")).alias("catalog_downloads"),
+        F.zeroifnull(F.sum(F.when(is_staged, F.col("downloads")))).alias("covered_downloads"),
+    )
+    return domains.withColumn("download_coverage", F.try_divide("covered_downloads", "catalog_downloads"))
+
+
+def spelling_variants(catalog_models: DataFrame) -> DataFrame:
+    """The authors, tasks and libraries that are spelled in several ways, and the spelling that most models use."""
+    labels = catalog_models.unpivot([], ["author", "pipeline_tag", "library_name"], "column_name", "spelling")
+    spellings = labels.groupBy("column_name", "spelling").agg(F.count("*").alias("models"))
+    variants = spellings.groupBy("column_name", clean_label("spelling", default=None).alias("label")).agg(
+        F.count("*").alias("spelling_count"),
+        F.sum("models").alias("model_count"),
+        best_by("spelling", "models").alias("usual_spelling"),
+        (F.sum("models") - F.max("models")).alias("deviating_models"),
+    )
+    return variants.where(F.col("label").isNotNull() & (F.col("spelling_count") > 1))

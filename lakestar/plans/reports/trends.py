@@ -12,11 +12,12 @@ from lakestar.functions.classify import COMMUNITY, OTHER_DOMAIN
 from lakestar.functions.text import clean_label
 from lakestar.functions.times import month_start, week_start, year_month
 from lakestar.operators.calendar import each_day
-from lakestar.operators.checks import Tables
 from lakestar.operators.joins import lookup
 from lakestar.operators.ordered import with_rank
 from lakestar.operators.ranking import first_per_key, top_per_group
 from lakestar.sources.scratch import checkpoint
+from lakestar.sources.tables import Tables
+from lakestar.sources.warehouse import FACT
 
 ABSENT = "Absent"
 
@@ -43,7 +44,7 @@ def _model_totals() -> list[Column]:
 def monthly_domain_trend(star: Tables) -> DataFrame:
     """From the star schema: totals by month, domain and author type, and their growth on the month before."""
     months = star["dim_date"].select("date_key", month_start("full_date")).toDF("activity_date_key", "period")
-    dated = lookup(star["fact_model_activity"], months, "activity_date_key", "model_id", "inner")
+    dated = lookup(star[FACT], months, "activity_date_key", "model_id", "inner")
     by_keys = (
         first_per_key(dated, ["model_id", "period"], [F.desc("ingested_at")])
         .groupBy("period", "task_key", "author_key")

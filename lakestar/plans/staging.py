@@ -1,5 +1,6 @@
 """The staging layer: raw JSON documents become typed rows, and the newest record of each model is chosen."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from lakestar.functions.documents import COUNT, TEXT, TEXT_LIST, TIME, Field
 from lakestar.functions.times import day_of, time_literal
 from lakestar.operators.documents import with_fields
+from lakestar.operators.increments import next_increment
+from lakestar.operators.merge import upsert
 from lakestar.operators.ranking import first_per_key
+from lakestar.sources.tables import Table
 
 MIN_DOWNLOADS = 100
 
@@ -29,6 +33,7 @@ FETCHED = Field("fetched_at", "_ingested_at", TIME)
 MODEL_VALUES = (MODEL_NAME, AUTHOR, TASK, LIBRARY, DOWNLOADS, LIKES, TAGS, CREATED, UPDATED)
 DATASET_VALUES = (AUTHOR, TAGS, DOWNLOADS, LIKES, PAPER, CREATED, UPDATED)
 FEED_KEYS = {"models": MODEL_ID, "datasets": DATASET_ID}
+AUDIT_COLUMNS = ("loaded_at", "model_name_audit")
 
 
 def newest_first() -> list[Column]:
@@ -40,15 +45,15 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_first("ingested_at"), F.desc("source_file"), F.desc("raw_data")]
 
 
-def newest_raw_row() -> Column:
-    """Aggregate: a struct of the raw row that ``newest_first`` puts first, for use beside other aggregates."""
+def newest_raw_row(*also: str) -> Column:
+    """Aggregate: a struct of the raw row that ``newest_first`` puts first, with its values of the columns ``also``."""
     undated = F.col("ingested_at").isNull().alias("undated")
-    return F.max(F.struct(undated, "ingested_at", "source_file", "raw_data"))
+    return F.max(F.struct(undated, "ingested_at", "source_file", "raw_data", *also))
 
 
-def keyed(raw: DataFrame, *key: Field) -> DataFrame:
-    """Add the key fields to raw rows and drop the rows that lack one."""
-    return with_fields(raw, *key).dropna(subset=[field.column for field in key])
+def keyed(raw: DataFrame, key: Sequence[Field], values: Sequence[Field] = ()) -> DataFrame:
+    """Add the ``key`` and ``values`` fields to raw rows, with one parse, and drop the rows that lack a key field."""
+    return with_fields(raw, *key, *values).dropna(subset=[field.column for field in key])
 
 
 def loaded_before(raw: DataFrame, time: datetime) -> DataFrame:
@@ -57,11 +62,13 @@ def loaded_before(raw: DataFrame, time: datetime) -> DataFrame:
 
 
 def has_enough_downloads(min_downloads: int = MIN_DOWNLOADS) -> Column:
+    """Whether a model is used enough to be worth reporting on."""
     return F.col("downloads_count") >= min_downloads
 
 
 def with_audit_columns(rows: DataFrame, table_name: str, run_time: datetime) -> DataFrame:
-    return rows.withColumns({"loaded_at": time_literal(run_time), "model_name_audit": F.lit(table_name)})
+    """Record in every row which run built it, and for which table."""
+    return rows.withColumns(dict(zip(AUDIT_COLUMNS, (time_literal(run_time), F.lit(table_name)), strict=True)))
 
 
 def parse_models(raw: DataFrame) -> DataFrame:
@@ -70,15 +77,23 @@ def parse_models(raw: DataFrame) -> DataFrame:
     return with_fields(raw, *fields).select(*(field.column for field in fields), "ingested_at", "source_file")
 
 
-def newest_models(raw: DataFrame, *values: Field) -> DataFrame:
-    """Each model's newest raw row. Only the key is read from all rows, and ``values`` from the winners."""
-    return with_fields(first_per_key(keyed(raw, MODEL_ID), ["model_id"], newest_first()), *values)
+def newest_models(raw: DataFrame, values: Sequence[Field]) -> DataFrame:
+    """Each model's newest raw row. Only the key is read from all rows, and ``values`` from the few winners."""
+    return with_fields(first_per_key(keyed(raw, [MODEL_ID]), ["model_id"], newest_first()), *values)
 
 
-def newest_models_per_day(raw: DataFrame, *values: Field) -> DataFrame:
-    """Each model's newest raw row of each ``activity_date`` on which it was loaded, with ``values``."""
+def newest_per_day(raw: DataFrame, key: Field, values: Sequence[Field]) -> DataFrame:
+    """For each ``key``, the newest raw row of each ``activity_date`` on which it was loaded.
+
+    Most rows are the only one of their day, so ``values`` are read together with the key.
+    """
     dated = raw.where(F.col("ingested_at").isNotNull()).withColumn("activity_date", day_of("ingested_at"))
-    return with_fields(first_per_key(keyed(dated, MODEL_ID), ["model_id", "activity_date"], newest_first()), *values)
+    return first_per_key(keyed(dated, [key], values), [key.column, "activity_date"], newest_first())
+
+
+def _typed_newest_models(raw: DataFrame) -> DataFrame:
+    values = (field.column for field in MODEL_VALUES)
+    return newest_models(raw, MODEL_VALUES).select("model_id", *values, "ingested_at", "source_file")
 
 
 def stage_models(raw: DataFrame, run_time: datetime, min_downloads: int = MIN_DOWNLOADS) -> DataFrame:
@@ -87,22 +102,47 @@ def stage_models(raw: DataFrame, run_time: datetime, min_downloads: int = MIN_DO
     The threshold applies to that record alone: a model that has fallen below it does not come back through an
     older record.
     """
-    kept = newest_models(raw, *MODEL_VALUES).where(has_enough_downloads(min_downloads))
-    typed = kept.select("model_id", *(field.column for field in MODEL_VALUES), "ingested_at", "source_file")
-    return with_audit_columns(typed, "stg_models", run_time)
+    kept = _typed_newest_models(raw).where(has_enough_downloads(min_downloads))
+    return with_audit_columns(kept, "stg_models", run_time)
+
+
+def refresh_staged_models(
+    staged: Table, raw: DataFrame, run_time: datetime, min_downloads: int = MIN_DOWNLOADS, full_refresh: bool = False
+) -> DataFrame:
+    """Make a stored table equal to ``stage_models``, parsing only the rows loaded since its last refresh.
+
+    Any such row is newer than what the table holds for its model, so it replaces or removes that row, and the
+    cost of a run does not grow with the raw history. Returns the stored rows.
+    """
+    increment = next_increment(staged, raw, "ingested_at", {"min_downloads": min_downloads}, full_refresh)
+    models = _typed_newest_models(increment.rows)
+    if increment.continues:
+        models = upsert(staged.read().drop(*AUDIT_COLUMNS), models, ["model_id"])
+    kept = models.where(has_enough_downloads(min_downloads))
+    return increment.target.overwrite(with_audit_columns(kept, "stg_models", run_time)).read()
 
 
 def stage_datasets(raw: DataFrame, run_time: datetime) -> DataFrame:
     """One typed row per raw record that has an id; a dataset appears once for every load."""
-    identified = with_fields(raw, DATASET_ID, *DATASET_VALUES).where(F.col("dataset_id").isNotNull())
-    typed = identified.select("dataset_id", *(field.column for field in DATASET_VALUES), "ingested_at")
+    values = (field.column for field in DATASET_VALUES)
+    typed = keyed(raw, [DATASET_ID], DATASET_VALUES).select("dataset_id", *values, "ingested_at")
     return with_audit_columns(typed, "stg_datasets", run_time)
 
 
+def refresh_staged_datasets(staged: Table, raw: DataFrame, run_time: datetime, full_refresh: bool = False) -> None:
+    """Make a stored table equal to ``stage_datasets``, parsing only the rows loaded since its last refresh."""
+    increment = next_increment(staged, raw, "ingested_at", {}, full_refresh)
+    datasets = stage_datasets(increment.rows, run_time)
+    if increment.continues:
+        earlier = staged.read().where(F.col("ingested_at").isNotNull())
+        datasets = with_audit_columns(earlier, "stg_datasets", run_time).unionByName(datasets)
+    increment.target.overwrite(datasets)
+
+
 def newest_datasets(raw: DataFrame) -> DataFrame:
     """One typed row per dataset, from its newest record, with how often and since when it has been loaded."""
     grouped = (
-        keyed(raw, DATASET_ID)
+        keyed(raw, [DATASET_ID])
         .groupBy("dataset_id")
         .agg(
             newest_raw_row().alias("newest"),

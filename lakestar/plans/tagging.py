@@ -11,20 +11,22 @@ from lakestar.functions.times import date_literal
 from lakestar.operators.joins import lookup
 
 
-def with_author_type(models: DataFrame, major_labs: DataFrame | None = None) -> DataFrame:
+def with_author_type(entries: DataFrame, major_labs: DataFrame | None = None, key: str = "model_id") -> DataFrame:
     """Add ``author_type``. ``major_labs`` has one row per ``author``; without it the default labs apply."""
     author = F.col("author")
     if major_labs is None:
-        return models.withColumn("author_type", author_type(author, author.isin(*DEFAULT_MAJOR_LABS)))
-    marked = lookup(models, major_labs.select("author", F.lit(True).alias("_is_lab")), "author", "model_id")
-    return marked.select(*models.columns, author_type(author, F.col("_is_lab")).alias("author_type"))
+        return entries.withColumn("author_type", author_type(author, author.isin(*DEFAULT_MAJOR_LABS)))
+    marked = lookup(entries, major_labs.selectExpr("author", "true AS _is_lab"), "author", key)
+    return marked.select(*entries.columns, author_type(author, F.col("_is_lab")).alias("author_type"))
 
 
 def with_classes(models: DataFrame) -> DataFrame:
+    """Add ``domain_group`` and ``popularity_tier``."""
     return models.withColumns({"domain_group": domain_group(), "popularity_tier": popularity_tier()})
 
 
 def with_measures(models: DataFrame, on_day: Column) -> DataFrame:
+    """Add ``model_age_days`` as of ``on_day``, and ``likes_per_1k_downloads``."""
     return models.withColumns(
         {
             "model_age_days": age_in_days(F.col("created_at"), on_day),

@@ -7,53 +7,65 @@ from lakestar.functions.times import date_literal
 from lakestar.operators.checks import ERROR, WARN
 from lakestar.operators.joins import union_all
 from lakestar.plans import build
-from lakestar.plans.quality import FACT
 from lakestar.queries import scenario
 from lakestar.queries.scenario import INGESTION_DAY, MONTHLY_RUNS, RUN_TIME
 from lakestar.sources.inputs import FEEDS, Inputs
 from lakestar.sources.scratch import scratch_folder
-from lakestar.sources.warehouse import LiveWarehouse, Warehouse
+from lakestar.sources.warehouse import FACT, LiveWarehouse, Warehouse
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and test one warehouse in three monthly runs, and count each stored table after each run."""
+    """Build and test one warehouse in three monthly runs, from the raw tables to the star schema and its history.
+
+    One row per run and table, with the table's layer and the number of rows stored after that run.
+    """
     inputs, warehouse = Inputs(spark, data_dir), scenario.new_warehouse(spark)
+    feeds, rules = inputs.raw_feeds(), scenario.rules(inputs)
     counts = []
     for run_time in MONTHLY_RUNS:
-        raw = {feed: scenario.seen_by(rows, run_time) for feed, rows in inputs.raw_feeds().items()}
-        build.build_warehouse(warehouse, raw, scenario.rules(inputs), run_time)
+        raw = {feed: scenario.seen_by(rows, run_time) for feed, rows in feeds.items()}
+        build.build_warehouse(warehouse, raw, rules, run_time)
         counts.append(build.row_counts(warehouse).select(date_literal(run_time.date()).alias("run_date"), "*"))
     return union_all(counts)
 
 
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema monthly in a sandbox, and release it only when no test ends in an error."""
+    """Build the star schema monthly in a sandbox, and release it to readers only when no test ends in an error.
+
+    One row per run: the failed and warned tests, whether it was published, and the sizes of both sides after it.
+    """
     inputs, root = Inputs(spark, data_dir), scratch_folder(spark)
     sandbox, live = Warehouse(spark, f"{root}/sandbox"), LiveWarehouse(spark, f"{root}/live")
-
-    def rows_in(warehouse: Warehouse, name: str) -> Column:
-        return warehouse[name].agg(F.count("*")).scalar() if name in warehouse else F.lit(0).cast("bigint")
-
+    rules = scenario.rules(inputs)
     runs = []
     for run_time, raw in scenario.monthly_runs(inputs):
-        published, results = build.build_and_publish(sandbox, live, raw, scenario.rules(inputs), run_time)
-        verdict = results.agg(
+        release = live.release
+        outcome = build.build_and_publish(sandbox, live, raw, rules, run_time)
+        verdict = outcome.results.agg(
             date_literal(run_time.date()).alias("run_date"),
             F.count_if(F.col("status") == ERROR).cast("int").alias("failed_checks"),
             F.count_if(F.col("status") == WARN).cast("int").alias("warned_checks"),
-            F.lit(published).alias("published"),
+            F.lit(live.release > release).alias("published"),
         )
         sizes = {
-            "sandbox_fact_rows": rows_in(sandbox, FACT),
-            "live_fact_rows": rows_in(live, FACT),
-            "live_model_rows": rows_in(live, "dim_models"),
+            "sandbox_fact_rows": _rows_in(sandbox, FACT),
+            "live_fact_rows": _rows_in(live, FACT),
+            "live_model_rows": _rows_in(live, "dim_models"),
         }
         runs.append(verdict.withColumns(sizes))
     return union_all(runs)
 
 
+def _rows_in(warehouse: Warehouse, name: str) -> Column:
+    return F.lit(warehouse[name].count() if name in warehouse else 0).cast("bigint")
+
+
 def ingest_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse, then run one whole day on it from fetching to testing, and describe its fact rows."""
+    """Build a warehouse, then run one whole day on it: fetch, land, load, snapshot, update the marts and test.
+
+    One row per fact row afterwards, with the run that stored it, its author's tier, its task's name and the
+    number of versions of its model.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse, rules = scenario.warehouse_with_raw_tables(inputs), scenario.rules(inputs)
     build.build_warehouse(warehouse, inputs.raw_feeds(), rules, RUN_TIME)

@@ -14,42 +14,57 @@ from lakestar.sources.scratch import checkpoint, scratch_folder
 
 
 def approx_active_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per day and domain, and estimate different models and authors from those alone."""
+    """Estimate the different models and authors of each domain per day, per month and overall.
+
+    One small sketch per day and domain is stored, and longer periods are answered from those alone.
+    """
     sketches = estimates.daily_sketches(Inputs(spark, data_dir)["raw_models"])
-    return estimates.active_counts(new_warehouse(spark).table("daily_activity_sketches").overwrite(sketches))
+    return estimates.active_counts(new_warehouse(spark).store("daily_activity_sketches", sketches))
 
 
 def approx_download_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of downloads per domain and month, to judge whether the tier bounds still fit."""
+    """Estimate four percentiles of downloads per domain and month, to judge whether the tier bounds still fit."""
     return estimates.download_percentiles(daily_fact(Inputs(spark, data_dir)))
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's most common tags over all raw model records, without counting the long tail."""
+    """Find the tags on at least one percent of each month's raw model records, without counting the long tail."""
     return estimates.frequent_tags(Inputs(spark, data_dir)["raw_models"])
 
 
 def predict_missing_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn tasks from labelled models, and predict them for unlabelled and held-out ones."""
+    """Learn to infer a model's task from its library, architecture and tags, so that untagged models get one.
+
+    One row per unlabelled or held-out model, scored by the saved classifier. The held-out rows show its accuracy.
+    """
     examples = checkpoint(tasks.task_examples(Inputs(spark, data_dir)["catalog_models"]))
     return tasks.infer_tasks(examples, f"{scratch_folder(spark)}/task_classifier")
 
 
 def forecast_downloads(spark: SparkSession, data_dir: str, first_test_day: date = date(2025, 2, 15)) -> DataFrame:
-    """Forecast each model's downloads from its earlier days, beside what really happened."""
+    """Forecast each model's downloads from its days before ``first_test_day``, and test that on the later days.
+
+    Each row has the forecast, the truth, and the last known value as the baseline to beat.
+    """
     return forecast.backtest(daily_fact(Inputs(spark, data_dir)), first_test_day)
 
 
 def likes_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each model's likes compare with what its downloads usually bring in its domain."""
+    """Learn how many likes a model's downloads usually bring in its domain, to spot over- and under-liked models.
+
+    ``like_ratio`` is above 1 for a model that is liked more than usual.
+    """
     return engagement.expected_likes(staged_models(Inputs(spark, data_dir)))
 
 
 def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors in four clusters by output, reach and likes."""
+    """Cluster authors by output, reach and likes into four segments, as a learned complement to the fixed tiers."""
     return segments.segment_authors(author_dimension(tag_models(staged_models(Inputs(spark, data_dir)), RUN_DATE)))
 
 
 def inflated_download_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every staged model by how inflated its downloads look beside its likes and age."""
+    """Score every staged model by how inflated its downloads look beside its likes and age.
+
+    The score is in robust standard deviations; ``is_suspect`` marks the models to look at before trusting a ranking.
+    """
     return engagement.inflation_scores(tag_models(staged_models(Inputs(spark, data_dir)), RUN_DATE))

@@ -1,51 +1,82 @@
-"""Type-2 history of models, and what can be read from it."""
+"""Type-2 history of models and authors, and what can be read from it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestar.plans import history
-from lakestar.plans.staging import stage_models
-from lakestar.plans.tagging import with_classes
+from lakestar.plans.dimensions import author_dimension
+from lakestar.plans.staging import refresh_staged_models
+from lakestar.plans.tagging import with_author_type, with_classes
 from lakestar.queries.scenario import monthly_runs, new_warehouse
 from lakestar.sources.inputs import Inputs
-from lakestar.sources.scratch import checkpoint
+from lakestar.sources.scratch import spill
 
 
 def scd_models_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot the staged models by last-modified time in three monthly runs."""
-    versions = new_warehouse(spark).table("scd_dim_models")
+    """Snapshot the staged models in three monthly runs, keeping the past that the model dimension overwrites.
+
+    One row per version. A version opens when a model appears or its last-modified time advances, and closes
+    when the next one opens or the model leaves staging.
+    """
+    warehouse = new_warehouse(spark)
+    for run_time, raw in monthly_runs(Inputs(spark, data_dir)):
+        staged = refresh_staged_models(warehouse.table("stg_models"), raw, run_time)
+        history.snapshot_models(warehouse.table("scd_dim_models"), with_classes(staged), run_time)
+    return warehouse["scd_dim_models"]
+
+
+def scd_authors_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the author dimension in three monthly runs, to show when authors rose, fell or changed course.
+
+    Authors have no modification time, so a version opens at the run that finds another tier, primary task or
+    primary library.
+    """
+    warehouse = new_warehouse(spark)
     for run_time, raw in monthly_runs(Inputs(spark, data_dir)):
-        history.snapshot_models(versions, with_classes(stage_models(raw, run_time)), run_time)
-    return versions.read()
+        authors = author_dimension(with_author_type(refresh_staged_models(warehouse.table("stg_models"), raw, run_time)))
+        history.snapshot_authors(warehouse.table("scd_dim_authors"), authors, run_time)
+    return warehouse["scd_dim_authors"]
 
 
 def scd_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store the history that a snapshot on every night would have produced."""
+    """Rebuild from raw, and store, the history that a snapshot on every night would have produced.
+
+    It takes one pass, not a run per night. ``opened_at`` is the midnight at which a version would have opened.
+    """
     versions = history.nightly_versions(history.nightly_states(Inputs(spark, data_dir)["raw_models"]))
-    return new_warehouse(spark).table("scd_models_nightly").overwrite(versions)
+    return new_warehouse(spark).store("scd_models_nightly", versions)
 
 
 def scd_popularity_history(
     spark: SparkSession, data_dir: str, tracked: Sequence[str] = ("downloads_count",)
 ) -> DataFrame:
-    """Store the history of each model's downloads and tier, which a snapshot by last-modified time misses."""
+    """Store the history of each model's downloads and tier, which a snapshot by last-modified time misses.
+
+    A version opens at the midnight after a day on which a ``tracked`` column changed.
+    """
     versions = history.popularity_versions(Inputs(spark, data_dir)["raw_models"], tracked)
-    return new_warehouse(spark).table("scd_model_popularity").overwrite(versions)
+    return new_warehouse(spark).store("scd_model_popularity", versions)
 
 
 def scd_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly versions whose validity is missing, inverted, overlapping or preceded by a gap."""
+    """List the nightly versions that have no start, end before they start, overlap or follow a gap.
+
+    The source's own modification times cause these, and they would distort any report on a point in time.
+    """
     states = history.nightly_states(Inputs(spark, data_dir)["raw_models"])
     return history.interval_problems(history.nightly_versions(states))
 
 
 def tiers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue's size and tier mix as it stood at the start of each past week."""
+    """Restate the models and downloads of each popularity tier as they stood at the start of each past week."""
     return history.weekly_tier_mix(history.popularity_versions(Inputs(spark, data_dir)["raw_models"]))
 
 
 def fact_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily fact row with the nightly version that was valid when it was loaded."""
-    states = checkpoint(history.nightly_states(Inputs(spark, data_dir)["raw_models"]))
+    """Attach to every daily fact row the nightly version of its model that was valid when the row was loaded.
+
+    No row is dropped or multiplied. ``tier_differs`` shows where the history lags behind the downloads.
+    """
+    states = spill(history.nightly_states(Inputs(spark, data_dir)["raw_models"]))
     return history.activity_with_versions(states.where("is_present"), history.nightly_versions(states))

@@ -1,6 +1,6 @@
 """Landing records and loading them."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.documents import to_time
 from lakestar.operators.joins import union_all
-from lakestar.plans.ingestion import Selection, ingest, list_entries, load_new_files, summarize_days
+from lakestar.plans.ingestion import DAILY_SELECTIONS, Selection, ingest, list_entries, load_new_files, summarize_days
 from lakestar.queries.scenario import INGESTION_DAY, new_landing_zone, new_warehouse, warehouse_with_raw_tables
 from lakestar.session import run_together
 from lakestar.sources.inputs import FEEDS, TASK_CATEGORIES_SCHEMA, Inputs
@@ -18,21 +18,27 @@ from lakestar.sources.seeds import read_seed, write_seed
 TEXT_CLASSIFIERS = Selection(1000, tag="text-classification")
 
 
-def _landed(inputs: Inputs, feed: str, *columns: Column | str) -> DataFrame:
-    records = ingest(new_landing_zone(inputs.spark), inputs[f"catalog_{feed}"], feed, INGESTION_DAY.fetch)
-    return records.select(
-        *columns,
+def _provenance() -> list[Column]:
+    return [
         to_time(F.col("_ingested_at")).alias("fetched_at"),
         F.col("_source").alias("source_label"),
         F.regexp_replace("source_file", "/[^/]*$", "").alias("folder"),
-    )
+    ]
 
 
-def ingest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the 1,000 most downloaded models as JSON Lines and read them back."""
-    return _landed(
-        Inputs(spark, data_dir),
-        "models",
+def ingest_models(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = DAILY_SELECTIONS["models"],
+    run_time: datetime = INGESTION_DAY.fetch,
+) -> DataFrame:
+    """Land the 1,000 most downloaded models as JSON Lines in the folder of the day.
+
+    Every record is landed whole and stamped with when and from where it was fetched. The result has one row per
+    record as read back from the files, which shows that nothing is lost on the way.
+    """
+    records = ingest(new_landing_zone(spark), Inputs(spark, data_dir)["catalog_models"], "models", run_time, selection)
+    return records.select(
         "id",
         F.col("modelId").alias("model_id"),
         "author",
@@ -41,17 +47,39 @@ def ingest_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "description",
         F.col("lastModified").alias("last_modified"),
         "config.model_type",
+        *_provenance(),
     )
 
 
-def ingest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the 500 most downloaded datasets as JSON Lines and read them back."""
-    columns = ("id", "author", "downloads", "likes", "tags", "paperswithcode_id")
-    return _landed(Inputs(spark, data_dir), "datasets", *columns, F.col("createdAt").alias("created_at"))
+def ingest_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = DAILY_SELECTIONS["datasets"],
+    run_time: datetime = INGESTION_DAY.fetch,
+) -> DataFrame:
+    """Land the 500 most downloaded datasets as JSON Lines in the folder of the day.
+
+    As for models, the result has one row per record as read back from the files.
+    """
+    catalog = Inputs(spark, data_dir)["catalog_datasets"]
+    return ingest(new_landing_zone(spark), catalog, "datasets", run_time, selection).select(
+        "id",
+        "author",
+        "downloads",
+        "likes",
+        "tags",
+        "paperswithcode_id",
+        F.col("createdAt").alias("created_at"),
+        *_provenance(),
+    )
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the waiting files into the raw tables, each once, and account for every file's lines."""
+    """Load the waiting files into the raw tables, each once, and quarantine their unreadable lines.
+
+    One row per file: whether it was skipped because the raw table knows its path, how many of its lines were
+    loaded, rejected or blank, and how many rows of it the raw table holds afterwards.
+    """
     inputs, zone = Inputs(spark, data_dir), new_landing_zone(spark)
     warehouse = warehouse_with_raw_tables(inputs)
     zone.restore(inputs["landing_lines"])
@@ -64,22 +92,31 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_task_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the task lookup as CSV and load that file as the typed lookup table."""
+    """Export the task lookup as CSV, the form in which people edit it, and load that as the typed lookup table.
+
+    Quotes, line breaks and outer spaces survive, and so does the difference between null and empty text.
+    """
     path = f"{scratch_folder(spark)}/task_categories.csv"
     write_seed(Inputs(spark, data_dir)["task_categories"], path)
-    return new_warehouse(spark).table("task_categories").overwrite(read_seed(spark, path, TASK_CATEGORIES_SCHEMA))
+    return new_warehouse(spark).store("task_categories", read_seed(spark, path, TASK_CATEGORIES_SCHEMA))
 
 
 def landing_date_range_read(
     spark: SparkSession, data_dir: str, first: date = date(2025, 3, 2), last: date = date(2025, 3, 5)
 ) -> DataFrame:
-    """Count what was landed for a range of days, without touching the files of other days."""
+    """Count what was landed for a range of days, without touching the files of other days.
+
+    One row per feed and day folder: its files, lines, readable records and different ids.
+    """
     zone = new_landing_zone(spark)
     zone.restore(Inputs(spark, data_dir)["landing_lines"])
     return summarize_days(zone, first, last)
 
 
 def top_models_with_tag(spark: SparkSession, data_dir: str, selection: Selection = TEXT_CLASSIFIERS) -> DataFrame:
-    """The most downloaded catalogue models that carry a tag."""
+    """List the most downloaded catalogue models that carry a tag, by default 1,000 text classifiers.
+
+    ``selection`` sets the tag, the sort column, its direction and the limit.
+    """
     entries = list_entries(Inputs(spark, data_dir)["catalog_models"], selection)
     return entries.select("id", "list_position", "author", "pipeline_tag", "downloads", "likes")

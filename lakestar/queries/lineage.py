@@ -1,4 +1,4 @@
-"""Which models and authors build on which."""
+"""Which models and authors build on which, as the catalogue's ``base_model:`` tags say."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,20 +7,40 @@ from lakestar.sources.inputs import Inputs
 
 
 def lineage_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model traced back through its first base model to the foundation model it descends from."""
+    """Trace every model back through its first base model to the foundation model that it descends from.
+
+    Chains may have any length. A model whose chain runs into a cycle has no root and is marked.
+    """
     return lineage.foundation_models(Inputs(spark, data_dir)["catalog_models"])
 
 
 def lineage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each base model credited with all models derived from it, directly or not."""
+    """Credit each base model with all models derived from it, directly or not, and with their downloads.
+
+    A descendant counts once however many paths lead to it.
+    """
     return lineage.descendant_totals(Inputs(spark, data_dir)["catalog_models"])
 
 
 def model_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Models grouped into families that are joined by fine-tuning or merging."""
+    """Group models into families that are joined by fine-tuning or merging, to report adoption by family.
+
+    One row per model, with its family's smallest id, size and downloads.
+    """
     return lineage.families(Inputs(spark, data_dir)["catalog_models"])
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors scored by how much others, especially influential ones, build on their models."""
+    """Score authors by how much others, especially influential ones, build on their models.
+
+    The score is a weighted PageRank after 20 steps; the scores of all authors add up to 1.
+    """
     return lineage.influence(Inputs(spark, data_dir)["catalog_models"])
+
+
+def license_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show under which licences the models derived from each licence are published, to spot relicensing.
+
+    One row per licence of a base model and licence of a derived one, with the derived models and their downloads.
+    """
+    return lineage.license_flows(Inputs(spark, data_dir)["catalog_models"])

@@ -5,58 +5,91 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.plans import dimensions, facts
-from lakestar.plans.quality import FACT
+from lakestar.plans import datasets, dimensions, facts
+from lakestar.plans.staging import newest_datasets
 from lakestar.queries import scenario
 from lakestar.queries.scenario import RUN_DATE, RUN_TIME, new_warehouse, run_number
 from lakestar.sources.inputs import Inputs
+from lakestar.sources.warehouse import FACT
 
 
 def dim_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the author dimension: totals, activity dates, primary task and library, and tier."""
+    """Store the author dimension: totals over each author's staged models, and the tier that those earn.
+
+    Each row also has the author's first and last activity, and their most frequent task and library.
+    """
     authors = dimensions.author_dimension(scenario.tagged_models(Inputs(spark, data_dir)))
-    return new_warehouse(spark).table("dim_authors").overwrite(authors)
+    return new_warehouse(spark).store("dim_authors", authors)
 
 
 def dim_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the task dimension: totals, with display texts from the lookup."""
+    """Store the task dimension: totals for each task tag in use, with display texts from the lookup.
+
+    A task that the lookup does not know is shown under its tag.
+    """
     inputs = Inputs(spark, data_dir)
     tasks = dimensions.task_dimension(scenario.staged_models(inputs), inputs["task_categories"])
-    return new_warehouse(spark).table("dim_tasks").overwrite(tasks)
+    return new_warehouse(spark).store("dim_tasks", tasks)
 
 
 def dim_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the model dimension: each model's current state, with the keys of its author and task."""
+    """Store the model dimension: each staged model's current state, with the keys of its author and task."""
     models = dimensions.model_dimension(scenario.tagged_models(Inputs(spark, data_dir)))
-    return new_warehouse(spark).table("dim_models").overwrite(models)
+    return new_warehouse(spark).store("dim_models", models)
+
+
+def dim_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dataset dimension: each dataset's current state, classified by the same rules as models."""
+    inputs = Inputs(spark, data_dir)
+    rows = datasets.dataset_dimension(newest_datasets(inputs["raw_datasets"]), RUN_DATE, inputs["major_labs"])
+    return new_warehouse(spark).store("dim_datasets", rows)
 
 
 def dim_date(
     spark: SparkSession, data_dir: str, first: date = dimensions.CALENDAR_START, last: date | None = None
 ) -> DataFrame:
-    """Store the calendar, by default through the day after the last load."""
+    """Store the calendar: one row per day, by default from 2020 through the day after the last load."""
     if last is None:
         newest_load = Inputs(spark, data_dir)["raw_models"].agg(F.max("ingested_at")).first()[0]
         one_day = timedelta(days=1)
         last = min(newest_load.date(), date.max - one_day) + one_day if newest_load else RUN_DATE
-    return new_warehouse(spark).table("dim_date").overwrite(dimensions.date_dimension(spark, last, first))
+    return new_warehouse(spark).store("dim_date", dimensions.date_dimension(spark, last, first))
+
+
+def bridge_model_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per staged model and tag, so that dashboards can slice the fact by licence, language or topic.
+
+    The weights of a model's tags add up to 1, for totals that count each download once.
+    """
+    bridge = dimensions.tag_bridge(scenario.staged_models(Inputs(spark, data_dir)))
+    return new_warehouse(spark).store("bridge_model_tags", bridge)
 
 
 def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the activity fact from scratch: one row per staged model."""
+    """Build the activity fact from scratch, as a first run or a full refresh does.
+
+    One row per staged model, with its measures and the keys of its model, author, task and load date.
+    """
     fact = new_warehouse(spark).table(FACT)
     tagged = facts.tagged_from_raw(Inputs(spark, data_dir)["raw_models"], RUN_TIME)
     facts.load_activity(fact, tagged, RUN_TIME, full_refresh=True)
-    return fact.read().select(*facts.ACTIVITY_COLUMNS)
+    return fact.read().drop("loaded_at")
+
 
+def fact_incremental(spark: SparkSession, data_dir: str, full_refresh: bool = False) -> DataFrame:
+    """Load the activity fact in three monthly runs, each merging in only what is newer than the stored rows.
 
-def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the activity fact in three monthly runs, each merging in only what is newer than the stored rows."""
-    return scenario.load_fact_monthly(Inputs(spark, data_dir), new_warehouse(spark)).select(*facts.ACTIVITY_COLUMNS)
+    Stored rows stay when their model changes or leaves staging, so the fact gathers history. With
+    ``full_refresh`` every run starts over instead.
+    """
+    return scenario.load_fact_monthly(Inputs(spark, data_dir), new_warehouse(spark), full_refresh).drop("loaded_at")
 
 
 def fact_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact monthly while it gains the domain, then gains the author type and loses the library."""
+    """Load the fact monthly while it gains the domain, then gains the author type and loses the library.
+
+    No run rebuilds it: a new column is null in older rows, and a lost column is null in newer ones.
+    """
     inputs, fact = Inputs(spark, data_dir), new_warehouse(spark).table(FACT)
     first = facts.ACTIVITY_COLUMNS
     second = (*first, "domain_group")
@@ -75,14 +108,29 @@ def fact_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store the whole activity history with one row per model and load day."""
+def fact_daily_backfill(spark: SparkSession, data_dir: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """Rebuild the whole activity history from raw, with one row per model and load day.
+
+    This is the daily fact, from which the reports on trends are built. It is stored by day, so that a range of
+    ``days`` can be rebuilt alone.
+    """
     fact = new_warehouse(spark).table("fact_model_daily")
-    return facts.backfill_daily_activity(fact, Inputs(spark, data_dir)["raw_models"])
+    facts.backfill_daily_activity(fact, Inputs(spark, data_dir)["raw_models"], days)
+    return fact.read()
+
+
+def fact_dataset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the activity history of datasets, with one row per dataset and load day."""
+    rows = datasets.daily_dataset_activity(Inputs(spark, data_dir)["raw_datasets"])
+    return new_warehouse(spark).store("fact_dataset_daily", rows)
 
 
 def fact_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late and re-sent files into the stored daily fact, and say what became of each row."""
+    """Merge late and re-sent files into the stored daily fact, by model and day.
+
+    Only the days that the files belong to are rewritten. ``outcome`` says whether a row was ``replaced``,
+    ``inserted`` or ``kept``.
+    """
     inputs, fact = Inputs(spark, data_dir), new_warehouse(spark).table("fact_model_daily")
     facts.backfill_daily_activity(fact, inputs["raw_models"])
     facts.merge_landed_days(fact, inputs["landing_lines"])
@@ -91,7 +139,10 @@ def fact_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_late_lookback(spark: SparkSession, data_dir: str, lookback: timedelta = facts.FETCH_LOOKBACK) -> DataFrame:
-    """Load a fact by fetch time in three monthly runs, looking back for files that were loaded late."""
+    """Load a fact by fetch time in three monthly runs, looking back three days for files that were loaded late.
+
+    One row per model and fetch; ``first_run`` is the run that inserted it.
+    """
     fact = new_warehouse(spark).table("fact_model_fetches")
     for run_time, raw in scenario.monthly_runs(Inputs(spark, data_dir)):
         facts.load_fetches(fact, raw, run_time, lookback)

@@ -25,48 +25,70 @@ def source_freshness(
     warn_after_hours: float = WARN_AFTER_HOURS,
     error_after_hours: float = ERROR_AFTER_HOURS,
 ) -> DataFrame:
-    """How long ago each raw table was last loaded, and whether that is a pass, a warning or an error."""
+    """Alert when a raw table has gone stale: a warning after 24 hours without a load, an error after 48.
+
+    One row per raw table, with its newest load, that load's age and a ``status``. No load at all is an error.
+    """
     inputs = Inputs(spark, data_dir)
     tables = {f"raw_{feed}": inputs[f"raw_{feed}"] for feed in FEEDS}
     return freshness(tables, check_time, warn_after_hours, error_after_hours)
 
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each data test on the staged models."""
+    """Run the data tests of the staged models: key, downloads and accepted tasks.
+
+    One row per test, with its failures and ``status``. Unknown tasks only warn, as the source often adds some.
+    ``Check.violations`` gives the rows behind a failure.
+    """
     tested = dict.fromkeys(check.column for check in quality.STAGING_CHECKS)
     staged = checkpoint(staged_models(Inputs(spark, data_dir)).select(*tested))
     return run_checks(spark, quality.STAGING_CHECKS, {"stg_models": staged}).drop("table_name")
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each data test on the star schema after the three monthly runs."""
+    """Run the data tests of the star schema after the three monthly runs: keys, integrity, ranges and recency.
+
+    One row per test, with its failures and ``status``.
+    """
     star = scenario.star_schema(Inputs(spark, data_dir))
     return run_checks(spark, quality.star_schema_checks(RUN_DATE), star).drop("severity")
 
 
 def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows whose model, author, task or date is missing from the rebuilt dimensions."""
+    """List the fact rows whose model, author, task or date is missing from the rebuilt dimensions.
+
+    The fact keeps its history while dimensions are replaced, so a model that leaves staging leaves orphans.
+    """
     return quality.orphans(scenario.star_schema(Inputs(spark, data_dir)))
 
 
 def unaccepted_task_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task tags behind the accepted-values warning, and how much of the catalogue they carry."""
+    """Show the task tags behind the accepted-values warning, and how much of the catalogue they carry.
+
+    ``fixable`` marks the tags that are only a matter of case or outer spaces.
+    """
     return quality.unaccepted_tasks(staged_models(Inputs(spark, data_dir)))
 
 
 def bad_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the raw rows with missing, unreadable or negative values, and count them by file and field."""
+    """Find the missing, unreadable and negative raw values that staging would silently default or drop.
+
+    The rows go to the side table ``bad_raw_rows``; the result counts them by file, field and problem.
+    """
     bad_rows = audits.rows_with_bad_values(Inputs(spark, data_dir).raw_feeds())
-    return audits.count_findings(new_warehouse(spark).table("bad_raw_rows").overwrite(bad_rows))
+    return audits.count_findings(new_warehouse(spark).store("bad_raw_rows", bad_rows))
 
 
 def duplicate_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that one load holds more than once, and whether the copies conflict."""
+    """List the ids that one load holds more than once, and tell harmless repeats from conflicting records.
+
+    The copies conflict if ``document_count`` is above 1.
+    """
     return audits.repeated_keys(Inputs(spark, data_dir).raw_feeds())
 
 
 def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, different values and repeated values in each parsed scalar column of both staging tables."""
+    """Count the nulls, different values and repeated values in each parsed scalar column of both staging tables."""
     inputs = Inputs(spark, data_dir)
     not_profiled = ("tags_raw", "ingested_at", "source_file", "loaded_at", "model_name_audit")
     staged = {"stg_models": staged_models(inputs), "stg_datasets": stage_datasets(inputs["raw_datasets"], RUN_TIME)}
@@ -74,22 +96,42 @@ def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that the source sends, and when each was first and last seen."""
+    """Discover the top-level fields and JSON types that the source sends, and when each was first and last seen.
+
+    Raw storage takes any field without complaint, so this is where a change in the source shows.
+    """
     return audits.field_inventory(Inputs(spark, data_dir).raw_feeds())
 
 
 def raw_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What staging does with the rows of each raw model file."""
+    """Account for every raw model row: without a key, superseded, under the threshold or staged.
+
+    One row per file, with four counts that add up to its rows.
+    """
     return audits.reconcile_staging(Inputs(spark, data_dir)["raw_models"])
 
 
+def stale_staged_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the staged models that show outdated values because an older fetch was loaded after a newer one.
+
+    Staging goes by load time, so a late or reloaded file wins. Each row says which file, and how far behind it is.
+    """
+    return audits.stale_models(Inputs(spark, data_dir)["raw_models"])
+
+
 def daily_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, whether each feed was loaded, how much came late and how fresh it was."""
+    """Show for each feed and day whether it was loaded, how much came late, and how fresh it was at midnight.
+
+    Days without a load are included. A row is late if it was loaded more than 24 hours after its fetch.
+    """
     return audits.load_health(Inputs(spark, data_dir).raw_feeds())
 
 
 def compare_fact_builds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a full refresh would change in the incrementally loaded fact."""
+    """Show what a full refresh would change in the incrementally loaded fact.
+
+    One row per combination of values that one ``side`` has more often than the other.
+    """
     inputs = Inputs(spark, data_dir)
     incremental = scenario.load_fact_monthly(inputs, new_warehouse(spark))
     refreshed = activity_rows(tag_models(staged_models(inputs), RUN_DATE), RUN_DATE)
@@ -98,7 +140,10 @@ def compare_fact_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_model_builds(spark: SparkSession, data_dir: str, old_run_time: datetime = MONTHLY_RUNS[-2]) -> DataFrame:
-    """The models that were added, removed or changed since an earlier build of the model dimension."""
+    """List the models that were added, removed or changed since an earlier build of the model dimension.
+
+    For a changed model, ``changed_columns`` names the columns that differ.
+    """
     raw = Inputs(spark, data_dir)["raw_models"]
     old, new = (
         model_dimension(tag_models(stage_models(rows, run_time), run_time.date()))

@@ -1,4 +1,8 @@
-"""Dashboard reports."""
+"""Dashboard reports: who and what dominates the catalogue, and how adoption moves.
+
+Reports on the present read the staged models, and reports over time read the daily fact. Downloads are levels,
+not increments, so a model counts once in a week or month, with its last row in it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +16,23 @@ from lakestar.sources.scratch import checkpoint
 
 
 def overview_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals and subtotals by domain, popularity tier and author type."""
+    """Total the models, authors, libraries, downloads and likes by domain, popularity tier and author type.
+
+    Every subtotal is included; ``All`` stands in a column that it is not broken down by.
+    """
     return market.totals_cube(tagged_models(Inputs(spark, data_dir)))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 leading authors with their market share and flagship model."""
+    """List the 100 authors with most downloads, with their market share and their flagship model."""
     return market.leading_authors(tagged_models(Inputs(spark, data_dir)))
 
 
 def task_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tasks ranked by downloads, overall and within their domain, with typical and high engagement."""
+    """Rank tasks by downloads, overall and within their domain.
+
+    Each task also has the exact median and 90th percentile of its models' likes per 1,000 downloads.
+    """
     inputs = Inputs(spark, data_dir)
     tagged = tag_models(staged_models(inputs), RUN_DATE)
     models = checkpoint(tagged.select("pipeline_tag", "downloads_count", "likes_count", "likes_per_1k_downloads"))
@@ -30,100 +40,143 @@ def task_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a few authors dominate each domain."""
+    """Measure how far a few authors dominate each domain: top-five share, Herfindahl index and Gini index."""
     return market.concentration(staged_models(Inputs(spark, data_dir)))
 
 
 def creation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of today's models each domain gained per quarter, and how each vintage performs."""
+    """Show how many of today's models each domain gained per quarter, and how each vintage performs."""
     return market.quarterly_cohorts(staged_models(Inputs(spark, data_dir)))
 
 
 def download_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models ranked by downloads with a running share, to show how few carry most use."""
+    """Rank all staged models by downloads with a running share, to show how few carry most use.
+
+    ``in_head`` marks the models that are needed to reach 80 percent of all downloads.
+    """
     return market.pareto_curve(staged_models(Inputs(spark, data_dir)))
 
 
 def domain_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the stored star schema: how each domain and author type moves from month to month."""
+    """Report from the stored star schema how each domain and author type moves from month to month.
+
+    ``growth`` compares downloads with the calendar month before, and is null if the group had no row then.
+    """
     inputs = Inputs(spark, data_dir)
     return trends.monthly_domain_trend(star_schema(inputs, inputs["major_labs"]))
 
 
 def library_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which libraries dominate each month, and whose share is rising."""
+    """Show each library's share and rank in a month's downloads, beside its share in the month before."""
     return trends.monthly_library_share(daily_fact(Inputs(spark, data_dir)))
 
 
 def top_models_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten most downloaded models of every task."""
+    """List each month's ten most downloaded models of every task, with their share of the whole task."""
     return trends.monthly_task_leaders(daily_fact(Inputs(spark, data_dir)))
 
 
 def generative_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much adoption goes to generative tasks, week by week."""
+    """Track week by week what share of models and downloads goes to generative tasks.
+
+    The task lookup says which tasks are generative; those that it does not settle count as ``unknown``.
+    """
     inputs = Inputs(spark, data_dir)
     return trends.weekly_generative_share(daily_fact(inputs), inputs["task_categories"])
 
 
 def trending_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's ten fastest-growing models in every domain."""
+    """List each week's ten models with the greatest relative growth in downloads, in every domain."""
     return trends.weekly_risers(daily_fact(Inputs(spark, data_dir)))
 
 
 def task_daily_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily adoption curve for each task, without gaps and undistorted by missed loads."""
+    """Give each task a daily curve of models and downloads that has no gaps, with a seven-day mean.
+
+    A model's last row stands in for up to six days, so that a missed load does not look like a slump.
+    """
     return trends.daily_task_adoption(daily_fact(Inputs(spark, data_dir)))
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How models move between popularity tiers from one month to the next."""
+    """Count the models that move from each popularity tier to each from one month to the next.
+
+    A model without a row in a month is ``Absent`` in it, so arrivals and departures show as well.
+    """
     return trends.monthly_tier_moves(daily_fact(Inputs(spark, data_dir)))
 
 
 def model_download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes in downloads and likes between consecutive observations of each model."""
+    """Turn daily levels of downloads and likes into changes between consecutive observations of each model."""
     return movements.level_changes(daily_fact(Inputs(spark, data_dir)))
 
 
 def library_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which libraries win models from which others."""
+    """Show which libraries win models from which others. A change in spelling alone is no move."""
     return movements.library_moves(daily_fact(Inputs(spark, data_dir)))
 
 
 def listing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long models stay in the fetched list without a break."""
+    """Find how long models stay in the fetched list without a break.
+
+    One row per model and unbroken run of load days. A day on which nothing was loaded breaks no run.
+    """
     return movements.streaks(daily_fact(Inputs(spark, data_dir)))
 
 
 def leaderboard_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's top 20 models, with who entered, left, rose or fell."""
+    """Publish each day's top 20 models, with who entered, left, rose or fell since the load day before."""
     return movements.leaderboard(daily_fact(Inputs(spark, data_dir)))
 
 
 def download_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a model's downloads jump far above its own recent level."""
+    """Flag the days on which a model has at least three times its median downloads of the 14 days before."""
     return movements.spikes(daily_fact(Inputs(spark, data_dir)))
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tags, such as licences, languages and topics, dominate among models and datasets."""
+    """Count the models, datasets and downloads behind each tag, such as a licence, a language or a topic."""
     inputs = Inputs(spark, data_dir)
     return catalog.tag_totals(inputs["catalog_models"], inputs["catalog_datasets"])
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tags go together on at least five models."""
+    """Find the tags that at least five models carry together, such as libraries with tasks or licences.
+
+    ``lift`` is above 1 if the two meet more often than chance would have it.
+    """
     return catalog.tag_associations(Inputs(spark, data_dir)["catalog_models"])
 
 
 def dataset_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which datasets stand behind most model downloads."""
+    """Link staged models to the datasets that their tags name, to show which datasets drive most downloads.
+
+    Datasets that no model names and named datasets that were never loaded are both included.
+    """
     inputs = Inputs(spark, data_dir)
     return catalog.dataset_demand(staged_models(inputs), newest_datasets(inputs["raw_datasets"]))
 
 
 def author_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's models and datasets in one profile."""
+    """Combine each author's models, datasets and papers in one profile."""
     inputs = Inputs(spark, data_dir)
     return catalog.author_profiles(staged_models(inputs), newest_datasets(inputs["raw_datasets"]))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each domain how much of the whole catalogue the warehouse sees, by models and by downloads.
+
+    Only leading models are fetched, so this says how far the reports can be trusted. It also counts the staged
+    models that have since been removed from the catalogue.
+    """
+    inputs = Inputs(spark, data_dir)
+    return catalog.coverage(inputs["catalog_models"], staged_models(inputs))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the authors, tasks and libraries whose spellings differ only in case or outer spaces.
+
+    The dimensions compare labels exactly, so each such spelling splits a total. ``usual_spelling`` is the one
+    that most models use.
+    """
+    return catalog.spelling_variants(Inputs(spark, data_dir)["catalog_models"])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lakestar.functions.times import time_literal
 from lakestar.plans import facts
 from lakestar.plans.build import DayTimes, Rules, build_dimensions
-from lakestar.plans.quality import FACT
 from lakestar.plans.staging import loaded_before, stage_models
 from lakestar.plans.tagging import tag_models
 from lakestar.session import run_together
@@ -17,7 +16,7 @@ from lakestar.sources.inputs import FEEDS, RAW_SCHEMA, TASK_CATEGORIES_SCHEMA, I
 from lakestar.sources.landing import LandingZone
 from lakestar.sources.scratch import scratch_folder
 from lakestar.sources.tables import no_rows
-from lakestar.sources.warehouse import Warehouse
+from lakestar.sources.warehouse import FACT, Warehouse
 
 MONTHLY_RUNS = (datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 1))
 RUN_TIME = MONTHLY_RUNS[-1]
@@ -26,10 +25,12 @@ INGESTION_DAY = DayTimes(fetch=datetime(2025, 3, 9, 6), load=datetime(2025, 3, 9
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts until the application ends."""
     return Warehouse(spark, scratch_folder(spark))
 
 
 def new_landing_zone(spark: SparkSession) -> LandingZone:
+    """An empty landing zone that lasts until the application ends."""
     return LandingZone(spark, scratch_folder(spark))
 
 
@@ -42,6 +43,7 @@ def warehouse_with_raw_tables(inputs: Inputs) -> Warehouse:
 
 
 def rules(inputs: Inputs) -> Rules:
+    """The rules of a build, with the lookups of the inputs."""
     return Rules(inputs["task_categories"], inputs["major_labs"])
 
 
@@ -62,21 +64,24 @@ def run_number(stamp: str, runs: tuple[datetime, ...] = MONTHLY_RUNS) -> Column:
 
 
 def staged_models(inputs: Inputs) -> DataFrame:
+    """The staged models of the last run, derived on the spot."""
     return stage_models(inputs["raw_models"], RUN_TIME)
 
 
 def tagged_models(inputs: Inputs) -> DataFrame:
+    """The tagged models of the last run, derived on the spot."""
     return tag_models(staged_models(inputs), RUN_DATE, inputs["major_labs"])
 
 
 def daily_fact(inputs: Inputs) -> DataFrame:
+    """The daily fact, derived on the spot."""
     return facts.daily_activity(inputs["raw_models"])
 
 
-def load_fact_monthly(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+def load_fact_monthly(inputs: Inputs, warehouse: Warehouse, full_refresh: bool = False) -> DataFrame:
     """Load the activity fact at each monthly run and return what is stored after the last."""
     for run_time, raw in monthly_runs(inputs):
-        facts.load_activity(warehouse.table(FACT), facts.tagged_from_raw(raw, run_time), run_time)
+        facts.load_activity(warehouse.table(FACT), facts.tagged_from_raw(raw, run_time), run_time, full_refresh)
     return warehouse[FACT]
 
 
@@ -85,7 +90,7 @@ def star_schema(inputs: Inputs, major_labs: DataFrame | None = None) -> Warehous
     spark, warehouse = inputs.spark, new_warehouse(inputs.spark)
 
     def dimensions() -> None:
-        tagged = warehouse.table("int_models_tagged").overwrite(tag_models(staged_models(inputs), RUN_DATE, major_labs))
+        tagged = warehouse.store("int_models_tagged", tag_models(staged_models(inputs), RUN_DATE, major_labs))
         build_dimensions(warehouse, tagged, no_rows(spark, TASK_CATEGORIES_SCHEMA), RUN_DATE)
 
     run_together(spark, dimensions, lambda: load_fact_monthly(inputs, warehouse))

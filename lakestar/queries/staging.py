@@ -5,45 +5,75 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestar.functions.text import clean_label
-from lakestar.plans.staging import MIN_DOWNLOADS, newest_datasets, parse_models, stage_datasets, stage_models
+from lakestar.plans import staging
 from lakestar.plans.tagging import tag_models
-from lakestar.queries.scenario import RUN_TIME, new_warehouse
+from lakestar.queries.scenario import RUN_TIME, monthly_runs, new_warehouse
 from lakestar.sources.inputs import Inputs
 
 
 def parse_model_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw model document as a typed row, however dirty its values are."""
-    return parse_models(Inputs(spark, data_dir)["raw_models"])
+    """Type every raw model document, however dirty its values are.
+
+    One row per raw row. An unreadable count becomes 0, an unreadable time or tag list null, and a text that is
+    no JSON object has no fields. No value can fail the job.
+    """
+    return staging.parse_models(Inputs(spark, data_dir)["raw_models"])
 
 
 def stg_models(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, min_downloads: int = MIN_DOWNLOADS
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, min_downloads: int = staging.MIN_DOWNLOADS
 ) -> DataFrame:
-    """Store each model's newest record, typed, if it has enough downloads."""
-    staged = stage_models(Inputs(spark, data_dir)["raw_models"], run_time, min_downloads)
-    return new_warehouse(spark).table("stg_models").overwrite(staged)
+    """Store each model's newest record, typed, if that record has enough downloads.
+
+    These are the staged models, from which the star schema and the reports on the present are built.
+    """
+    staged = staging.stage_models(Inputs(spark, data_dir)["raw_models"], run_time, min_downloads)
+    return new_warehouse(spark).store("stg_models", staged)
+
+
+def stg_models_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the staged models current over three monthly runs, each of which parses only the newly loaded rows.
+
+    The result is that of ``stg_models``, at a cost per run that does not grow with the raw history.
+    """
+    staged = new_warehouse(spark).table("stg_models")
+    for run_time, raw in monthly_runs(Inputs(spark, data_dir)):
+        staging.refresh_staged_models(staged, raw, run_time)
+    return staged.read()
 
 
 def stg_datasets(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Store every raw dataset record that has an id, typed."""
-    staged = stage_datasets(Inputs(spark, data_dir)["raw_datasets"], run_time)
-    return new_warehouse(spark).table("stg_datasets").overwrite(staged)
+    """Store every raw dataset record that has an id, typed.
+
+    A dataset appears once for each time it was loaded, and there is no download threshold.
+    """
+    staged = staging.stage_datasets(Inputs(spark, data_dir)["raw_datasets"], run_time)
+    return new_warehouse(spark).store("stg_datasets", staged)
 
 
 def int_models_tagged(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Store the staged models with domain, popularity tier, author type, age and engagement."""
+    """Store the staged models with their domain, popularity tier, author type, age and likes per 1,000 downloads.
+
+    The business rules are applied here once, so that all marts agree on them.
+    """
     inputs = Inputs(spark, data_dir)
-    tagged = tag_models(stage_models(inputs["raw_models"], run_time), run_time.date(), inputs["major_labs"])
-    return new_warehouse(spark).table("int_models_tagged").overwrite(tagged)
+    tagged = tag_models(staging.stage_models(inputs["raw_models"], run_time), run_time.date(), inputs["major_labs"])
+    return new_warehouse(spark).store("int_models_tagged", tagged)
 
 
 def latest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's newest record, so that totals do not count it once per load."""
-    return newest_datasets(Inputs(spark, data_dir)["raw_datasets"])
+    """Reduce datasets to the newest record of each, so that totals do not count a dataset once per load.
+
+    Each row also says how often and since when the dataset has been loaded.
+    """
+    return staging.newest_datasets(Inputs(spark, data_dir)["raw_datasets"])
 
 
 def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalogue model's author, task and library in a standard spelling."""
+    """Give each catalogue model's author, task and library a standard spelling, so that variants fall together.
+
+    Labels are lower-cased and lose their outer spaces; a missing or empty one becomes ``Unknown``.
+    """
     return Inputs(spark, data_dir)["catalog_models"].select(
         "id",
         clean_label("author").alias("author_clean"),

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestar.queries.scenario import new_landing_zone, new_warehouse
 from lakestar.sources.inputs import Inputs
 from lakestar.sources.scratch import scratch_folder
 from lakestar.streaming.current import AuthorTotals, DailyFact, LatestModels
 from lakestar.streaming.job import StreamJob
-from lakestar.streaming.loading import LineLoader
+from lakestar.streaming.loading import FileLoader, LineLoader
 from lakestar.streaming.monitors import DomainWindows, TierMilestones
-from lakestar.streaming.replay import replay
+from lakestar.streaming.replay import deliveries, replay
 from lakestar.streaming.versions import ModelVersions
 
 
@@ -17,22 +18,46 @@ def _on_raw_models(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def stream_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed lines into raw tables exactly once, despite redelivery and restarts."""
+    """Load a stream of landed lines into raw tables exactly once, despite redelivery and restarts.
+
+    One row per line that is not blank, as read from the raw tables and the quarantine.
+    """
     return replay(LineLoader(spark, scratch_folder(spark)), Inputs(spark, data_dir)["landing_lines"], "landed_at")
 
 
+def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the landing zone and load each file into a warehouse's raw tables when it arrives.
+
+    One row per file, with the numbers of its loaded and rejected lines.
+    """
+    zone, loader = new_landing_zone(spark), FileLoader(new_warehouse(spark))
+    for lines in deliveries(Inputs(spark, data_dir)["landing_lines"], "landed_at"):
+        zone.restore(lines)
+        loader.catch_up(zone.stream_lines())
+    return loader.result()
+
+
 def stream_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each model's newest record up to date."""
+    """Keep a table of each model's newest record up to date, in whatever order records arrive.
+
+    Models under the download threshold stay in it, with ``is_staged`` false.
+    """
     return _on_raw_models(LatestModels(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_author_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep author totals and tiers live, taking back what replaced records had contributed."""
+    """Keep author totals and tiers live, taking back what replaced records had contributed.
+
+    Totals and maxima can thus fall, and an author who has lost all models disappears.
+    """
     return _on_raw_models(AuthorTotals(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily fact, with task names, correct as newer records arrive."""
+    """Keep the daily fact, with task names, correct as newer records of the same model and day arrive.
+
+    A newer record replaces the stored row, or removes it if it has too few downloads. No record is too late.
+    """
     job = DailyFact(spark, scratch_folder(spark), Inputs(spark, data_dir)["task_categories"])
     return _on_raw_models(job, data_dir).select(
         "model_id",
@@ -48,15 +73,24 @@ def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each model's revision history, slotting late records into their place."""
+    """Keep each model's revision history, slotting late records into their place.
+
+    One row per model and last-modified time, valid until the model's next such time.
+    """
     return _on_raw_models(ModelVersions(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_domain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each domain's fetched records in sliding seven-day windows, without repeats or very late loads."""
+    """Count each domain's fetched records in sliding seven-day windows, without repeats.
+
+    Records loaded more than 72 hours after their fetch go to a side table instead.
+    """
     return _on_raw_models(DomainWindows(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_tier_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert when a model first climbs into a higher popularity tier."""
+    """Raise one alert when a model first climbs into a higher popularity tier.
+
+    Starting in a tier raises nothing. An earlier record that arrives late corrects or withdraws the alert.
+    """
     return _on_raw_models(TierMilestones(spark, scratch_folder(spark)), data_dir)

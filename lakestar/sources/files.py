@@ -1,12 +1,19 @@
 """Small-file operations on whatever file system Spark is configured for: local, HDFS or an object store."""
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder, which need not exist yet. Names passed to its methods are relative to it."""
 
@@ -24,6 +31,7 @@ class Folder:
         return self._fs.makeQualified(self._resolve("")).toUri().getPath()
 
     def exists(self, name: str = "") -> bool:
+        """Whether a file or subfolder exists; without a name, whether this folder does."""
         return self._fs.exists(self._resolve(name))
 
     def list(self, name: str = "") -> list[str]:
@@ -50,6 +58,7 @@ class Folder:
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._resolve(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -74,12 +83,26 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def latest(self) -> int:
-        """The highest number, or 0 if nothing has been added."""
-        return max((int(name.removesuffix(".json")) for name in self._folder.list() if name[0].isdigit()), default=0)
+        """The highest number, or 0 if nothing has been added.
+
+        Numbers have no gaps, so a search finds the last one without listing a journal of many years.
+        """
+        present, absent = 0, 1
+        while self._has(absent):
+            present, absent = absent, 2 * absent
+        return present + bisect_left(range(present + 1, absent), True, key=lambda number: not self._has(number))
 
     def read(self, number: int) -> Any:
-        return json.loads(self._folder.read_text(f"{number:010d}.json"))
+        """The document with that number."""
+        return json.loads(self._folder.read_text(self._name(number)))
 
     def add(self, number: int, document: Any) -> None:
-        """Put a document in force. Raises ``FileExistsError`` if another writer has taken the number."""
-        self._folder.create_text(f"{number:010d}.json", json.dumps(document))
+        """Put the next document in force. Raises ``FileExistsError`` if another writer has taken its number."""
+        self._folder.create_text(self._name(number), json.dumps(document))
+
+    def _has(self, number: int) -> bool:
+        return self._folder.exists(self._name(number))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

@@ -7,26 +7,27 @@ many tasks can write it, as the parts in a folder named ``file=<escaped path>``
 import re
 import uuid
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakestar.functions.times import naive_utc
+from lakestar.functions.times import days_from, naive_utc
 from lakestar.session import run_together
-from lakestar.sources.files import Folder
+from lakestar.sources.files import Folder, without_wildcards
 from lakestar.sources.inputs import FEEDS
 from lakestar.sources.tables import no_rows
 
 _DAY_FOLDER = r"^bronze/[^/]+/year=(\d{4})/month=(\d\d)/day=(\d\d)/"
 _DAY_PARTS = {"year": 1, "month": 2, "day": 3}
-_PART_OF_FILE = r"^(.*/file=([^/]+))/[^/]+\z"
+_PARTS_FOLDER = "file="
 _JSON_LINES = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
 def day_folder(feed: str, day: date) -> str:
+    """The folder, from the root of the zone, of what a feed fetched on one day."""
     return f"bronze/{feed}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
@@ -52,14 +53,15 @@ class LandingZone:
         self.spark = spark
         self._root = Folder(spark, root)
 
-    def land(self, records: DataFrame, feed: str, run_time: datetime) -> None:
+    def land(self, records: DataFrame, feed: str, run_time: datetime) -> list[str]:
         """Write one JSON object per record, null fields included, to ``<feed>_YYYYMMDD_HHMMSS*.json``.
 
         The files are finished outside ``bronze/`` and then moved there, so a loader never sees half a file.
         There is one batch per feed and second: landing it again only completes a move that was cut short.
+        Returns the locations of the batch's files.
         """
         run_time = naive_utc(run_time)
-        batch = f"{feed}_{run_time:%Y%m%d_%H%M%S}"
+        batch, folder = f"{feed}_{run_time:%Y%m%d_%H%M%S}", day_folder(feed, run_time)
         finished = f"_batches/{batch}"
         if not self._root.exists(finished):
             draft = f"_batches/draft-{uuid.uuid4().hex}"
@@ -68,7 +70,8 @@ class LandingZone:
         for name in self._root.list(finished):
             if part := re.fullmatch(r"part-(\d+)-.*-c(\d+)\.json", name):
                 suffix = f"_{part[1]}_{part[2]}" if int(part[1]) or int(part[2]) else ""
-                self._root.move(f"{finished}/{name}", f"{day_folder(feed, run_time)}/{batch}{suffix}.json")
+                self._root.move(f"{finished}/{name}", f"{folder}/{batch}{suffix}.json")
+        return [f"{self._root.path}/{folder}/{name}" for name in self._root.list(folder) if name.startswith(batch)]
 
     def restore(self, lines: DataFrame) -> None:
         """Turn an archive of lines (``file_path``, ``line_no``, ``line``) back into landed files.
@@ -86,8 +89,7 @@ class LandingZone:
 
     def day_folders(self, first: date, last: date, feeds: Sequence[str] = FEEDS) -> list[str]:
         """The locations of the days from ``first`` through ``last``. No other day is even listed."""
-        days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
-        folders = [day_folder(feed, day) for feed in feeds for day in days]
+        folders = [day_folder(feed, day) for feed in feeds for day in days_from(first, last)]
         return [f"{self._root.path}/{folder}" for folder in folders if self._root.exists(folder)]
 
     def files(self, feed: str) -> DataFrame:
@@ -95,12 +97,18 @@ class LandingZone:
         folder = f"bronze/{feed}"
         locations = [f"{self._root.path}/{folder}"] if self._root.exists(folder) else []
         stored = self._read(self.spark.read.format("binaryFile"), locations, "path string")
-        location = F.regexp_replace("path", _PART_OF_FILE, "$1")
+        location = F.regexp_replace("path", rf"(/{_PARTS_FOLDER}[^/]+)/[^/]+\z", "$1")
         return stored.select("source_file", location.alias("location")).distinct()
 
     def read_lines(self, locations: Sequence[str]) -> DataFrame:
         """``line`` and ``source_file`` for every line under the given files or folders."""
-        return self._read(self.spark.read.format("text"), locations, "value string").withColumnRenamed("value", "line")
+        return self._read(self.spark.read.format("text").schema("line string"), locations, "line string")
+
+    def stream_lines(self) -> DataFrame:
+        """Like ``read_lines`` for the whole zone, as a stream that delivers each file once, when it has landed."""
+        reader = self.spark.readStream.schema("line string").option("recursiveFileLookup", True)
+        # Without this, a file that is copied in with an old modification time would be passed over.
+        return self._with_source_file(reader.option("maxFileAge", "36500d").text(f"{self._root.path}/bronze"))
 
     def read_records(self, locations: Sequence[str], schema: StructType) -> DataFrame:
         """The records that ``land`` wrote under the given files or folders, with their ``source_file``."""
@@ -110,11 +118,15 @@ class LandingZone:
     def _read(self, reader: DataFrameReader, locations: Sequence[str], columns: str) -> DataFrame:
         if not locations:
             return no_rows(self.spark, f"{columns}, source_file string")
-        no_wildcards = [re.sub(r"([\\*?\[\]{}])", r"\\\1", location) for location in locations]
-        rows = reader.option("recursiveFileLookup", True).load(no_wildcards)
+        rows = reader.option("recursiveFileLookup", True).load([without_wildcards(path) for path in locations])
+        return self._with_source_file(rows)
+
+    def _with_source_file(self, rows: DataFrame) -> DataFrame:
         path = F.col("_path")
-        below_root = f"{self._root.absolute_path().rstrip('/')}/bronze/"
-        own_path = F.substr(path, F.instr(path, below_root) + len(below_root) - len("bronze/"))
-        part_of = F.nullif(_unescape(F.regexp_extract(path, _PART_OF_FILE, 2)), F.lit(""))
+        root = self._root.absolute_path().rstrip("/")
+        own_path = F.substr(path, F.instr(path, f"{root}/bronze/") + len(f"{root}/"))
+        folder = F.split_part(path, F.lit("/"), F.lit(-2))
+        whole_path = _unescape(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1)))
+        source_file = F.when(folder.startswith(_PARTS_FOLDER), whole_path).otherwise(own_path)
         located = rows.withColumn("_path", _unescape(F.col("_metadata.file_path")))
-        return located.withColumn("source_file", F.coalesce(part_of, own_path)).drop("_path")
+        return located.withColumn("source_file", source_file).drop("_path")

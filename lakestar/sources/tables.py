@@ -2,20 +2,38 @@
 
 Overwriting a Parquet folder in place deletes the files that the same job may be reading, and a failure halfway
 leaves nothing. So every write goes to a new folder, and only then does a small pointer file name the folders
-that make up the table. Nothing is ever deleted. A table has one writer at a time.
+that make up the table::
+
+    <table>/data/write=<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/_versions/0000000001.json
+
+Nothing is ever deleted. A table has one writer at a time.
 """
 
+import copy
+import logging
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from typing import Any, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakestar.sources.files import Folder, Journal
+from lakestar.sources.files import Folder, Journal, without_wildcards
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OWN_FOLDER = "write="
+
+_log = logging.getLogger(__name__)
+
+
+class Tables(Protocol):
+    """Anything that gives a table for a name: a dict, ``Inputs`` or a ``Warehouse``."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
 def partition_name(value: object) -> str:
@@ -27,7 +45,7 @@ def partition_name(value: object) -> str:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    row_type = schema if isinstance(schema, StructType) else f"struct<{schema}>"
+    row_type = schema.toNullable() if isinstance(schema, StructType) else f"struct<{schema}>"
     return spark.range(1).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
@@ -38,10 +56,14 @@ class _Version:
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    note: dict[str, Any] = field(default_factory=dict)
 
-    def writes(self) -> set[tuple[str, str]]:
-        """Which write supplies which partition."""
-        return {(folder.split("/")[0], name) for folder, names in self.folders.items() for name in names}
+    def partition_writes(self) -> dict[str, list[str]]:
+        writes = defaultdict(list)
+        for folder, names in sorted(self.folders.items()):
+            for name in names:
+                writes[name].append(folder.split("/")[0])
+        return dict(writes)
 
 
 class Table:
@@ -53,72 +75,100 @@ class Table:
         self.partition_by = partition_by
         self._data = Folder(spark, f"{path}/data")
         self._pointers = Journal(spark, f"{path}/_versions")
+        self._next_note: dict[str, Any] = {}
 
     def version(self) -> int:
         """The number of finished writes."""
         return self._pointers.latest()
 
     def exists(self) -> bool:
+        """Whether a write has ever finished, even one of no rows."""
         return self.version() > 0
 
-    def partitions(self) -> list[str]:
-        """The names of the partitions that hold rows."""
-        return sorted({name for _, name in self._load().writes()})
+    def columns(self) -> list[str]:
+        """Each column as ``name:type``."""
+        return [column.simpleString() for column in self._load().schema]
 
-    def partitions_changed_since(self, version: int) -> list[str]:
-        return sorted({name for _, name in self._load().writes() ^ self._load(version).writes()})
+    def partitions(self) -> list[str]:
+        """The sorted names of the partitions that hold rows."""
+        return sorted(self.partition_writes())
+
+    def partition_writes(self) -> dict[str, list[str]]:
+        """The ids of the writes that supply each partition. As long as they stay the same, so do its rows."""
+        return self._load().partition_writes()
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the last versions reads. While no job runs, they are safe to remove."""
+        last = self.version()
+        kept = (self._load(number) for number in range(max(last - keep_versions, 0) + 1, last + 1))
+        used = {folder.split("/")[0] for state in kept for folder in state.folders}
+        return [f"{self._data.path}/{name}" for name in self._data.list() if name not in used]
+
+    def noting(self, note: Mapping[str, Any]) -> Self:
+        """This table, but with ``note`` stored in the same step as its writes. A job keeps its progress there."""
+        table = copy.copy(self)
+        table._next_note = dict(note)
+        return table
+
+    def note(self) -> dict[str, Any]:
+        """The note of the last write, which is empty if that write had none."""
+        return self._load().note
 
     def read(self, partitions: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later writes do not change the returned frame."""
         state = self._load(version)
         if not state.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        folders = state.folders
-        if partitions is not None:
-            folders = self._narrowed(folders, set(map(partition_name, partitions)))
-        if not folders:
-            return no_rows(self.spark, state.schema)
-        reader = self.spark.read.schema(state.schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self._data.path)
-        paths = [f"{self._data.path}/{folder}" if folder.startswith("write=") else folder for folder in folders]
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in state.schema.names))
+        if partitions is None:
+            return self._scan(state.schema, state.folders)
+        return self._scan(state.schema, self._narrowed(state.folders, set(map(partition_name, partitions))))
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows and the schema; return the stored rows."""
-        number = self.version() + 1
-        self._commit(_Version(number, rows.schema, self._write(rows)))
-        return self.read(version=number)
+    def overwrite(self, rows: DataFrame) -> Self:
+        """Replace all rows and the schema."""
+        self._commit(self.version() + 1, rows.schema, self._write(rows))
+        return self
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> Self:
+        """Add rows. New columns join the schema and read as null from older rows."""
         state = self._load()
-        self._extend(state, state.folders, rows)
+        return self._extend(state, state.folders, rows)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
-        """In one step, empty the given partitions and add ``rows``. Other partitions keep their files."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> Self:
+        """In one step, empty the given partitions and ``append`` rows. Other partitions keep their files."""
         state = self._load()
-        kept = {name for _, name in state.writes()} - set(map(partition_name, partitions))
-        self._extend(state, self._narrowed(state.folders, kept), rows)
+        kept = state.partition_writes().keys() - set(map(partition_name, partitions))
+        return self._extend(state, self._narrowed(state.folders, kept), rows)
 
-    def adopt(self, path: str, schema: str) -> None:
+    def adopt(self, path: str, schema: str) -> Self:
         """Start a new, unpartitioned table with the Parquet data at ``path``, which is not copied."""
         if self.partition_by:
             raise ValueError(f"the table at {self.path} is partitioned and cannot adopt other files")
         location = path if "://" in path else Folder(self.spark, path).absolute_path()
-        self._commit(_Version(1, StructType.fromDDL(schema), {location: []}))
+        self._commit(1, StructType.fromDDL(schema), {location: []})
+        return self
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._data.path}/{folder}" if folder.startswith(_OWN_FOLDER) else folder for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        if not self.partition_by:
+            return reader.parquet(*map(without_wildcards, paths))
+        rows = reader.option("basePath", self._data.path).parquet(*map(without_wildcards, paths))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _extend(self, state: _Version, folders: dict[str, list[str]], rows: DataFrame) -> None:
-        """Commit ``folders`` plus ``rows``. New columns join the schema and read as null from older files."""
+    def _extend(self, state: _Version, folders: dict[str, list[str]], rows: DataFrame) -> Self:
         schema = StructType(list(state.schema))
         for column in rows.schema:
             if column.name not in schema.names:
                 schema.add(column)
-            elif column.dataType.simpleString() != schema[column.name].dataType.simpleString():
-                raise ValueError(f"{self.path} stores {schema[column.name].simpleString()}, not {column.simpleString()}")
-        self._commit(_Version(state.number + 1, schema, folders | self._write(rows)))
+            elif (stored := schema[column.name].simpleString()) != column.simpleString():
+                raise ValueError(f"{self.path} stores {stored}, not {column.simpleString()}")
+        self._commit(state.number + 1, schema, folders | self._write(rows))
+        return self
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = f"{_OWN_FOLDER}w{uuid.uuid4().hex}"
         target = f"{self._data.path}/{folder}"
         if not self.partition_by:
             rows.write.parquet(target)
@@ -148,8 +198,9 @@ class Table:
         pointer = self._pointers.read(number)
         if pointer["partition_by"] != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {pointer['partition_by']}, not by {self.partition_by}")
-        return _Version(number, StructType.fromJson(pointer["schema"]), pointer["folders"])
+        return _Version(number, StructType.fromJson(pointer["schema"]), pointer["folders"], pointer["note"])
 
-    def _commit(self, state: _Version) -> None:
-        pointer = {"schema": state.schema.jsonValue(), "partition_by": self.partition_by, "folders": state.folders}
-        self._pointers.add(state.number, pointer)
+    def _commit(self, number: int, schema: StructType, folders: dict[str, list[str]]) -> None:
+        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": folders}
+        self._pointers.add(number, layout | {"note": self._next_note})
+        _log.info("stored version %d of %s", number, self.path)

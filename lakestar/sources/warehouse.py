@@ -9,6 +9,7 @@ from lakestar.session import run_together
 from lakestar.sources.files import Journal
 from lakestar.sources.tables import Table
 
+FACT = "fact_model_activity"
 DEFAULT_LAYER = "default"
 
 LAYERS = {
@@ -16,15 +17,18 @@ LAYERS = {
     "raw": ("raw_models", "raw_datasets"),
     "staging": ("stg_models", "stg_datasets"),
     "intermediate": ("int_models_tagged",),
-    "snapshots": ("scd_dim_models", "scd_models_nightly", "scd_model_popularity"),
+    "snapshots": ("scd_dim_models", "scd_dim_authors", "scd_models_nightly", "scd_model_popularity"),
     "marts": (
         "dim_authors",
         "dim_tasks",
         "dim_models",
+        "dim_datasets",
         "dim_date",
-        "fact_model_activity",
+        "bridge_model_tags",
+        FACT,
         "fact_model_daily",
         "fact_model_fetches",
+        "fact_dataset_daily",
         "daily_activity_sketches",
     ),
     "audit": ("check_results", "source_freshness", "rejected_models", "rejected_datasets", "bad_raw_rows"),
@@ -32,9 +36,11 @@ LAYERS = {
 
 PARTITION_COLUMNS = {
     "scd_dim_models": "is_current",
-    "fact_model_activity": "activity_date",
+    "scd_dim_authors": "is_current",
+    FACT: "activity_date",
     "fact_model_daily": "activity_date",
     "fact_model_fetches": "fetch_date",
+    "fact_dataset_daily": "activity_date",
     "check_results": "run_id",
 }
 
@@ -50,9 +56,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", PARTITION_COLUMNS.get(name))
+        """The table of that name, in its layer and with its partitioning. It need not exist yet."""
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", PARTITION_COLUMNS.get(name))
+        return self._tables[name]
 
     def __contains__(self, name: str) -> bool:
         return self.table(name).exists()
@@ -60,44 +70,62 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def create_views(self) -> list[str]:
-        """Make the stored tables, as they are now, available to ``spark.sql``; return their names."""
-        stored = [name for names in LAYERS.values() for name in names if name in self]
-        for name in stored:
+    def names(self) -> list[str]:
+        """The tables of all layers that have been stored."""
+        return [name for names in LAYERS.values() for name in names if name in self]
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table by ``rows`` and return them as read from the table."""
+        return self.table(name).overwrite(rows).read()
+
+    def create_views(self) -> None:
+        """Make the stored tables, as they are now, available to ``spark.sql`` under their names."""
+        for name in self.names():
             self[name].createOrReplaceTempView(name)
-        return stored
 
 
 class LiveWarehouse(Warehouse):
-    """A warehouse whose readers see only whole releases, never a mix of old and new tables."""
+    """A warehouse whose readers see only whole releases, never a mix of old and new tables.
+
+    An instance keeps to the release that was current when it was made, or that it has published since.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._releases = Journal(spark, f"{root}/_releases")
-
-    def _released(self) -> dict[str, dict]:
-        number = self._releases.latest()
-        return self._releases.read(number) if number else {}
+        self.release = self._releases.latest()
+        self._copies: dict[str, dict] = self._releases.read(self.release) if self.release else {}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._released()
+        return name in self._copies
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read(version=self._released().get(name, {}).get("version", 0))
+        if name not in self:
+            raise FileNotFoundError(f"{name} has not been published to {self.root}")
+        return self.table(name).read(version=self._copies[name]["version"])
 
     def publish(self, sandbox: Warehouse, names: Iterable[str]) -> None:
         """Copy tables from ``sandbox``, then switch readers to all of them in one step."""
-        number, released = self._releases.latest() + 1, self._released()
-        copies = {name: partial(_copy, sandbox.table(name), self.table(name), released.get(name)) for name in names}
-        self._releases.add(number, released | dict(zip(copies, run_together(self.spark, *copies.values()))))
+        steps = {name: partial(_copy, sandbox.table(name), self.table(name), self._copies.get(name)) for name in names}
+        copies = self._copies | dict(zip(steps, run_together(self.spark, *steps.values()), strict=True))
+        self._releases.add(self.release + 1, copies)
+        self.release, self._copies = self.release + 1, copies
+
+
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse at ``root`` for reading: its current release if it is published to, else its tables."""
+    live = LiveWarehouse(spark, root)
+    return live if live.release else Warehouse(spark, root)
 
 
 def _copy(source: Table, target: Table, last_copy: dict | None) -> dict:
     """Make ``target`` equal to ``source``. If it still is the last copy, only changed partitions are moved."""
-    in_step = last_copy and (last_copy["source"], last_copy["version"]) == (source.path, target.version())
-    if in_step and source.partition_by and source.read().dtypes == target.read().dtypes:
-        changed = source.partitions_changed_since(last_copy["source_version"])
+    in_step = last_copy is not None and last_copy["version"] == target.version()
+    writes = source.partition_writes()
+    if in_step and source.partition_by and source.columns() == target.columns():
+        before = last_copy["source_writes"]
+        changed = [name for name in writes.keys() | before.keys() if writes.get(name) != before.get(name)]
         target.replace_partitions(source.read(changed), changed)
     else:
         target.overwrite(source.read())
-    return {"version": target.version(), "source": source.path, "source_version": source.version()}
+    return {"version": target.version(), "source_writes": writes}

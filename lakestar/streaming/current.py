@@ -22,10 +22,11 @@ class LatestModels(PerModelJob):
     values = (staging.AUTHOR, staging.TASK, staging.LIBRARY, staging.DOWNLOADS, staging.LIKES, staging.UPDATED)
 
     def models(self) -> Table:
+        """One row per model: its newest raw row and the typed ``values``."""
         return self.table("latest_models", self.bucket_column)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        newest = self.with_bucket(staging.newest_models(batch, *self.values))
+        newest = self.with_bucket(staging.newest_models(batch, self.values))
         fold_into(self.models(), newest, lambda rows: first_per_key(rows, ["model_id"], staging.newest_first()))
 
     def result(self) -> DataFrame:
@@ -69,11 +70,12 @@ class DailyFact(StreamJob):
         self.task_names = task_categories.select("pipeline_tag", "display_name")
 
     def fact(self) -> Table:
+        """One row per model and day with enough downloads."""
         return self.table("fact_model_daily", "activity_date")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         records = self.table("daily_records", "activity_date")
-        newest = staging.newest_models_per_day(batch, *DAILY_VALUES)
+        newest = staging.newest_per_day(batch, staging.MODEL_ID, DAILY_VALUES)
         days = fold_into(records, newest, lambda rows: first_per_key(rows, DAILY_KEY, staging.newest_first()))
 
         rows = daily_rows(records.read(days))

@@ -46,6 +46,7 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
+        """One of the job's own tables."""
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
 
@@ -62,9 +63,19 @@ class PerModelJob(StreamJob):
         self.bucket_column = f"bucket_of_{buckets}"
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
         return rows.withColumn(self.bucket_column, F.pmod(F.hash("model_id"), F.lit(self.buckets)))
 
 
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch to a table that only this stream writes, unless the table has that batch already."""
+    last_batch = table.note().get("batch_id")
+    if table.exists() and (last_batch is None or last_batch > batch_id):
+        raise RuntimeError(f"{table.path} does not match the stream's saved progress; rows could be doubled")
+    if last_batch != batch_id:
+        table.noting({"batch_id": batch_id}).append(rows)
+
+
 def touched_partitions(table: Table, rows: DataFrame) -> tuple[list, DataFrame]:
     """The partitions that ``rows`` fall into, and what the table holds in them so far."""
     partitions = [value for (value,) in rows.select(table.partition_by).distinct().collect()]

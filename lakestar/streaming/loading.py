@@ -1,10 +1,11 @@
-"""Continuous loading of landed lines into the raw tables."""
+"""Continuous loading of landed lines into raw tables."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.functions.times import utc_now
 from lakestar.operators.joins import union_all
 from lakestar.plans.ingestion import BLANK, LOADED, REJECTED, classify_lines
 from lakestar.session import run_together
@@ -12,13 +13,59 @@ from lakestar.sources.inputs import FEEDS
 from lakestar.sources.landing import feed_of, folder_date
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import StreamJob, touched_partitions
+from lakestar.sources.warehouse import Warehouse
+from lakestar.streaming.job import StreamJob, append_once, touched_partitions
 
 LINE_KEY = ["source_file", "line_no"]
 
 
+def _judged(lines: DataFrame) -> DataFrame:
+    """The lines of known feeds that are not blank, with their ``feed``, ``status`` and ``reason``."""
+    of_feeds = lines.withColumn("feed", feed_of(F.col("source_file"))).dropna(subset="feed")
+    return classify_lines(of_feeds).where(F.col("status") != BLANK).drop("record_id")
+
+
+def _is(status: str, feed: str) -> Column:
+    return (F.col("status") == status) & (F.col("feed") == feed)
+
+
+class FileLoader(StreamJob):
+    """Appends the files of ``LandingZone.stream_lines`` to a warehouse's raw tables, and quarantines bad lines.
+
+    Spark's saved progress remembers which files have been read. The job must therefore be the only writer of
+    these tables, and refuses tables that something else has written.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, f"{warehouse.root}/_file_loader")
+        self.warehouse = warehouse
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _judged(stream).withColumn("ingested_at", utc_now())
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        lines = checkpoint(batch)
+        routes = {}
+        for feed in FEEDS:
+            loaded, rejected = lines.where(_is(LOADED, feed)), lines.where(_is(REJECTED, feed))
+            routes[f"raw_{feed}"] = loaded.selectExpr("line AS raw_data", "ingested_at", "source_file")
+            routes[f"rejected_{feed}"] = rejected.select("source_file", "line", "reason", "ingested_at")
+        appends = (partial(append_once, self.warehouse.table(name), rows, batch_id) for name, rows in routes.items())
+        run_together(self.spark, *appends)
+
+    def result(self) -> DataFrame:
+        """For each file that has been read: its ``feed``, ``loaded_rows`` and ``rejected_rows``."""
+        lines = union_all(
+            self.warehouse[f"{table}_{feed}"].select("source_file", F.lit(status).alias("status"))
+            for table, status in (("raw", LOADED), ("rejected", REJECTED))
+            for feed in FEEDS
+        )
+        counts = (F.count_if(F.col("status") == status).alias(f"{status}_rows") for status in (LOADED, REJECTED))
+        return lines.groupBy("source_file").agg(feed_of(F.col("source_file")).alias("feed"), *counts)
+
+
 class LineLoader(StreamJob):
-    """Appends each landed line exactly once to its feed's raw table or to the quarantine.
+    """Appends each line of a stream of numbered lines exactly once to its feed's raw table or to the quarantine.
 
     A line may be delivered again months later, so no watermark could ever expire the memory of it. The tables
     themselves are that memory: they are partitioned by the date of the file's folder, and a batch is compared
@@ -26,29 +73,27 @@ class LineLoader(StreamJob):
     """
 
     def raw_table(self, feed: str) -> Table:
+        """The loaded lines of a feed."""
         return self.table(f"raw_{feed}", "folder_date")
 
     def quarantine(self) -> Table:
+        """The rejected lines of all feeds, each with its ``reason``."""
         return self.table("rejected_lines", "folder_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        path = F.col("file_path")
-        lines = classify_lines(stream.where(feed_of(path).isNotNull())).where(F.col("status") != BLANK)
-        return lines.select(
-            path.alias("source_file"),
-            "line_no",
-            feed_of(path).alias("feed"),
+        return _judged(stream.withColumnRenamed("file_path", "source_file")).select(
+            *LINE_KEY,
+            "feed",
             "status",
             F.col("line").alias("raw_data"),
             F.col("landed_at").alias("ingested_at"),
             "reason",
-            folder_date(path).alias("folder_date"),
+            folder_date(F.col("source_file")).alias("folder_date"),
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         lines = checkpoint(batch.distinct())
-        loaded = lines.where(F.col("status") == LOADED).drop("reason")
-        routes = [(self.raw_table(feed), loaded.where(F.col("feed") == feed)) for feed in FEEDS]
+        routes = [(self.raw_table(feed), lines.where(_is(LOADED, feed)).drop("reason")) for feed in FEEDS]
         routes.append((self.quarantine(), lines.where(F.col("status") == REJECTED)))
         run_together(self.spark, *(partial(_append_unseen, table, rows) for table, rows in routes))
 

@@ -12,7 +12,7 @@ from lakestar.plans import staging
 from lakestar.session import run_together
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob, StreamJob, fold_into, touched_partitions
+from lakestar.streaming.job import PerModelJob, StreamJob, append_once, fold_into, touched_partitions
 
 
 class DomainWindows(StreamJob):
@@ -28,9 +28,11 @@ class DomainWindows(StreamJob):
         self.max_delay = max_delay
 
     def late_records(self) -> Table:
-        return self.table("late_records", "batch_id")
+        """The raw rows that came too late to be counted."""
+        return self.table("late_records")
 
     def daily_totals(self) -> Table:
+        """Observations and greatest downloads per day and domain. A window is the sum of seven of these rows."""
         return self.table("daily_totals", "fetch_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -47,10 +49,10 @@ class DomainWindows(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         records, is_late = checkpoint(batch), F.col("late_row").isNotNull()
-        late = records.where(is_late).select("model_id", "fetched_at", "late_row.*", F.lit(batch_id).alias("batch_id"))
+        late = records.where(is_late).select("model_id", "fetched_at", "late_row.*")
         run_together(
             self.spark,
-            lambda: self.late_records().replace_partitions(late, [batch_id]),
+            lambda: append_once(self.late_records(), late, batch_id),
             lambda: self._count(records.where(~is_late).drop("late_row")),
         )
 
@@ -80,6 +82,7 @@ class TierMilestones(PerModelJob):
     output_mode = "update"
 
     def alerts(self) -> Table:
+        """One row per model and tier that it has climbed into."""
         return self.table("tier_alerts", self.bucket_column)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

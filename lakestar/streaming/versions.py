@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.operators.documents import with_fields
 from lakestar.operators.ordered import with_successor
 from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
@@ -29,13 +28,14 @@ class ModelVersions(PerModelJob):
     """
 
     def history(self) -> Table:
+        """One row per model and last-modified time."""
         return self.table("model_versions", self.bucket_column)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return staging.keyed(stream, staging.MODEL_ID, staging.UPDATED)
+        return staging.keyed(stream, [staging.MODEL_ID, staging.UPDATED], _VALUES)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self.history(), self.with_bucket(with_fields(_first_sightings(batch), *_VALUES)), _chained)
+        fold_into(self.history(), self.with_bucket(_first_sightings(batch)), _chained)
 
     def result(self) -> DataFrame:
         versions = self.history().read()

@@ -7,7 +7,7 @@ from lakestar.functions.times import time_literal
 from lakestar.streaming.job import StreamJob
 
 
-def deliveries(rows: DataFrame, time_column: str, count: int) -> list[DataFrame]:
+def deliveries(rows: DataFrame, time_column: str, count: int = 3) -> list[DataFrame]:
     """Cut all rows into ``count`` equally long periods, oldest first. Rows without a time come with the last."""
     time = F.col(time_column)
     first, last = rows.agg(F.min(time), F.max(time)).first()

@@ -49,7 +49,8 @@ def sole_object(envelope: str) -> Column:
 
 def to_count(value: Column) -> Column:
     """A JSON number cut toward zero, or quoted digits; null for anything else and beyond 64 bits."""
-    return F.when(F.to_json(value).rlike(_COUNT_JSON), F.try_variant_get(value, "$", "bigint"))
+    is_readable = (F.schema_of_variant(value) == "BIGINT") | F.to_json(value).rlike(_COUNT_JSON)
+    return F.when(is_readable, F.try_variant_get(value, "$", "bigint"))
 
 
 def to_time(text: Column) -> Column:

@@ -7,15 +7,14 @@ from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import KW_ONLY, dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
-from operator import or_
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import date_literal, hours_between, time_literal
-from lakestar.operators.counting import count_by_number
 from lakestar.operators.joins import lookup, union_all
+from lakestar.operators.labels import with_labels
 from lakestar.sources.tables import Tables
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -24,9 +23,25 @@ WARN_AFTER_HOURS, ERROR_AFTER_HOURS = 24, 48
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """The rows of ``table`` that a check counts: ``suspects``, or ``witnesses`` that can clear them.
+
+    Rows are counted by their value of the column ``by``, or all together without one.
+    """
+
+    table: str
+    condition: Column
+    by: str | None = None
+    is_witness: bool = False
+
+
 @dataclass(frozen=True)
 class Check(ABC):
-    """A test of one column. ``reason``, if given, is attached to the violating rows."""
+    """A test of one column. ``reason``, if given, is attached to the violating rows.
+
+    ``failures`` is SQL for how many failures a group of evidence with so many suspects and witnesses amounts to.
+    """
 
     table: str
     column: str
@@ -35,6 +50,8 @@ class Check(ABC):
     severity: str = ERROR
     reason: str | None = None
 
+    failures: ClassVar[str] = "suspects"
+
     def needs(self) -> list[tuple[str, str]]:
         """The tables and columns that the check reads."""
         return [(self.table, self.column)]
@@ -48,10 +65,14 @@ class Check(ABC):
     def find(self, tables: Tables) -> DataFrame:
         """One row for each failure."""
 
+    @abstractmethod
+    def evidence(self) -> list[Evidence]:
+        """What has to be counted to know the number of failures without listing them."""
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A test that each row passes or fails by itself. All of a table's row checks share one scan."""
+    """A test that each row passes or fails by itself."""
 
     @abstractmethod
     def fails(self) -> Column:
@@ -60,6 +81,9 @@ class RowCheck(Check):
     def find(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.fails())
 
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.table, self.fails())]
+
 
 @dataclass(frozen=True, kw_only=True)
 class NotNull(RowCheck):
@@ -92,20 +116,36 @@ class AcceptedValues(RowCheck):
         return ~F.col(self.column).isin(*self.values)
 
 
+@dataclass(frozen=True, kw_only=True)
+class Satisfies(RowCheck):
+    """A business rule of one's own: the SQL ``condition`` is not false for any row."""
+
+    name: str = "satisfies"
+    condition: str
+
+    def fails(self) -> Column:
+        return ~F.expr(self.condition)
+
+
 @dataclass(frozen=True, kw_only=True)
 class Unique(Check):
     """No non-null value occurs twice. Each repeated value is one failure."""
 
     name: str = "unique"
 
+    failures = "IF(suspects > 1, 1, 0)"
+
     def find(self, tables: Tables) -> DataFrame:
         values = tables[self.table].where(F.col(self.column).isNotNull()).groupBy(self.column)
         return values.agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.table, F.isnotnull(self.column), by=self.column)]
+
 
 @dataclass(frozen=True, kw_only=True)
 class Relationship(Check):
-    """Every non-null value occurs in ``parent_column`` of the table ``parent``.
+    """Every non-null value occurs in ``parent_column`` of the table ``parent``, which must have the same type.
 
     If very many rows can share a value, ``spread_by`` should name a column in which such rows differ.
     """
@@ -115,6 +155,8 @@ class Relationship(Check):
     parent_column: str
     spread_by: str = "*"
 
+    failures = "IF(witnesses = 0, suspects, 0)"
+
     def needs(self) -> list[tuple[str, str]]:
         return [(self.table, self.column), (self.parent, self.parent_column)]
 
@@ -123,6 +165,12 @@ class Relationship(Check):
         parents = tables[self.parent].select(self.parent_column).toDF(self.column)
         return lookup(children, parents, self.column, self.spread_by, "left_anti").select(*children.columns)
 
+    def evidence(self) -> list[Evidence]:
+        return [
+            Evidence(self.table, F.isnotnull(self.column), by=self.column),
+            Evidence(self.parent, F.isnotnull(self.parent_column), by=self.parent_column, is_witness=True),
+        ]
+
 
 @dataclass(frozen=True, kw_only=True)
 class Recency(Check):
@@ -132,10 +180,17 @@ class Recency(Check):
     on_day: date
     max_age_days: int
 
+    failures = "IF(witnesses = 0, 1, 0)"
+
     def find(self, tables: Tables) -> DataFrame:
-        oldest_allowed = date_literal(self.on_day - timedelta(self.max_age_days))
         newest = tables[self.table].agg(F.max(self.column).alias("newest"))
-        return newest.where(F.col("newest").isNull() | (F.col("newest").cast("date") < oldest_allowed))
+        return newest.where(F.col("newest").isNull() | ~self._is_recent("newest"))
+
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.table, self._is_recent(self.column), is_witness=True)]
+
+    def _is_recent(self, column: str) -> Column:
+        return F.col(column).cast("date") >= date_literal(self.on_day - timedelta(self.max_age_days))
 
 
 def select_checks(checks: Iterable[Check], tables: Collection[str] = (), names: Collection[str] = ()) -> list[Check]:
@@ -146,23 +201,28 @@ def select_checks(checks: Iterable[Check], tables: Collection[str] = (), names:
 def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check: ``table_name``, ``check_name``, ``column_name``, ``severity``, ``failures``, ``status``.
 
-    All checks are counted in one query, and none stops another. One whose table or column is missing gets null
-    failures and the status ``error``.
+    However many checks there are, each table is scanned once and all evidence shares one shuffle, which tasks
+    count down beforehand. No check stops another: one whose table or column is missing gets null failures and
+    the status ``error``.
     """
     if not checks:
         raise ValueError("there are no checks to run")
     found = _readable(tables, {table for check in checks for table, _ in check.needs()})
     runnable = {number: check for number, check in enumerate(checks) if _can_run(check, found)}
-    labels = [(check.table, check.name, check.column, check.severity) for check in checks]
-    counted = count_by_number(spark, labels, _failures(runnable, found))
-    return counted.withColumn("failures", F.when(F.col("number").isin(list(runnable)), F.col("count"))).selectExpr(
-        "labels[0] AS table_name",
-        "labels[1] AS check_name",
-        "labels[2] AS column_name",
-        "labels[3] AS severity",
-        "failures",
-        f"CASE WHEN failures = 0 THEN '{PASS}' WHEN failures > 0 THEN severity ELSE '{ERROR}' END AS status",
+
+    # A row that is neither suspect nor witness gives a result to the checks that find no evidence.
+    blanks = spark.range(len(checks), numPartitions=1).selectExpr(
+        "int(id) AS number", "string(NULL) AS value", "boolean(NULL) AS is_witness"
     )
+    groups = union_all([blanks, *_evidence(runnable, found)]).groupBy("number", "value")
+    counted = groups.agg(F.expr("count_if(NOT is_witness) AS suspects"), F.expr("count_if(is_witness) AS witnesses"))
+    cases = " ".join(f"WHEN {n} THEN {check.failures if n in runnable else 'NULL'}" for n, check in enumerate(checks))
+    totals = counted.groupBy("number").agg(F.expr(f"sum(bigint(CASE number {cases} END)) AS failures"))
+
+    labels = [(check.table, check.name, check.column, check.severity) for check in checks]
+    status = f"CASE WHEN failures = 0 THEN '{PASS}' WHEN failures > 0 THEN severity ELSE '{ERROR}' END"
+    labelled = with_labels(totals, ["table_name", "check_name", "column_name", "severity"], labels)
+    return labelled.withColumn("status", F.expr(status))
 
 
 def _readable(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -181,17 +241,16 @@ def _can_run(check: Check, tables: Mapping[str, DataFrame]) -> bool:
     return True
 
 
-def _failures(checks: Mapping[int, Check], tables: Tables) -> Iterator[DataFrame]:
-    """Frames that together hold a check's number once for each of its failures."""
-    row_checks = defaultdict(dict)
+def _evidence(checks: Mapping[int, Check], tables: Tables) -> Iterator[DataFrame]:
+    """For each table: ``number``, ``value`` and ``is_witness`` of each row, once for each check that counts it."""
+    by_table = defaultdict(list)
     for number, check in checks.items():
-        if isinstance(check, RowCheck):
-            row_checks[check.table][number] = check.fails()
-        else:
-            yield check.find(tables).select(F.lit(number))
-    for table, conditions in row_checks.items():
-        failed = F.array_compact(F.array(*(F.when(fails, number) for number, fails in conditions.items())))
-        yield tables[table].where(reduce(or_, conditions.values())).select(F.explode(failed))
+        for evidence in check.evidence():
+            value = f"`{evidence.by}`" if evidence.by else "NULL"
+            entry = F.expr(f"struct({number} AS number, string({value}) AS value, {evidence.is_witness} AS is_witness)")
+            by_table[evidence.table].append(F.when(evidence.condition, entry))
+    for table, entries in by_table.items():
+        yield tables[table].select(F.inline(F.array(*entries))).where("number IS NOT NULL")
 
 
 @dataclass(frozen=True)

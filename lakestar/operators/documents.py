@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.documents import DOCUMENT, Field, object_type, output_column, parse_enveloped, sole_object
+from lakestar.sizing import spread_for_parsing
 
 
-def with_document(rows: DataFrame, text_column: str, parsed_type: str) -> DataFrame:
+def with_document(rows: DataFrame, text_column: str, parsed_type: str, spread: bool = True) -> DataFrame:
     """Add ``document``: the text parsed as ``parsed_type``, or null if it is not exactly one JSON object.
 
     The value comes out of a one-element generator. Spark cannot push a filter through that, and so cannot copy
-    the parse into the filter: each text is parsed once, whatever is done with the result.
+    the parse into the filter: each text is parsed once, whatever is done with the result. Rows that come out of
+    a shuffle need no ``spread`` over the cores.
     """
-    parsed = rows.withColumn("_envelope", parse_enveloped(text_column, parsed_type))
+    texts = spread_for_parsing(rows, text_column) if spread else rows
+    parsed = texts.withColumn("_envelope", parse_enveloped(text_column, parsed_type))
     return parsed.withColumn(DOCUMENT, F.explode(F.array(sole_object("_envelope")))).drop("_envelope")
 
 
-def with_fields(rows: DataFrame, *fields: Field, text_column: str = "raw_data") -> DataFrame:
-    """Add one typed column for each field, with one parse. A text that is no JSON object has no fields."""
-    parsed = with_document(rows, text_column, object_type(*fields))
+def with_fields(rows: DataFrame, *fields: Field, spread: bool = True) -> DataFrame:
+    """Add one typed column for each field, with one parse of ``raw_data``. A text that is no object has no fields."""
+    parsed = with_document(rows, "raw_data", object_type(*fields), spread)
     return parsed.select("*", *map(output_column, fields)).drop(DOCUMENT)

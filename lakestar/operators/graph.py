@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins.
 
-All but PageRank need a number of steps that is logarithmic in the size of the graph. Every step is written to
-the shared checkpoint folder, and every join goes through ``lookup``, which splits the rows of a hub.
+All but PageRank need a number of steps that is logarithmic in the size of the graph. Progress is written to the
+shared checkpoint folder, and every join splits the rows of a hub over several tasks.
 """
 
 from itertools import count
@@ -9,9 +9,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakestar.operators.joins import lookup, union_all
+from lakestar.operators.joins import hot_keys, lookup, salted_join, union_all
 from lakestar.sources.scratch import spill
 
+WALK_STEPS_PER_WRITE = 5
+
 
 def _step(rows: DataFrame, *measures: Column) -> tuple:
     """Store one step of a loop. Returns the stored rows, then the aggregates taken while they were written."""
@@ -116,26 +118,41 @@ def _least_neighbours(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Add ``score``, the PageRank of each ``node`` over edges with ``source``, ``target`` and ``weight``.
 
-    Scores start equal, and a node without outgoing edges gives its score to all. A score is thus an even share,
-    which is the same number for all nodes, plus the damped inflow along edges. What the even share sends along
-    edges is summed once, so the steps need only the edges of nodes that have an inflow themselves.
+    Scores start equal, and a node without outgoing edges gives its score to all. Every iteration thus hands each
+    node the same even share, which then walks along the edges. Where a share gets to does not depend on its size,
+    so the walks need no global sum between their steps: the sizes are worked out afterwards, from the fact that
+    scores add up to 1.
     """
     node_count = max(nodes.count(), 1)
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    weighed = lookup(edges, out_weights, "source", "target", "inner")
-    shares = spill(weighed.selectExpr("source AS node", "target", "weight / out_weight AS share"))
-    targets = spill(shares.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("even_shares")))
-    links = spill(
-        lookup(shares, targets, "node", "target", "left_semi")
-        .withColumn("even_shares", F.lit(0.0))
-        .unionByName(targets.withColumns({"target": F.col("node"), "share": F.lit(0.0)}))
-    )
-
-    even, inflows = 1 / node_count, targets.select("node", F.lit(0.0).alias("inflow"))
-    for _ in range(iterations):
-        flow = even * F.col("even_shares") + damping * F.col("inflow") * F.col("share")
-        flows = lookup(links, inflows, "node", "target", "inner").groupBy(F.col("target").alias("node"))
-        inflows, flowed = _step(flows.agg(F.sum(flow).alias("inflow")), F.sum("inflow"))
-        even = (1 - damping * (flowed or 0)) / node_count
-    score = even + damping * F.zeroifnull("inflow")
-    return nodes.join(inflows, "node", "left").withColumn("score", score).drop("inflow")
+    share = damping * F.col("weight") / F.col("out_weight")
+    links = lookup(edges, out_weights, "source", "target", "inner").select("source", "target", share)
+    walks = _walks(spill(links.toDF("node", "target", "share")), iterations)
+
+    under_way = dict(walks.groupBy("steps").agg(F.sum("amount")).collect())
+    newest_shares_first: list[float] = []
+    for _ in range(iterations + 1):
+        walking = sum(even * under_way.get(steps, 0) for steps, even in enumerate(newest_shares_first, 1))
+        newest_shares_first.insert(0, (1 - walking) / node_count)
+    inflow = F.sum(F.col("amount") * F.get(F.lit(newest_shares_first), "steps"))
+    scored = nodes.join(walks.groupBy("node").agg(inflow.alias("inflow")), "node", "left")
+    return scored.withColumn("score", newest_shares_first[0] + F.zeroifnull("inflow")).drop("inflow")
+
+
+def _walks(links: DataFrame, max_steps: int) -> DataFrame:
+    """If every node sends out 1, and each link passes on its ``share``: the ``amount`` at each node after ``steps``."""
+
+    def arrivals(flows: DataFrame, amount: Column, steps: int) -> DataFrame:
+        return flows.groupBy("target").agg(F.sum(amount), F.lit(steps)).toDF("node", "amount", "steps")
+
+    hubs = hot_keys(links, "node")
+    latest = arrivals(links, F.col("share"), 1)
+    stored, pending = [], [latest]
+    for steps in range(2, max_steps + 1):
+        flows = salted_join(links, latest, "node", "target", "inner", hubs)
+        latest = arrivals(flows, F.col("share") * F.col("amount"), steps)
+        pending.append(latest)
+        if steps % WALK_STEPS_PER_WRITE == 0 or steps == max_steps:
+            stored.append(spill(union_all(pending)))
+            latest, pending = stored[-1].where(F.col("steps") == steps), []
+    return union_all([*stored, *pending])

@@ -6,22 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.sizing import is_small
 from lakestar.sources.scratch import checkpoint
 
-BROADCAST_BYTES = 8 * 1024 * 1024
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` within ``BROADCAST_BYTES``. An unknown size is not small."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "left") -> DataFrame:
     """``rows.join(table, on, how)`` for a ``table`` with few rows per key and ``rows`` with any number.
 
@@ -31,7 +27,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str
     """
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    if is_small(rows) or (hot := _hot_keys(rows, on)).isEmpty():
+    return salted_join(rows, table, on, spread_by, how, hot_keys(rows, on))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str, hot: DataFrame | None
+) -> DataFrame:
+    """The shuffled form of ``lookup``, for a loop that finds the ``hot_keys`` of its rows only once."""
+    if hot is None:
         return rows.join(table, on, how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
@@ -43,13 +46,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str
     return spread.drop("_salts").join(copied.drop("_salts"), [on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The heaviest keys and how many tasks each needs.
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The heaviest keys and how many tasks each needs, or ``None`` if no key needs more than one.
 
     This only steers where rows are joined, so estimated counts will do, and a key that misses the list is
     still joined in full: it holds less than one ``MAX_SALTED_KEYS``-th of the rows.
     """
+    if is_small(rows):
+        return None
     fraction = min(1.0, 1000 / ROWS_PER_SALT)
     counts = rows.select(F.col(key).alias("_hot_key")).sample(fraction, seed=0).groupBy("_hot_key").count()
     salts = counts.select("_hot_key", F.ceil(F.col("count") / (fraction * ROWS_PER_SALT)).alias("_salts"))
-    return checkpoint(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    hot = checkpoint(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    return None if hot.isEmpty() else hot

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import time_literal
@@ -31,22 +31,21 @@ def upsert(
     the columns that the batch lacks and of those in ``insert_only``. If ``outcome`` names a column, it is set
     to ``replaced`` or ``inserted`` in the rows that the batch touches.
     """
-    stored, incoming = F.col("_stored"), F.col("_incoming")
     pairs = target.select(*key, F.struct("*").alias("_stored")).join(
         batch.select(*key, F.struct("*").alias("_incoming")), list(key), "full"
     )
 
-    def merged(name: str) -> Column:
-        old = stored[name] if name in target.columns else F.lit(None)
+    def merged(name: str) -> str:
+        old = f"_stored.`{name}`" if name in target.columns else "NULL"
         if name == outcome:
-            return F.when(incoming.isNull(), old).when(stored.isNull(), "inserted").otherwise("replaced")
+            return f"CASE WHEN _incoming IS NULL THEN {old} WHEN _stored IS NULL THEN 'inserted' ELSE 'replaced' END"
         if name not in batch.columns:
             return old
-        takes_new = stored.isNull() if name in insert_only else incoming.isNotNull()
-        return F.when(takes_new, incoming[name]).otherwise(old)
+        takes_new = "_stored IS NULL" if name in insert_only else "_incoming IS NOT NULL"
+        return f"IF({takes_new}, _incoming.`{name}`, {old})"
 
     names = dict.fromkeys([*target.columns, *batch.columns, *([outcome] if outcome else [])])
-    return pairs.select(*(merged(name).alias(name) for name in names))
+    return pairs.selectExpr(*(f"{merged(name)} AS `{name}`" for name in names))
 
 
 def merge_into(

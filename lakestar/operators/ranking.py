@@ -19,8 +19,12 @@ def top_per_group(
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One whole row for each key: the first in ``order``."""
-    return top_per_group(rows, key, order, 1, "_position").drop("_position")
+    """One whole row for each key: the first in ``order``.
+
+    A hash leads the key, because Spark sorts fastest on the first eight bytes and ids often share theirs.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    return top_per_group(hashed, ["_key_hash", *key], order, 1, "_position").drop("_key_hash", "_position")
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int, position: str = "list_position") -> DataFrame:

@@ -133,7 +133,7 @@ def reconcile_staging(raw: DataFrame, min_downloads: int = staging.MIN_DOWNLOADS
         .agg(staging.newest_raw_row().alias("newest"), F.count("*").alias("rows"))
     )
     fates = (
-        with_fields(groups.select("model_id", "rows", "newest.*"), staging.DOWNLOADS)
+        with_fields(groups.select("model_id", "rows", "newest.*"), staging.DOWNLOADS, spread=False)
         .groupBy("source_file")
         .agg(
             F.sum(F.when(keyless, F.col("rows"))).alias("keyless_rows"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.times import naive_utc
 from lakestar.operators.checks import ERROR, Check, Outcome, freshness, report, run_checks
-from lakestar.operators.counting import count_by_number
-from lakestar.operators.joins import lookup
+from lakestar.operators.joins import lookup, union_all
+from lakestar.operators.labels import with_labels
 from lakestar.plans import dimensions
 from lakestar.plans.facts import load_activity
 from lakestar.plans.history import snapshot_models
@@ -144,9 +144,11 @@ def run_day(
 
 def row_counts(warehouse: Warehouse, names: Sequence[str] = BUILT_TABLES) -> DataFrame:
     """``table_name``, ``layer`` and ``row_count`` of stored tables as they are now, whenever it is evaluated."""
-    rows = (warehouse[name].select(F.lit(number)) for number, name in enumerate(names))
-    counted = count_by_number(warehouse.spark, [(name, layer_of(name)) for name in names], rows)
-    return counted.selectExpr("labels[0] AS table_name", "labels[1] AS layer", "count AS row_count")
+    # One row more for each table gives the empty ones a count as well.
+    extra = warehouse.spark.range(len(names), numPartitions=1).toDF("number")
+    rows = (warehouse[name].selectExpr(f"{number} AS number") for number, name in enumerate(names))
+    counted = union_all([extra, *rows]).groupBy("number").agg((F.count("*") - 1).alias("row_count"))
+    return with_labels(counted, ["table_name", "layer"], [(name, layer_of(name)) for name in names])
 
 
 def described_activity(warehouse: Warehouse) -> DataFrame:

@@ -79,7 +79,7 @@ def parse_models(raw: DataFrame) -> DataFrame:
 
 def newest_models(raw: DataFrame, values: Sequence[Field]) -> DataFrame:
     """Each model's newest raw row. Only the key is read from all rows, and ``values`` from the few winners."""
-    return with_fields(first_per_key(keyed(raw, [MODEL_ID]), ["model_id"], newest_first()), *values)
+    return with_fields(first_per_key(keyed(raw, [MODEL_ID]), ["model_id"], newest_first()), *values, spread=False)
 
 
 def newest_per_day(raw: DataFrame, key: Field, values: Sequence[Field]) -> DataFrame:
@@ -151,6 +151,6 @@ def newest_datasets(raw: DataFrame) -> DataFrame:
         )
     )
     values = (AUTHOR, PAPER, DOWNLOADS, LIKES, CREATED, UPDATED)
-    return with_fields(grouped.select("*", "newest.*"), *values).select(
+    return with_fields(grouped.select("*", "newest.*"), *values, spread=False).select(
         "dataset_id", *(field.column for field in values), "ingested_at", "record_count", "first_ingested_at"
     )

@@ -34,7 +34,8 @@ def scd_authors_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = new_warehouse(spark)
     for run_time, raw in monthly_runs(Inputs(spark, data_dir)):
-        authors = author_dimension(with_author_type(refresh_staged_models(warehouse.table("stg_models"), raw, run_time)))
+        staged = refresh_staged_models(warehouse.table("stg_models"), raw, run_time)
+        authors = author_dimension(with_author_type(staged))
         history.snapshot_authors(warehouse.table("scd_dim_authors"), authors, run_time)
     return warehouse["scd_dim_authors"]
 

@@ -9,7 +9,7 @@ from lakestar.streaming.current import AuthorTotals, DailyFact, LatestModels
 from lakestar.streaming.job import StreamJob
 from lakestar.streaming.loading import FileLoader, LineLoader
 from lakestar.streaming.monitors import DomainWindows, TierMilestones
-from lakestar.streaming.replay import deliveries, replay
+from lakestar.streaming.replay import DELIVERIES, delivery_number, replay
 from lakestar.streaming.versions import ModelVersions
 
 
@@ -31,8 +31,10 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file, with the numbers of its loaded and rejected lines.
     """
     zone, loader = new_landing_zone(spark), FileLoader(new_warehouse(spark))
-    for lines in deliveries(Inputs(spark, data_dir)["landing_lines"], "landed_at"):
-        zone.restore(lines)
+    lines = Inputs(spark, data_dir)["landing_lines"]
+    delivery = delivery_number(lines, "landed_at")
+    for number in range(DELIVERIES):
+        zone.restore(lines.where(delivery == number))
         loader.catch_up(zone.stream_lines())
     return loader.result()
 

@@ -16,12 +16,14 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Any, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
+from lakestar.sizing import cluster_for_writing
 from lakestar.sources.files import Folder, Journal, without_wildcards
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -76,6 +78,9 @@ class Table:
         self._data = Folder(spark, f"{path}/data")
         self._pointers = Journal(spark, f"{path}/_versions")
         self._next_note: dict[str, Any] = {}
+        # A version never changes, so its pointer is read and its files are listed only once.
+        self._state = lru_cache(maxsize=1)(self._read_pointer)
+        self._all_rows = lru_cache(maxsize=1)(self._scan_version)
 
     def version(self) -> int:
         """The number of finished writes."""
@@ -120,7 +125,7 @@ class Table:
         if not state.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if partitions is None:
-            return self._scan(state.schema, state.folders)
+            return self._all_rows(state.number)
         return self._scan(state.schema, self._narrowed(state.folders, set(map(partition_name, partitions))))
 
     def overwrite(self, rows: DataFrame) -> Self:
@@ -147,6 +152,10 @@ class Table:
         self._commit(1, StructType.fromDDL(schema), {location: []})
         return self
 
+    def _scan_version(self, number: int) -> DataFrame:
+        state = self._state(number)
+        return self._scan(state.schema, state.folders)
+
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._data.path}/{folder}" if folder.startswith(_OWN_FOLDER) else folder for folder in folders]
         if not paths:
@@ -173,8 +182,10 @@ class Table:
         if not self.partition_by:
             rows.write.parquet(target)
             return {folder: []}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+        # With only two partitions, a file of each from every task costs less than a shuffle.
+        if rows.schema[self.partition_by].dataType != BooleanType():
+            rows = cluster_for_writing(rows, self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(target)
         prefix = f"{self.partition_by}="
         names = [name.removeprefix(prefix) for name in self._data.list(folder) if name.startswith(prefix)]
         return {folder: names} if names else {}
@@ -192,7 +203,9 @@ class Table:
         return narrowed
 
     def _load(self, number: int | None = None) -> _Version:
-        number = self.version() if number is None else number
+        return self._state(self.version() if number is None else number)
+
+    def _read_pointer(self, number: int) -> _Version:
         if not number:
             return _Version()
         pointer = self._pointers.read(number)

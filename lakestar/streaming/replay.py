@@ -1,31 +1,37 @@
 """Feeding stored history to a streaming job, to fill its tables before it goes live."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import time_literal
+from lakestar.sources.files import Folder
 from lakestar.streaming.job import StreamJob
 
+DELIVERIES = 3
 
-def deliveries(rows: DataFrame, time_column: str, count: int = 3) -> list[DataFrame]:
-    """Cut all rows into ``count`` equally long periods, oldest first. Rows without a time come with the last."""
+
+def delivery_number(rows: DataFrame, time_column: str, count: int = DELIVERIES) -> Column:
+    """Which of ``count`` equally long periods, from 0, a row falls into. Rows without a time come with the last."""
     time = F.col(time_column)
     first, last = rows.agg(F.min(time), F.max(time)).first()
-    bounds = [first + (last - first) * step / count for step in range(1, count)] if first else []
-    periods = []
-    for bound in map(time_literal, bounds):
-        periods.append(rows.where(time < bound))
-        rows = rows.where((time >= bound) | time.isNull())
-    return [*periods, rows]
+    ends = [first + (last - first) * step / count for step in range(1, count)] if first else []
+    return F.coalesce(*(F.when(time < time_literal(end), number) for number, end in enumerate(ends)), F.lit(count - 1))
 
 
-def replay(job: StreamJob, rows: DataFrame, time_column: str, count: int = 3) -> DataFrame:
-    """Deliver ``rows`` to the job's inbox in ``count`` parts and return its result.
+def replay(job: StreamJob, rows: DataFrame, time_column: str, count: int = DELIVERIES) -> DataFrame:
+    """Deliver all ``rows`` to the job's inbox in ``count`` parts, oldest first, and return its result.
 
     The job is stopped after each part and restarted from its saved progress for the next.
     """
-    inbox = f"{job.root}/inbox"
-    for delivery in deliveries(rows, time_column, count):
-        delivery.write.mode("append").parquet(inbox)
-        job.catch_up(job.spark.readStream.schema(rows.schema).parquet(inbox))
+    root = Folder(job.spark, job.root)
+    numbered = rows.withColumn("delivery", delivery_number(rows, time_column, count))
+    numbered.write.partitionBy("delivery").parquet(f"{root.path}/waiting")
+    if rows.isEmpty():
+        # A job creates its tables with its first batch, so it gets one even if there are no rows.
+        rows.write.parquet(f"{root.path}/waiting/delivery=0")
+    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    for number in range(count):
+        if root.exists(f"waiting/delivery={number}"):
+            root.move(f"waiting/delivery={number}", f"inbox/{number}")
+            job.catch_up(reader.parquet(f"{root.path}/inbox"))
     return job.result()

@@ -20,6 +20,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# Spark's names for the JSON types. Any other is a kind of number.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+
 # A JSON number, or a JSON string of digits with an optional minus.
 _COUNT_JSON = r'^(?:-?\d|"-?\d+"\z)'
 # A date, or a date and time with an optional fraction: in UTC, and with an offset from UTC.
@@ -68,15 +71,9 @@ def to_text_list(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """Which of JSON's six types a variant holds."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening.isin("t", "f"), "boolean")
-        .when(opening.isNull() | (opening == "n"), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .otherwise("number")
-    )
+    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    return F.coalesce(names[spark_type], F.lit("number"))
 
 
 @dataclass(frozen=True)

@@ -261,13 +261,17 @@ class Outcome:
     results: DataFrame
 
 
+def gravest(statuses: Iterable[str]) -> str:
+    """``error`` if any status is, else ``warn`` if any is, else ``pass``."""
+    return max(statuses, key=(PASS, WARN, ERROR).index, default=PASS)
+
+
 def report(results: DataFrame) -> Outcome:
     """Log each result that is not a pass, and sum them up. There is only one row per check or table."""
     failed = results.where(F.col("status") != PASS).collect()
     for row in failed:
         _log.warning("check did not pass: %s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    found = {row.status for row in failed}
-    return Outcome(next((status for status in (ERROR, WARN) if status in found), PASS), results)
+    return Outcome(gravest(row.status for row in failed), results)
 
 
 def staleness_status(

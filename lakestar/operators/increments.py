@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ _log = logging.getLogger(__name__)
 class Increment:
     """The source ``rows`` to process, and the ``target`` to write to so that the progress is saved with the result.
 
-    If ``continues`` is true, the rows are those later than all that the table has taken in, plus all rows
-    without a time. Otherwise they are the whole source.
+    The rows are those later than ``since``, the latest time that the table has taken in, plus all rows without a
+    time. If ``since`` is ``None``, they are the whole source.
     """
 
     rows: DataFrame
     target: Table
-    continues: bool
+    since: datetime | None = None
 
 
 def next_increment(
@@ -37,12 +38,12 @@ def next_increment(
     """
     noted, time = table.note(), F.col(time_column)
     through = F.lit(noted.get("through")).cast("timestamp_ntz")
-    latest, dated, known = source.agg(F.max(time).cast("string"), F.count(time), F.count_if(time <= through)).first()
-    target = table.noting({"through": latest, "rows": dated, "settings": dict(settings)})
+    latest, dated, known = source.agg(F.max(time), F.count(time), F.count_if(time <= through)).first()
+    target = table.noting({"through": latest and latest.isoformat(), "rows": dated, "settings": dict(settings)})
 
     if start_over or noted.get("through") is None:
-        return Increment(source, target, continues=False)
+        return Increment(source, target)
     if (noted["rows"], noted["settings"]) != (known, dict(settings)):
         _log.warning("the source or the settings of %s have changed; reading the whole source", table.path)
-        return Increment(source, target, continues=False)
-    return Increment(source.where((time > through) | time.isNull()), target, continues=True)
+        return Increment(source, target)
+    return Increment(source.where((time > through) | time.isNull()), target, datetime.fromisoformat(noted["through"]))

@@ -5,7 +5,7 @@ failure at any point, run the same job again with the same times.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -32,6 +32,7 @@ from lakestar.sources.warehouse import FACT, LiveWarehouse, Warehouse, layer_of
 STAR_SCHEMA = ("dim_authors", "dim_tasks", "dim_models", "dim_date", FACT)
 PUBLISHED_TABLES = ("stg_models", "int_models_tagged", *STAR_SCHEMA)
 BUILT_TABLES = ("task_categories", "stg_datasets", "scd_dim_models", *PUBLISHED_TABLES)
+BUILD_STEPS = ("staging", "snapshot", "dimensions", "fact")
 
 _log = logging.getLogger(__name__)
 
@@ -74,11 +75,8 @@ def build_dimensions(warehouse: Warehouse, tagged: DataFrame, task_categories: D
     )
 
 
-def build_star_schema(
-    warehouse: Warehouse, tagged: DataFrame, task_categories: DataFrame, run_time: datetime, full_refresh: bool = False
-) -> None:
-    """Replace the dimensions and then load the fact, so that a new fact row never precedes its dimension rows."""
-    build_dimensions(warehouse, tagged, task_categories, naive_utc(run_time).date())
+def build_fact(warehouse: Warehouse, tagged: DataFrame, run_time: datetime, full_refresh: bool = False) -> None:
+    """Load the activity fact. This follows the dimensions, so that no fact row precedes its dimension rows."""
     load_activity(warehouse.table(FACT), lambda _: tagged, run_time, full_refresh)
 
 
@@ -94,22 +92,42 @@ def check_warehouse(warehouse: Warehouse, run_time: datetime) -> Outcome:
     return report(warehouse.table("check_results").replace_partitions(results, [run_id]).read([run_id]))
 
 
-def build_warehouse(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], rules: Rules, run_time: datetime, full_refresh: bool = False
-) -> Outcome:
-    """Build all tables from the raw table of each feed, and test them. Failed tests undo nothing.
+def build_tables(
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame],
+    rules: Rules,
+    run_time: datetime,
+    full_refresh: bool = False,
+    steps: Collection[str] = BUILD_STEPS,
+) -> None:
+    """Run some or all of the ``BUILD_STEPS``, in that order. A step reads what the earlier ones have stored.
 
     ``full_refresh`` reads all raw rows again and rebuilds the fact from the current models; the type-2 history
     is always kept.
     """
-    task_categories, tagged, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.store("task_categories", rules.task_categories),
-        lambda: build_models(warehouse, raw["models"], rules, run_time, full_refresh),
-        lambda: refresh_staged_datasets(warehouse.table("stg_datasets"), raw["datasets"], run_time, full_refresh),
-    )
-    snapshot_models(warehouse.table("scd_dim_models"), tagged, run_time)
-    build_star_schema(warehouse, tagged, task_categories, run_time, full_refresh)
+    if unknown := set(steps) - set(BUILD_STEPS):
+        raise ValueError(f"there is no build step named {', '.join(sorted(unknown))}")
+    if "staging" in steps:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table("task_categories").overwrite(rules.task_categories),
+            lambda: build_models(warehouse, raw["models"], rules, run_time, full_refresh),
+            lambda: refresh_staged_datasets(warehouse.table("stg_datasets"), raw["datasets"], run_time, full_refresh),
+        )
+    tagged = warehouse["int_models_tagged"]
+    if "snapshot" in steps:
+        snapshot_models(warehouse.table("scd_dim_models"), tagged, run_time)
+    if "dimensions" in steps:
+        build_dimensions(warehouse, tagged, warehouse["task_categories"], naive_utc(run_time).date())
+    if "fact" in steps:
+        build_fact(warehouse, tagged, run_time, full_refresh)
+
+
+def build_warehouse(
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], rules: Rules, run_time: datetime, full_refresh: bool = False
+) -> Outcome:
+    """Build all tables from the raw table of each feed, and test them. Failed tests undo nothing."""
+    build_tables(warehouse, raw, rules, run_time, full_refresh)
     return check_warehouse(warehouse, run_time)
 
 
@@ -117,7 +135,9 @@ def build_and_publish(
     sandbox: Warehouse, live: LiveWarehouse, raw_models: DataFrame, rules: Rules, run_time: datetime
 ) -> Outcome:
     """Build and test the star schema in ``sandbox``, and release it to ``live`` unless the outcome is an error."""
-    build_star_schema(sandbox, build_models(sandbox, raw_models, rules, run_time), rules.task_categories, run_time)
+    tagged = build_models(sandbox, raw_models, rules, run_time)
+    build_dimensions(sandbox, tagged, rules.task_categories, naive_utc(run_time).date())
+    build_fact(sandbox, tagged, run_time)
     outcome = check_warehouse(sandbox, run_time)
     if outcome.status == ERROR:
         _log.warning("tests have failed, so %s stays at release %d", live.root, live.release)
@@ -137,7 +157,7 @@ def run_day(
         ingest(zone, catalogs[feed], feed, times.fetch)
     run_together(warehouse.spark, *(partial(load_new_files, zone, warehouse, feed, times.load) for feed in FEEDS))
 
-    raw = {feed: warehouse[f"raw_{feed}"] for feed in FEEDS}
+    raw = warehouse.raw_feeds()
     ages = freshness({f"raw_{feed}": rows for feed, rows in raw.items()}, times.build)
     return report(warehouse.store("source_freshness", ages)), build_warehouse(warehouse, raw, rules, times.build)
 

@@ -139,6 +139,20 @@ def backfill_daily_activity(fact: Table, raw: DataFrame, days: tuple[date, date]
     fact.replace_partitions(rebuilt, days_from(first, last))
 
 
+def refresh_daily_activity(fact: Table, raw: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> None:
+    """Make a stored table equal to ``daily_activity``, rebuilding only the days from its last refresh on.
+
+    The last day that it has seen is rebuilt too, since later loads of that day may have superseded its rows.
+    """
+    increment = next_increment(fact, raw, "ingested_at", {"min_downloads": min_downloads})
+    if increment.since is None:
+        increment.target.overwrite(daily_activity(raw, min_downloads))
+        return
+    open_day = increment.since.date()
+    recent = raw.where(F.col("ingested_at") >= time_literal(datetime.combine(open_day, time.min)))
+    increment.target.replace_partitions(daily_activity(recent, min_downloads), [open_day])
+
+
 def landed_daily_activity(lines: DataFrame) -> DataFrame:
     """Daily fact rows from landed lines. They count for the day of their folder, however late they arrive."""
     path = F.col("file_path")

@@ -116,7 +116,7 @@ def refresh_staged_models(
     """
     increment = next_increment(staged, raw, "ingested_at", {"min_downloads": min_downloads}, full_refresh)
     models = _typed_newest_models(increment.rows)
-    if increment.continues:
+    if increment.since:
         models = upsert(staged.read().drop(*AUDIT_COLUMNS), models, ["model_id"])
     kept = models.where(has_enough_downloads(min_downloads))
     return increment.target.overwrite(with_audit_columns(kept, "stg_models", run_time)).read()
@@ -133,7 +133,7 @@ def refresh_staged_datasets(staged: Table, raw: DataFrame, run_time: datetime, f
     """Make a stored table equal to ``stage_datasets``, parsing only the rows loaded since its last refresh."""
     increment = next_increment(staged, raw, "ingested_at", {}, full_refresh)
     datasets = stage_datasets(increment.rows, run_time)
-    if increment.continues:
+    if increment.since:
         earlier = staged.read().where(F.col("ingested_at").isNotNull())
         datasets = with_audit_columns(earlier, "stg_datasets", run_time).unionByName(datasets)
     increment.target.overwrite(datasets)

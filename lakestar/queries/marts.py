@@ -119,6 +119,17 @@ def fact_daily_backfill(spark: SparkSession, data_dir: str, days: tuple[date, da
     return fact.read()
 
 
+def fact_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily fact current over three monthly runs, each of which parses and writes only its new days.
+
+    The result is that of ``fact_daily_backfill``. Unlike the activity fact, it also has the days between runs.
+    """
+    fact = new_warehouse(spark).table("fact_model_daily")
+    for _, raw in scenario.monthly_runs(Inputs(spark, data_dir)):
+        facts.refresh_daily_activity(fact, raw)
+    return fact.read()
+
+
 def fact_dataset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the activity history of datasets, with one row per dataset and load day."""
     rows = datasets.daily_dataset_activity(Inputs(spark, data_dir)["raw_datasets"])

@@ -12,7 +12,7 @@ from lakestar.plans.build import DayTimes, Rules, build_dimensions
 from lakestar.plans.staging import loaded_before, stage_models
 from lakestar.plans.tagging import tag_models
 from lakestar.session import run_together
-from lakestar.sources.inputs import FEEDS, RAW_SCHEMA, TASK_CATEGORIES_SCHEMA, Inputs
+from lakestar.sources.inputs import TASK_CATEGORIES_SCHEMA, Inputs
 from lakestar.sources.landing import LandingZone
 from lakestar.sources.scratch import scratch_folder
 from lakestar.sources.tables import no_rows
@@ -37,8 +37,7 @@ def new_landing_zone(spark: SparkSession) -> LandingZone:
 def warehouse_with_raw_tables(inputs: Inputs) -> Warehouse:
     """A new warehouse whose raw tables start as those of the inputs."""
     warehouse = new_warehouse(inputs.spark)
-    for feed in FEEDS:
-        warehouse.table(f"raw_{feed}").adopt(inputs.path(f"raw_{feed}"), RAW_SCHEMA)
+    warehouse.adopt_raw_tables(inputs)
     return warehouse
 
 

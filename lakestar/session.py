@@ -25,17 +25,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session sized for one machine."""
-    return build_session(
-        f"local[{cores}]",
-        {
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    one_machine = {
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**one_machine, **(settings or {})})
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -144,6 +144,11 @@ class Table:
         kept = state.partition_writes().keys() - set(map(partition_name, partitions))
         return self._extend(state, self._narrowed(state.folders, kept), rows)
 
+    def compact(self) -> Self:
+        """Rewrite the small files of many appends as one write. The rows and the note stay the same."""
+        self.noting(self.note()).overwrite(self.read())
+        return self
+
     def adopt(self, path: str, schema: str) -> Self:
         """Start a new, unpartitioned table with the Parquet data at ``path``, which is not copied."""
         if self.partition_by:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestar.session import run_together
 from lakestar.sources.files import Journal
+from lakestar.sources.inputs import FEEDS, RAW_SCHEMA, Inputs
 from lakestar.sources.tables import Table
 
 FACT = "fact_model_activity"
@@ -74,6 +75,15 @@ class Warehouse:
         """The tables of all layers that have been stored."""
         return [name for names in LAYERS.values() for name in names if name in self]
 
+    def raw_feeds(self) -> dict[str, DataFrame]:
+        """Both raw tables, by the name of their feed."""
+        return {feed: self[f"raw_{feed}"] for feed in FEEDS}
+
+    def adopt_raw_tables(self, inputs: Inputs) -> None:
+        """Start the raw tables with the history that ``inputs`` has. It is read where it lies, not copied."""
+        for feed in FEEDS:
+            self.table(f"raw_{feed}").adopt(inputs.path(f"raw_{feed}"), RAW_SCHEMA)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows`` and return them as read from the table."""
         return self.table(name).overwrite(rows).read()

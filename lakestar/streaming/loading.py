@@ -12,7 +12,7 @@ from lakestar.session import run_together
 from lakestar.sources.inputs import FEEDS
 from lakestar.sources.landing import feed_of, folder_date
 from lakestar.sources.scratch import checkpoint
-from lakestar.sources.tables import Table
+from lakestar.sources.tables import Table, no_rows
 from lakestar.sources.warehouse import Warehouse
 from lakestar.streaming.job import StreamJob, append_once, touched_partitions
 
@@ -55,11 +55,13 @@ class FileLoader(StreamJob):
 
     def result(self) -> DataFrame:
         """For each file that has been read: its ``feed``, ``loaded_rows`` and ``rejected_rows``."""
-        lines = union_all(
-            self.warehouse[f"{table}_{feed}"].select("source_file", F.lit(status).alias("status"))
-            for table, status in (("raw", LOADED), ("rejected", REJECTED))
-            for feed in FEEDS
+        statuses = {f"raw_{feed}": LOADED for feed in FEEDS} | {f"rejected_{feed}": REJECTED for feed in FEEDS}
+        stored = (
+            self.warehouse[name].select("source_file", F.lit(status).alias("status"))
+            for name, status in statuses.items()
+            if name in self.warehouse
         )
+        lines = union_all([no_rows(self.spark, "source_file string, status string"), *stored])
         counts = (F.count_if(F.col("status") == status).alias(f"{status}_rows") for status in (LOADED, REJECTED))
         return lines.groupBy("source_file").agg(feed_of(F.col("source_file")).alias("feed"), *counts)
 

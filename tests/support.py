@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from unittest.mock import patch
 
+import duckdb
 import pytest
 
 from lakestar.sources.files import Folder
-from lakestar.sources.inputs import RAW_SCHEMA
+from lakestar.sources.inputs import RAW_SCHEMA, SCHEMAS
 
 
 def jan(day, hour=0):
@@ -47,6 +48,15 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def run_in_duckdb(sql, data_dir):
+    """The column names and rows of a statement over a folder of input tables."""
+    with duckdb.connect(config={"threads": 1}) as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        result = connection.execute(sql)
+        return [column[0] for column in result.description], result.fetchall()
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets, with floating-point values equal to nine digits."""
     actual, expected = (sorted(map(_hashable, rows), key=_order) for rows in (actual, expected))

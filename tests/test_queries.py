@@ -1,29 +1,21 @@
 """Every query against its plain SQL statement: on the sample tables, on awkward rows and on no rows at all."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from lakestar.queries.index import QUERIES
 from lakestar.queries.statements import has_statement, statement
-from lakestar.sources.inputs import SCHEMAS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, run_in_duckdb
 
 CASES = [(folder, name) for folder in ("sample_dir", "awkward_dir", "empty_dir") for name in QUERIES]
 
 
-def run_in_duckdb(sql, data_dir):
-    with duckdb.connect(config={"threads": 1}) as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
-
-
 def compare_with_statement(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     rows = result.collect()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     if has_statement(name):
         columns, expected = run_in_duckdb(statement(name), data_dir)
         assert result.columns == columns

@@ -22,12 +22,12 @@ def days_from(first: date, last: date) -> list[date]:
 
 def time_literal(value: datetime) -> Column:
     """A Python time as a constant column."""
-    return F.lit(naive_utc(value).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{naive_utc(value).isoformat()}'")
 
 
 def date_literal(value: date) -> Column:
     """A Python date as a constant column."""
-    return F.lit(value.isoformat()).cast("date")
+    return F.expr(f"DATE '{value.isoformat()}'")
 
 
 def utc_now() -> Column:

@@ -87,6 +87,8 @@ class RowCheck(Check):
 
 @dataclass(frozen=True, kw_only=True)
 class NotNull(RowCheck):
+    """Every row has a value."""
+
     name: str = "not_null"
 
     def fails(self) -> Column:

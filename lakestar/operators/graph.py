@@ -96,23 +96,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = renamings.pop()
     for names in reversed(renamings):
         followed = lookup(names, labels.toDF("name", "last_name"), "name", "node")
-        labels = followed.select("node", F.coalesce("last_name", "name").alias("name"))
+        labels = followed.selectExpr("node", "coalesce(last_name, name) AS name")
     return labels.withColumnRenamed("name", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    links = edges.where(F.col("source") != F.col("target"))
-    return links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    links = edges.where("source != target")
+    return links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
 def _least_neighbours(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
-    def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
-
-    both_ways = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
-    offer = F.least(ranked("node"), ranked("neighbour")) if may_stay else ranked("neighbour")
-    return both_ways.groupBy("node").agg(F.min(offer)["name"].alias("name"))
+    own, other = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS name)" for end in ("node", "neighbour"))
+    offer = f"least({own}, {other})" if may_stay else other
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    return both_ways.groupBy("node").agg(F.expr(f"min({offer}).name AS name"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -63,18 +63,19 @@ def advance_versions(
     start = strategy.start(row, now)
     changed = version.isNotNull() & row.isNotNull() & strategy.has_changed(version, row)
 
-    def as_version(values: Column, scd_id: Column, valid_from: Column, valid_to: Column) -> Column:
-        validity = [scd_id.alias("scd_id"), valid_from.alias("valid_from"), valid_to.alias("valid_to")]
-        return F.struct(*(values[name].alias(name) for name in source.columns), *validity)
+    def as_version(side: str, scd_id: Column, valid_from: Column, valid_to: Column) -> Column:
+        values = F.expr(f"struct({', '.join(f'{side}.`{name}`' for name in source.columns)}) AS values")
+        return F.struct(values, scd_id.alias("scd_id"), valid_from.alias("valid_from"), valid_to.alias("valid_to"))
 
     end = F.when(changed, start).when(row.isNull() & F.lit(close_missing), now)
-    carried = as_version(version, version["scd_id"], version["valid_from"], end)
+    carried = as_version("_version", version["scd_id"], version["valid_from"], end)
     new_id = surrogate_key(row[key], F.coalesce(millisecond_text(start), F.lit("")))
-    opened = as_version(row, new_id, start, F.lit(None).cast("timestamp_ntz"))
+    opened = as_version("_row", new_id, start, F.lit(None).cast("timestamp_ntz"))
     versions = (
         F.when(version.isNull(), F.array(opened)).when(changed, F.array(carried, opened)).otherwise(F.array(carried))
     )
-    return pairs.select(F.inline(versions)).withColumn("is_current", F.col("valid_to").isNull())
+    listed = pairs.select(F.inline(versions))
+    return listed.selectExpr("values.*", "scd_id", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
 
 
 def take_snapshot(

@@ -6,6 +6,7 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,16 +32,16 @@ def _all_rows(feeds: Feeds) -> DataFrame:
 def rows_with_bad_values(feeds: Feeds) -> DataFrame:
     """The raw rows in which staging would default or drop something, each with its list of ``findings``."""
     values = (staging.DOWNLOADS, staging.LIKES, staging.CREATED, staging.UPDATED)
-    rows = _all_rows({feed: _with_findings(raw, staging.FEED_KEYS[feed], *values) for feed, raw in feeds.items()})
-    return rows.where(F.size("findings") > 0)
+    return _all_rows({feed: _with_findings(raw, staging.FEED_KEYS[feed], *values) for feed, raw in feeds.items()})
 
 
 def _with_findings(raw: DataFrame, *fields: Field) -> DataFrame:
-    in_fields = F.array(*(_finding(field.name, _problem(field)) for field in fields))
+    """The rows that have a problem. Most have none, so the lists are put together only after the filter."""
+    problems = {field.name: _problem(field) for field in fields}
+    flawed = with_document(raw, "raw_data", object_type(*fields)).where(F.coalesce(*problems.values()).isNotNull())
+    in_fields = F.filter(F.array(*starmap(_finding, problems.items())), lambda found: found["problem"].isNotNull())
     in_text = F.array(_finding("raw_data", F.lit("unreadable")))
-    candidates = F.when(F.col(DOCUMENT).isNull(), in_text).otherwise(in_fields)
-    findings = F.filter(candidates, lambda candidate: candidate["problem"].isNotNull())
-    return with_document(raw, "raw_data", object_type(*fields)).withColumn("findings", findings).drop(DOCUMENT)
+    return flawed.withColumn("findings", F.when(F.col(DOCUMENT).isNull(), in_text).otherwise(in_fields)).drop(DOCUMENT)
 
 
 def _finding(field_name: str, problem: Column) -> Column:
@@ -69,14 +70,15 @@ def repeated_keys(feeds: Feeds) -> DataFrame:
     )
     key = ["feed", "record_id", "ingested_at"]
     # A digest stands in for the document, so that the text stays out of the shuffles.
-    digest = F.unhex(F.sha2("raw_data", 256)).alias("digest")
-    copies = records.dropna(subset=key).groupBy(*key, "source_file", digest, "downloads_count").count()
+    digested = records.dropna(subset=key).withColumn("digest", F.unhex(F.sha2("raw_data", 256)))
+    by_file_or_text = digested.groupingSets([[*key, "source_file"], [*key, "digest"]], *key, "source_file", "digest")
+    copies = by_file_or_text.agg(F.count("*").alias("rows"), F.max("downloads_count").alias("downloads"))
     totals = copies.groupBy(*key).agg(
-        F.sum("count").alias("row_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.count_distinct("digest").alias("document_count"),
-        F.min("downloads_count").alias("min_downloads"),
-        F.max("downloads_count").alias("max_downloads"),
+        F.sum(F.when(F.col("digest").isNotNull(), F.col("rows"))).alias("row_count"),
+        F.count("source_file").alias("file_count"),
+        F.count("digest").alias("document_count"),
+        F.min("downloads").alias("min_downloads"),
+        F.max("downloads").alias("max_downloads"),
     )
     return totals.where(F.col("row_count") > 1)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.times import midnight_after
 from lakestar.operators import scd2
 from lakestar.operators.calendar import each_day
-from lakestar.operators.ranking import first_per_key
+from lakestar.operators.ranking import top_per_group
 from lakestar.plans import staging
 from lakestar.plans.tagging import with_classes
 from lakestar.sources.scratch import checkpoint
@@ -33,7 +33,8 @@ VALIDITY = ("valid_from", "valid_to", "is_current")
 
 def snapshot_models(history: Table, tagged: DataFrame, run_time: datetime) -> None:
     """Open a version for each model whose last-modified time has advanced, and close those of vanished models."""
-    source = first_per_key(tagged.select(*SNAPSHOT_COLUMNS), ["model_id"], [F.desc_nulls_last("updated_at")])
+    # Grouping by the bare key lets the comparison with the open versions reuse this shuffle.
+    source = top_per_group(tagged, ["model_id"], [F.desc_nulls_last("updated_at")], 1).select(*SNAPSHOT_COLUMNS)
     scd2.take_snapshot(history, source, "model_id", scd2.ByTimestamp("updated_at"), run_time)
 
 

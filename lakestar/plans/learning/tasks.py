@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from lakestar.functions.text import clean_label, tag_set
 from lakestar.operators.joins import lookup
 
 TRAINING, HOLDOUT, UNLABELLED = "training", "holdout", "unlabelled"
+# The classifier is a matrix of clues by tasks, which these two keep within 64 MB. The most frequent are taken.
 VOCABULARY_SIZE = 2**15
+MAX_TASKS = 2**8
 
 
 def row_role() -> Column:
@@ -48,9 +50,10 @@ def task_examples(catalog: DataFrame) -> DataFrame:
 
 def train_task_classifier(training: DataFrame, path: str) -> None:
     """Fit the classifier to at least one labelled example and save it to ``path``, which must be new."""
+    usual = training.groupBy("actual_task").count().orderBy(F.desc("count"), "actual_task").take(MAX_TASKS)
     stages = [
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        StringIndexer(inputCol="actual_task", outputCol="label"),
+        StringIndexerModel.from_labels([task for task, _ in usual], "actual_task", "label", handleInvalid="skip"),
         NaiveBayes(smoothing=0.1),
     ]
     Pipeline(stages=stages).fit(training).save(str(path))

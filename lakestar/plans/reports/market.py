@@ -69,8 +69,17 @@ def ranked_tasks(tasks: DataFrame, tagged: DataFrame) -> DataFrame:
         .agg(quantile(0.5).alias("median_engagement"), quantile(0.9).alias("p90_engagement"))
     )
     totals = tasks.select("pipeline_tag", "task_display_name", "domain_group", "model_count", "total_downloads")
-    overall = with_rank(totals, [], "total_downloads", "overall_rank", "overall_share").drop("overall_share")
-    ranked = with_rank(overall, ["domain_group"], "total_downloads", "domain_rank", "domain_share")
+    scoped = totals.withColumn("scope", F.explode(F.array(F.lit(ALL), "domain_group")))
+    is_overall = F.col("scope") == ALL
+    ranked = (
+        with_rank(scoped, ["scope"], "total_downloads", "rank", "share")
+        .groupBy(totals.columns)
+        .agg(
+            F.max_by("rank", is_overall).alias("overall_rank"),
+            F.min_by("rank", is_overall).alias("domain_rank"),
+            F.min_by("share", is_overall).alias("domain_share"),
+        )
+    )
     return ranked.join(engagement, "pipeline_tag", "left")
 
 

@@ -82,13 +82,17 @@ def newest_models(raw: DataFrame, values: Sequence[Field]) -> DataFrame:
     return with_fields(first_per_key(keyed(raw, [MODEL_ID]), ["model_id"], newest_first()), *values, spread=False)
 
 
+def with_activity_date(raw: DataFrame) -> DataFrame:
+    """The raw rows that have a load time, with its UTC date as ``activity_date``."""
+    return raw.where(F.col("ingested_at").isNotNull()).withColumn("activity_date", day_of("ingested_at"))
+
+
 def newest_per_day(raw: DataFrame, key: Field, values: Sequence[Field]) -> DataFrame:
     """For each ``key``, the newest raw row of each ``activity_date`` on which it was loaded.
 
     Most rows are the only one of their day, so ``values`` are read together with the key.
     """
-    dated = raw.where(F.col("ingested_at").isNotNull()).withColumn("activity_date", day_of("ingested_at"))
-    return first_per_key(keyed(dated, [key], values), [key.column, "activity_date"], newest_first())
+    return first_per_key(keyed(with_activity_date(raw), [key], values), [key.column, "activity_date"], newest_first())
 
 
 def _typed_newest_models(raw: DataFrame) -> DataFrame:

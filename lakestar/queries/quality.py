@@ -1,11 +1,12 @@
 """Data tests, audits and comparisons of builds."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.operators.checks import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness, run_checks
+from lakestar.operators.checks import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness, run_checks, select_checks
 from lakestar.operators.compare import compare_by_key, compare_rows
 from lakestar.plans import audits, quality
 from lakestar.plans.dimensions import model_dimension
@@ -45,13 +46,14 @@ def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(spark, quality.STAGING_CHECKS, {"stg_models": staged}).drop("table_name")
 
 
-def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_checks(spark: SparkSession, data_dir: str, tables: Sequence[str] = (), kinds: Sequence[str] = ()) -> DataFrame:
     """Run the data tests of the star schema after the three monthly runs: keys, integrity, ranges and recency.
 
-    One row per test, with its failures and ``status``.
+    One row per test, with its failures and ``status``; ``tables`` and ``kinds`` narrow the tests down.
+    ``Check.violations`` gives the rows behind a failure, with the reason for it.
     """
-    star = scenario.star_schema(Inputs(spark, data_dir))
-    return run_checks(spark, quality.star_schema_checks(RUN_DATE), star).drop("severity")
+    checks = select_checks(quality.star_schema_checks(RUN_DATE), tables, kinds)
+    return run_checks(spark, checks, scenario.star_schema(Inputs(spark, data_dir))).drop("severity")
 
 
 def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

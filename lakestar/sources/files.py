@@ -26,6 +26,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def location(self) -> str:
+        """The full path with scheme and host, which means the same to every application."""
+        return self._fs.makeQualified(self._resolve("")).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of the file system, without scheme or host."""
         return self._fs.makeQualified(self._resolve("")).toUri().getPath()

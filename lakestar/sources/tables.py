@@ -153,8 +153,7 @@ class Table:
         """Start a new, unpartitioned table with the Parquet data at ``path``, which is not copied."""
         if self.partition_by:
             raise ValueError(f"the table at {self.path} is partitioned and cannot adopt other files")
-        location = path if "://" in path else Folder(self.spark, path).absolute_path()
-        self._commit(1, StructType.fromDDL(schema), {location: []})
+        self._commit(1, StructType.fromDDL(schema), {Folder(self.spark, path).location(): []})
         return self
 
     def _scan_version(self, number: int) -> DataFrame:

@@ -13,7 +13,7 @@ from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
 from lakestar.plans.facts import DAILY_KEY, DAILY_VALUES, daily_rows
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob, StreamJob, fold_into
+from lakestar.streaming.job import PerModelJob, StreamJob, fold_into, partitions_of
 
 
 class LatestModels(PerModelJob):
@@ -75,8 +75,10 @@ class DailyFact(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         records = self.table("daily_records", "activity_date")
-        newest = staging.newest_per_day(batch, staging.MODEL_ID, DAILY_VALUES)
-        days = fold_into(records, newest, lambda rows: first_per_key(rows, DAILY_KEY, staging.newest_first()))
+        dated = staging.with_activity_date(batch)
+        parsed = staging.keyed(dated, [staging.MODEL_ID], DAILY_VALUES)
+        days = partitions_of(dated, "activity_date")
+        fold_into(records, parsed, lambda rows: first_per_key(rows, DAILY_KEY, staging.newest_first()), days)
 
         rows = daily_rows(records.read(days))
         named = lookup(rows, self.task_names, "pipeline_tag", "model_id")

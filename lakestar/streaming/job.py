@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,19 +76,27 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.noting({"batch_id": batch_id}).append(rows)
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> tuple[list, DataFrame]:
-    """The partitions that ``rows`` fall into, and what the table holds in them so far."""
-    partitions = [value for (value,) in rows.select(table.partition_by).distinct().collect()]
-    return partitions, table.read(partitions) if table.exists() else no_rows(table.spark, rows.schema)
+def partitions_of(rows: DataFrame, partition: Column | str) -> list:
+    """The different days or buckets that ``rows`` fall into."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
-def fold_into(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list:
-    """Replace the partitions that ``rows`` touch by ``reduce`` of their old and new rows; return those partitions.
+def stored_in(table: Table, partitions: list, like: DataFrame) -> DataFrame:
+    """What the table holds in some partitions. Before its first batch, that is no rows with the columns of ``like``."""
+    return table.read(partitions) if table.exists() else no_rows(table.spark, like.schema)
+
+
+def fold_into(
+    table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], partitions: list | None = None
+) -> list:
+    """Replace the ``partitions`` that ``rows`` touch by ``reduce`` of their old and new rows, and return which.
 
     If ``reduce`` is indifferent to order and repeats, as picking a maximum is, then so is the stored result:
-    late records and replayed batches need no special care.
+    late records and replayed batches need no special care. A caller that knows the partitions saves a checkpoint.
     """
-    rows = checkpoint(rows)
-    partitions, stored = touched_partitions(table, rows)
-    table.replace_partitions(reduce(stored.select(*rows.columns).unionByName(rows)), partitions)
+    if partitions is None:
+        rows = checkpoint(rows)
+        partitions = partitions_of(rows, table.partition_by)
+    stored = stored_in(table, partitions, rows).select(*rows.columns)
+    table.replace_partitions(reduce(stored.unionByName(rows)), partitions)
     return partitions

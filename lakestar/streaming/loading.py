@@ -14,7 +14,7 @@ from lakestar.sources.landing import feed_of, folder_date
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import Table, no_rows
 from lakestar.sources.warehouse import Warehouse
-from lakestar.streaming.job import StreamJob, append_once, touched_partitions
+from lakestar.streaming.job import StreamJob, append_once, partitions_of, stored_in
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -97,13 +97,13 @@ class LineLoader(StreamJob):
         lines = checkpoint(batch.distinct())
         routes = [(self.raw_table(feed), lines.where(_is(LOADED, feed)).drop("reason")) for feed in FEEDS]
         routes.append((self.quarantine(), lines.where(F.col("status") == REJECTED)))
-        run_together(self.spark, *(partial(_append_unseen, table, rows) for table, rows in routes))
+        days = partitions_of(lines, "folder_date")
+        run_together(self.spark, *(partial(_append_unseen, table, rows, days) for table, rows in routes))
 
     def result(self) -> DataFrame:
         tables = [*map(self.raw_table, FEEDS), self.quarantine()]
         return union_all(table.read().drop("reason", "folder_date") for table in tables)
 
 
-def _append_unseen(table: Table, lines: DataFrame) -> None:
-    _, stored = touched_partitions(table, lines)
-    table.append(lines.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti"))
+def _append_unseen(table: Table, lines: DataFrame, days: list) -> None:
+    table.append(lines.join(stored_in(table, days, lines).select(*LINE_KEY), LINE_KEY, "left_anti"))

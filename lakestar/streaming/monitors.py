@@ -12,7 +12,7 @@ from lakestar.plans import staging
 from lakestar.session import run_together
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob, StreamJob, append_once, fold_into, touched_partitions
+from lakestar.streaming.job import PerModelJob, StreamJob, append_once, fold_into, partitions_of, stored_in
 
 
 class DomainWindows(StreamJob):
@@ -33,7 +33,7 @@ class DomainWindows(StreamJob):
 
     def daily_totals(self) -> Table:
         """Observations and greatest downloads per day and domain. A window is the sum of seven of these rows."""
-        return self.table("daily_totals", "fetch_date")
+        return self.table("daily_totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = with_fields(stream, staging.MODEL_ID, staging.FETCHED, staging.TASK, staging.DOWNLOADS)
@@ -59,9 +59,13 @@ class DomainWindows(StreamJob):
     def _count(self, on_time: DataFrame) -> None:
         day, peak = ["fetch_date", "domain_group"], F.max("max_downloads").alias("max_downloads")
         observations = self.table("observations", "fetch_date")
-        days = fold_into(observations, on_time, lambda rows: rows.groupBy(*day, "model_id", "fetched_at").agg(peak))
+        days = partitions_of(on_time, "fetch_date")
+        fold_into(observations, on_time, lambda rows: rows.groupBy(*day, "model_id", "fetched_at").agg(peak), days)
         totals = observations.read(days).groupBy(*day).agg(F.count("*").alias("observation_count"), peak)
-        self.daily_totals().replace_partitions(totals, days)
+        table = self.daily_totals()
+        if table.exists():
+            totals = totals.unionByName(table.read().join(totals.select(*day), day, "left_anti"))
+        table.overwrite(totals)
 
     def result(self) -> DataFrame:
         days = self.daily_totals().read()
@@ -103,11 +107,10 @@ class TierMilestones(PerModelJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         changed = checkpoint(self.with_bucket(batch))
-        buckets, stored = touched_partitions(self.alerts(), changed)
+        alerts, buckets = self.alerts(), partitions_of(changed, self.bucket_column)
         raised = changed.select("*", F.inline("tiers")).where(F.col("reached_at") > F.col("first_seen")).drop("tiers")
-        if self.alerts().exists():
-            raised = stored.join(changed.select("model_id"), "model_id", "left_anti").unionByName(raised)
-        self.alerts().replace_partitions(raised, buckets)
+        others = stored_in(alerts, buckets, raised).join(changed.select("model_id"), "model_id", "left_anti")
+        alerts.replace_partitions(others.unionByName(raised), buckets)
 
     def result(self) -> DataFrame:
         return self.alerts().read().drop(self.bucket_column)

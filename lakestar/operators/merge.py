@@ -3,13 +3,20 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import time_literal
-from lakestar.sources.scratch import checkpoint
-from lakestar.sources.tables import NULL_PARTITION, Table
+from lakestar.sizing import cluster_for_writing, is_small
+from lakestar.sources.scratch import spill
+from lakestar.sources.tables import NULL_PARTITION, Table, no_rows
+
+# Up to this many partitions, a file of each from every task costs less than a shuffle.
+FEW_PARTITIONS = 4
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -48,6 +55,37 @@ def upsert(
     return pairs.selectExpr(*(f"{merged(name)} AS `{name}`" for name in names))
 
 
+def revise(stored: DataFrame, batch: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
+    """``combine(stored, batch)``, for a ``combine`` that leaves a stored row alone unless the batch has its key.
+
+    If a large table meets a batch whose keys pass the size check, only the rows with those keys are combined
+    and all others bypass the shuffle. ``spill`` the batch first, so that its true size is known.
+    """
+    keys = batch.select(*key).distinct()
+    if is_small(stored) or not is_small(keys):
+        return combine(stored, batch)
+    touched, others = (stored.join(F.broadcast(keys), list(key), how) for how in ("left_semi", "left_anti"))
+    return combine(touched.select(stored.columns), batch).unionByName(others, allowMissingColumns=True)
+
+
+def stored_in(table: Table, partitions: Sequence[object], like: DataFrame) -> DataFrame:
+    """What a table holds in some partitions. Before its first write, that is no rows with the columns of ``like``."""
+    return table.read(partitions) if table.exists() else no_rows(table.spark, like.schema)
+
+
+def revise_partitions(
+    table: Table, partitions: Sequence[object], batch: DataFrame, key: Sequence[str], combine: Combine
+) -> None:
+    """``revise`` the ``partitions`` of a table that a batch falls into. No others are read or written."""
+
+    def clustered(stored: DataFrame, new: DataFrame) -> DataFrame:
+        rows = combine(stored, new)
+        return cluster_for_writing(rows, table.partition_by) if len(partitions) > FEW_PARTITIONS else rows
+
+    revised = revise(stored_in(table, partitions, batch), batch, key, clustered)
+    table.replace_partitions(revised, partitions, clustered=True)
+
+
 def merge_into(
     table: Table,
     batch: DataFrame,
@@ -60,18 +98,18 @@ def merge_into(
     Of a partitioned table, only the partitions that the batch falls into are read and rewritten, so a row's
     key must determine its partition.
     """
-    batch = checkpoint(batch)
+    batch = spill(batch)
     partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
     per_key = batch.groupBy(partition.alias("_partition"), *key).agg(F.call_function("count", *key).alias("_copies"))
     copies_by_partition = dict(per_key.groupBy("_partition").agg(F.max("_copies")).collect())
     if max(copies_by_partition.values(), default=0) > 1:
         raise RepeatedKeyError(f"the batch for {table.path} repeats values of ({', '.join(key)})")
 
+    combine = partial(upsert, key=key, insert_only=insert_only, outcome=outcome)
     if table.partition_by:
-        touched = list(copies_by_partition)
-        table.replace_partitions(upsert(table.read(touched), batch, key, insert_only, outcome), touched)
+        revise_partitions(table, list(copies_by_partition), batch, key, combine)
     else:
-        table.overwrite(upsert(table.read(), batch, key, insert_only, outcome))
+        table.overwrite(revise(table.read(), batch, key, combine))
 
 
 def high_watermark(table: Table, time_column: str) -> datetime | None:

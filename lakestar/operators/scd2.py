@@ -98,7 +98,8 @@ def take_snapshot(
         open_versions = history.read([True]).unionByName(open_versions, allowMissingColumns=True)
         stored_values = open_versions.drop("scd_id", "valid_from", "valid_to", "is_current")
         source = source.unionByName(stored_values.limit(0), allowMissingColumns=True)
-    history.replace_partitions(advance_versions(open_versions, source, key, strategy, run_time, close_missing), [True])
+    versions = advance_versions(open_versions, source, key, strategy, run_time, close_missing)
+    history.replace_partitions(versions, [True], clustered=True)
 
 
 def with_open_end(history: DataFrame, open_end: datetime = datetime(9999, 12, 31)) -> DataFrame:

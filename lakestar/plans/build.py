@@ -89,7 +89,8 @@ def check_warehouse(warehouse: Warehouse, run_time: datetime) -> Outcome:
     """Test the stored tables. The results are kept in ``check_results``, under the run time as ``run_id``."""
     run_id = int(f"{naive_utc(run_time):%Y%m%d%H%M%S}")
     results = run_checks(warehouse.spark, warehouse_checks(run_time), warehouse).withColumn("run_id", F.lit(run_id))
-    return report(warehouse.table("check_results").replace_partitions(results, [run_id]).read([run_id]))
+    stored = warehouse.table("check_results").replace_partitions(results, [run_id], clustered=True)
+    return report(stored.read([run_id]))
 
 
 def build_tables(

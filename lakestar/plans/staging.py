@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from lakestar.functions.documents import COUNT, TEXT, TEXT_LIST, TIME, Field
 from lakestar.functions.times import day_of, time_literal
 from lakestar.operators.documents import with_fields
 from lakestar.operators.increments import next_increment
-from lakestar.operators.merge import upsert
+from lakestar.operators.merge import revise, upsert
 from lakestar.operators.ranking import first_per_key
+from lakestar.sizing import is_small
+from lakestar.sources.scratch import spill
 from lakestar.sources.tables import Table
 
 MIN_DOWNLOADS = 100
@@ -121,7 +124,8 @@ def refresh_staged_models(
     increment = next_increment(staged, raw, "ingested_at", {"min_downloads": min_downloads}, full_refresh)
     models = _typed_newest_models(increment.rows)
     if increment.since:
-        models = upsert(staged.read().drop(*AUDIT_COLUMNS), models, ["model_id"])
+        stored, key = staged.read().drop(*AUDIT_COLUMNS), ["model_id"]
+        models = revise(stored, models if is_small(stored) else spill(models), key, partial(upsert, key=key))
     kept = models.where(has_enough_downloads(min_downloads))
     return increment.target.overwrite(with_audit_columns(kept, "stg_models", run_time)).read()
 

@@ -7,7 +7,7 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Compressed JSON that takes longer to parse than a task takes to start.
 PARSE_TASK_BYTES = 256 * 1024
-ONE_TASK_BYTES = 64 * 1024 * 1024
+ONE_TASK_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,8 +33,9 @@ def cluster_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:
     """Bring each partition's rows together, so that a write does not leave a file per task and partition.
 
     Rebalancing splits a large partition over many tasks. It would also hand all partitions of a small table to a
-    single task, so a table that one task could hold is hashed over the cores instead.
+    single task, so rows whose inputs one task could hold are hashed over the cores instead.
     """
-    if estimated_bytes(rows) > ONE_TASK_BYTES:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())) > ONE_TASK_BYTES:
         return rows.hint("rebalance", partition_column)
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_column)

@@ -21,7 +21,7 @@ from typing import Any, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from lakestar.sizing import cluster_for_writing
 from lakestar.sources.files import Folder, Journal, without_wildcards
@@ -138,11 +138,14 @@ class Table:
         state = self._load()
         return self._extend(state, state.folders, rows)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> Self:
-        """In one step, empty the given partitions and ``append`` rows. Other partitions keep their files."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], clustered: bool = False) -> Self:
+        """In one step, empty the given partitions and ``append`` rows. Other partitions keep their files.
+
+        Rows are ``clustered`` if no task has more than a few partitions' worth. They are written without a shuffle.
+        """
         state = self._load()
         kept = state.partition_writes().keys() - set(map(partition_name, partitions))
-        return self._extend(state, self._narrowed(state.folders, kept), rows)
+        return self._extend(state, self._narrowed(state.folders, kept), rows, clustered)
 
     def compact(self) -> Self:
         """Rewrite the small files of many appends as one write. The rows and the note stay the same."""
@@ -170,24 +173,23 @@ class Table:
         rows = reader.option("basePath", self._data.path).parquet(*map(without_wildcards, paths))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _extend(self, state: _Version, folders: dict[str, list[str]], rows: DataFrame) -> Self:
+    def _extend(self, state: _Version, folders: dict[str, list[str]], rows: DataFrame, clustered: bool = False) -> Self:
         schema = StructType(list(state.schema))
         for column in rows.schema:
             if column.name not in schema.names:
                 schema.add(column)
             elif (stored := schema[column.name].simpleString()) != column.simpleString():
                 raise ValueError(f"{self.path} stores {stored}, not {column.simpleString()}")
-        self._commit(state.number + 1, schema, folders | self._write(rows))
+        self._commit(state.number + 1, schema, folders | self._write(rows, clustered))
         return self
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> dict[str, list[str]]:
         folder = f"{_OWN_FOLDER}w{uuid.uuid4().hex}"
         target = f"{self._data.path}/{folder}"
         if not self.partition_by:
             rows.write.parquet(target)
             return {folder: []}
-        # With only two partitions, a file of each from every task costs less than a shuffle.
-        if rows.schema[self.partition_by].dataType != BooleanType():
+        if not clustered:
             rows = cluster_for_writing(rows, self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(target)
         prefix = f"{self.partition_by}="

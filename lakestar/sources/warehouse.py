@@ -135,7 +135,7 @@ def _copy(source: Table, target: Table, last_copy: dict | None) -> dict:
     if in_step and source.partition_by and source.columns() == target.columns():
         before = last_copy["source_writes"]
         changed = [name for name in writes.keys() | before.keys() if writes.get(name) != before.get(name)]
-        target.replace_partitions(source.read(changed), changed)
+        target.replace_partitions(source.read(changed), changed, clustered=True)
     else:
         target.overwrite(source.read())
     return {"version": target.version(), "source_writes": writes}

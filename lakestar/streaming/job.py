@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakestar.sources.scratch import checkpoint
-from lakestar.sources.tables import Table, no_rows
+from lakestar.operators.merge import revise_partitions
+from lakestar.sources.scratch import spill
+from lakestar.sources.tables import Table
 
 
 class StreamJob(ABC):
@@ -81,22 +82,20 @@ def partitions_of(rows: DataFrame, partition: Column | str) -> list:
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
-def stored_in(table: Table, partitions: list, like: DataFrame) -> DataFrame:
-    """What the table holds in some partitions. Before its first batch, that is no rows with the columns of ``like``."""
-    return table.read(partitions) if table.exists() else no_rows(table.spark, like.schema)
-
-
 def fold_into(
     table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], partitions: list | None = None
-) -> list:
-    """Replace the ``partitions`` that ``rows`` touch by ``reduce`` of their old and new rows, and return which.
+) -> None:
+    """Replace the stored rows of each model in ``rows`` by ``reduce`` of its old and new rows.
 
     If ``reduce`` is indifferent to order and repeats, as picking a maximum is, then so is the stored result:
-    late records and replayed batches need no special care. A caller that knows the partitions saves a checkpoint.
+    late records and replayed batches need no special care. A caller that knows the ``partitions`` that the rows
+    fall into saves a pass over them.
     """
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return reduce(stored.select(new.columns).unionByName(new))
+
     if partitions is None:
-        rows = checkpoint(rows)
+        rows = spill(rows)
         partitions = partitions_of(rows, table.partition_by)
-    stored = stored_in(table, partitions, rows).select(*rows.columns)
-    table.replace_partitions(reduce(stored.unionByName(rows)), partitions)
-    return partitions
+    revise_partitions(table, partitions, rows, ["model_id"], combine)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.times import utc_now
 from lakestar.operators.joins import union_all
+from lakestar.operators.merge import stored_in
 from lakestar.plans.ingestion import BLANK, LOADED, REJECTED, classify_lines
 from lakestar.session import run_together
 from lakestar.sources.inputs import FEEDS
@@ -14,7 +15,7 @@ from lakestar.sources.landing import feed_of, folder_date
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import Table, no_rows
 from lakestar.sources.warehouse import Warehouse
-from lakestar.streaming.job import StreamJob, append_once, partitions_of, stored_in
+from lakestar.streaming.job import StreamJob, append_once, partitions_of
 
 LINE_KEY = ["source_file", "line_no"]
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lakestar.functions.classify import POPULARITY_BOUNDS, domain_group
 from lakestar.functions.times import day_of
 from lakestar.operators.documents import with_fields
+from lakestar.operators.merge import stored_in
 from lakestar.plans import staging
 from lakestar.session import run_together
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob, StreamJob, append_once, fold_into, partitions_of, stored_in
+from lakestar.streaming.job import PerModelJob, StreamJob, append_once, fold_into, partitions_of
 
 
 class DomainWindows(StreamJob):

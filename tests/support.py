@@ -8,7 +8,10 @@ from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lakestar.sources.files import Folder
 from lakestar.sources.inputs import RAW_SCHEMA, SCHEMAS
@@ -25,8 +28,15 @@ def record(model_id, ingested_at, downloads=100, source_file="a.json", **fields)
     return json.dumps(document, default=datetime.isoformat), ingested_at, source_file
 
 
+def frame_of(spark, rows, schema):
+    """A DataFrame of tuples. Passing them as Arrow spares every query that reads it a Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns), schema)
+
+
 def raw_table(spark, *records):
-    return spark.createDataFrame(list(records), RAW_SCHEMA)
+    return frame_of(spark, records, RAW_SCHEMA)
 
 
 def values(frame, *columns):

@@ -1,14 +1,16 @@
 """Whole builds: repeating them, restarting them and publishing them."""
 
 import shutil
+from functools import partial
 
 import pytest
 
 from lakestar.operators.checks import ERROR, PASS
 from lakestar.plans import build
+from lakestar.plans.quality import orphans
 from lakestar.sources.inputs import FEEDS, TASK_CATEGORIES_SCHEMA
 from lakestar.sources.warehouse import FACT, LiveWarehouse, Warehouse, open_warehouse
-from tests.support import bag, jan, raw_table, record, stopping_before, values
+from tests.support import bag, frame_of, jan, raw_table, record, stopping_before, values
 
 DAY_ONE = [
     record("a", jan(1), 500, author="x", pipeline_tag="fill-mask", lastModified=jan(1)),
@@ -19,7 +21,7 @@ DAY_TWO = [*DAY_ONE, record("a", jan(2), 900, author="x", lastModified=jan(2)),
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    return build.Rules(spark.createDataFrame([("fill-mask", "Fill", None, False)], TASK_CATEGORIES_SCHEMA))
+    return build.Rules(frame_of(spark, [("fill-mask", "Fill", None, False)], TASK_CATEGORIES_SCHEMA))
 
 
 def run(warehouse, rules, records, run_time, **options):
@@ -64,6 +66,8 @@ def test_full_refresh_starts_the_fact_over_but_keeps_the_history(after_day_two,
     assert after_day_two[FACT].count() == 4
     assert values(warehouse[FACT], "model_id", "downloads_count") == bag(("a", 900), ("b", 500), ("c", 100))
     assert values(warehouse["scd_dim_models"]) == values(after_day_two["scd_dim_models"])
+    assert values(orphans(after_day_two), "failure_reason") == bag(("Missing task dimension key",))
+    assert orphans(warehouse).isEmpty()
 
 
 def test_selected_steps_leave_other_tables_alone(after_day_one, rules, tmp_path):
@@ -80,6 +84,18 @@ def test_results_of_checks_are_kept_once_per_run(after_day_one, tmp_path):
     assert values(warehouse["check_results"], "run_id") == {(20250102000000,): 21, (20250109000000,): 21}
 
 
+def test_day_that_is_stopped_again_and_again_neither_loses_nor_doubles_rows(spark, warehouse, zone, rules):
+    catalog = frame_of(spark, [("a", "a", 500), ("b", "b", 700)], "id string, model_id string, downloads bigint")
+    times = build.DayTimes(fetch=jan(1, 6), load=jan(1, 7), build=jan(1, 8))
+    run_day = partial(build.run_day, warehouse, zone, dict.fromkeys(FEEDS, catalog), rules, times)
+    for table in ("raw_datasets", "check_results"):
+        with stopping_before(table):
+            run_day()
+    assert [outcome.status for outcome in run_day()] == [PASS, PASS]
+    counted = build.row_counts(warehouse, ["raw_models", "raw_datasets", "stg_datasets", "scd_dim_models", FACT])
+    assert values(counted, "row_count") == {(2,): 5}
+
+
 def test_readers_see_only_whole_releases_that_passed(spark, warehouse, rules, tmp_path):
     def publish(records, run_time):
         live = LiveWarehouse(spark, tmp_path / "live")

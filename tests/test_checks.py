@@ -7,7 +7,7 @@ import pytest
 from lakestar.operators import checks
 from lakestar.operators.checks import AcceptedRange, AcceptedValues, NotNull, Recency, Relationship, Satisfies, Unique
 from lakestar.plans.build import warehouse_checks
-from tests.support import bag, jan, mapping, values
+from tests.support import bag, frame_of, jan, mapping, values
 
 DAY = date(2025, 1, 10)
 FAILURES = {
@@ -28,8 +28,8 @@ FAILURES = {
 @pytest.fixture
 def tables(spark):
     rows = [("a", 0, DAY), ("b", -1, None), ("b", 5, None), ("b", 6, None), (None, None, None), (None, 1, None)]
-    facts = spark.createDataFrame(rows, "id string, n int, day date")
-    parents = spark.createDataFrame([("a",), ("a",), ("unused",), (None,)], "key string")
+    facts = frame_of(spark, rows, "id string, n int, day date")
+    parents = frame_of(spark, [("a",), ("a",), ("unused",), (None,)], "key string")
     return {"facts": facts, "parents": parents, "empty": facts.limit(0)}
 
 
@@ -70,6 +70,6 @@ def test_checks_are_selected_by_table_and_kind():
 def test_freshness_limits_are_exclusive(spark):
     now, tick = jan(10), timedelta(microseconds=1)
     loads = {"24h": jan(9), "over 24h": jan(9) - tick, "48h": jan(8), "over 48h": jan(8) - tick, "never": None}
-    raw = {name: spark.createDataFrame([(time,)], "ingested_at timestamp_ntz") for name, time in loads.items()}
+    raw = {name: frame_of(spark, [(time,)], "ingested_at timestamp_ntz") for name, time in loads.items()}
     statuses = mapping(checks.freshness(raw, now), "source_table", "status")
     assert statuses == {"24h": "pass", "over 24h": "warn", "48h": "warn", "over 48h": "error", "never": "error"}

@@ -17,7 +17,7 @@ from lakestar.plans.learning import engagement, forecast, segments, tasks
 from lakestar.plans.staging import parse_models
 from lakestar.queries import estimates
 from lakestar.sources.inputs import Inputs
-from tests.support import jan, mapping, values
+from tests.support import bag, frame_of, jan, mapping, values
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,14 @@ def test_no_clue_is_the_name_of_a_task(spark, awkward_dir):
     assert "tag=en" in clues and "tag=fill-mask" not in clues
 
 
+def test_classifier_with_one_label_or_none(spark, tmp_path):
+    rows = [("a", tasks.UNLABELLED, None, []), ("b", tasks.TRAINING, "only", ["x"])]
+    examples = frame_of(spark, rows, "id string, row_role string, actual_task string, clues array<string>")
+    trained, untrained = (tasks.infer_tasks(given, tmp_path / "saved") for given in (examples, examples.limit(1)))
+    assert values(trained, "predicted_task", "confidence") == bag(("only", 1.0))
+    assert values(untrained, "predicted_task", "confidence") == bag((None, None))
+
+
 def test_forecast_beats_the_last_known_value(spark, large_dir):
     found = estimates.forecast_downloads(spark, large_dir).drop("model_id", "activity_date")
     actual, baseline, predicted = np.log1p(np.array(found.collect(), dtype=float)).T
@@ -99,7 +107,7 @@ def test_forecast_follows_growth_and_never_sees_the_test_days(spark):
         rows = [("grows", jan(day).date(), round(1000 * 1.02**day)) for day in range(1, 31)]
         rows += [("short", jan(day).date(), 500) for day in range(1, 5)]
         rows += [(model, jan(40).date(), later_downloads) for model in ("grows", "short")]
-        daily = spark.createDataFrame(rows, "model_id string, activity_date date, downloads_count bigint")
+        daily = frame_of(spark, rows, "model_id string, activity_date date, downloads_count bigint")
         return mapping(forecast.backtest(daily, jan(35).date()), "model_id", "predicted_downloads")
 
     assert predictions(100) == predictions(10**9) == {"grows": pytest.approx(1000 * 1.02**40, rel=0.1)}
@@ -122,7 +130,8 @@ def test_planted_inflation_is_flagged_and_little_else(spark):
         likes = round(honest**0.7 / 20 * math.exp(chance.gauss(0, 0.3)))
         downloads = round(honest * (300 if number < 15 else 1))
         rows.append((str(number), "x", chance.choice(["NLP", "Audio"]), downloads, likes, chance.choice([9, 90, None])))
-    columns = ["model_id", "author", "domain_group", "downloads_count", "likes_count", "model_age_days"]
-    scored = engagement.inflation_scores(spark.createDataFrame(rows, columns))
+    labels = "model_id string, author string, domain_group string"
+    models = frame_of(spark, rows, f"{labels}, downloads_count bigint, likes_count bigint, model_age_days int")
+    scored = engagement.inflation_scores(models)
     suspects = {int(model) for model, is_suspect in mapping(scored, "model_id", "is_suspect").items() if is_suspect}
     assert set(range(15)) <= suspects and len(suspects) <= 18

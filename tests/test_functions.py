@@ -12,7 +12,7 @@ from lakestar.functions.documents import COUNT, TEXT, TEXT_LIST, TIME, Field, js
 from lakestar.functions.keys import date_key, surrogate_key
 from lakestar.operators.documents import with_fields
 from lakestar.plans.tagging import with_author_type
-from tests.support import mapping
+from tests.support import frame_of, mapping
 
 
 @pytest.fixture
@@ -21,14 +21,14 @@ def evaluate(spark):
 
     def results(column, schema, cases):
         rows = [case if isinstance(case, tuple) else (case,) for case in cases]
-        found = spark.createDataFrame(rows, schema).select(column).collect()
+        found = frame_of(spark, rows, schema).select(column).collect()
         return {case: row[0] for case, row in zip(cases, found, strict=True)}
 
     return results
 
 
 def read_field(spark, kind, json_values):
-    rows = spark.createDataFrame([(value, f'{{"f": {value}}}') for value in json_values], ["json", "raw_data"])
+    rows = frame_of(spark, [(value, f'{{"f": {value}}}') for value in json_values], "json string, raw_data string")
     return mapping(with_fields(rows, Field("value", "f", kind)), "json", "value")
 
 
@@ -65,7 +65,7 @@ def test_only_exactly_one_json_object_has_fields(spark):
     broken = ['{"f": "x"', '{"f": "x"} x', '{"f": "x"},{"f": "y"}', '{"f": "x"}]}', '[{"f": "x"}]', "{'f': 'x'}", ""]
     elsewhere = ['{"F": "x"}', '{"inner": {"f": "x"}}']
     sound = [' {"f": "x"}\t', json.dumps({"long": "y" * 200_000, "f": "x"})]
-    rows = spark.createDataFrame([(document,) for document in [*broken, *elsewhere, *sound]], "raw_data string")
+    rows = frame_of(spark, [(document,) for document in [*broken, *elsewhere, *sound]], "raw_data string")
     found = mapping(with_fields(rows, Field("value", "f", TEXT)), "raw_data", "value")
     assert found == dict.fromkeys([*broken, *elsewhere]) | dict.fromkeys(sound, "x")
 
@@ -105,7 +105,7 @@ def test_domains_match_exactly(evaluate):
 def test_author_types_are_case_sensitive(spark):
     cases = {"EleutherAI": "Major Lab", "my-university-lab": "Academic", "academics": "Academic"}
     cases |= dict.fromkeys(["eleutherai", "MyUniversity", None], "Community")
-    authors = spark.createDataFrame([(author,) for author in cases], "author string")
+    authors = frame_of(spark, [(author,) for author in cases], "author string")
     assert mapping(with_author_type(authors), "author", "author_type") == cases
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from lakestar import sizing
 from lakestar.operators import graph, joins
-from tests.support import bag, mapping, values
+from tests.support import bag, frame_of, mapping, values
 
 NODES = range(140)
 
@@ -45,18 +45,18 @@ def test_roots_and_depths(spark, edges):
         for root, depth in distances(node, parents.items()).items()
         if root not in parents
     ]
-    nodes = spark.createDataFrame([(node, parents.get(node)) for node in NODES], "node int, parent int")
+    nodes = frame_of(spark, [(node, parents.get(node)) for node in NODES], "node int, parent int")
     assert values(graph.find_roots(nodes), "node", "root", "depth") == bag(*expected)
 
 
 def test_shortest_paths(spark, edges):
     expected = [(node, other, links) for node in NODES for other, links in distances(node, edges).items() if links]
-    assert values(graph.shortest_paths(spark.createDataFrame(edges, "source int, target int"))) == bag(*expected)
+    assert values(graph.shortest_paths(frame_of(spark, edges, "source int, target int"))) == bag(*expected)
 
 
 def test_connected_components(spark, edges):
     both_ways = edges + [(target, source) for source, target in edges]
-    labels = graph.connected_components(spark.createDataFrame(edges, "source int, target int"))
+    labels = graph.connected_components(frame_of(spark, edges, "source int, target int"))
     members = defaultdict(set)
     for node, component in mapping(labels, "node", "component").items():
         members[component].add(node)
@@ -75,6 +75,6 @@ def test_page_rank_equals_power_iteration(spark, edges, iterations):
             scores[target] += 0.85 * before[source] / out_degrees[source]
 
     weighted = [(*edge, weight) for edge, weight in Counter(edges).items()]
-    links = spark.createDataFrame(weighted, "source bigint, target bigint, weight int")
+    links = frame_of(spark, weighted, "source bigint, target bigint, weight int")
     ranked = graph.page_rank(spark.range(len(NODES)).toDF("node"), links, iterations)
     assert mapping(ranked, "node", "score") == pytest.approx(scores, rel=1e-10)

@@ -7,7 +7,7 @@ import pytest
 
 from lakestar.operators import scd2
 from lakestar.sources.tables import Table
-from tests.support import bag, jan, mapping, stopping_before, values
+from tests.support import bag, frame_of, jan, mapping, stopping_before, values
 
 SOURCE = "id string, updated_at timestamp_ntz, n int"
 BY_TIME = scd2.ByTimestamp("updated_at")
@@ -20,7 +20,7 @@ def history(spark, tmp_path):
 
 
 def snapshot(history, run_time, rows, strategy=BY_TIME, schema=SOURCE, **options):
-    scd2.take_snapshot(history, history.spark.createDataFrame(rows, schema), "id", strategy, run_time, **options)
+    scd2.take_snapshot(history, frame_of(history.spark, rows, schema), "id", strategy, run_time, **options)
     return values(history.read(), *VERSION)
 
 
@@ -70,7 +70,7 @@ def test_replay_equals_nightly_snapshots_for_every_course_of_four_nights(spark,
     for run_time in nights:
         taken = snapshot(history, run_time, [state[:3] for state in states if state[3:] == (run_time, True)], strategy)
 
-    table = spark.createDataFrame(states, f"{SOURCE}, run_time timestamp_ntz, is_present boolean")
+    table = frame_of(spark, states, f"{SOURCE}, run_time timestamp_ntz, is_present boolean")
     if by_value:
         replayed = scd2.replay_by_value(table, "id", ["updated_at"])
     else:
@@ -79,10 +79,11 @@ def test_replay_equals_nightly_snapshots_for_every_course_of_four_nights(spark,
 
 
 def test_lookup_takes_the_last_version_that_covers_the_time(spark):
-    versions = spark.createDataFrame(
+    versions = frame_of(
+        spark,
         [("a", 1, jan(2), jan(6)), ("a", 2, jan(4), jan(5)), ("a", 3, None, jan(9)), ("a", 4, jan(8), None)],
         "id string, version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz",
     )
     expected = {jan(1): None, jan(2): 1, jan(4): 2, jan(5): 1, jan(6): None, jan(20): 4}
-    rows = spark.createDataFrame([("a", time) for time in expected], "id string, at timestamp_ntz")
+    rows = frame_of(spark, [("a", time) for time in expected], "id string, at timestamp_ntz")
     assert mapping(scd2.with_version_at(rows, versions, "id", "at"), "at", "version.version_no") == expected

@@ -9,7 +9,7 @@ import pytest
 from lakestar.plans import ingestion
 from lakestar.plans.ingestion import Selection
 from lakestar.streaming.loading import FileLoader
-from tests.support import bag, jan, mapping, stopping_before, values
+from tests.support import bag, frame_of, jan, mapping, stopping_before, values
 
 FETCH = datetime(2025, 3, 9, 6, 5, 4)
 DAY = "bronze/models/year=2025/month=03/day=09"
@@ -20,7 +20,7 @@ LINES = '{"id": "a"}\n{"id": "a"}\n\n  \n{"id": "cut\n[1]\n'
 @pytest.fixture
 def catalog(spark):
     rows = [("b", 5, ["x"], jan(1)), ("a", 5, None, None), ("c", None, ["x"], None), ("d", 1, ["X", "x"], None)]
-    return spark.createDataFrame(rows, "id string, downloads bigint, tags array<string>, created_at timestamp_ntz")
+    return frame_of(spark, rows, "id string, downloads bigint, tags array<string>, created_at timestamp_ntz")
 
 
 @pytest.fixture

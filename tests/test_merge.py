@@ -4,9 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from lakestar.operators.merge import RepeatedKeyError, load_incrementally, merge_into, upsert
+from lakestar.operators.merge import RepeatedKeyError, load_incrementally, merge_into, revise, upsert
 from lakestar.sources.tables import Table
-from tests.support import bag, jan, mapping, values
+from tests.support import bag, frame_of, jan, mapping, values
 
 
 @pytest.fixture
@@ -18,7 +18,7 @@ def table(spark, tmp_path):
 def rows(spark):
     def frame(*entries):
         dated = [(key, time, value, time and time.date()) for key, time, value in entries]
-        return spark.createDataFrame(dated, "id string, at timestamp_ntz, value int, day date")
+        return frame_of(spark, dated, "id string, at timestamp_ntz, value int, day date")
 
     return frame
 
@@ -29,16 +29,16 @@ def load(table, candidates, **options):
 
 
 def test_upsert_replaces_and_inserts_and_never_matches_null_keys(spark):
-    target = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "id string, n int")
-    batch = spark.createDataFrame([("b", None), ("c", 5), (None, 6)], "id string, n int")
+    target = frame_of(spark, [("a", 1), ("b", 2), (None, 3)], "id string, n int")
+    batch = frame_of(spark, [("b", None), ("c", 5), (None, 6)], "id string, n int")
     assert values(upsert(target, batch, ["id"], outcome="outcome")) == bag(
         ("a", 1, None), ("b", None, "replaced"), ("c", 5, "inserted"), (None, 3, None), (None, 6, "inserted")
     )
 
 
 def test_replaced_row_keeps_what_the_batch_lacks_or_may_only_insert(spark):
-    target = spark.createDataFrame([("a", 1, "old"), ("b", 1, "old")], "id string, run int, lost string")
-    batch = spark.createDataFrame([("b", 2, "new"), ("c", 2, "new")], "id string, run int, gained string")
+    target = frame_of(spark, [("a", 1, "old"), ("b", 1, "old")], "id string, run int, lost string")
+    batch = frame_of(spark, [("b", 2, "new"), ("c", 2, "new")], "id string, run int, gained string")
     merged = upsert(target, batch, ["id"], insert_only=["run"])
     assert values(merged) == bag(("a", 1, "old", None), ("b", 1, "old", "new"), ("c", 2, None, "new"))
 
@@ -52,6 +52,20 @@ def test_merge_rewrites_only_touched_days_and_can_be_repeated(table, rows):
     assert table.partition_writes()["2025-01-01"] == first_day
 
 
+def test_small_batch_leaves_most_of_a_large_table_out_of_the_shuffle(spark):
+    stored = spark.range(10**6).selectExpr("'old' AS state", "id")
+    batch = frame_of(spark, [("new", 7, 1), ("new", -1, 1)], "state string, id bigint, gained int")
+    combined_rows = []
+
+    def combine(touched, new):
+        combined_rows.append(touched.count())
+        return upsert(touched, new, ["id"])
+
+    revised = revise(stored, batch, ["id"], combine)
+    assert (combined_rows, revised.columns) == ([1], batch.columns)
+    assert values(revised.groupBy("state", "gained").count()) == bag(("old", None, 10**6 - 1), ("new", 1, 2))
+
+
 def test_batch_with_a_repeated_key_is_refused_before_any_write(table, rows):
     table.overwrite(rows(("a", jan(1), 1)))
     with pytest.raises(RepeatedKeyError):

@@ -15,7 +15,7 @@ from lakestar.operators.calendar import MAX_SPINE_DAYS, date_spine
 from lakestar.operators.compare import compare_by_key, compare_rows
 from lakestar.operators.itemsets import STRIP_WIDTH, frequent_pairs
 from lakestar.plans.dimensions import date_dimension
-from tests.support import assert_same_rows, bag, mapping, plan_of, values
+from tests.support import assert_same_rows, bag, frame_of, mapping, plan_of, values
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,7 @@ def amounts():
 def table(spark, amounts):
     """The rows, in a session that keeps small partitions apart, so that groups really span several slices."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield spark.createDataFrame(amounts, "id int, grp string, amount bigint")
+    yield frame_of(spark, amounts, "id int, grp string, amount bigint")
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -74,7 +74,7 @@ def test_quantiles_are_exact(table, amounts):
 def test_modes_ignore_nulls_and_break_ties_downward(spark):
     rows = [("a", "y", None), ("a", "x", None), ("a", None, None), ("a", None, None), ("b", "z", ""), ("b", "z", None)]
     rolled_up = ranking.rollup_with_modes(
-        spark.createDataFrame(rows, "grp string, task string, library string"),
+        frame_of(spark, rows, "grp string, task string, library string"),
         by=["grp"],
         measures={"rows": (F.sum, F.lit(1))},
         modes={"top_task": "task", "top_library": "library"},
@@ -86,7 +86,7 @@ def test_modes_ignore_nulls_and_break_ties_downward(spark):
 def test_salted_lookup_equals_a_plain_join(spark, table, monkeypatch, how):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    labels = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "grp string, label int")
+    labels = frame_of(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "grp string, label int")
     joined = joins.lookup(table, labels, "grp", "id", how)
     assert "_salt" in plan_of(joined)
     assert values(joined) == values(table.join(labels, "grp", how))
@@ -98,21 +98,21 @@ def test_frequent_pairs_count_long_and_repeated_baskets_in_full(spark):
     baskets += baskets[:4]
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    pairs = frequent_pairs(spark.createDataFrame(rows, "basket int, item string"), 5)
+    pairs = frequent_pairs(frame_of(spark, rows, "basket int, item string"), 5)
     expected = [(*pair, count) for pair, count in together.items() if count >= 5]
     assert values(pairs, "item_a", "item_b", "baskets") == bag(*expected)
 
 
 def test_rows_are_compared_as_multisets(spark):
-    left = spark.createDataFrame([("a",), ("a",), ("a",), (None,), ("same",)], "x string")
-    right = spark.createDataFrame([("a",), (None,), ("",), ("same",)], "x string")
+    left = frame_of(spark, [("a",), ("a",), ("a",), (None,), ("same",)], "x string")
+    right = frame_of(spark, [("a",), (None,), ("",), ("same",)], "x string")
     assert values(compare_rows(left, right, ["x"])) == bag(("left", "a", 2), ("right", "", 1))
 
 
 def test_comparison_by_key_names_the_changed_columns(spark):
     schema = "id int, x string, tags array<string>"
-    before = spark.createDataFrame([(1, None, None), (2, None, ["a", "b"]), (3, None, None)], schema)
-    after = spark.createDataFrame([(1, None, None), (2, "", ["b", "a"]), (4, None, None)], schema)
+    before = frame_of(spark, [(1, None, None), (2, None, ["a", "b"]), (3, None, None)], schema)
+    after = frame_of(spark, [(1, None, None), (2, "", ["b", "a"]), (4, None, None)], schema)
     changes = values(compare_by_key(before, after, "id", ["x", "tags"]), "id", "change_type", "changed_columns")
     assert changes == bag((2, "changed", "x,tags"), (3, "removed", None), (4, "added", None))
 

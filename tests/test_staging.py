@@ -73,3 +73,13 @@ def test_loads_within_one_millisecond_are_one_activity_row(spark, warehouse):
     for records in ([record("a", first)], [record("a", first), record("a", second, 200)]):
         facts.load_activity(fact, facts.tagged_from_raw(raw_table(spark, *records), RUN), RUN)
     assert values(fact.read(), "ingested_at", "downloads_count") == bag((second, 200))
+
+
+def test_late_file_within_the_lookback_is_loaded_once(spark, warehouse):
+    fact, first = warehouse.table("fact_model_fetches"), [record("a", jan(9), _ingested_at=jan(9))]
+    late = [record(model, jan(12), 500, _ingested_at=jan(day)) for model, day in (("a", 9), ("late", 7), ("lost", 6))]
+    facts.load_fetches(fact, raw_table(spark, *first), jan(10))
+    for _ in range(2):
+        facts.load_fetches(fact, raw_table(spark, *first, *late), RUN)
+        stored = values(fact.read(), "model_id", "downloads_count", "first_loaded_at")
+        assert stored == bag(("a", 500, jan(10)), ("late", 500, RUN))

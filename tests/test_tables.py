@@ -12,7 +12,7 @@ from lakestar.sources.inputs import TASK_CATEGORIES_SCHEMA
 from lakestar.sources.scratch import shared_root, spill
 from lakestar.sources.seeds import read_seed
 from lakestar.sources.tables import Table
-from tests.support import bag, stopping_before, values
+from tests.support import bag, frame_of, stopping_before, values
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -24,7 +24,7 @@ def plain(spark, tmp_path):
 
 @pytest.fixture
 def by_day(spark, tmp_path):
-    rows = spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2), (None, 3)], "day date, n int")
+    rows = frame_of(spark, [(MONDAY, 1), (TUESDAY, 2), (None, 3)], "day date, n int")
     return Table(spark, tmp_path / "by_day", "day").overwrite(rows)
 
 
@@ -45,7 +45,7 @@ def test_failed_and_stopped_writes_leave_the_table_as_it_was(spark, plain):
 
 def test_replacing_partitions_leaves_the_files_of_others(spark, by_day):
     tuesday_files = by_day.read([TUESDAY]).inputFiles()
-    by_day.replace_partitions(spark.createDataFrame([(MONDAY, 9)], "day date, n int"), [MONDAY, None])
+    by_day.replace_partitions(frame_of(spark, [(MONDAY, 9)], "day date, n int"), [MONDAY, None])
     assert values(by_day.read()) == bag((MONDAY, 9), (TUESDAY, 2))
     assert by_day.read([TUESDAY]).inputFiles() == tuesday_files
 

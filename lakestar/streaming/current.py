@@ -12,6 +12,7 @@ from lakestar.operators.joins import lookup
 from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
 from lakestar.plans.facts import DAILY_KEY, DAILY_VALUES, daily_rows
+from lakestar.sizing import is_small
 from lakestar.sources.tables import Table
 from lakestar.streaming.job import PerModelJob, StreamJob, fold_into, partitions_of
 
@@ -26,8 +27,8 @@ class LatestModels(PerModelJob):
         return self.table("latest_models", self.bucket_column)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        newest = self.with_bucket(staging.newest_models(batch, self.values))
-        fold_into(self.models(), newest, lambda rows: first_per_key(rows, ["model_id"], staging.newest_first()))
+        newest = staging.newest_models(batch, self.values)
+        self.fold(self.models(), newest, lambda rows: first_per_key(rows, ["model_id"], staging.newest_first()))
 
     def result(self) -> DataFrame:
         columns = ["model_id", *(field.column for field in self.values), "ingested_at", "source_file"]
@@ -78,12 +79,13 @@ class DailyFact(StreamJob):
         dated = staging.with_activity_date(batch)
         parsed = staging.keyed(dated, [staging.MODEL_ID], DAILY_VALUES)
         days = partitions_of(dated, "activity_date")
-        fold_into(records, parsed, lambda rows: first_per_key(rows, DAILY_KEY, staging.newest_first()), days)
+        fold_into(records, days, parsed, lambda rows: first_per_key(rows, DAILY_KEY, staging.newest_first()))
 
         rows = daily_rows(records.read(days))
         named = lookup(rows, self.task_names, "pipeline_tag", "model_id")
         display_name = F.coalesce("display_name", "pipeline_tag").alias("task_display_name")
-        self.fact().replace_partitions(named.select(*rows.columns, display_name), days)
+        # Rows that were read by day stay together as long as the lookup is broadcast.
+        self.fact().replace_partitions(named.select(*rows.columns, display_name), days, is_small(self.task_names))
 
     def result(self) -> DataFrame:
         return self.fact().read()

@@ -3,14 +3,17 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakestar.operators.merge import revise_partitions
+from lakestar.sizing import is_small
 from lakestar.sources.scratch import spill
 from lakestar.sources.tables import Table
 
+Reduce = Callable[[DataFrame], DataFrame]
+
 
 class StreamJob(ABC):
     """A stream that is folded into tables. Its tables and its saved progress live under ``root``.
@@ -58,7 +61,7 @@ class PerModelJob(StreamJob):
     of the partition column's name, so a table cannot be continued with another one by mistake.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 4):
         super().__init__(spark, root)
         self.buckets = buckets
         self.bucket_column = f"bucket_of_{buckets}"
@@ -67,6 +70,14 @@ class PerModelJob(StreamJob):
         """Add the partition column."""
         return rows.withColumn(self.bucket_column, F.pmod(F.hash("model_id"), F.lit(self.buckets)))
 
+    def fold(self, table: Table, rows: DataFrame, reduce: Reduce) -> None:
+        """``fold_into`` the buckets that ``rows`` touch. A small table is rewritten sooner than those are found."""
+        rows, buckets = self.with_bucket(rows), list(range(self.buckets))
+        if table.exists() and not is_small(table.read()):
+            rows = spill(rows)
+            buckets = partitions_of(rows, self.bucket_column)
+        fold_into(table, buckets, rows, reduce)
+
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch to a table that only this stream writes, unless the table has that batch already."""
@@ -77,25 +88,19 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.noting({"batch_id": batch_id}).append(rows)
 
 
-def partitions_of(rows: DataFrame, partition: Column | str) -> list:
+def partitions_of(rows: DataFrame, partition: str) -> list:
     """The different days or buckets that ``rows`` fall into."""
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
-def fold_into(
-    table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], partitions: list | None = None
-) -> None:
-    """Replace the stored rows of each model in ``rows`` by ``reduce`` of its old and new rows.
+def fold_into(table: Table, partitions: list, rows: DataFrame, reduce: Reduce) -> None:
+    """In the ``partitions`` that ``rows`` fall into, replace each model's rows by ``reduce`` of its old and new ones.
 
     If ``reduce`` is indifferent to order and repeats, as picking a maximum is, then so is the stored result:
-    late records and replayed batches need no special care. A caller that knows the ``partitions`` that the rows
-    fall into saves a pass over them.
+    late records and replayed batches need no special care.
     """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return reduce(stored.select(new.columns).unionByName(new))
 
-    if partitions is None:
-        rows = spill(rows)
-        partitions = partitions_of(rows, table.partition_by)
     revise_partitions(table, partitions, rows, ["model_id"], combine)

@@ -61,7 +61,7 @@ class DomainWindows(StreamJob):
         day, peak = ["fetch_date", "domain_group"], F.max("max_downloads").alias("max_downloads")
         observations = self.table("observations", "fetch_date")
         days = partitions_of(on_time, "fetch_date")
-        fold_into(observations, on_time, lambda rows: rows.groupBy(*day, "model_id", "fetched_at").agg(peak), days)
+        fold_into(observations, days, on_time, lambda rows: rows.groupBy(*day, "model_id", "fetched_at").agg(peak))
         totals = observations.read(days).groupBy(*day).agg(F.count("*").alias("observation_count"), peak)
         table = self.daily_totals()
         if table.exists():

@@ -7,7 +7,7 @@ from lakestar.operators.ordered import with_successor
 from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob, fold_into
+from lakestar.streaming.job import PerModelJob
 
 _VALUES = (staging.TASK, staging.LIBRARY, staging.DOWNLOADS)
 
@@ -31,11 +31,8 @@ class ModelVersions(PerModelJob):
         """One row per model and last-modified time."""
         return self.table("model_versions", self.bucket_column)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return staging.keyed(stream, [staging.MODEL_ID, staging.UPDATED], _VALUES)
-
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self.history(), self.with_bucket(_first_sightings(batch)), _chained)
+        self.fold(self.history(), staging.keyed(batch, [staging.MODEL_ID, staging.UPDATED], _VALUES), _chained)
 
     def result(self) -> DataFrame:
         versions = self.history().read()

@@ -38,6 +38,7 @@ def _rules(parser: ArgumentParser) -> None:
     parser.add_argument("--task-categories", metavar="CSV", help="task lookup (the stored one)")
     parser.add_argument("--major-labs", metavar="CSV", help="accounts that count as major labs (the built-in ten)")
     parser.add_argument("--min-downloads", type=int, default=MIN_DOWNLOADS, help="threshold of staging (%(default)s)")
+    parser.add_argument("--keep-departed", action="store_true", help="leave what drops out of staging in dimensions")
 
 
 def _trigger(parser: ArgumentParser) -> None:
@@ -95,7 +96,7 @@ def build_parser() -> ArgumentParser:
     test.add_argument("--layers", nargs="+", choices=("staging", "marts"), default=[])
     test.add_argument("--tables", nargs="+", default=[])
     test.add_argument("--kinds", nargs="+", default=[], help="such as not_null, unique or relationships")
-    test.add_argument("--violations", action="store_true", help="also show rows that fail")
+    test.add_argument("--violations", action="store_true", help="give the failing rows instead of their numbers")
 
     freshness = command("freshness", commands.freshness, _warehouse, _run_time, _result)
     freshness.add_argument("--warn-after", type=float, default=WARN_AFTER_HOURS, metavar="HOURS")

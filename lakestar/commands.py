@@ -107,12 +107,7 @@ def run_tests(spark: SparkSession, options: Namespace) -> str:
     tables = [*options.tables, *(name for layer in options.layers for name in LAYERS[layer])]
     chosen = checks.select_checks(build.warehouse_checks(options.at), tables, options.kinds)
     outcome = checks.report(checkpoint(checks.run_checks(spark, chosen, warehouse)))
-    _deliver(outcome.results, options)
-    if options.violations:
-        for check in chosen:
-            if not (rows := check.violations(warehouse)).isEmpty():
-                print(f"{check.name} on {check.table}.{check.column}")
-                rows.show(options.rows, truncate=False)
+    _deliver(checks.all_violations(chosen, warehouse) if options.violations else outcome.results, options)
     return outcome.status
 
 
@@ -171,7 +166,8 @@ def _stored_task_categories(warehouse: Warehouse) -> DataFrame:
 def _rules(warehouse: Warehouse, options: Namespace) -> build.Rules:
     paths = {"task_categories": options.task_categories, "major_labs": options.major_labs}
     seeds = {name: read_seed(warehouse.spark, path, SCHEMAS[name]) for name, path in paths.items() if path}
-    return replace(build.Rules(_stored_task_categories(warehouse), min_downloads=options.min_downloads), **seeds)
+    lookups = {"task_categories": _stored_task_categories(warehouse)} | seeds
+    return build.Rules(**lookups, min_downloads=options.min_downloads, keeps_departed=options.keep_departed)
 
 
 def _run_stream(job: StreamJob, source: DataFrame, options: Namespace) -> None:

@@ -1,11 +1,12 @@
 """The business rules that put models and authors into classes. All matching is exact and case-sensitive."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakestar.functions.reuse import built_once
+
 # The task tags that make up each domain.
 DOMAIN_TASKS = {
     "NLP": (
@@ -80,19 +81,19 @@ def tier_of(value: Column, bounds: Mapping[str, int], default: str) -> Column:
     return first_match(((value >= bounds[tier], tier) for tier in highest_first), default)
 
 
-@cache
+@built_once
 def domain_group(task: str = "pipeline_tag") -> Column:
     """The domain of a task tag. Unlisted and null tags belong to ``Other``."""
     return group_of(F.col(task), DOMAIN_TASKS, OTHER_DOMAIN)
 
 
-@cache
+@built_once
 def popularity_tier(downloads: str = "downloads_count") -> Column:
     """The tier of a model or dataset with that many downloads."""
     return tier_of(F.col(downloads), POPULARITY_BOUNDS, LOWEST_POPULARITY)
 
 
-@cache
+@built_once
 def author_tier(downloads: str = "total_downloads") -> Column:
     """The tier of an author whose models have that many downloads together."""
     return tier_of(F.col(downloads), AUTHOR_TIER_BOUNDS, LOWEST_AUTHOR_TIER)

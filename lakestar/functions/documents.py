@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakestar.functions.reuse import built_once
+
 # The column that holds a row's parsed JSON object.
 DOCUMENT = "document"
 # The type of an object whose fields are not known beforehand.
@@ -31,7 +32,7 @@ _UTC_TIME = rf"{_DATE}(?:{_CLOCK}Z?)?\z"
 _OFFSET_TIME = rf"({_DATE}{_CLOCK})([+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
-@cache
+@built_once
 def parse_enveloped(text: str, parsed_type: str) -> Column:
     """Parse the column ``text`` as ``parsed_type`` inside an envelope; ``sole_object`` takes it out again.
 
@@ -43,7 +44,7 @@ def parse_enveloped(text: str, parsed_type: str) -> Column:
     return F.from_json(enveloped, f"items array<{parsed_type}>, damaged string", _STRICT_JSON)
 
 
-@cache
+@built_once
 def sole_object(envelope: str) -> Column:
     """The object in the column ``envelope``, or null if the text was anything but exactly one valid JSON object."""
     items, damaged = F.col(envelope)["items"], F.col(envelope)["damaged"]
@@ -112,7 +113,7 @@ class Field:
         return self.kind.convert(F.col(DOCUMENT)[self.name])
 
 
-@cache
+@built_once
 def output_column(field: Field) -> Column:
     """The field under its column's name: the typed value, else the fallback of its kind."""
     value = field.converted()

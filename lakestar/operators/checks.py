@@ -20,6 +20,7 @@ from lakestar.sources.tables import Tables
 PASS, WARN, ERROR = "pass", "warn", "error"
 WARN_AFTER_HOURS, ERROR_AFTER_HOURS = 24, 48
 
+_LABELS = ("table_name", "check_name", "column_name", "severity")
 _log = logging.getLogger(__name__)
 
 
@@ -52,6 +53,10 @@ class Check(ABC):
 
     failures: ClassVar[str] = "suspects"
 
+    def labels(self) -> tuple[str, str, str, str]:
+        """How results name the check: its table, kind, column and severity."""
+        return self.table, self.name, self.column, self.severity
+
     def needs(self) -> list[tuple[str, str]]:
         """The tables and columns that the check reads."""
         return [(self.table, self.column)]
@@ -185,14 +190,14 @@ class Recency(Check):
     failures = "IF(witnesses = 0, 1, 0)"
 
     def find(self, tables: Tables) -> DataFrame:
-        newest = tables[self.table].agg(F.max(self.column).alias("newest"))
-        return newest.where(F.col("newest").isNull() | ~self._is_recent("newest"))
+        newest = tables[self.table].agg(F.max(self.column).alias(self.column))
+        return newest.where(F.isnull(self.column) | ~self._is_recent())
 
     def evidence(self) -> list[Evidence]:
-        return [Evidence(self.table, self._is_recent(self.column), is_witness=True)]
+        return [Evidence(self.table, self._is_recent(), is_witness=True)]
 
-    def _is_recent(self, column: str) -> Column:
-        return F.col(column).cast("date") >= date_literal(self.on_day - timedelta(self.max_age_days))
+    def _is_recent(self) -> Column:
+        return F.col(self.column).cast("date") >= date_literal(self.on_day - timedelta(self.max_age_days))
 
 
 def select_checks(checks: Iterable[Check], tables: Collection[str] = (), names: Collection[str] = ()) -> list[Check]:
@@ -221,10 +226,21 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
     cases = " ".join(f"WHEN {n} THEN {check.failures if n in runnable else 'NULL'}" for n, check in enumerate(checks))
     totals = counted.groupBy("number").agg(F.expr(f"sum(bigint(CASE number {cases} END)) AS failures"))
 
-    labels = [(check.table, check.name, check.column, check.severity) for check in checks]
     status = f"CASE WHEN failures = 0 THEN '{PASS}' WHEN failures > 0 THEN severity ELSE '{ERROR}' END"
-    labelled = with_labels(totals, ["table_name", "check_name", "column_name", "severity"], labels)
-    return labelled.withColumn("status", F.expr(status))
+    return with_labels(totals, _LABELS, [check.labels() for check in checks]).withColumn("status", F.expr(status))
+
+
+def all_violations(checks: Iterable[Check], tables: Tables) -> DataFrame:
+    """The violating rows of several checks in one shape: the check, the tested ``value`` and the whole row as JSON."""
+    return union_all(
+        check.find(tables).select(
+            *(F.lit(label).alias(name) for name, label in zip(_LABELS, check.labels(), strict=True)),
+            F.lit(check.reason).cast("string").alias("failure_reason"),
+            F.col(check.column).cast("string").alias("value"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"),
+        )
+        for check in checks
+    )
 
 
 def _readable(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -55,6 +55,17 @@ def upsert(
     return pairs.selectExpr(*(f"{merged(name)} AS `{name}`" for name in names))
 
 
+def keep_departed(table: Table, current: DataFrame, key: str) -> None:
+    """Overwrite a table with ``current``, except that a key which has left keeps its last row.
+
+    ``is_active`` tells the two kinds of row apart.
+    """
+    rows = current.withColumn("is_active", F.lit(True))
+    if table.exists():
+        rows = upsert(table.read().withColumn("is_active", F.lit(False)), rows, [key])
+    table.overwrite(rows)
+
+
 def revise(stored: DataFrame, batch: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
     """``combine(stored, batch)``, for a ``combine`` that leaves a stored row alone unless the batch has its key.
 

@@ -89,7 +89,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     def cells(name: str, table: DataFrame) -> DataFrame:
         texts = table.select(F.lit(1).alias("_weight"), *(F.col(column).cast("string") for column in table.columns))
         # A row of no weight gives the columns of an empty table their zeros.
-        nothing = table.sparkSession.range(1).select(F.lit(0).alias("_weight"))
+        nothing = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
         rows = texts.unionByName(nothing, allowMissingColumns=True).withColumn("table_name", F.lit(name))
         return rows.unpivot(["table_name", "_weight"], table.columns, "column_name", "value")
 

@@ -6,8 +6,8 @@ failure at any point, run the same job again with the same times.
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from lakestar.functions.times import naive_utc
 from lakestar.operators.checks import ERROR, Check, Outcome, freshness, report, run_checks
 from lakestar.operators.joins import lookup, union_all
 from lakestar.operators.labels import with_labels
+from lakestar.operators.merge import keep_departed
 from lakestar.plans import dimensions
 from lakestar.plans.facts import load_activity
 from lakestar.plans.history import snapshot_models
@@ -39,11 +40,16 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Rules:
-    """What a build needs besides the raw tables. Without ``major_labs`` the default labs apply."""
+    """What a build needs besides the raw tables. Without ``major_labs`` the default labs apply.
+
+    The fact keeps the rows of a model that leaves staging. They fail the integrity tests from then on, unless
+    ``keeps_departed`` leaves such models, and their authors and tasks, in the dimensions.
+    """
 
     task_categories: DataFrame
     major_labs: DataFrame | None = None
     min_downloads: int = MIN_DOWNLOADS
+    keeps_departed: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,14 +70,21 @@ def build_models(
     return warehouse.store("int_models_tagged", tag_models(staged, naive_utc(run_time).date(), rules.major_labs))
 
 
-def build_dimensions(warehouse: Warehouse, tagged: DataFrame, task_categories: DataFrame, run_date: date) -> None:
+def build_dimensions(warehouse: Warehouse, tagged: DataFrame, rules: Rules, run_time: datetime) -> None:
     """Replace the four dimensions. None of them reads another, so they are written at the same time."""
+
+    def store(name: str, rows: DataFrame, key: str | None = None) -> None:
+        if key and rules.keeps_departed:
+            keep_departed(warehouse.table(name), rows, key)
+        else:
+            warehouse.table(name).overwrite(rows)
+
     run_together(
         warehouse.spark,
-        lambda: warehouse.table("dim_authors").overwrite(dimensions.author_dimension(tagged)),
-        lambda: warehouse.table("dim_tasks").overwrite(dimensions.task_dimension(tagged, task_categories)),
-        lambda: warehouse.table("dim_models").overwrite(dimensions.model_dimension(tagged)),
-        lambda: warehouse.table("dim_date").overwrite(dimensions.date_dimension(warehouse.spark, run_date)),
+        lambda: store("dim_authors", dimensions.author_dimension(tagged), "author_key"),
+        lambda: store("dim_tasks", dimensions.task_dimension(tagged, rules.task_categories), "task_key"),
+        lambda: store("dim_models", dimensions.model_dimension(tagged), "model_key"),
+        lambda: store("dim_date", dimensions.date_dimension(warehouse.spark, naive_utc(run_time).date())),
     )
 
 
@@ -119,7 +132,7 @@ def build_tables(
     if "snapshot" in steps:
         snapshot_models(warehouse.table("scd_dim_models"), tagged, run_time)
     if "dimensions" in steps:
-        build_dimensions(warehouse, tagged, warehouse["task_categories"], naive_utc(run_time).date())
+        build_dimensions(warehouse, tagged, replace(rules, task_categories=warehouse["task_categories"]), run_time)
     if "fact" in steps:
         build_fact(warehouse, tagged, run_time, full_refresh)
 
@@ -137,7 +150,7 @@ def build_and_publish(
 ) -> Outcome:
     """Build and test the star schema in ``sandbox``, and release it to ``live`` unless the outcome is an error."""
     tagged = build_models(sandbox, raw_models, rules, run_time)
-    build_dimensions(sandbox, tagged, rules.task_categories, naive_utc(run_time).date())
+    build_dimensions(sandbox, tagged, rules, run_time)
     build_fact(sandbox, tagged, run_time)
     outcome = check_warehouse(sandbox, run_time)
     if outcome.status == ERROR:

@@ -47,6 +47,8 @@ def inflation_scores(tagged: DataFrame, suspect_score: float = SUSPECT_SCORE) ->
     domain; ``inflation_score`` is a model's shortfall in robust standard deviations, taken from the quartiles so
     that the suspects do not widen their own yardstick. A model of unknown age counts as one of average age. One
     with a negative number of likes has no score.
+
+    ``plausible_downloads`` is what to rank by: for a suspect, the downloads that would explain its likes.
     """
     shown = ["model_id", "author", "domain_group", "downloads_count", "likes_count", "model_age_days"]
     likes, downloads, age, fit = F.col("likes"), F.col("downloads"), F.col("age"), F.col("fit")
@@ -60,11 +62,15 @@ def inflation_scores(tagged: DataFrame, suspect_score: float = SUSPECT_SCORE) ->
     spread = _with_domain_or_overall(fitted, "quartiles", F.percentile_approx("short", [0.25, 0.5, 0.75]))
     lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
     score = (F.col("short") - middle) / F.greatest((upper - lower) / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    is_suspect = F.coalesce(score >= suspect_score, F.lit(False))
+    excess = F.when(is_suspect & (fit["first"] > 0) & (F.col("short") > 0), F.col("short") / fit["first"])
+    deflated = F.round(F.col("downloads_count") * F.exp(-excess)).cast("bigint")
     return spread.select(
         *shown,
         F.greatest(F.expm1(expected), F.lit(0.0)).alias("expected_likes"),
         score.alias("inflation_score"),
-        F.coalesce(score >= suspect_score, F.lit(False)).alias("is_suspect"),
+        is_suspect.alias("is_suspect"),
+        F.coalesce(deflated, "downloads_count").alias("plausible_downloads"),
     )
 
 

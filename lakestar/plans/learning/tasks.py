@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.text import clean_label, tag_set
 from lakestar.operators.joins import lookup
+from lakestar.sources.scratch import spill
 
 TRAINING, HOLDOUT, UNLABELLED = "training", "holdout", "unlabelled"
 # The classifier is a matrix of clues by tasks, which these two keep within 64 MB. The most frequent are taken.
@@ -28,8 +29,8 @@ def task_examples(catalog: DataFrame) -> DataFrame:
     Tags that are the name of any task would give the answer away and are left out.
     """
     tags = catalog.select("id", F.explode(tag_set("tags")).alias("tag"))
-    task_names = catalog.select(F.col("pipeline_tag").alias("tag")).distinct()
-    other_tags = lookup(tags, task_names, "tag", "id", "left_anti")
+    task_names = spill(catalog.select(F.col("pipeline_tag").alias("tag")).distinct())
+    telling = lookup(tags, task_names, "tag", "id", "left_semi").groupBy("id").agg(F.array_agg("tag").alias("telling"))
 
     def clues(kind: str, values: Column) -> Column:
         return F.transform(F.coalesce(values, F.array()), lambda value: F.concat(F.lit(f"{kind}="), value))
@@ -38,9 +39,9 @@ def task_examples(catalog: DataFrame) -> DataFrame:
         clues("library", F.array(clean_label("library_name"))),
         clues("type", F.array("config.model_type")),
         clues("architecture", F.col("config.architectures")),
-        clues("tag", F.col("other_tags")),
+        clues("tag", F.array_except(tag_set("tags"), F.coalesce("telling", F.array()))),
     )
-    return catalog.join(other_tags.groupBy("id").agg(F.collect_list("tag").alias("other_tags")), "id", "left").select(
+    return catalog.join(telling, "id", "left").select(
         "id",
         row_role().alias("row_role"),
         F.col("pipeline_tag").alias("actual_task"),

@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestar.operators.merge import keep_departed
 from lakestar.plans import datasets, dimensions, facts
+from lakestar.plans.build import build_models
 from lakestar.plans.staging import newest_datasets
 from lakestar.queries import scenario
 from lakestar.queries.scenario import RUN_DATE, RUN_TIME, new_warehouse, run_number
@@ -38,6 +40,18 @@ def dim_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_warehouse(spark).store("dim_models", models)
 
 
+def dim_models_retained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the model dimension over three monthly runs such that no fact row ever loses its model.
+
+    A model that has left staging keeps its last row, with ``is_active`` false.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    for run_time, raw in scenario.monthly_runs(inputs):
+        tagged = build_models(warehouse, raw, scenario.rules(inputs), run_time)
+        keep_departed(warehouse.table("dim_models"), dimensions.model_dimension(tagged), "model_key")
+    return warehouse["dim_models"]
+
+
 def dim_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dataset dimension: each dataset's current state, classified by the same rules as models."""
     inputs = Inputs(spark, data_dir)

@@ -6,9 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.operators.checks import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness, run_checks, select_checks
+from lakestar.operators.checks import (
+    ERROR_AFTER_HOURS,
+    WARN_AFTER_HOURS,
+    all_violations,
+    freshness,
+    run_checks,
+    select_checks,
+)
 from lakestar.operators.compare import compare_by_key, compare_rows
 from lakestar.plans import audits, quality
+from lakestar.plans.build import STAR_SCHEMA, warehouse_checks
 from lakestar.plans.dimensions import model_dimension
 from lakestar.plans.facts import activity_rows
 from lakestar.plans.staging import loaded_before, stage_datasets, stage_models
@@ -56,6 +64,17 @@ def mart_checks(spark: SparkSession, data_dir: str, tables: Sequence[str] = (),
     return run_checks(spark, checks, scenario.star_schema(Inputs(spark, data_dir))).drop("severity")
 
 
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows behind every failed test of staging and of the star schema, for whoever has to fix them.
+
+    The side table keeps each row whole. The result shows the test, the offending value and the model concerned.
+    """
+    star = scenario.star_schema(Inputs(spark, data_dir))
+    tables = {name: star[name] for name in STAR_SCHEMA} | {"stg_models": star["int_models_tagged"]}
+    stored = star.store("check_violations", all_violations(warehouse_checks(RUN_TIME), tables))
+    return stored.withColumn("model_id", F.get_json_object("row", "$.model_id")).drop("row")
+
+
 def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact rows whose model, author, task or date is missing from the rebuilt dimensions.
 

@@ -90,7 +90,7 @@ def star_schema(inputs: Inputs, major_labs: DataFrame | None = None) -> Warehous
 
     def dimensions() -> None:
         tagged = warehouse.store("int_models_tagged", tag_models(staged_models(inputs), RUN_DATE, major_labs))
-        build_dimensions(warehouse, tagged, no_rows(spark, TASK_CATEGORIES_SCHEMA), RUN_DATE)
+        build_dimensions(warehouse, tagged, Rules(no_rows(spark, TASK_CATEGORIES_SCHEMA)), RUN_TIME)
 
     run_together(spark, dimensions, lambda: load_fact_monthly(inputs, warehouse))
     return warehouse

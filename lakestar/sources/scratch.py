@@ -15,7 +15,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="lakestar-")
+        root = Folder(spark, tempfile.gettempdir()).make_temporary("lakestar")
     if not active:
         context.setCheckpointDir(root)
     return root

@@ -32,7 +32,14 @@ LAYERS = {
         "fact_dataset_daily",
         "daily_activity_sketches",
     ),
-    "audit": ("check_results", "source_freshness", "rejected_models", "rejected_datasets", "bad_raw_rows"),
+    "audit": (
+        "check_results",
+        "check_violations",
+        "source_freshness",
+        "rejected_models",
+        "rejected_datasets",
+        "bad_raw_rows",
+    ),
 }
 
 PARTITION_COLUMNS = {

@@ -1,6 +1,7 @@
 """Whole builds: repeating them, restarting them and publishing them."""
 
 import shutil
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -70,6 +71,13 @@ def test_full_refresh_starts_the_fact_over_but_keeps_the_history(after_day_two,
     assert orphans(warehouse).isEmpty()
 
 
+def test_dimensions_that_keep_departed_members_leave_no_orphans(after_day_one, rules, tmp_path):
+    records = [*DAY_TWO, record("b", jan(2), 50)]
+    warehouse = run(copy_of(after_day_one, tmp_path), replace(rules, keeps_departed=True), records, jan(3))
+    assert orphans(warehouse).isEmpty()
+    assert values(warehouse["dim_authors"], "author_name", "is_active") == bag(("x", True), ("y", False))
+
+
 def test_selected_steps_leave_other_tables_alone(after_day_one, rules, tmp_path):
     warehouse = run(copy_of(after_day_one, tmp_path), rules, DAY_TWO, jan(3), steps=["dimensions"])
     rebuilt = {name for name in build.BUILT_TABLES if warehouse.table(name).version() > 1}

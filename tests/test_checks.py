@@ -35,7 +35,8 @@ def tables(spark):
 
 def test_counted_failures_are_the_violating_rows(spark, tables):
     counted = mapping(checks.run_checks(spark, list(FAILURES), tables), "check_name", "failures")
-    listed = {check.name: check.violations(tables).count() for check in FAILURES}
+    rows = values(checks.all_violations(FAILURES, tables), "check_name")
+    listed = {check.name: rows[(check.name,)] for check in FAILURES}
     assert counted == listed == {check.name: failures for check, failures in FAILURES.items()}
 
 

@@ -42,7 +42,7 @@ def test_exit_status_reports_errors_but_not_warnings(lakestar, stored, capsys):
     assert lakestar("test", stored, AT, "--layers", "staging") == 0
     assert "warn" in capsys.readouterr().out
     assert lakestar("test", stored, "--at=2025-04-01", "--kinds", "recency", "--violations") == 1
-    assert f"recency on {FACT}.activity_date" in capsys.readouterr().out
+    assert '{"activity_date":"2025-03-09"}' in capsys.readouterr().out
     assert [lakestar("freshness", stored, f"--at=2025-03-{day}") for day in (11, 12)] == [0, 1]
 
 

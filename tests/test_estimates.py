@@ -135,3 +135,7 @@ def test_planted_inflation_is_flagged_and_little_else(spark):
     scored = engagement.inflation_scores(models)
     suspects = {int(model) for model, is_suspect in mapping(scored, "model_id", "is_suspect").items() if is_suspect}
     assert set(range(15)) <= suspects and len(suspects) <= 18
+
+    factors = mapping(scored, F.col("model_id").cast("int"), F.col("downloads_count") / F.col("plausible_downloads"))
+    assert 150 <= np.median([factors[model] for model in range(15)]) <= 600
+    assert {factors[model] for model in factors.keys() - suspects} == {1}

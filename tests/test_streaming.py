@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar import sizing
 from lakestar.queries.statements import statement
 from lakestar.sources.inputs import Inputs
 from lakestar.streaming.current import AuthorTotals, DailyFact, LatestModels
@@ -50,6 +51,16 @@ def test_shuffled_arrival_with_a_crash_gives_the_batch_result(spark, awkward_dir
     assert_same_rows(result.select(columns).collect(), expected)
 
 
+def test_small_batch_rewrites_only_its_bucket_of_a_large_table(spark, tmp_path, monkeypatch):
+    job = LatestModels(spark, tmp_path, buckets=6)
+    deliver(job, raw_table(spark, *(record(f"m{number}", jan(1)) for number in range(500))))
+    before = job.models().partition_writes()
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 2000)
+    latest = deliver(job, raw_table(spark, record("m7", jan(2), 700)))
+    assert values(latest, "downloads_count") == {(100,): 499, (700,): 1}
+    assert sum(writes != before[bucket] for bucket, writes in job.models().partition_writes().items()) == 1
+
+
 def test_author_loses_what_a_newer_record_takes_back(spark, tmp_path):
     job, columns = AuthorTotals(spark, tmp_path), ("author_name", "total_models", "max_model_downloads")
     first = [record("a", jan(1), 900, author="x"), record("b", jan(1), author="x"), record("c", jan(1), author="y")]

@@ -17,6 +17,7 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BATCH_JVM = "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:ReservedCodeCacheSize=512m"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +30,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """Return a session sized for one machine."""
     one_machine = {
         "spark.driver.memory": "8g",
+        "spark.driver.defaultJavaOptions": _BATCH_JVM,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.ui.showConsoleProgress": "false",

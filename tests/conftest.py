@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             # A zone with an odd offset and daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
             # The tables are tiny, so the optimizing compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

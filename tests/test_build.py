@@ -13,6 +13,8 @@ from lakestar.sources.inputs import FEEDS, TASK_CATEGORIES_SCHEMA
 from lakestar.sources.warehouse import FACT, LiveWarehouse, Warehouse, open_warehouse
 from tests.support import bag, frame_of, jan, raw_table, record, stopping_before, values
 
+pytestmark = pytest.mark.slow
+
 DAY_ONE = [
     record("a", jan(1), 500, author="x", pipeline_tag="fill-mask", lastModified=jan(1)),
     record("b", jan(1), 500, author="y", lastModified=jan(1)),

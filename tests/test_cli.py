@@ -10,6 +10,8 @@ from lakestar.sources.inputs import Inputs
 from lakestar.sources.warehouse import FACT, Warehouse, open_warehouse
 from tests.support import mapping
 
+pytestmark = pytest.mark.slow
+
 AT = "--at=2025-03-09T08:00"
 
 

@@ -19,21 +19,22 @@ from lakestar.queries import estimates
 from lakestar.sources.inputs import Inputs
 from tests.support import bag, frame_of, jan, mapping, values
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(scope="module")
 def large_dir(sample_dir):
     return str(Path(sample_dir).with_name("sf0.1"))
 
 
-@pytest.fixture(scope="module")
-def records(spark, large_dir):
-    parsed = parse_models(Inputs(spark, large_dir)["raw_models"]).dropna(subset=["model_id", "ingested_at"])
-    return parsed.select("model_id", "author", "tags_raw", "ingested_at", domain_group().alias("domain")).collect()
+def usable_records(spark, data_dir, *columns):
+    parsed = parse_models(Inputs(spark, data_dir)["raw_models"]).dropna(subset=["model_id", "ingested_at"])
+    return parsed.select("ingested_at", *columns).collect()
 
 
-def test_active_models_are_within_five_percent(spark, large_dir, records):
+def test_active_models_are_within_five_percent(spark, large_dir):
     groups = defaultdict(list)
-    for row in records:
+    for row in usable_records(spark, large_dir, "model_id", "author", domain_group().alias("domain")):
         for period in (f"{row.ingested_at:%Y-%m-%d}", f"{row.ingested_at:%Y-%m}", "all"):
             groups[period, row.domain].append(row)
     found = estimates.approx_active_models(spark, large_dir).collect()
@@ -58,10 +59,11 @@ def test_quantiles_are_values_near_their_true_rank(spark, large_dir):
 
 
 @pytest.mark.parametrize("tracked", [TRACKED_TAGS, 16], ids=["sketch", "sketch too small"])
-def test_all_frequent_tags_and_no_rare_ones_are_found(spark, large_dir, records, tracked):
+def test_all_frequent_tags_and_no_rare_ones_are_found(spark, sample_dir, tracked):
+    records = usable_records(spark, sample_dir, "tags_raw")
     sizes = Counter(f"{row.ingested_at:%Y-%m}" for row in records)
     truth = Counter((f"{row.ingested_at:%Y-%m}", tag) for row in records for tag in set(row.tags_raw or []) if tag)
-    found = frequent_tags(Inputs(spark, large_dir)["raw_models"], tracked=tracked).collect()
+    found = frequent_tags(Inputs(spark, sample_dir)["raw_models"], tracked=tracked).collect()
     assert {key for key, count in truth.items() if count >= 0.01 * sizes[key[0]]} <= {row[:2] for row in found}
     for month, tag, size, count in found:
         assert size == sizes[month]

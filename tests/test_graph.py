@@ -9,6 +9,8 @@ from lakestar import sizing
 from lakestar.operators import graph, joins
 from tests.support import bag, frame_of, mapping, values
 
+pytestmark = pytest.mark.slow
+
 NODES = range(140)
 
 

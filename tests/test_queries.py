@@ -9,6 +9,8 @@ from lakestar.queries.index import QUERIES
 from lakestar.queries.statements import has_statement, statement
 from tests.support import assert_same_rows, plan_of, run_in_duckdb
 
+pytestmark = pytest.mark.slow
+
 CASES = [(folder, name) for folder in ("sample_dir", "awkward_dir", "empty_dir") for name in QUERIES]
 
 

@@ -12,6 +12,8 @@ from lakestar.streaming.monitors import DomainWindows, TierMilestones
 from lakestar.streaming.versions import ModelVersions
 from tests.support import assert_same_rows, bag, jan, raw_table, record, run_in_duckdb, stopping_before, values
 
+pytestmark = pytest.mark.slow
+
 # Each job with its statement, and the table that it is stopped at once it has written its others.
 JOBS = {
     "stream_load_once": (LineLoader, "rejected_lines"),

@@ -1,4 +1,7 @@
-"""The command line. It exits with 1 if a data test or the freshness check ends in an error, but not for a warning."""
+"""Build, test and query the warehouse.
+
+The exit status is 1 if a data test or the freshness check ends in an error, and 2 if a command cannot be run.
+"""
 
 import logging
 from argparse import ArgumentParser
@@ -120,4 +123,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakestar").setLevel(logging.INFO)
     spark = spark or (local_session(options.cores) if options.cores else build_session())
-    return 1 if options.run(spark, options) == ERROR else 0
+    try:
+        return 1 if options.run(spark, options) == ERROR else 0
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
+        logging.getLogger(__name__).error("%s", problem)
+        return 2

@@ -142,6 +142,8 @@ def _walks(links: DataFrame, max_steps: int) -> DataFrame:
     def arrivals(flows: DataFrame, amount: Column, steps: int) -> DataFrame:
         return flows.groupBy("target").agg(F.sum(amount), F.lit(steps)).toDF("node", "amount", "steps")
 
+    # Spark would infer this filter for the next step's join but not for the write, and so compute each step twice.
+    links = links.where("target IS NOT NULL")
     hubs = hot_keys(links, "node")
     latest = arrivals(links, F.col("share"), 1)
     stored, pending = [], [latest]

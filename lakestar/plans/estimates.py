@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.classify import domain_group
 from lakestar.functions.documents import Field
 from lakestar.functions.text import tag_set
-from lakestar.functions.times import day_of, month_start, year_month
-from lakestar.operators.documents import with_fields
+from lakestar.functions.times import month_start, year_month
 from lakestar.plans import staging
 from lakestar.sources.scratch import checkpoint
 
@@ -23,8 +22,8 @@ _COUNT_ERROR_FACTOR = 3.5
 
 
 def _dated_records(raw: DataFrame, *values: Field) -> DataFrame:
-    records = with_fields(raw.where(F.col("ingested_at").isNotNull()), staging.MODEL_ID, *values)
-    return records.where(F.col("model_id").isNotNull()).withColumn("load_date", day_of("ingested_at"))
+    dated = staging.with_activity_date(raw).withColumnRenamed("activity_date", "load_date")
+    return staging.keyed(dated, [staging.MODEL_ID], values)
 
 
 def daily_sketches(raw: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def backfill_daily_activity(fact: Table, raw: DataFrame, days: tuple[date, date]
     first, last = days
     start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
     rebuilt = daily_activity(raw.where(F.col("ingested_at").between(time_literal(start), time_literal(end))))
-    fact.replace_partitions(rebuilt, days_from(first, last))
+    fact.noting(fact.note()).replace_partitions(rebuilt, days_from(first, last))
 
 
 def refresh_daily_activity(fact: Table, raw: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> None:
@@ -150,7 +150,8 @@ def refresh_daily_activity(fact: Table, raw: DataFrame, min_downloads: int = MIN
         return
     open_day = increment.since.date()
     recent = raw.where(F.col("ingested_at") >= time_literal(datetime.combine(open_day, time.min)))
-    increment.target.replace_partitions(daily_activity(recent, min_downloads), [open_day])
+    stale_days = [day for day in fact.partitions() if day >= open_day.isoformat()]
+    increment.target.replace_partitions(daily_activity(recent, min_downloads), stale_days)
 
 
 def landed_daily_activity(lines: DataFrame) -> DataFrame:

@@ -23,15 +23,21 @@ def parent_links(catalog: DataFrame, *columns: str) -> DataFrame:
 
 
 def foundation_models(catalog: DataFrame) -> DataFrame:
-    """Each model's first parent, and the root and depth that following first parents leads to, if it ends."""
-    first_parents = parent_links(catalog).groupBy("id").agg(F.min_by("parent_id", "tag_index").alias("parent"))
-    nodes = spill(catalog.select("id").join(first_parents, "id", "left").withColumnRenamed("id", "node"))
-    return nodes.join(find_roots(nodes), "node", "left").select(
-        F.col("node").alias("id"),
-        F.col("parent").alias("parent_id"),
-        F.col("root").alias("root_id"),
-        F.col("depth").cast("int"),
-        F.col("root").isNull().alias("reaches_cycle"),
+    """Each model's first parent, and the root and depth that following first parents leads to, if it ends.
+
+    Most models are nobody's parent. They stay out of the loop and take their root from their parent afterwards.
+    """
+    links = spill(parent_links(catalog).groupBy("id").agg(F.min_by("parent_id", "tag_index").alias("parent_id")))
+    bases = links.select(F.col("parent_id").alias("id")).distinct().join(links, "id", "left")
+    roots = find_roots(bases.toDF("node", "parent")).withColumnRenamed("node", "parent_id")
+    traced = catalog.select("id").join(lookup(links, roots, "parent_id", "id"), "id", "left")
+    is_root = F.col("parent_id").isNull()
+    return traced.select(
+        "id",
+        "parent_id",
+        F.when(is_root, F.col("id")).otherwise(F.col("root")).alias("root_id"),
+        F.when(is_root, 0).otherwise(F.col("depth") + 1).cast("int").alias("depth"),
+        (~is_root & F.col("root").isNull()).alias("reaches_cycle"),
     )
 
 

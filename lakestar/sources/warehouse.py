@@ -63,7 +63,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root)
+        self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:

@@ -48,6 +48,11 @@ def test_exit_status_reports_errors_but_not_warnings(lakestar, stored, capsys):
     assert [lakestar("freshness", stored, f"--at=2025-03-{day}") for day in (11, 12)] == [0, 1]
 
 
+def test_missing_table_is_reported_by_name(lakestar, tmp_path, caplog):
+    assert lakestar("report", "top_authors", "--warehouse", tmp_path) == 2
+    assert "intermediate/int_models_tagged" in caplog.text
+
+
 def test_day_can_be_run_step_by_step(spark, lakestar, awkward_dir, tmp_path):
     landing, sandbox = f"--landing={tmp_path}/landing", f"--warehouse={tmp_path}/sandbox"
     assert lakestar("ingest", "--inputs", awkward_dir, landing, AT, "--limit=3") == 0

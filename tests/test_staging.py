@@ -67,6 +67,15 @@ def test_backfill_of_a_range_replaces_those_days_and_no_others(spark, warehouse)
     assert stored == {20250101: 100, 20250103: 500, 20250104: 100}
 
 
+def test_refresh_after_a_backfill_neither_starts_over_nor_doubles_days(spark, warehouse):
+    fact, records = warehouse.table("fact_model_daily"), [record("a", jan(day)) for day in (1, 2, 3, 4)]
+    facts.refresh_daily_activity(fact, raw_table(spark, *records[:2]))
+    first_day = fact.partition_writes()["2025-01-01"]
+    facts.backfill_daily_activity(fact, raw_table(spark, *records), (jan(3).date(), jan(3).date()))
+    facts.refresh_daily_activity(fact, raw_table(spark, *records))
+    assert (fact.read().count(), fact.partition_writes()["2025-01-01"]) == (4, first_day)
+
+
 def test_loads_within_one_millisecond_are_one_activity_row(spark, warehouse):
     first, second = (jan(1).replace(microsecond=microsecond) for microsecond in (100, 900))
     fact = warehouse.table("fact_model_activity")

@@ -69,13 +69,13 @@ def keep_departed(table: Table, current: DataFrame, key: str) -> None:
 def revise(stored: DataFrame, batch: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
     """``combine(stored, batch)``, for a ``combine`` that leaves a stored row alone unless the batch has its key.
 
-    If a large table meets a batch whose keys pass the size check, only the rows with those keys are combined
+    If a large table meets a batch that passes the size check, only the rows with the batch's keys are combined
     and all others bypass the shuffle. ``spill`` the batch first, so that its true size is known.
     """
-    keys = batch.select(*key).distinct()
-    if is_small(stored) or not is_small(keys):
+    if is_small(stored) or not is_small(batch):
         return combine(stored, batch)
-    touched, others = (stored.join(F.broadcast(keys), list(key), how) for how in ("left_semi", "left_anti"))
+    keys = F.broadcast(batch.select(*key).distinct())
+    touched, others = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
     return combine(touched.select(stored.columns), batch).unionByName(others, allowMissingColumns=True)
 
 

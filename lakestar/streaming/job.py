@@ -71,7 +71,7 @@ class PerModelJob(StreamJob):
         return rows.withColumn(self.bucket_column, F.pmod(F.hash("model_id"), F.lit(self.buckets)))
 
     def fold(self, table: Table, rows: DataFrame, reduce: Reduce) -> None:
-        """``fold_into`` the buckets that ``rows`` touch. A small table is rewritten sooner than those are found."""
+        """``fold_into`` the buckets that ``rows`` touch, or all if the table is too small for that to pay."""
         rows, buckets = self.with_bucket(rows), list(range(self.buckets))
         if table.exists() and not is_small(table.read()):
             rows = spill(rows)

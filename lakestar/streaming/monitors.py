@@ -33,7 +33,7 @@ class DomainWindows(StreamJob):
         return self.table("late_records")
 
     def daily_totals(self) -> Table:
-        """Observations and greatest downloads per day and domain. A window is the sum of seven of these rows."""
+        """One small row of observations and greatest downloads per day and domain. A window adds up seven."""
         return self.table("daily_totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -55,11 +55,11 @@ def test_shuffled_arrival_with_a_crash_gives_the_batch_result(spark, awkward_dir
 
 def test_small_batch_rewrites_only_its_bucket_of_a_large_table(spark, tmp_path, monkeypatch):
     job = LatestModels(spark, tmp_path, buckets=6)
-    deliver(job, raw_table(spark, *(record(f"m{number}", jan(1)) for number in range(500))))
+    deliver(job, raw_table(spark, *(record(f"m{number}", jan(1)) for number in range(12_000))))
     before = job.models().partition_writes()
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
     latest = deliver(job, raw_table(spark, record("m7", jan(2), 700)))
-    assert values(latest, "downloads_count") == {(100,): 499, (700,): 1}
+    assert values(latest, "downloads_count") == {(100,): 11_999, (700,): 1}
     assert sum(writes != before[bucket] for bucket, writes in job.models().partition_writes().items()) == 1
 
 

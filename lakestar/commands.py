@@ -147,8 +147,10 @@ def list_tables(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Merge a table's small files, and print the folders that its last two versions no longer read."""
-    table = Warehouse(spark, options.warehouse).table(options.table)
-    for folder in table.compact().unused_folders(keep_versions=2):
+    warehouse = open_warehouse(spark, options.warehouse)
+    if isinstance(warehouse, LiveWarehouse):
+        raise ValueError(f"{warehouse.root} is read by release, and a release may still need any of its folders")
+    for folder in warehouse.table(options.table).compact().unused_folders(keep_versions=2):
         print(folder)
 
 

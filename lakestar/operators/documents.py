@@ -14,7 +14,7 @@ def with_document(rows: DataFrame, text_column: str, parsed_type: str, spread: b
     the parse into the filter: each text is parsed once, whatever is done with the result. Rows that come out of
     a shuffle need no ``spread`` over the cores.
     """
-    texts = spread_for_parsing(rows, text_column) if spread else rows
+    texts = spread_for_parsing(rows) if spread else rows
     parsed = texts.withColumn("_envelope", parse_enveloped(text_column, parsed_type))
     return parsed.withColumn(DOCUMENT, F.explode(F.array(sole_object("_envelope")))).drop("_envelope")
 

@@ -20,13 +20,13 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
-def spread_for_parsing(rows: DataFrame, text_column: str) -> DataFrame:
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Share out an input that is too small to give every core a split. Any larger input is left as it is."""
     if rows.isStreaming:
         return rows
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // PARSE_TASK_BYTES)
-    return rows.repartition(tasks, text_column) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def cluster_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:

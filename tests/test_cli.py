@@ -61,6 +61,7 @@ def test_day_can_be_run_step_by_step(spark, lakestar, awkward_dir, tmp_path):
     assert FACT not in Warehouse(spark, tmp_path / "sandbox")
     assert lakestar("publish", sandbox, AT, "--live", tmp_path / "live") == 0
     assert open_warehouse(spark, tmp_path / "live")[FACT].count() == 3
+    assert lakestar("compact", FACT, "--warehouse", tmp_path / "live") == 2
 
 
 def test_every_report_runs_on_the_stored_tables(lakestar, stored):

@@ -12,7 +12,7 @@ from lakestar.plans.quality import STAGING_CHECKS
 from lakestar.queries.index import QUERIES
 from lakestar.sources.inputs import Inputs
 from lakestar.sources.scratch import spill
-from tests.support import jan, plan_of
+from tests.support import jan, plan_of, values
 
 
 @pytest.fixture
@@ -63,6 +63,11 @@ def test_lookup_broadcasts_only_a_table_known_to_be_small(spark):
     assert "Broadcast" not in plan_of(lookup(rows, spark.range(10**9), "id", "row"))
 
 
+def test_small_input_is_spread_evenly_even_if_its_rows_are_copies(spark):
+    spread = sizing.spread_for_parsing(spark.range(100_000, numPartitions=1).selectExpr("'{}' AS raw_data"))
+    assert list(values(spread.selectExpr("spark_partition_id()")).values()) == [50_000, 50_000]
+
+
 def test_large_partitions_are_split_for_writing(spark):
     large = spark.range(10**9).selectExpr("id % 3 AS day")
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(sizing.cluster_for_writing(large, "day"))

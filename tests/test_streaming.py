@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from lakestar import sizing
 from lakestar.queries.statements import statement
-from lakestar.sources.inputs import Inputs
+from lakestar.sources.inputs import LANDING_LINES_SCHEMA, Inputs
 from lakestar.streaming.current import AuthorTotals, DailyFact, LatestModels
 from lakestar.streaming.loading import LineLoader
 from lakestar.streaming.monitors import DomainWindows, TierMilestones
 from lakestar.streaming.versions import ModelVersions
-from tests.support import assert_same_rows, bag, jan, raw_table, record, run_in_duckdb, stopping_before, values
+from tests.support import (
+    assert_same_rows,
+    bag,
+    frame_of,
+    jan,
+    raw_table,
+    record,
+    run_in_duckdb,
+    stopping_before,
+    values,
+)
 
 pytestmark = pytest.mark.slow
 
@@ -63,6 +73,16 @@ def test_small_batch_rewrites_only_its_bucket_of_a_large_table(spark, tmp_path,
     assert sum(writes != before[bucket] for bucket, writes in job.models().partition_writes().items()) == 1
 
 
+def test_restart_without_input_and_redelivery_add_no_line(spark, tmp_path):
+    path = "bronze/models/year=2025/month=01/day=01/a.json"
+    lines = frame_of(spark, [(path, 1, "{}", jan(1)), (path, 2, "{}", jan(1))], LANDING_LINES_SCHEMA)
+    job = LineLoader(spark, tmp_path)
+    loaded = values(deliver(job, lines))
+    job.catch_up(spark.readStream.schema(lines.schema).parquet(f"{job.root}/inbox"))
+    assert (loaded.total(), job.raw_table("models").version()) == (2, 1)
+    assert values(deliver(job, lines)) == loaded
+
+
 def test_author_loses_what_a_newer_record_takes_back(spark, tmp_path):
     job, columns = AuthorTotals(spark, tmp_path), ("author_name", "total_models", "max_model_downloads")
     first = [record("a", jan(1), 900, author="x"), record("b", jan(1), author="x"), record("c", jan(1), author="y")]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.classify import POPULARITY_BOUNDS, domain_group
-from lakestar.functions.times import day_of
+from lakestar.functions.times import date_literal, day_of
 from lakestar.operators.documents import with_fields
 from lakestar.operators.merge import stored_in
 from lakestar.plans import staging
@@ -65,7 +65,7 @@ class DomainWindows(StreamJob):
         totals = observations.read(days).groupBy(*day).agg(F.count("*").alias("observation_count"), peak)
         table = self.daily_totals()
         if table.exists():
-            totals = totals.unionByName(table.read().join(totals.select(*day), day, "left_anti"))
+            totals = totals.unionByName(table.read().where(~F.col("fetch_date").isin(*map(date_literal, days))))
         table.overwrite(totals)
 
     def result(self) -> DataFrame:

@@ -32,7 +32,8 @@ class ModelVersions(PerModelJob):
         return self.table("model_versions", self.bucket_column)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.fold(self.history(), staging.keyed(batch, [staging.MODEL_ID, staging.UPDATED], _VALUES), _chained)
+        records = staging.keyed(batch, [staging.MODEL_ID, staging.UPDATED], _VALUES)
+        self.fold(self.history(), _first_sightings(records), _chained)
 
     def result(self) -> DataFrame:
         versions = self.history().read()

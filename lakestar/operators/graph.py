@@ -6,22 +6,15 @@ shared checkpoint folder, and every join splits the rows of a hub over several t
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.operators.joins import hot_keys, lookup, salted_join, union_all
-from lakestar.sources.scratch import spill
+from lakestar.sources.scratch import spill, spill_measured
 
 WALK_STEPS_PER_WRITE = 5
 
 
-def _step(rows: DataFrame, *measures: Column) -> tuple:
-    """Store one step of a loop. Returns the stored rows, then the aggregates taken while they were written."""
-    observation = Observation()
-    stored = spill(rows.observe(observation, *(measure.alias(f"m{n}") for n, measure in enumerate(measures))))
-    return stored, *observation.get.values()
-
-
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Follow each ``node`` along ``parent``, which is null or another node, to the node that has none.
 
@@ -38,7 +31,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         has_parent.cast("bigint").alias("depth"),
         (~has_parent).alias("done"),
     )
-    latest, arrived, under_way = _step(start, *progress)
+    latest, arrived, under_way = spill_measured(start, *progress)
     settled = []
     while arrived and under_way:
         ancestors = union_all([*settled, latest]).toDF("root", "next_root", "extra_depth", "next_done")
@@ -49,7 +42,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             F.col("next_done").alias("done"),
         )
         settled.append(latest.where(done))
-        latest, arrived, under_way = _step(jumped, *progress)
+        latest, arrived, under_way = spill_measured(jumped, *progress)
     return union_all([*settled, latest.where(done)]).drop("done")
 
 
@@ -61,14 +54,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     different = F.col("source") != F.col("target")
     direct = edges.where(different).select("source", "target").distinct().withColumn("links", F.lit(1))
-    paths, longest = _step(direct, F.max("links"))
+    paths, longest = spill_measured(direct, F.max("links"))
     covered = 1
     while longest == covered:
         heads = paths.where(F.col("links") == covered).select("source", F.col("target").alias("via"))
         joined = lookup(paths.withColumnRenamed("source", "via"), heads, "via", "target", "inner")
         longer = joined.where(different).select("source", "target", (F.col("links") + covered).alias("links"))
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("links").alias("links"))
-        paths, longest = _step(shortest, F.max("links"))
+        paths, longest = spill_measured(shortest, F.max("links"))
         covered *= 2
     return paths
 
@@ -82,14 +75,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only, so that all leaves of a hub fold into it at once.
     """
     renamings = []
-    remaining, size = _step(_undirected(edges), F.count("*"))
+    remaining, size = spill_measured(_undirected(edges), F.count("*"))
     for step in count():
         names = _least_neighbours(remaining, seed=step, may_stay=step % 2 == 1)
         renamings.append(names)
         half = lookup(remaining, names.toDF("source", "new_source"), "source", "target", "inner")
         renamed = lookup(half, names.toDF("target", "new_target"), "target", "source", "inner")
         contracted = renamed.select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
-        remaining, size = _step(_undirected(contracted), F.count("*"))
+        remaining, size = spill_measured(_undirected(contracted), F.count("*"))
         if not size:
             break
 

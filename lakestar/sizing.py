@@ -1,6 +1,7 @@
 """Choices that depend on how large a table is. They change how fast a job runs, never its result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 # Spark cuts files into splits of no less than this, however many cores are idle.
@@ -20,6 +21,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcasting if it passes the size check. Otherwise the join shuffles."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Share out an input that is too small to give every core a split. Any larger input is left as it is."""
     if rows.isStreaming:

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakestar.sources.files import Folder
 
@@ -41,3 +41,10 @@ def spill(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spill_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """Spill one step of a loop. Returns the stored rows, then the aggregates taken while they were written."""
+    observation = Observation()
+    stored = spill(rows.observe(observation, *(measure.alias(f"m{n}") for n, measure in enumerate(measures))))
+    return stored, *observation.get.values()

@@ -5,11 +5,13 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +77,28 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def expect(frame, *rows):
+    assert_same_rows(frame.collect(), rows)
+
+
+def distances(start, edges):
+    """The fewest links from ``start`` to each node that it reaches, by a plain breadth-first search."""
+    found, frontier, links = {}, {start}, 0
+    while frontier:
+        found |= dict.fromkeys(frontier, links)
+        frontier = {target for source, target in edges if source in frontier} - found.keys()
+        links += 1
+    return found
+
+
+def parquet_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def rows_in(files):
+    return sum(parquet.read_metadata(file).num_rows for file in files)
+
+
 def _hashable(value):
     return tuple(map(_hashable, value)) if isinstance(value, list | tuple) else value
 

@@ -14,10 +14,14 @@ pytestmark = pytest.mark.slow
 CASES = [(folder, name) for folder in ("sample_dir", "awkward_dir", "empty_dir") for name in QUERIES]
 
 
+def assert_plan_scales(frame):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(frame))
+
+
 def compare_with_statement(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     rows = result.collect()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_plan_scales(result)
     if has_statement(name):
         columns, expected = run_in_duckdb(statement(name), data_dir)
         assert result.columns == columns
@@ -25,7 +29,21 @@ def compare_with_statement(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def checked_writes(spark):
+    """A stored result is read back by a plain scan, so its plan has to be looked at before it is written."""
+    frame_type = type(spark.range(0))
+
+    def checked(action):
+        return lambda frame: assert_plan_scales(frame) or action(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(checked(frame_type.write.fget)))
+        patch.setattr(frame_type, "checkpoint", checked(frame_type.checkpoint))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, checked_writes, request):
     """Starts all selected cases, several at a time: a small query mostly waits and leaves the cores idle."""
     selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)

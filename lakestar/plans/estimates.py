@@ -1,6 +1,5 @@
 """Approximate answers from sketches, which have a bounded size and are merged instead of shuffling rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +9,14 @@ from lakestar.functions.classify import domain_group
 from lakestar.functions.documents import Field
 from lakestar.functions.text import tag_set
 from lakestar.functions.times import month_start, year_month
+from lakestar.operators.joins import lookup
 from lakestar.plans import staging
-from lakestar.sources.scratch import checkpoint
+from lakestar.sources.scratch import spill
 
 # 2**14 registers give a standard error of about 0.8 percent in at most 16 KB.
 HLL_REGISTER_BITS = 14
 QUANTILE_ACCURACY = 10_000
-TRACKED_TAGS = 100_000
-# A frequent-items sketch with m counters is off by at most this factor times (values seen) / m.
-_COUNT_ERROR_FACTOR = 3.5
+TAG_BUCKETS = 2**18
 
 
 def _dated_records(raw: DataFrame, *values: Field) -> DataFrame:
@@ -62,26 +60,23 @@ def download_percentiles(daily: DataFrame, percentiles: Sequence[int] = (25, 50,
     )
 
 
-def frequent_tags(raw: DataFrame, share: float = 0.01, tracked: int = TRACKED_TAGS) -> DataFrame:
-    """Each month's tags that are on at least ``share`` of its records, and none that is on under half as many.
+def frequent_tags(raw: DataFrame, share: float = 0.01, buckets: int = TAG_BUCKETS) -> DataFrame:
+    """Each month's tags that are on at least ``share`` of its records.
 
-    One pass fills a sketch of ``tracked`` counters per month. Its error grows with the length of the tag lists;
-    should it be able to exceed a quarter of ``share`` in any month, the tags are counted exactly instead.
+    A sketch of ``buckets`` counters per month counts the tags by their hash, and only the tags whose counter reaches
+    the share are then counted by name. A counter is never below any of its tags, so no frequent tag can be missed.
     """
-    records = _dated_records(raw, staging.TAGS).withColumn("month", month_start("load_date"))
-    uses = records.select("month", F.posexplode_outer(tag_set("tags_raw")).alias("index", "tag"))
-    # A record is counted at its first tag. One without tags has a single row with a null tag for that.
-    month_records = F.count_if(F.zeroifnull("index") == 0).alias("month_records")
-    top = F.call_function("approx_top_k", F.col("tag"), F.lit(math.ceil(tracked / 4)), F.lit(tracked))
-    months = checkpoint(uses.groupBy("month").agg(month_records, F.count("*").alias("uses"), top.alias("top")))
-
-    worst_error = _COUNT_ERROR_FACTOR * F.col("uses") / tracked
-    if months.where(worst_error > share / 4 * F.col("month_records")).isEmpty():
-        counts = months.select("month", "month_records", F.inline("top").alias("tag", "count"))
-    else:
-        one_row_per_month = F.broadcast(months.select("month", "month_records"))
-        counts = uses.groupBy("month", "tag").count().join(one_row_per_month, "month")
-    frequent = counts.where(F.col("tag").isNotNull() & (F.col("count") >= 3 * share / 4 * F.col("month_records")))
-    return frequent.select(
+    columns = {"month": month_start("load_date"), "tags": tag_set("tags_raw"), "row": F.monotonically_increasing_id()}
+    records = spill(_dated_records(raw, staging.TAGS).withColumns(columns).select(*columns))
+    one_row_per_month = F.broadcast(records.groupBy("month").agg(F.count("*").alias("month_records")))
+    counter = F.struct("month", F.pmod(F.xxhash64("tag"), F.lit(buckets)).alias("bucket"))
+    uses = records.select("month", "row", F.explode("tags").alias("tag")).withColumn("counter", counter)
+
+    def frequent(rows: DataFrame, column: str) -> DataFrame:
+        counts = rows.groupBy("month", column).count().join(one_row_per_month, "month")
+        return counts.where(F.col("count") / F.col("month_records") >= share)
+
+    heavy_counters = spill(frequent(uses, "counter").select("counter"))
+    return frequent(lookup(uses, heavy_counters, "counter", "row", "left_semi"), "tag").select(
         year_month("month").alias("year_month"), "tag", "month_records", F.col("count").alias("approx_records")
     )

@@ -1,20 +1,23 @@
-"""Inferring a model's task from its library, architecture and tags, with multinomial naive Bayes."""
+"""Inferring a model's task from its library, architecture and tags, with naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+The classifier is a table with a row for each clue and task that were seen together, so it has room for any number of
+both. The share of a task's models that have a clue is smoothed with its share among all models. A clue then costs all
+tasks that have never had it the same, and only the rows of the table bear on a prediction.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestar.functions.measures import best_by
 from lakestar.functions.text import clean_label, tag_set
 from lakestar.operators.joins import lookup
-from lakestar.sources.scratch import spill
+from lakestar.sources.scratch import spill, spill_measured
 
 TRAINING, HOLDOUT, UNLABELLED = "training", "holdout", "unlabelled"
-# The classifier is a matrix of clues by tasks, which these two keep within 64 MB. The most frequent are taken.
-VOCABULARY_SIZE = 2**15
-MAX_TASKS = 2**8
+# The part of a clue's probability that comes from all tasks together.
+SMOOTHING = 0.1
+# Every model has this clue. It speaks for the most frequent task, without weight, so that there is always a candidate.
+_ANY_MODEL = ""
 
 
 def row_role() -> Column:
@@ -50,23 +53,35 @@ def task_examples(catalog: DataFrame) -> DataFrame:
 
 
 def train_task_classifier(training: DataFrame, path: str) -> None:
-    """Fit the classifier to at least one labelled example and save it to ``path``, which must be new."""
-    usual = training.groupBy("actual_task").count().orderBy(F.desc("count"), "actual_task").take(MAX_TASKS)
-    stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        StringIndexerModel.from_labels([task for task, _ in usual], "actual_task", "label", handleInvalid="skip"),
-        NaiveBayes(smoothing=0.1),
-    ]
-    Pipeline(stages=stages).fit(training).save(str(path))
+    """Fit the classifier to at least one labelled example and save it to ``path``, which must be new.
+
+    A row's ``weight`` is the logarithm of how much likelier its ``clue`` is under its ``task`` than under one that has
+    never had it.
+    """
+    labelled = training.select(F.col("actual_task").alias("task"), F.array_distinct("clues").alias("clues"))
+    tasks, all_models = spill_measured(labelled.groupBy("task").agg(F.count("*").alias("models")), F.sum("models"))
+    pairs = spill(labelled.select("task", F.explode("clues").alias("clue")).groupBy("task", "clue").count())
+    clues = pairs.groupBy("clue").agg(F.sum("count").alias("with_clue"))
+
+    lift = (F.col("count") / F.col("models")) / (F.col("with_clue") / all_models)
+    counted = lookup(lookup(pairs, tasks, "task", "clue"), clues, "clue", "task")
+    seen = counted.select("clue", "task", F.col("models") / all_models, F.log1p(lift * (1 - SMOOTHING) / SMOOTHING))
+    fallback = tasks.agg(F.lit(_ANY_MODEL), best_by("task", "models"), F.max("models") / all_models, F.lit(0.0))
+    seen.union(fallback).toDF("clue", "task", "prior", "weight").write.parquet(str(path))
 
 
 def predict_tasks(examples: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_task`` and its ``confidence`` from the classifier saved at ``path``."""
-    vectorizer, indexer, classifier = PipelineModel.load(str(path)).stages
-    to_task = IndexToString(inputCol="prediction", outputCol="predicted_task", labels=indexer.labels)
-    scored = to_task.transform(classifier.transform(vectorizer.transform(examples)))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(*examples.columns, "predicted_task", confidence.alias("confidence"))
+    clues = examples.select("id", F.explode(F.array_union("clues", F.array(F.lit(_ANY_MODEL)))).alias("clue"))
+    evidence = lookup(clues, examples.sparkSession.read.parquet(str(path)), "clue", "id", "inner").repartition("id")
+    scores = evidence.groupBy("id", "task", "prior").agg((F.log("prior") + F.sum("weight")).alias("score"))
+    compared = scores.withColumn("best", F.max("score").over(Window.partitionBy("id")))
+    without_evidence = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+    predictions = compared.groupBy("id").agg(
+        F.min_by("task", F.struct(-F.col("score"), "task")).alias("predicted_task"),
+        (1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + without_evidence)).alias("confidence"),
+    )
+    return examples.join(predictions, "id")
 
 
 def infer_tasks(examples: DataFrame, path: str) -> DataFrame:

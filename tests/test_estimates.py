@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestar.functions.classify import domain_group
-from lakestar.plans.estimates import TRACKED_TAGS, frequent_tags
+from lakestar.plans.estimates import TAG_BUCKETS, frequent_tags
 from lakestar.plans.facts import daily_activity
 from lakestar.plans.learning import engagement, forecast, segments, tasks
 from lakestar.plans.staging import parse_models
 from lakestar.queries import estimates
 from lakestar.sources.inputs import Inputs
-from tests.support import bag, frame_of, jan, mapping, values
+from tests.support import bag, frame_of, jan, mapping, raw_table, record, values
 
 pytestmark = pytest.mark.slow
 
@@ -58,18 +58,41 @@ def test_quantiles_are_values_near_their_true_rank(spark, large_dir):
         assert (downloads < value).sum() + 1 - slack <= count * percentile / 100 <= (downloads <= value).sum() + slack
 
 
-@pytest.mark.parametrize("tracked", [TRACKED_TAGS, 16], ids=["sketch", "sketch too small"])
-def test_all_frequent_tags_and_no_rare_ones_are_found(spark, sample_dir, tracked):
+@pytest.mark.parametrize("buckets", [TAG_BUCKETS, 16], ids=["sketch", "sketch too small"])
+def test_all_frequent_tags_and_no_rare_ones_are_found(spark, sample_dir, buckets):
     records = usable_records(spark, sample_dir, "tags_raw")
     sizes = Counter(f"{row.ingested_at:%Y-%m}" for row in records)
     truth = Counter((f"{row.ingested_at:%Y-%m}", tag) for row in records for tag in set(row.tags_raw or []) if tag)
-    found = frequent_tags(Inputs(spark, sample_dir)["raw_models"], tracked=tracked).collect()
+    found = frequent_tags(Inputs(spark, sample_dir)["raw_models"], buckets=buckets).collect()
     assert {key for key, count in truth.items() if count >= 0.01 * sizes[key[0]]} <= {row[:2] for row in found}
     for month, tag, size, count in found:
         assert size == sizes[month]
         assert abs(count - truth[month, tag]) <= 0.005 * size <= truth[month, tag]
 
 
+@pytest.mark.parametrize("rare_tags", [1, 300])
+def test_frequent_tags_do_not_depend_on_the_length_of_tag_lists(spark, rare_tags):
+    def tags(number):
+        return [*(f"{number}-{n}" for n in range(rare_tags)), *(f"first {n}" for n in (3, 7, 700) if number < n)]
+
+    raw = raw_table(spark, *(record(f"m{number}", jan(1), tags=tags(number)) for number in range(700)))
+    assert values(frequent_tags(raw)) == bag(("2025-01", "first 7", 700, 7), ("2025-01", "first 700", 700, 700))
+
+
+def test_task_classifier_keeps_every_task_and_clue(spark, tmp_path):
+    def clues(task):
+        return [f"{task}-{n}" for n in range(100)]
+
+    rows = [(f"usual{n}", tasks.TRAINING, "usual", ["shared"]) for n in range(2000)]
+    rows += [(f"rare{task}", tasks.TRAINING, str(task), ["shared", *clues(task)]) for task in range(400)]
+    rows += [(f"new{task}", tasks.HOLDOUT, str(task), ["shared", "unseen", clues(task)[-1]]) for task in range(400)]
+    rows += [("bare", tasks.HOLDOUT, "usual", [])]
+    examples = frame_of(spark, rows, "id string, row_role string, actual_task string, clues array<string>")
+    found = {row.id: row for row in tasks.infer_tasks(examples, tmp_path / "saved").collect()}
+    assert len(found) == 401 and all(row.predicted_task == row.actual_task for row in found.values())
+    assert found["bare"].confidence == pytest.approx(2000 / 2400)
+
+
 def test_task_classifier_beats_the_most_frequent_label_on_held_out_models(spark, large_dir):
     labels = mapping(Inputs(spark, large_dir)["catalog_models"], "id", "pipeline_tag")
     held_out = {key for key in labels if hashlib.md5(key.encode()).hexdigest()[0] in "012"}

@@ -49,21 +49,25 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For edges from ``source`` to ``target``: the fewest ``links`` from each node to each other one it reaches.
 
-    A shortest path longer than ``n`` starts with a shortest path of exactly ``n`` links. Each step appends all
-    known paths to those, and so doubles the length covered.
+    An edge counts as one link unless it has a column ``links``. A best path of more than ``n`` edges starts with a
+    best path of exactly ``n``. Each step appends all known paths to those, and so doubles the length covered.
     """
-    different = F.col("source") != F.col("target")
-    direct = edges.where(different).select("source", "target").distinct().withColumn("links", F.lit(1))
-    paths, longest = spill_measured(direct, F.max("links"))
+
+    def best_of(candidates: DataFrame) -> tuple[DataFrame, int | None]:
+        pairs = candidates.where("source != target").groupBy("source", "target")
+        best = pairs.agg(F.min(F.struct("links", "edges")).alias("best"))
+        return spill_measured(best.select("source", "target", "best.*"), F.max("edges"))
+
+    length = "links" if "links" in edges.columns else "1 AS links"
+    paths, longest = best_of(edges.selectExpr("source", "target", length, "1 AS edges"))
     covered = 1
     while longest == covered:
-        heads = paths.where(F.col("links") == covered).select("source", F.col("target").alias("via"))
+        heads = paths.where(F.col("edges") == covered).selectExpr("source", "target AS via", "links AS head_links")
         joined = lookup(paths.withColumnRenamed("source", "via"), heads, "via", "target", "inner")
-        longer = joined.where(different).select("source", "target", (F.col("links") + covered).alias("links"))
-        shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("links").alias("links"))
-        paths, longest = spill_measured(shortest, F.max("links"))
+        longer = joined.selectExpr("source", "target", "head_links + links", f"edges + {covered}")
+        paths, longest = best_of(paths.union(longer))
         covered *= 2
-    return paths
+    return paths.drop("edges")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

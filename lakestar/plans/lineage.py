@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.functions.text import tag_target
-from lakestar.operators.graph import connected_components, find_roots, page_rank, shortest_paths
+from lakestar.functions.text import tag_set, tag_target
+from lakestar.operators.descendants import descendant_sums
+from lakestar.operators.graph import connected_components, find_roots, page_rank
 from lakestar.operators.joins import lookup
 from lakestar.sources.scratch import spill
 
-NO_LICENSE = "none"
-
 
 def parent_links(catalog: DataFrame, *columns: str) -> DataFrame:
     """One row per tag that names another known model: ``id``, ``parent_id`` and ``tag_index``.
@@ -55,20 +54,15 @@ def descendant_totals(catalog: DataFrame) -> DataFrame:
         .join(bases, "id", "left")
         .groupBy("parents", "base_id")
         .agg(
-            F.min("id").alias("target"),
+            F.min("id").alias("node"),
             F.count("*").alias("models"),
             F.zeroifnull(F.sum("downloads")).alias("downloads"),
         )
     )
-    paths = shortest_paths(nodes.select(F.explode("parents").alias("source"), "target"))
-    reached = lookup(paths, nodes.select("target", "models", "downloads"), "target", "source", "inner")
-    totals = reached.groupBy(F.col("source").alias("id")).agg(
-        F.sum(F.when(F.col("links") == 1, F.col("models"))).alias("child_count"),
-        F.sum("models").alias("descendant_count"),
-        F.sum("downloads").alias("descendant_downloads"),
-        F.max("links").alias("generations"),
-    )
-    return catalog.select("id", "author").join(totals, "id")
+    children = nodes.select(F.explode("parents").alias("id"), "models").groupBy("id").sum("models")
+    totals = children.join(descendant_sums(nodes, ["models", "downloads"]).withColumnRenamed("node", "id"), "id")
+    named = totals.toDF("id", "child_count", "descendant_count", "descendant_downloads", "generations")
+    return catalog.select("id", "author").join(named, "id")
 
 
 def families(catalog: DataFrame) -> DataFrame:
@@ -100,14 +94,20 @@ def influence(catalog: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def license_flows(catalog: DataFrame) -> DataFrame:
-    """For each licence of a base model and licence of a model derived from it: the derived models and their use.
+    """For the licences of a base model and those of a model derived from it: the derived models and their use.
 
-    A model's licence is its first ``license:`` tag. A model counts once for each different licence of its bases.
+    A model's licences are all its ``license:`` tags, sorted and joined by commas, or null if it states none. A model
+    counts once for each different such list among its bases. It ``is_relicensed`` if it states a licence that the base
+    does not offer; if either of them states none, that is unknown and null.
     """
-    stated = F.array_compact(F.transform("tags", lambda tag: tag_target(tag, "license")))
-    licensed = catalog.withColumn("license", F.coalesce(F.get(stated, 0), F.lit(NO_LICENSE)))
-    derived = parent_links(licensed, "license", "downloads").select("id", "downloads", "parent_license", "license")
-    flows = derived.distinct().groupBy(F.col("parent_license").alias("base_license"), "license")
+    stated = F.array_sort(tag_set(F.transform("tags", lambda tag: tag_target(tag, "license"))))
+    licensed = catalog.withColumn("licenses", F.when(F.size(stated) > 0, stated))
+    derived = parent_links(licensed, "licenses", "downloads").select("id", "downloads", "parent_licenses", "licenses")
+    flows = derived.distinct().groupBy("parent_licenses", "licenses")
     return flows.agg(
-        F.count("*").alias("model_count"), F.zeroifnull(F.sum("downloads")).alias("total_downloads")
-    ).withColumn("is_relicensed", F.col("license") != F.col("base_license"))
+        F.array_join("parent_licenses", ", ").alias("base_license"),
+        F.array_join("licenses", ", ").alias("license"),
+        F.count("*").alias("model_count"),
+        F.zeroifnull(F.sum("downloads")).alias("total_downloads"),
+        (F.array_size(F.array_except("licenses", "parent_licenses")) > 0).alias("is_relicensed"),
+    ).drop("parent_licenses", "licenses")

@@ -41,6 +41,7 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show under which licences the models derived from each licence are published, to spot relicensing.
 
-    One row per licence of a base model and licence of a derived one, with the derived models and their downloads.
+    One row for the licences of a base model and those of a derived one, with the derived models and their downloads.
+    ``is_relicensed`` is null where either side states no licence.
     """
     return lineage.license_flows(Inputs(spark, data_dir)["catalog_models"])

@@ -7,7 +7,7 @@ import pytest
 
 from lakestar import sizing
 from lakestar.operators import graph, joins
-from tests.support import bag, frame_of, mapping, values
+from tests.support import bag, distances, frame_of, mapping, values
 
 pytestmark = pytest.mark.slow
 
@@ -30,15 +30,6 @@ def join_strategy(request, monkeypatch):
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
 
 
-def distances(start, edges):
-    found, frontier, links = {}, {start}, 0
-    while frontier:
-        found |= dict.fromkeys(frontier, links)
-        frontier = {target for source, target in edges if source in frontier} - found.keys()
-        links += 1
-    return found
-
-
 def test_roots_and_depths(spark, edges):
     parents = dict(edges)
     expected = [
@@ -56,6 +47,12 @@ def test_shortest_paths(spark, edges):
     assert values(graph.shortest_paths(frame_of(spark, edges, "source int, target int"))) == bag(*expected)
 
 
+def test_shortest_paths_over_edges_of_several_links(spark):
+    rows = [(0, 1, 1), (1, 2, 1), (2, 3, 1), (0, 3, 9), (0, 2, 2)]
+    edges = frame_of(spark, rows, "source int, target int, links int")
+    assert mapping(graph.shortest_paths(edges).where("source = 0"), "target", "links") == {1: 1, 2: 2, 3: 3}
+
+
 def test_connected_components(spark, edges):
     both_ways = edges + [(target, source) for source, target in edges]
     labels = graph.connected_components(frame_of(spark, edges, "source int, target int"))

@@ -5,6 +5,19 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
+# The respects in which tags describe a model. Those of the first three start with that word and a colon.
+PREFIXED_FACETS = ("license", "dataset", "base_model")
+TAG_FACETS = (*PREFIXED_FACETS, "language", "topic")
+
+# The language codes of ISO 639-1.
+_LANGUAGE_CODES = (
+    "aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en "
+    "eo es et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja "
+    "jv ka kg ki kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb "
+    "nd ne ng nl nn no nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq "
+    "sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu"
+).split()
+
 
 def clean_label(label: Column | str, default: str | None = UNKNOWN) -> Column:
     """Lower-case a label and strip its outer spaces; a null or empty label becomes ``default``."""
@@ -21,6 +34,12 @@ def tag_kind(tag: Column) -> Column:
     return F.when(tag.contains(":"), F.substring_index(tag, ":", 1)).otherwise("plain")
 
 
+def tag_facet(tag: Column) -> Column:
+    """Which of the ``TAG_FACETS`` a tag belongs to. Whatever fits no other is a topic."""
+    is_language = tag.isin("multilingual", *_LANGUAGE_CODES)
+    return F.when(tag_kind(tag).isin(*PREFIXED_FACETS), tag_kind(tag)).when(is_language, "language").otherwise("topic")
+
+
 def tag_target(tag: Column, kind: str) -> Column:
     """What a tag of the form ``<kind>:<target>`` points at; null for any other tag."""
     prefix = f"{kind}:"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.classify import author_tier, domain_group
 from lakestar.functions.keys import date_key, surrogate_key
 from lakestar.functions.measures import whole_mean
-from lakestar.functions.text import UNKNOWN, tag_kind, tag_set
+from lakestar.functions.text import TAG_FACETS, UNKNOWN, tag_facet, tag_set
 from lakestar.functions.times import quarter_label, year_month
 from lakestar.operators.calendar import date_spine
 from lakestar.operators.ranking import rollup_with_modes
@@ -109,12 +109,14 @@ def model_dimension(tagged: DataFrame) -> DataFrame:
 def tag_bridge(models: DataFrame) -> DataFrame:
     """One row per model and tag, so that facts can be filtered and grouped by tag through ``model_key``.
 
-    A model's ``weight`` values add up to 1. Weighted sums over tags thus count each download once.
+    ``tag_kind`` is one of the ``TAG_FACETS``, and a model without a tag of some kind has a row with a null tag for it.
+    Each model's ``weight`` values add up to 1 in every kind, so a weighted sum over one kind counts each download once.
     """
-    tag = F.col("tag")
     listed = models.select(surrogate_key("model_id").alias("model_key"), tag_set("tags_raw").alias("tags"))
-    tagged = listed.select("model_key", F.size("tags").alias("tag_count"), F.explode("tags").alias("tag"))
-    return tagged.select("model_key", tag, tag_kind(tag).alias("tag_kind"), (1 / F.col("tag_count")).alias("weight"))
+    by_kind = listed.withColumn("tag_kind", F.explode(F.lit(list(TAG_FACETS))))
+    of_kind = by_kind.withColumn("tags", F.filter("tags", lambda tag: tag_facet(tag) == F.col("tag_kind")))
+    weight = 1 / F.greatest(F.size("tags"), F.lit(1))
+    return of_kind.select("model_key", F.explode_outer("tags").alias("tag"), "tag_kind", weight.alias("weight"))
 
 
 def date_dimension(spark: SparkSession, last: date, first: date = CALENDAR_START) -> DataFrame:

@@ -80,11 +80,11 @@ def author_profiles(models: DataFrame, datasets: DataFrame) -> DataFrame:
 def coverage(catalog_models: DataFrame, staged: DataFrame) -> DataFrame:
     """For each domain: how much of the catalogue is staged, and how many staged models it no longer has.
 
-    A model counts under its domain in the catalogue, or in staging if it has been removed. Null and negative
-    downloads count as none.
+    An entry is matched by the ``model_id`` that staging is keyed by, or by its ``id`` if it has none. A model counts
+    under its domain in the catalogue, or in staging if it has been removed. Null and negative downloads count as none.
     """
     listed = catalog_models.select(
-        F.col("id").alias("model_id"),
+        F.coalesce("model_id", "id").alias("model_id"),
         domain_group().alias("listed_domain"),
         F.greatest("downloads", F.lit(0)).alias("downloads"),
     )

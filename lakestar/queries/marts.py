@@ -73,7 +73,8 @@ def dim_date(
 def bridge_model_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per staged model and tag, so that dashboards can slice the fact by licence, language or topic.
 
-    The weights of a model's tags add up to 1, for totals that count each download once.
+    A model's weights add up to 1 within each kind of tag, with a null tag where it has none. A weighted slice by one
+    kind thus counts each download once.
     """
     bridge = dimensions.tag_bridge(scenario.staged_models(Inputs(spark, data_dir)))
     return new_warehouse(spark).store("bridge_model_tags", bridge)

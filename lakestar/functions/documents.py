@@ -1,5 +1,6 @@
 """Reading typed values out of JSON text, such that no value can fail a job."""
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ DOCUMENT = "document"
 ANY_FIELDS = "map<string, variant>"
 
 _END_MARK = "_lakestar_end_of_text"
+# The mark's value is drawn anew in each process, so that no text can hold it. It never reaches a result.
+_END_VALUE = secrets.token_hex(8)
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "damaged",
@@ -40,7 +43,7 @@ def parse_enveloped(text: str, parsed_type: str) -> Column:
     the first element of an array that ends in a mark, and the mark comes out second only if the text is
     exactly one value.
     """
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"{_END_VALUE}"}}]}}'))
     return F.from_json(enveloped, f"items array<{parsed_type}>, damaged string", _STRICT_JSON)
 
 
@@ -48,12 +51,15 @@ def parse_enveloped(text: str, parsed_type: str) -> Column:
 def sole_object(envelope: str) -> Column:
     """The object in the column ``envelope``, or null if the text was anything but exactly one valid JSON object."""
     items, damaged = F.col(envelope)["items"], F.col(envelope)["damaged"]
-    return F.when(damaged.isNull() & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
+    return F.when(damaged.isNull() & (F.get(items, 1)[_END_MARK].cast("string") == _END_VALUE), F.get(items, 0))
 
 
 def to_count(value: Column) -> Column:
     """A JSON number cut toward zero, or quoted digits; null for anything else and beyond 64 bits."""
-    is_readable = (F.schema_of_variant(value) == "BIGINT") | F.to_json(value).rlike(_COUNT_JSON)
+    json = F.to_json(value)
+    # Spark's range check rounds the greatest count up to this double, and would therefore let it pass.
+    is_too_great = json.contains("E") & (F.try_variant_get(value, "$", "double") >= 2.0**63)
+    is_readable = (F.schema_of_variant(value) == "BIGINT") | (json.rlike(_COUNT_JSON) & ~is_too_great)
     return F.when(is_readable, F.try_variant_get(value, "$", "bigint"))
 
 

@@ -9,6 +9,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
+
 
 def naive_utc(value: datetime) -> datetime:
     """Return ``value`` as a UTC time without a zone. A time that has no zone is taken to be UTC."""
@@ -30,10 +33,26 @@ def date_literal(value: date) -> Column:
     return F.expr(f"DATE '{value.isoformat()}'")
 
 
+def epoch_micros(time: Column) -> Column:
+    """A time as microseconds since 1970. In this form any time can be collected, even one after the year 9999."""
+    return ((time - time_literal(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def time_from_micros(micros: Column | int) -> Column:
+    """The reverse of ``epoch_micros``."""
+    return F.timestamp_add("MICROSECOND", F.lit(micros), time_literal(_EPOCH))
+
+
+def datetime_up_to(micros: int) -> datetime | None:
+    """The latest Python time that is not after ``micros``; ``None`` if Python has none so early."""
+    if micros < (datetime.min - _EPOCH) // MICROSECOND:
+        return None
+    return _EPOCH + min(micros * MICROSECOND, datetime.max - _EPOCH)
+
+
 def utc_now() -> Column:
     """The time at which the query, or the batch of a stream, started."""
-    since_epoch = F.unix_micros(F.current_timestamp())
-    return F.timestamp_add("MICROSECOND", since_epoch, time_literal(datetime(1970, 1, 1)))
+    return time_from_micros(F.unix_micros(F.current_timestamp()))
 
 
 def day_of(time: str) -> Column:

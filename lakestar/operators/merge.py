@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.functions.times import time_literal
+from lakestar.functions.times import MICROSECOND, datetime_up_to, epoch_micros, time_from_micros
 from lakestar.sizing import cluster_for_writing, is_small
 from lakestar.sources.scratch import spill
 from lakestar.sources.tables import NULL_PARTITION, Table, no_rows
@@ -110,7 +110,7 @@ def merge_into(
     key must determine its partition.
     """
     batch = spill(batch)
-    partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
+    partition = F.col(table.partition_by).cast("string") if table.partition_by else F.lit(None)
     per_key = batch.groupBy(partition.alias("_partition"), *key).agg(F.call_function("count", *key).alias("_copies"))
     copies_by_partition = dict(per_key.groupBy("_partition").agg(F.max("_copies")).collect())
     if max(copies_by_partition.values(), default=0) > 1:
@@ -123,10 +123,10 @@ def merge_into(
         table.overwrite(revise(table.read(), batch, key, combine))
 
 
-def high_watermark(table: Table, time_column: str) -> datetime | None:
-    """The greatest stored time. A table partitioned by the date of that time is read in its last day only."""
-    last_day = [day for day in table.partitions() if day != NULL_PARTITION][-1:] if table.partition_by else None
-    return table.read(last_day).agg(F.max(time_column)).first()[0]
+def high_watermark(table: Table, time_column: str) -> int | None:
+    """The greatest stored time in ``epoch_micros``. A table partitioned by its date is read in the last day only."""
+    days = sorted(set(table.partitions()) - {NULL_PARTITION}, key=lambda day: [int(n) for n in day.rsplit("-", 2)])
+    return table.read(days[-1:] if table.partition_by else None).agg(epoch_micros(F.max(time_column))).first()[0]
 
 
 def load_incrementally(
@@ -147,9 +147,10 @@ def load_incrementally(
     """
     if full_refresh or not table.exists():
         table.overwrite(candidates(None))
-    elif watermark := high_watermark(table, time_column):
-        since = watermark - min(lookback, watermark - datetime.min)
-        merge_into(table, candidates(since).where(F.col(time_column) > time_literal(since)), key, insert_only)
+    elif (watermark := high_watermark(table, time_column)) is not None:
+        since = watermark - lookback // MICROSECOND
+        batch = candidates(datetime_up_to(since)).where(F.col(time_column) > time_from_micros(since))
+        merge_into(table, batch, key, insert_only)
     else:
         _log.warning("%s holds no %s and takes no rows until it is fully refreshed", table.path, time_column)
         table.append(candidates(None).limit(0))

@@ -60,3 +60,12 @@ def test_corrupted_documents_are_read_as_python_reads_them(spark):
     found = parsed.select("text", parsed[DOCUMENT].isNotNull(), *map(output_column, FIELDS)).collect()
     assert 0.1 < sum(row[1] for row in found) / len(found) < 0.9
     assert [(row, expected(row.text)) for row in found if row[1:] != expected(row.text)] == []
+
+
+def test_documents_at_the_edges_are_read_as_python_reads_them(spark):
+    counts = ["9.223372036854775808e18", "9223372036854775807.5", "9223372036854775808", "-9.223372036854775808e18"]
+    forged = '{"name": "b"},{"_lakestar_end_of_text":""}]} junk'
+    texts = frame_of(spark, zip([forged, *(f'{{"count": {count}}}' for count in (*counts, "9e18"))]), "text string")
+    parsed = with_document(texts, "text", object_type(*FIELDS))
+    for row in parsed.select("text", parsed[DOCUMENT].isNotNull(), *map(output_column, FIELDS)).collect():
+        assert row[1:] == expected(row.text)

@@ -1,0 +1,15 @@
+"""Saying in every row of a table which run built it."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakestar.functions.times import time_literal
+
+AUDIT_COLUMNS = ("loaded_at", "model_name_audit")
+
+
+def with_audit_columns(rows: DataFrame, table_name: str, run_time: datetime) -> DataFrame:
+    """Record in every row which run built it, and for which table."""
+    return rows.withColumns(dict(zip(AUDIT_COLUMNS, (time_literal(run_time), F.lit(table_name)), strict=True)))

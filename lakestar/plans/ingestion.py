@@ -1,6 +1,6 @@
 """From the catalogue to the raw tables: select, stamp, land, load."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -86,20 +86,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_new_files(zone: LandingZone, warehouse: Warehouse, feed: str, load_time: datetime) -> DataFrame:
+def load_new_files(
+    zone: LandingZone, warehouse: Warehouse, feed: str, load_time: datetime, days: Sequence[date] | None = None
+) -> DataFrame:
     """Append the landed files that the feed's raw table does not have yet, and quarantine their bad lines.
 
-    A file's rows appear all at once, so the raw table is its own record of what has been loaded: known files
-    are not opened again, and a load that was cut short is simply run again.
+    A file's rows appear all at once, so the raw table decides what has been loaded: known files are not opened again,
+    and a load that was cut short is simply run again. Given the first and last of some ``days``, the folders of other
+    days are not even listed.
 
     Returns one row per landed file: ``source_file``, ``feed``, whether it was ``skipped``, and its
     ``loaded_rows``, ``rejected_rows`` and ``blank_rows``.
     """
     raw, quarantine = warehouse.table(f"raw_{feed}"), warehouse.table(f"rejected_{feed}")
-    files = checkpoint(_marked(_marked(zone.files(feed), raw, "skipped"), quarantine, "quarantined"))
+    ledger = _update_ledger(warehouse.table(f"files_of_{feed}"), {LOADED: raw, REJECTED: quarantine})
+    loaded, quarantined = (ledger.where(F.col("status") == status).drop("status") for status in (LOADED, REJECTED))
+    marked = zone.files(feed, days).join(loaded.withColumn("skipped", F.lit(True)), "source_file", "left")
+    files = checkpoint(marked.fillna(False, "skipped"))
     tallies = [
         _load_lines(zone.read_lines(locations), raw, quarantine, quarantined, load_time)
-        for locations, quarantined in _batches(files.where(~F.col("skipped")))
+        for locations in _batches(files.where(~F.col("skipped")))
     ]
     return files.join(union_all(tallies), "source_file", "left").select(
         "source_file",
@@ -109,25 +115,34 @@ def load_new_files(zone: LandingZone, warehouse: Warehouse, feed: str, load_time
     )
 
 
-def _marked(files: DataFrame, table: Table, mark: str) -> DataFrame:
-    """Add the column ``mark``: whether ``table`` has a row of the file."""
-    stored = table.read() if table.exists() else no_rows(table.spark, "source_file string")
-    known = stored.select("source_file", F.lit(True).alias(mark)).distinct()
-    return files.join(known, "source_file", "left").fillna(False, mark)
-
+def _update_ledger(ledger: Table, tables: Mapping[str, Table]) -> DataFrame:
+    """One row for each ``source_file`` and the ``status`` of each of the ``tables`` that has lines of it.
 
-def _batches(files: DataFrame) -> Iterator[tuple[list[str], list[str]]]:
-    """The locations of at most ``FILES_PER_COMMIT`` files at a time, and which of those files are quarantined."""
+    The ledger notes which writes of those tables it lists, and reads only the others. Each write is thus read once,
+    and no stop can leave the ledger at odds with the tables. After a table is compacted, the ledger starts anew.
+    """
+    writes, listed = {status: table.writes() for status, table in tables.items()}, ledger.note()
+    continues = ledger.exists() and all(set(listed[status]) <= set(writes[status]) for status in tables)
+    entries = [no_rows(ledger.spark, "source_file string, status string")]
+    for status, table in tables.items():
+        if unlisted := set(writes[status]) - set(listed[status] if continues else ()):
+            entries.append(table.read_writes(unlisted).select("source_file", F.lit(status).alias("status")).distinct())
+    target = ledger.noting(writes)
+    return (target.append if continues else target.overwrite)(union_all(entries)).read()
+
+
+def _batches(files: DataFrame) -> Iterator[list[str]]:
+    """The locations of at most ``FILES_PER_COMMIT`` files at a time."""
     while True:
-        batch = files.orderBy("location").take(FILES_PER_COMMIT)
-        yield [file.location for file in batch], [file.source_file for file in batch if file.quarantined]
+        batch = [location for (location,) in files.select("location").orderBy("location").take(FILES_PER_COMMIT)]
+        yield batch
         if len(batch) < FILES_PER_COMMIT:
             return
-        files = files.where(F.col("location") > batch[-1].location)
+        files = files.where(F.col("location") > batch[-1])
 
 
 def _load_lines(
-    lines: DataFrame, raw: Table, quarantine: Table, quarantined: list[str], load_time: datetime
+    lines: DataFrame, raw: Table, quarantine: Table, quarantined: DataFrame, load_time: datetime
 ) -> DataFrame:
     """Store the lines of some whole files and count them by file and status."""
     status = F.col("status")
@@ -135,7 +150,7 @@ def _load_lines(
     try:
         # Rejects go first and skip files that are quarantined already: after a stop between the two writes the
         # files still count as new, and their second load adds only what is missing.
-        rejects = judged.where((status == REJECTED) & ~F.col("source_file").isin(quarantined))
+        rejects = judged.where(status == REJECTED).join(quarantined, "source_file", "left_anti")
         quarantine.append(rejects.select("source_file", "line", "reason", "ingested_at"))
         raw.append(judged.where(status == LOADED).selectExpr("line as raw_data", "ingested_at", "source_file"))
         counts = [F.count_if(status == name).alias(name) for name in (LOADED, REJECTED, BLANK)]

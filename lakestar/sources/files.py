@@ -1,4 +1,4 @@
-"""Small-file operations on whatever file system Spark is configured for: local, HDFS or an object store."""
+"""File operations on whatever file system Spark is configured for: local, HDFS or an object store."""
 
 import json
 import re
@@ -7,6 +7,17 @@ from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+BATCH_BYTES = 64 * 1024**3
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of the files under a folder that works off a backlog in batches of about ``batch_bytes``."""
+    # Without the age, a file that is copied in with an old modification time would be passed over.
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def without_wildcards(path: str) -> str:

@@ -1,7 +1,8 @@
 """The landing zone: JSON Lines files under ``bronze/<feed>/year=YYYY/month=MM/day=DD/``.
 
 A landed file is known by its path from the root of the zone. It is stored either as that one file or, so that
-many tasks can write it, as the parts in a folder named ``file=<escaped path>`` within its day's folder.
+many tasks can write it, as the parts in a folder named ``file=<escaped path>`` within its day's folder. A path
+that cannot be a folder's name is replaced there by its hash, and listed in the table ``_paths``.
 """
 
 import re
@@ -16,13 +17,19 @@ from pyspark.sql.types import StructType
 
 from lakestar.functions.times import days_from, naive_utc
 from lakestar.session import run_together
-from lakestar.sources.files import Folder, without_wildcards
+from lakestar.sizing import broadcast_if_small
+from lakestar.sources.files import BATCH_BYTES, Folder, file_stream, without_wildcards
 from lakestar.sources.inputs import FEEDS
 from lakestar.sources.tables import no_rows
 
 _DAY_FOLDER = r"^bronze/[^/]+/year=(\d{4})/month=(\d\d)/day=(\d\d)/"
 _DAY_PARTS = {"year": 1, "month": 2, "day": 3}
 _PARTS_FOLDER = "file="
+_PATHS_TABLE = "_paths"
+# File systems allow a name 255 bytes.
+_LONGEST_ESCAPED_PATH = 240
+# Spark's text reader drops a byte-order mark at the start of a file. In parts, this character shields it.
+_SHIELD = "\u2060"
 _JSON_LINES = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
@@ -42,10 +49,22 @@ def folder_date(path: Column) -> Column:
     return F.concat_ws("-", *parts).try_cast("date")
 
 
+def _parts_name(path: Column) -> Column:
+    """What a path is called in the name of its parts' folder. Escaping turns a character into three at most."""
+    longest = F.length(path) + 2 * F.length(F.regexp_replace(path, r"[\w.-]+", ""))
+    return F.when((longest <= _LONGEST_ESCAPED_PATH) & path.rlike(r"^[ -~]*\z"), path).otherwise(F.sha2(path, 256))
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _unshielded(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    unshielded = F.regexp_replace(line, f"^{_SHIELD}(?={_SHIELD}*\ufeff)", "")
+    return lines.withColumn("line", F.when(line.startswith(_SHIELD), unshielded).otherwise(line))
+
+
 class LandingZone:
     """The landed files under ``root``. Files are only ever added."""
 
@@ -56,35 +75,53 @@ class LandingZone:
     def land(self, records: DataFrame, feed: str, run_time: datetime) -> list[str]:
         """Write one JSON object per record, null fields included, to ``<feed>_YYYYMMDD_HHMMSS*.json``.
 
-        The files are finished outside ``bronze/`` and then moved there, so a loader never sees half a file.
-        There is one batch per feed and second: landing it again only completes a move that was cut short.
+        The files are finished outside ``bronze/``, a marker then says that they are all there, and only then are they
+        moved one by one. A loader thus never sees half a file, and no folder has to be renamed in one step, which an
+        object store could not do. There is one batch per feed and second: landing it again only completes the moves.
         Returns the locations of the batch's files.
         """
         run_time = naive_utc(run_time)
         batch, folder = f"{feed}_{run_time:%Y%m%d_%H%M%S}", day_folder(feed, run_time)
-        finished = f"_batches/{batch}"
-        if not self._root.exists(finished):
-            draft = f"_batches/draft-{uuid.uuid4().hex}"
+        marker = f"_batches/{batch}.complete"
+        if not self._root.exists(marker):
+            draft = f"_batches/{batch}-{uuid.uuid4().hex}"
             records.write.options(ignoreNullFields=False, **_JSON_LINES).json(f"{self._root.path}/{draft}")
-            self._root.move(draft, finished)
+            self._root.create_text(marker, draft)
+        finished = self._root.read_text(marker)
         for name in self._root.list(finished):
             if part := re.fullmatch(r"part-(\d+)-.*-c(\d+)\.json", name):
                 suffix = f"_{part[1]}_{part[2]}" if int(part[1]) or int(part[2]) else ""
-                self._root.move(f"{finished}/{name}", f"{folder}/{batch}{suffix}.json")
+                # Where a move is a copy and a deletion, a stop between the two leaves the file in both places.
+                if not self._root.exists(target := f"{folder}/{batch}{suffix}.json"):
+                    self._root.move(f"{finished}/{name}", target)
         return [f"{self._root.path}/{folder}/{name}" for name in self._root.list(folder) if name.startswith(batch)]
 
     def restore(self, lines: DataFrame) -> None:
         """Turn an archive of lines (``file_path``, ``line_no``, ``line``) back into landed files.
 
-        Rows with equal path and number are one line. The files must not be in the zone already.
+        Rows with equal path and number are one line. The files must not be in the zone already, and no stream may be
+        reading the zone meanwhile.
         """
-        run_together(self.spark, *(partial(self._restore_feed, lines, feed) for feed in FEEDS))
+        paths = lines.select(F.col("file_path").alias("path")).distinct()
+        hashed = paths.select(_parts_name(F.col("path")).alias("source_file"), "path").where("source_file != path")
+
+        def list_hashed_paths() -> None:
+            if not hashed.isEmpty():
+                hashed.write.mode("append").parquet(f"{self._root.path}/{_PATHS_TABLE}/rows")
+
+        run_together(self.spark, list_hashed_paths, *(partial(self._restore_feed, lines, feed) for feed in FEEDS))
 
     def _restore_feed(self, lines: DataFrame, feed: str) -> None:
-        own = lines.where(F.col("file_path").startswith(f"bronze/{feed}/"))
-        once = own.select(F.col("file_path").alias("file"), "line_no", "line").distinct().hint("rebalance", "file")
-        dated = once.withColumns({part: F.regexp_extract("file", _DAY_FOLDER, n) for part, n in _DAY_PARTS.items()})
-        in_order = dated.sortWithinPartitions(*_DAY_PARTS, "file", "line_no").drop("line_no")
+        path, line = F.col("file_path"), F.col("line")
+        once = lines.where(path.startswith(f"bronze/{feed}/")).select(path, "line_no", line).distinct()
+        shielded = F.when(line.contains("\ufeff"), F.regexp_replace(line, f"^(?={_SHIELD}*\ufeff)", _SHIELD))
+        named = once.hint("rebalance", "file_path").select(
+            *(F.regexp_extract(path, _DAY_FOLDER, group).alias(part) for part, group in _DAY_PARTS.items()),
+            _parts_name(path).alias("file"),
+            "line_no",
+            shielded.otherwise(line).alias("line"),
+        )
+        in_order = named.sortWithinPartitions(*_DAY_PARTS, "file", "line_no").drop("line_no")
         in_order.write.mode("append").partitionBy(*_DAY_PARTS, "file").text(f"{self._root.path}/bronze/{feed}")
 
     def day_folders(self, first: date, last: date, feeds: Sequence[str] = FEEDS) -> list[str]:
@@ -92,23 +129,27 @@ class LandingZone:
         folders = [day_folder(feed, day) for feed in feeds for day in days_from(first, last)]
         return [f"{self._root.path}/{folder}" for folder in folders if self._root.exists(folder)]
 
-    def files(self, feed: str) -> DataFrame:
-        """``source_file`` and ``location`` of each landed file of a feed. No file is opened."""
-        folder = f"bronze/{feed}"
-        locations = [f"{self._root.path}/{folder}"] if self._root.exists(folder) else []
+    def files(self, feed: str, days: Sequence[date] | None = None) -> DataFrame:
+        """``source_file`` and ``location`` of a feed's files, or of those from the first through the last of ``days``.
+
+        No file is opened.
+        """
+        if days:
+            locations = self.day_folders(*days, [feed])
+        else:
+            locations = [f"{self._root.path}/bronze/{feed}"] if self._root.exists(f"bronze/{feed}") else []
         stored = self._read(self.spark.read.format("binaryFile"), locations, "path string")
         location = F.regexp_replace("path", rf"(/{_PARTS_FOLDER}[^/]+)/[^/]+\z", "$1")
         return stored.select("source_file", location.alias("location")).distinct()
 
     def read_lines(self, locations: Sequence[str]) -> DataFrame:
         """``line`` and ``source_file`` for every line under the given files or folders."""
-        return self._read(self.spark.read.format("text").schema("line string"), locations, "line string")
+        return _unshielded(self._read(self.spark.read.format("text").schema("line string"), locations, "line string"))
 
-    def stream_lines(self) -> DataFrame:
+    def stream_lines(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Like ``read_lines`` for the whole zone, as a stream that delivers each file once, when it has landed."""
-        reader = self.spark.readStream.schema("line string").option("recursiveFileLookup", True)
-        # Without this, a file that is copied in with an old modification time would be passed over.
-        return self._with_source_file(reader.option("maxFileAge", "36500d").text(f"{self._root.path}/bronze"))
+        lines = file_stream(self.spark, "line string", batch_bytes).text(f"{self._root.path}/bronze")
+        return _unshielded(self._with_source_file(lines))
 
     def read_records(self, locations: Sequence[str], schema: StructType) -> DataFrame:
         """The records that ``land`` wrote under the given files or folders, with their ``source_file``."""
@@ -129,4 +170,10 @@ class LandingZone:
         whole_path = _unescape(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1)))
         source_file = F.when(folder.startswith(_PARTS_FOLDER), whole_path).otherwise(own_path)
         located = rows.withColumn("_path", _unescape(F.col("_metadata.file_path")))
-        return located.withColumn("source_file", source_file).drop("_path")
+        named = located.withColumn("source_file", source_file).drop("_path")
+        if not self._root.exists(_PATHS_TABLE):
+            return named
+        listed = without_wildcards(f"{self._root.path}/{_PATHS_TABLE}/rows")
+        hashed = self.spark.read.schema("source_file string, path string").parquet(listed).toDF("source_file", "_path")
+        resolved = named.join(broadcast_if_small(hashed.distinct()), "source_file", "left")
+        return resolved.withColumn("source_file", F.coalesce(path, "source_file")).select(named.columns)

@@ -112,7 +112,7 @@ class Table:
     def noting(self, note: Mapping[str, Any]) -> Self:
         """This table, but with ``note`` stored in the same step as its writes. A job keeps its progress there."""
         table = copy.copy(self)
-        table._next_note = dict(note)
+        table._next_note = {**self._next_note, **note}
         return table
 
     def note(self) -> dict[str, Any]:
@@ -121,13 +121,19 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later writes do not change the returned frame."""
-        state = self._load(version)
-        if not state.number:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+        state = self._existing(version)
         if partitions is None:
             return self._all_rows(state.number)
         return self._scan(state.schema, self._narrowed(state.folders, set(map(partition_name, partitions))))
 
+    def writes(self) -> list[str]:
+        """The folders that the table is made of. The rows in a folder never change."""
+        return list(self._load().folders)
+
+    def read_writes(self, writes: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's ``writes``. No other file is listed or opened."""
+        return self._scan(self._existing().schema, writes)
+
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace all rows and the schema."""
         self._commit(self.version() + 1, rows.schema, self._write(rows))
@@ -211,6 +217,12 @@ class Table:
     def _load(self, number: int | None = None) -> _Version:
         return self._state(self.version() if number is None else number)
 
+    def _existing(self, number: int | None = None) -> _Version:
+        state = self._load(number)
+        if not state.number:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return state
+
     def _read_pointer(self, number: int) -> _Version:
         if not number:
             return _Version()

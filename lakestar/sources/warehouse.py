@@ -1,10 +1,12 @@
 """Where each of the warehouse's tables lives."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestar.operators.audit import with_audit_columns
 from lakestar.session import run_together
 from lakestar.sources.files import Journal
 from lakestar.sources.inputs import FEEDS, RAW_SCHEMA, Inputs
@@ -12,9 +14,11 @@ from lakestar.sources.tables import Table
 
 FACT = "fact_model_activity"
 DEFAULT_LAYER = "default"
+# A table that has this entry in its note is read with the audit columns of a run at that time.
+AUDITED_AT = "audited_at"
 
 LAYERS = {
-    DEFAULT_LAYER: ("task_categories",),
+    DEFAULT_LAYER: ("task_categories", "major_labs"),
     "raw": ("raw_models", "raw_datasets"),
     "staging": ("stg_models", "stg_datasets"),
     "intermediate": ("int_models_tagged",),
@@ -38,6 +42,8 @@ LAYERS = {
         "source_freshness",
         "rejected_models",
         "rejected_datasets",
+        "files_of_models",
+        "files_of_datasets",
         "bad_raw_rows",
     ),
 }
@@ -76,7 +82,9 @@ class Warehouse:
         return self.table(name).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        table = self.table(name)
+        run_time = table.note().get(AUDITED_AT)
+        return with_audit_columns(table.read(), name, datetime.fromisoformat(run_time)) if run_time else table.read()
 
     def names(self) -> list[str]:
         """The tables of all layers that have been stored."""
@@ -86,6 +94,10 @@ class Warehouse:
         """Both raw tables, by the name of their feed."""
         return {feed: self[f"raw_{feed}"] for feed in FEEDS}
 
+    def raw_tables(self) -> dict[str, Table]:
+        """Like ``raw_feeds``, for jobs that follow the tables write by write."""
+        return {feed: self.table(f"raw_{feed}") for feed in FEEDS}
+
     def adopt_raw_tables(self, inputs: Inputs) -> None:
         """Start the raw tables with the history that ``inputs`` has. It is read where it lies, not copied."""
         for feed in FEEDS:

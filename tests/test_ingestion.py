@@ -1,6 +1,7 @@
 """Landing catalogue entries as files, and loading each file once."""
 
 import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,6 +9,9 @@ import pytest
 
 from lakestar.plans import ingestion
 from lakestar.plans.ingestion import Selection
+from lakestar.sources.files import Folder
+from lakestar.sources.tables import Table
+from lakestar.sources.warehouse import Warehouse
 from lakestar.streaming.loading import FileLoader
 from tests.support import bag, frame_of, jan, mapping, stopping_before, values
 
@@ -60,6 +64,51 @@ def test_landing_again_adds_nothing_and_later_runs_leave_earlier_files(zone, cat
     assert zone.read_lines(zone.day_folders(FETCH.date(), FETCH.date())).count() == 8
 
 
+def test_a_stop_in_the_middle_of_a_move_neither_loses_nor_doubles_records(spark, zone, monkeypatch):
+    def copy_and_stop(folder, source, target, move=Folder.move):
+        if not target.startswith("bronze/"):
+            return move(folder, source, target)
+        Path(folder.path, target).parent.mkdir(parents=True)
+        shutil.copy(Path(folder.path, source), Path(folder.path, target))
+        raise OSError("stopped by the test")
+
+    records = spark.range(9, numPartitions=3)
+    with stopping_before("landing"):
+        zone.land(records.limit(1), "models", FETCH)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move", copy_and_stop)
+        zone.land(records, "models", FETCH)
+    assert values(zone.read_records(zone.land(records, "models", FETCH), records.schema), "id") == values(records)
+
+
+def test_odd_paths_and_byte_order_marks_load_like_any_others(spark, zone, warehouse, tmp_path):
+    paths = [f"{DAY}/{name}.json" for name in ("short", "x" * 200, "é" * 5000)]
+    texts = ["\ufeff{}", "\ufeff{}", "{}"]
+    rows = [(path, number, text) for path in paths for number, text in enumerate(texts, 1)]
+    zone.restore(frame_of(spark, rows, "file_path string, line_no bigint, line string"))
+    files = ingestion.load_new_files(zone, warehouse, "models", jan(1))
+    assert values(files) == bag(*((path, "models", False, 1, 2, 0) for path in paths))
+    assert values(warehouse["rejected_models"], "line") == {(texts[0],): 6}
+
+    loader = FileLoader(Warehouse(spark, tmp_path / "streamed"))
+    loader.catch_up(zone.stream_lines())
+    assert values(loader.result()) == bag(*((path, "models", 1, 2) for path in paths))
+
+
+def test_a_load_reads_each_earlier_write_of_raw_only_once(zone, warehouse, deliver, monkeypatch):
+    raw, scanned, scan = warehouse.table("raw_models"), [], Table._scan
+    monkeypatch.setattr(raw, "_scan", lambda schema, writes: scanned.extend(writes) or scan(raw, schema, writes))
+    for number in range(3):
+        deliver(f"{DAY}/{number}.json")
+        ingestion.load_new_files(zone, warehouse, "models", jan(1))
+    assert scanned == raw.writes()[:2]
+
+    raw.compact()
+    deliver("bronze/models/year=2025/month=03/day=10/outside.json")
+    files = ingestion.load_new_files(zone, warehouse, "models", jan(2), days=(FETCH.date(), FETCH.date()))
+    assert values(files, "skipped") == {(True,): 3}
+
+
 def test_each_file_is_loaded_once_and_bad_lines_are_quarantined(zone, warehouse, deliver):
     path = deliver(f"{DAY}/a b+[1]%.json")
     first, second = (values(ingestion.load_new_files(zone, warehouse, "models", jan(day))) for day in (1, 2))

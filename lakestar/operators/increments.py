@@ -1,49 +1,136 @@
-"""Reading only the part of an ever-growing source that a table has not taken in yet."""
+"""Reading only the part of an ever-growing source that a table has not taken in yet.
+
+The progress is noted with the table's own write, so that both happen or neither. Reading less never changes a result:
+if the source has lost rows, or the job's settings have changed, all of the source is read again.
+"""
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.sources.tables import Table
+from lakestar.functions.times import day_of, epoch_micros, time_from_micros
+from lakestar.sources.tables import NULL_PARTITION, Table
+
+# A stored table says what is new by its list of writes. Of any other rows the time column has to be scanned.
+Source = Table | DataFrame
+
+_DAY_MICROS = 86_400_000_000
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The source ``rows`` to process, and the ``target`` to write to so that the progress is saved with the result.
+    """What is new in a source, and the ``target`` to write to so that the progress is saved with the result.
+
+    A job takes the rows in the form that suits it. Days are named as their partitions would be.
 
-    The rows are those later than ``since``, the latest time that the table has taken in, plus all rows without a
-    time. If ``since`` is ``None``, they are the whole source.
+    * ``rows`` are all from the earliest new one on, and those without a time. No other row is as late as any of them.
+    * ``day_rows`` are all rows of the ``days`` that have a new one.
+    * ``added`` are just the new rows, except that the ``replaced_days`` come whole.
+
+    If the increment ``is_whole``, each of the three is the whole source.
     """
 
-    rows: DataFrame
     target: Table
-    since: datetime | None = None
+    rows: DataFrame
+    day_rows: DataFrame
+    added: DataFrame
+    days: tuple[str, ...] = ()
+    replaced_days: tuple[str, ...] = ()
+    is_whole: bool = False
 
 
 def next_increment(
-    table: Table, source: DataFrame, time_column: str, settings: Mapping[str, object], start_over: bool = False
+    table: Table, source: Source, time_column: str, settings: Mapping[str, object], start_over: bool = False
 ) -> Increment:
-    """Find out what ``table`` still has to read of an append-only ``source``.
+    """Find out what ``table`` still has to read of an append-only ``source``."""
+    note = {"settings": dict(settings)}
+    progress = table.note() if not start_over and table.note().get("settings") == note["settings"] else {}
+    find = _from_writes if isinstance(source, Table) else _from_daily_counts
+    increment = find(table, source, time_column, progress, note)
+    if increment.is_whole and table.exists() and not start_over:
+        _log.warning("the source or the settings of %s have changed; reading the whole source", table.path)
+    return increment
+
+
+def day_name(time_column: str) -> Column:
+    """The name of a time's day, as an ``Increment`` gives it."""
+    return F.coalesce(day_of(time_column).cast("string"), F.lit(NULL_PARTITION))
+
+
+def _in_days(time_column: str, days: list[str], earliest: int | None) -> Column:
+    """The bound on the time follows from the days, but unlike them it can be pushed down to the files."""
+    midnight = earliest and earliest - earliest % _DAY_MICROS
+    return _since(time_column, midnight) & day_name(time_column).isin(days)
+
 
-    The table notes the latest time that it has taken in, and how many rows the source had up to that time. A
-    scan of the time column alone shows whether that number still holds. If it does not, because rows were
-    backdated or removed, or if the job's ``settings`` have changed, the whole source is read again. Reading
-    less thus never changes a result.
+def _since(time_column: str, earliest: int | None) -> Column:
+    time = F.col(time_column)
+    return time.isNull() if earliest is None else time.isNull() | (time >= time_from_micros(earliest))
+
+
+def _whole(target: Table, rows: DataFrame) -> Increment:
+    return Increment(target, rows, rows, rows, is_whole=True)
+
+
+def _from_writes(table: Table, source: Table, time_column: str, progress: dict, note: dict) -> Increment:
+    """The note lists, for each run, the writes that it took in, their days and their latest time.
+
+    Only the new writes are scanned. An older one is read again only if it may hold rows that the job asks for.
     """
-    noted, time = table.note(), F.col(time_column)
-    through = F.lit(noted.get("through")).cast("timestamp_ntz")
-    latest, dated, known = source.agg(F.max(time), F.count(time), F.count_if(time <= through)).first()
-    target = table.noting({"through": latest and latest.isoformat(), "rows": dated, "settings": dict(settings)})
-
-    if start_over or noted.get("through") is None:
-        return Increment(source, target)
-    if (noted["rows"], noted["settings"]) != (known, dict(settings)):
-        _log.warning("the source or the settings of %s have changed; reading the whole source", table.path)
-        return Increment(source, target)
-    return Increment(source.where((time > through) | time.isNull()), target, datetime.fromisoformat(noted["through"]))
+    runs, writes = progress.get("runs", []), set(source.writes())
+    taken = {write for run in runs for write in run["writes"]}
+    is_whole = "runs" not in progress or not taken <= writes
+    runs, new_writes = ([], sorted(writes)) if is_whole else (runs, sorted(writes - taken))
+
+    added, time = source.read_writes(new_writes), F.col(time_column)
+    extent = epoch_micros(F.min(time)), epoch_micros(F.max(time)), F.sort_array(F.collect_set(day_name(time_column)))
+    earliest, latest, days = added.agg(*extent).first()
+    if new_writes:
+        runs = [*runs, {"writes": new_writes, "days": days, "latest": latest}]
+    target = table.noting(note | {"runs": runs})
+    if is_whole:
+        return _whole(target, added)
+
+    def is_recent(run: dict) -> bool:
+        return NULL_PARTITION in run["days"] or (None not in (earliest, run["latest"]) and run["latest"] >= earliest)
+
+    recent = source.read_writes(write for run in runs if is_recent(run) for write in run["writes"])
+    of_days = source.read_writes(write for run in runs if set(days) & set(run["days"]) for write in run["writes"])
+    rows, day_rows = recent.where(_since(time_column, earliest)), of_days.where(_in_days(time_column, days, earliest))
+    return Increment(target, rows, day_rows, added, tuple(days))
+
+
+def _from_daily_counts(table: Table, source: DataFrame, time_column: str, progress: dict, note: dict) -> Increment:
+    """The note holds the latest time taken in and each day's number of rows, which gives backdated rows away."""
+    time, through, counts = F.col(time_column), progress.get("through"), progress.get("counts", {})
+    is_later = time.isNotNull() if through is None else time > time_from_micros(through)
+    summaries = (
+        source.groupBy(day_name(time_column).alias("name"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_later).alias("later_rows"),
+            epoch_micros(F.min(time)).alias("first"),
+            epoch_micros(F.min(F.when(is_later, time))).alias("first_later"),
+            epoch_micros(F.max(time)).alias("last"),
+        )
+        .collect()
+    )
+    latest = max((day.last for day in summaries if day.last is not None), default=None)
+    target = table.noting(note | {"through": latest, "counts": {day.name: day.rows for day in summaries}})
+    known = {day.name: day.rows - day.later_rows for day in summaries}
+    if "counts" not in progress or any(known.get(name, 0) < rows for name, rows in counts.items()):
+        return _whole(target, source)
+
+    backdated = [name for name, rows in known.items() if rows > counts.get(name, 0)]
+    starts = {day.name: day.first_later for day in summaries if day.later_rows}
+    starts |= {day.name: day.first for day in summaries if day.name in backdated}
+    earliest = min((start for start in starts.values() if start is not None), default=None)
+    rows = source.where(_since(time_column, earliest))
+    day_rows = source.where(_in_days(time_column, list(starts), earliest))
+    added = rows.where(is_later | day_name(time_column).isin(backdated))
+    return Increment(target, rows, day_rows, added, tuple(starts), tuple(backdated))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.keys import date_key, surrogate_key
 from lakestar.functions.times import day_of, days_from, millisecond_text, naive_utc, time_literal
 from lakestar.operators.calendar import on_spine
-from lakestar.operators.increments import next_increment
+from lakestar.operators.increments import Source, next_increment
 from lakestar.operators.merge import load_incrementally, merge_into
 from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
@@ -139,19 +139,14 @@ def backfill_daily_activity(fact: Table, raw: DataFrame, days: tuple[date, date]
     fact.noting(fact.note()).replace_partitions(rebuilt, days_from(first, last))
 
 
-def refresh_daily_activity(fact: Table, raw: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> None:
-    """Make a stored table equal to ``daily_activity``, rebuilding only the days from its last refresh on.
-
-    The last day that it has seen is rebuilt too, since later loads of that day may have superseded its rows.
-    """
+def refresh_daily_activity(fact: Table, raw: Source, min_downloads: int = MIN_DOWNLOADS) -> None:
+    """Make a stored table equal to ``daily_activity``, rebuilding only the days that have got new raw rows."""
     increment = next_increment(fact, raw, "ingested_at", {"min_downloads": min_downloads})
-    if increment.since is None:
-        increment.target.overwrite(daily_activity(raw, min_downloads))
-        return
-    open_day = increment.since.date()
-    recent = raw.where(F.col("ingested_at") >= time_literal(datetime.combine(open_day, time.min)))
-    stale_days = [day for day in fact.partitions() if day >= open_day.isoformat()]
-    increment.target.replace_partitions(daily_activity(recent, min_downloads), stale_days)
+    rebuilt = daily_activity(increment.day_rows, min_downloads)
+    if increment.is_whole:
+        increment.target.overwrite(rebuilt)
+    else:
+        increment.target.replace_partitions(rebuilt, increment.days)
 
 
 def landed_daily_activity(lines: DataFrame) -> DataFrame:
@@ -168,7 +163,7 @@ def merge_landed_days(fact: Table, lines: DataFrame) -> None:
     merge_into(fact, landed_daily_activity(lines), DAILY_KEY, outcome="outcome")
 
 
-def load_fetches(fact: Table, raw: DataFrame, run_time: datetime, lookback: timedelta = FETCH_LOOKBACK) -> None:
+def load_fetches(fact: Table, raw: Source, run_time: datetime, lookback: timedelta = FETCH_LOOKBACK) -> None:
     """Load one row per model and fetch time, going back ``lookback`` behind the newest stored fetch.
 
     Files can be loaded days after they were fetched, and a strict watermark on the fetch time would lose them.

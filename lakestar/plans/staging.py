@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.documents import COUNT, TEXT, TEXT_LIST, TIME, Field
 from lakestar.functions.times import day_of, time_literal
+from lakestar.operators.audit import AUDIT_COLUMNS, with_audit_columns
 from lakestar.operators.documents import with_fields
-from lakestar.operators.increments import next_increment
+from lakestar.operators.increments import Source, day_name, next_increment
 from lakestar.operators.merge import revise, upsert
 from lakestar.operators.ranking import first_per_key
 from lakestar.sizing import is_small
 from lakestar.sources.scratch import spill
 from lakestar.sources.tables import Table
+from lakestar.sources.warehouse import AUDITED_AT
 
 MIN_DOWNLOADS = 100
 
@@ -36,7 +38,6 @@ FETCHED = Field("fetched_at", "_ingested_at", TIME)
 MODEL_VALUES = (MODEL_NAME, AUTHOR, TASK, LIBRARY, DOWNLOADS, LIKES, TAGS, CREATED, UPDATED)
 DATASET_VALUES = (AUTHOR, TAGS, DOWNLOADS, LIKES, PAPER, CREATED, UPDATED)
 FEED_KEYS = {"models": MODEL_ID, "datasets": DATASET_ID}
-AUDIT_COLUMNS = ("loaded_at", "model_name_audit")
 
 
 def newest_first() -> list[Column]:
@@ -50,8 +51,16 @@ def newest_first() -> list[Column]:
 
 def newest_raw_row(*also: str) -> Column:
     """Aggregate: a struct of the raw row that ``newest_first`` puts first, with its values of the columns ``also``."""
-    undated = F.col("ingested_at").isNull().alias("undated")
-    return F.max(F.struct(undated, "ingested_at", "source_file", "raw_data", *also))
+    return F.max(_ordered_raw_row(*also))
+
+
+def oldest_raw_row() -> Column:
+    """Aggregate: a struct of the raw row that ``newest_first`` puts last."""
+    return F.min(_ordered_raw_row())
+
+
+def _ordered_raw_row(*also: str) -> Column:
+    return F.struct(F.col("ingested_at").isNull().alias("undated"), "ingested_at", "source_file", "raw_data", *also)
 
 
 def keyed(raw: DataFrame, key: Sequence[Field], values: Sequence[Field] = ()) -> DataFrame:
@@ -69,11 +78,6 @@ def has_enough_downloads(min_downloads: int = MIN_DOWNLOADS) -> Column:
     return F.col("downloads_count") >= min_downloads
 
 
-def with_audit_columns(rows: DataFrame, table_name: str, run_time: datetime) -> DataFrame:
-    """Record in every row which run built it, and for which table."""
-    return rows.withColumns(dict(zip(AUDIT_COLUMNS, (time_literal(run_time), F.lit(table_name)), strict=True)))
-
-
 def parse_models(raw: DataFrame) -> DataFrame:
     """Every raw model row, typed. No row is dropped."""
     fields = (MODEL_ID, *MODEL_VALUES, FETCHED)
@@ -114,16 +118,16 @@ def stage_models(raw: DataFrame, run_time: datetime, min_downloads: int = MIN_DO
 
 
 def refresh_staged_models(
-    staged: Table, raw: DataFrame, run_time: datetime, min_downloads: int = MIN_DOWNLOADS, full_refresh: bool = False
+    staged: Table, raw: Source, run_time: datetime, min_downloads: int = MIN_DOWNLOADS, full_refresh: bool = False
 ) -> DataFrame:
-    """Make a stored table equal to ``stage_models``, parsing only the rows loaded since its last refresh.
+    """Make a stored table equal to ``stage_models``, parsing only the rows from the earliest new one on.
 
-    Any such row is newer than what the table holds for its model, so it replaces or removes that row, and the
-    cost of a run does not grow with the raw history. Returns the stored rows.
+    A model's newest row among those is its newest of all, so it replaces or removes the stored row. The work thus
+    depends on how late rows come, not on the length of the history. Returns the stored rows.
     """
     increment = next_increment(staged, raw, "ingested_at", {"min_downloads": min_downloads}, full_refresh)
     models = _typed_newest_models(increment.rows)
-    if increment.since:
+    if not increment.is_whole:
         stored, key = staged.read().drop(*AUDIT_COLUMNS), ["model_id"]
         models = revise(stored, models if is_small(stored) else spill(models), key, partial(upsert, key=key))
     kept = models.where(has_enough_downloads(min_downloads))
@@ -137,14 +141,22 @@ def stage_datasets(raw: DataFrame, run_time: datetime) -> DataFrame:
     return with_audit_columns(typed, "stg_datasets", run_time)
 
 
-def refresh_staged_datasets(staged: Table, raw: DataFrame, run_time: datetime, full_refresh: bool = False) -> None:
-    """Make a stored table equal to ``stage_datasets``, parsing only the rows loaded since its last refresh."""
+def refresh_staged_datasets(staged: Table, raw: Source, run_time: datetime, full_refresh: bool = False) -> None:
+    """Make a warehouse's table equal to ``stage_datasets`` by appending the new rows. No stored file is rewritten.
+
+    The audit columns change in all rows with every run, so they are not stored but added when the table is read. Only
+    if ``raw`` is no stored table and has got backdated rows, which it cannot tell from the others of their day, are
+    the rows of the other days copied.
+    """
     increment = next_increment(staged, raw, "ingested_at", {}, full_refresh)
-    datasets = stage_datasets(increment.rows, run_time)
-    if increment.since:
-        earlier = staged.read().where(F.col("ingested_at").isNotNull())
-        datasets = with_audit_columns(earlier, "stg_datasets", run_time).unionByName(datasets)
-    increment.target.overwrite(datasets)
+    target = increment.target.noting({AUDITED_AT: run_time.isoformat()})
+    datasets = stage_datasets(increment.added, run_time).drop(*AUDIT_COLUMNS)
+    if increment.is_whole:
+        target.overwrite(datasets)
+    elif increment.replaced_days:
+        target.overwrite(staged.read().where(~day_name("ingested_at").isin(*increment.replaced_days)).union(datasets))
+    else:
+        target.append(datasets)
 
 
 def newest_datasets(raw: DataFrame) -> DataFrame:

@@ -8,55 +8,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.classify import author_tier
+from lakestar.operators.documents import with_fields
 from lakestar.operators.joins import lookup
 from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
 from lakestar.plans.facts import DAILY_KEY, DAILY_VALUES, daily_rows
-from lakestar.sizing import is_small
+from lakestar.sizing import broadcast_if_small, is_small
+from lakestar.sources.scratch import spill
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob, StreamJob, fold_into, partitions_of
+from lakestar.streaming.changes import ChangeLog
+from lakestar.streaming.job import StatefulJob, StreamJob, fold_into, partitions_of
 
 
-class LatestModels(PerModelJob):
+class LatestModels(StatefulJob):
     """Keeps each model's newest record, so that staging need not read all history again."""
 
     values = (staging.AUTHOR, staging.TASK, staging.LIBRARY, staging.DOWNLOADS, staging.LIKES, staging.UPDATED)
 
-    def models(self) -> Table:
-        """One row per model: its newest raw row and the typed ``values``."""
-        return self.table("latest_models", self.bucket_column)
+    def models(self) -> ChangeLog:
+        """One row per model, with the typed ``values`` of its newest record. The record's text stays in the state."""
+        return self.change_log("latest_models", "model_id")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return staging.keyed(stream, [staging.MODEL_ID]).groupBy("model_id").agg(staging.newest_raw_row().alias("raw"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        newest = staging.newest_models(batch, self.values)
-        self.fold(self.models(), newest, lambda rows: first_per_key(rows, ["model_id"], staging.newest_first()))
+        self.models().add(self._typed(batch), batch_id)
 
     def result(self) -> DataFrame:
-        columns = ["model_id", *(field.column for field in self.values), "ingested_at", "source_file"]
-        return self.models().read().select(*columns, staging.has_enough_downloads().alias("is_staged"))
+        return self.models().read().withColumn("is_staged", staging.has_enough_downloads())
+
+    def _typed(self, batch: DataFrame) -> DataFrame:
+        records = with_fields(batch.select("model_id", "raw.*"), *self.values, spread=False)
+        return records.select("model_id", *(field.column for field in self.values), "ingested_at", "source_file")
 
 
 class AuthorTotals(LatestModels):
     """Keeps each author's totals and tier over the newest records of their models.
 
-    A replaced record must be taken back, and a maximum cannot be lowered by subtraction. The totals are
-    therefore summed afresh from three narrow columns of the newest records, which a replayed batch cannot skew.
+    A replaced record must be taken back, and a maximum cannot be lowered by subtraction. The totals of the authors
+    who gain or lose a record of the batch, and of no others, are therefore summed afresh.
     """
 
     values = (staging.AUTHOR, staging.DOWNLOADS, staging.LIKES)
 
+    def totals(self) -> ChangeLog:
+        """One row per author. An author who has lost all models has a ``total_models`` of 0."""
+        return self.change_log("author_totals", "author_name")
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        super().update(batch, batch_id)
-        contributing = self.models().read().where(staging.has_enough_downloads() & F.col("author").isNotNull())
-        totals = contributing.groupBy(F.col("author").alias("author_name")).agg(
-            F.count("*").alias("total_models"),
-            F.sum("downloads_count").alias("total_downloads"),
-            F.sum("likes_count").alias("total_likes"),
-            F.max("downloads_count").alias("max_model_downloads"),
+        changed, models = spill(self._typed(batch)), self.models()
+        records = changed
+        if models.table.exists():
+            withdrawn = models.read(changed).select("author")
+            authors = spill(withdrawn.union(changed.select("author")).distinct())
+            ever_theirs = models.table.read().join(broadcast_if_small(authors), "author", "left_semi")
+            unchanged = models.read(spill(ever_theirs.select("model_id").join(changed, "model_id", "left_anti")))
+            theirs = changed.unionByName(unchanged.join(authors, "author", "left_semi"))
+            records = theirs.unionByName(authors, allowMissingColumns=True)
+
+        counts = staging.has_enough_downloads()
+        downloads, likes = F.when(counts, F.col("downloads_count")), F.when(counts, F.col("likes_count"))
+        totals = records.groupBy(F.col("author").alias("author_name")).agg(
+            F.count(downloads).alias("total_models"),
+            F.sum(downloads).alias("total_downloads"),
+            F.sum(likes).alias("total_likes"),
+            F.max(downloads).alias("max_model_downloads"),
         )
-        self.table("author_totals").overwrite(totals.withColumn("author_tier", author_tier()))
+        # The totals go first: once the models are stored, a repeated batch no longer sees whom they were taken from.
+        self.totals().add(totals.dropna(subset="author_name").withColumn("author_tier", author_tier()), batch_id)
+        models.add(changed, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("author_totals").read()
+        return self.totals().read().where(F.col("total_models") > 0)
 
 
 class DailyFact(StreamJob):

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakestar.operators.merge import revise_partitions
-from lakestar.sizing import is_small
-from lakestar.sources.scratch import spill
 from lakestar.sources.tables import Table
+from lakestar.streaming.changes import ChangeLog
 
 Reduce = Callable[[DataFrame], DataFrame]
 
@@ -54,29 +53,14 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
 
-class PerModelJob(StreamJob):
-    """A job whose tables are partitioned into ``buckets`` by the hash of ``model_id``.
+class StatefulJob(StreamJob):
+    """A job whose streaming query aggregates by key in Spark's state store, and emits the keys that a batch touches."""
 
-    A batch rewrites the buckets that it touches, each with as many tasks as its size needs. The number is part
-    of the partition column's name, so a table cannot be continued with another one by mistake.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 4):
-        super().__init__(spark, root)
-        self.buckets = buckets
-        self.bucket_column = f"bucket_of_{buckets}"
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column."""
-        return rows.withColumn(self.bucket_column, F.pmod(F.hash("model_id"), F.lit(self.buckets)))
+    output_mode = "update"
 
-    def fold(self, table: Table, rows: DataFrame, reduce: Reduce) -> None:
-        """``fold_into`` the buckets that ``rows`` touch, or all if the table is too small for that to pay."""
-        rows, buckets = self.with_bucket(rows), list(range(self.buckets))
-        if table.exists() and not is_small(table.read()):
-            rows = spill(rows)
-            buckets = partitions_of(rows, self.bucket_column)
-        fold_into(table, buckets, rows, reduce)
+    def change_log(self, name: str, *key: str) -> ChangeLog:
+        """One of the job's own keyed tables."""
+        return ChangeLog(self.spark, f"{self.root}/{name}", key)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -88,9 +72,9 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.noting({"batch_id": batch_id}).append(rows)
 
 
-def partitions_of(rows: DataFrame, partition: str) -> list:
-    """The different days or buckets that ``rows`` fall into."""
-    return [value for (value,) in rows.select(partition).distinct().collect()]
+def partitions_of(rows: DataFrame, partition: str) -> list[str | None]:
+    """The different days that ``rows`` fall into, as text, since Python's dates end with the year 9999."""
+    return [value for (value,) in rows.select(F.col(partition).cast("string")).distinct().collect()]
 
 
 def fold_into(table: Table, partitions: list, rows: DataFrame, reduce: Reduce) -> None:

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.classify import POPULARITY_BOUNDS, domain_group
-from lakestar.functions.times import date_literal, day_of
+from lakestar.functions.times import day_of
 from lakestar.operators.documents import with_fields
-from lakestar.operators.merge import stored_in
 from lakestar.plans import staging
 from lakestar.session import run_together
 from lakestar.sources.scratch import checkpoint
 from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob, StreamJob, append_once, fold_into, partitions_of
+from lakestar.streaming.changes import ChangeLog
+from lakestar.streaming.job import StatefulJob, StreamJob, append_once, fold_into, partitions_of
 
 
 class DomainWindows(StreamJob):
@@ -65,7 +65,7 @@ class DomainWindows(StreamJob):
         totals = observations.read(days).groupBy(*day).agg(F.count("*").alias("observation_count"), peak)
         table = self.daily_totals()
         if table.exists():
-            totals = totals.unionByName(table.read().where(~F.col("fetch_date").isin(*map(date_literal, days))))
+            totals = totals.unionByName(table.read().where(~F.col("fetch_date").cast("string").isin(days)))
         table.overwrite(totals)
 
     def result(self) -> DataFrame:
@@ -77,18 +77,16 @@ class DomainWindows(StreamJob):
         return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 
-class TierMilestones(PerModelJob):
+class TierMilestones(StatefulJob):
     """Keeps one alert for each model and higher popularity tier that it has climbed into.
 
     Spark's state store holds one small row per model: when it was first seen, and when it first reached each
     tier. These are minima, so a late record corrects them by itself, and only the models of a batch are emitted.
     """
 
-    output_mode = "update"
-
-    def alerts(self) -> Table:
-        """One row per model and tier that it has climbed into."""
-        return self.table("tier_alerts", self.bucket_column)
+    def alerts(self) -> ChangeLog:
+        """For each model that has been in a higher tier, the list of the tiers that it has climbed into."""
+        return self.change_log("tier_alerts", "model_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = with_fields(stream, staging.MODEL_ID, staging.DOWNLOADS).dropna(subset=["model_id", "ingested_at"])
@@ -107,11 +105,9 @@ class TierMilestones(PerModelJob):
         return records.where(staging.has_enough_downloads()).groupBy("model_id").agg(tiers.alias("tiers"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(self.with_bucket(batch))
-        alerts, buckets = self.alerts(), partitions_of(changed, self.bucket_column)
-        raised = changed.select("*", F.inline("tiers")).where(F.col("reached_at") > F.col("first_seen")).drop("tiers")
-        others = stored_in(alerts, buckets, raised).join(changed.select("model_id"), "model_id", "left_anti")
-        alerts.replace_partitions(others.unionByName(raised), buckets)
+        ever_high = batch.where(F.exists("tiers", lambda tier: tier["reached_at"].isNotNull()))
+        raised = F.filter("tiers", lambda tier: tier["reached_at"] > tier["first_seen"])
+        self.alerts().add(ever_high.select("model_id", raised.alias("alerts")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts().read().drop(self.bucket_column)
+        return self.alerts().read().select("model_id", F.inline("alerts"))

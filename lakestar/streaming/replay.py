@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import time_literal
-from lakestar.sources.files import Folder
+from lakestar.sources.files import BATCH_BYTES, Folder, file_stream
 from lakestar.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -18,7 +18,9 @@ def delivery_number(rows: DataFrame, time_column: str, count: int = DELIVERIES)
     return F.coalesce(*(F.when(time < time_literal(end), number) for number, end in enumerate(ends)), F.lit(count - 1))
 
 
-def replay(job: StreamJob, rows: DataFrame, time_column: str, count: int = DELIVERIES) -> DataFrame:
+def replay(
+    job: StreamJob, rows: DataFrame, time_column: str, count: int = DELIVERIES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Deliver all ``rows`` to the job's inbox in ``count`` parts, oldest first, and return its result.
 
     The job is stopped after each part and restarted from its saved progress for the next.
@@ -29,7 +31,7 @@ def replay(job: StreamJob, rows: DataFrame, time_column: str, count: int = DELIV
     if rows.isEmpty():
         # A job creates its tables with its first batch, so it gets one even if there are no rows.
         rows.write.parquet(f"{root.path}/waiting/delivery=0")
-    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    reader = file_stream(job.spark, rows.schema, batch_bytes)
     for number in range(count):
         if root.exists(f"waiting/delivery={number}"):
             root.move(f"waiting/delivery={number}", f"inbox/{number}")

@@ -3,43 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.operators.documents import with_fields
 from lakestar.operators.ordered import with_successor
-from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
-from lakestar.sources.tables import Table
-from lakestar.streaming.job import PerModelJob
+from lakestar.streaming.changes import ChangeLog
+from lakestar.streaming.job import StatefulJob
 
 _VALUES = (staging.TASK, staging.LIBRARY, staging.DOWNLOADS)
 
 
-def _first_sightings(records: DataFrame) -> DataFrame:
-    oldest_first = [F.asc_nulls_last("ingested_at"), F.asc("source_file"), F.asc("raw_data")]
-    return first_per_key(records, ["model_id", "updated_at"], oldest_first)
-
-
-def _chained(records: DataFrame) -> DataFrame:
-    return with_successor(_first_sightings(records), ["model_id"], "updated_at", "valid_to")
-
-
-class ModelVersions(PerModelJob):
+class ModelVersions(StatefulJob):
     """Keeps one version per model and last-modified time, with the values that it was first seen with.
 
-    Each version lasts until the next, so a late record with an unseen time splits the interval it falls into.
+    Each version lasts until the next. Its end is worked out on reading, so a late record with an unseen time splits
+    the interval it falls into without any stored row being rewritten.
     """
 
-    def history(self) -> Table:
+    def history(self) -> ChangeLog:
         """One row per model and last-modified time."""
-        return self.table("model_versions", self.bucket_column)
+        return self.change_log("model_versions", "model_id", "valid_from")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        records = staging.keyed(stream, [staging.MODEL_ID, staging.UPDATED])
+        versions = records.groupBy("model_id", F.col("updated_at").alias("valid_from"))
+        return versions.agg(staging.oldest_raw_row().alias("raw"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        records = staging.keyed(batch, [staging.MODEL_ID, staging.UPDATED], _VALUES)
-        self.fold(self.history(), _first_sightings(records), _chained)
+        records = with_fields(batch.select("model_id", "valid_from", "raw.*"), *_VALUES, spread=False)
+        columns = ["model_id", "valid_from", *(field.column for field in _VALUES), "ingested_at"]
+        self.history().add(records.select(columns), batch_id)
 
     def result(self) -> DataFrame:
-        versions = self.history().read()
-        return versions.select(
+        return with_successor(self.history().read(), ["model_id"], "valid_from", "valid_to").select(
             "model_id",
-            F.col("updated_at").alias("valid_from"),
+            "valid_from",
             "valid_to",
             F.col("valid_to").isNull().alias("is_current"),
             *(field.column for field in _VALUES),

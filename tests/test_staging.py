@@ -4,7 +4,7 @@ import pytest
 
 from lakestar.operators.increments import next_increment
 from lakestar.plans import facts, staging
-from tests.support import bag, jan, mapping, raw_table, record, values
+from tests.support import bag, jan, mapping, parquet_files, raw_table, record, rows_in, values
 
 RUN = jan(20)
 FIRST_LOAD = [record("stays", jan(1)), record("falls", jan(2), 500), record("undated", None, 50)]
@@ -38,18 +38,59 @@ def test_datasets_keep_repeats_and_low_counts(spark):
     assert values(staging.stage_datasets(raw, RUN), "dataset_id", "downloads_count") == bag(("a", -3), ("a", -3))
 
 
+@pytest.fixture(params=["stored table", "plain rows"])
+def load(request, spark, warehouse):
+    """Appends records to raw, and returns it in one of the two forms that a job may be given."""
+
+    def append(*records):
+        table = warehouse.table("raw_models").append(raw_table(spark, *records))
+        return table if request.param == "stored table" else table.read()
+
+    return append
+
+
 @pytest.mark.parametrize("later", LATER_LOADS)
-def test_refreshed_tables_equal_a_build_from_all_rows(spark, warehouse, later):
-    for records, run_time in ((FIRST_LOAD, jan(10)), (FIRST_LOAD + LATER_LOADS[later], RUN)):
-        raw = raw_table(spark, *records)
-        staging.refresh_staged_models(warehouse.table("stg_models"), raw, run_time)
-        staging.refresh_staged_datasets(warehouse.table("stg_datasets"), raw, run_time)
-        facts.refresh_daily_activity(warehouse.table("fact_model_daily"), raw)
+def test_refreshed_tables_equal_a_build_from_all_rows(warehouse, load, later):
+    for records, run_time in ((FIRST_LOAD, jan(10)), (LATER_LOADS[later], RUN)):
+        source = load(*records)
+        staging.refresh_staged_models(warehouse.table("stg_models"), source, run_time)
+        staging.refresh_staged_datasets(warehouse.table("stg_datasets"), source, run_time)
+        facts.refresh_daily_activity(warehouse.table("fact_model_daily"), source)
+    raw = warehouse["raw_models"]
     assert values(warehouse["stg_models"]) == values(staging.stage_models(raw, RUN))
     assert values(warehouse["stg_datasets"]) == values(staging.stage_datasets(raw, RUN))
     assert values(warehouse["fact_model_daily"]) == values(facts.daily_activity(raw))
 
 
+def test_a_new_dataset_row_rewrites_no_old_file(warehouse, load):
+    staged = warehouse.table("stg_datasets")
+    staging.refresh_staged_datasets(staged, load(*FIRST_LOAD), jan(10))
+    before = parquet_files(staged.path)
+    staging.refresh_staged_datasets(staged, load(record("new", jan(2, 5))), RUN)
+    assert rows_in(parquet_files(staged.path) - before) == 1
+    assert values(warehouse["stg_datasets"], "loaded_at") == {(RUN,): 4}
+
+
+def test_a_backdated_row_rebuilds_only_its_day(warehouse, load):
+    fact = warehouse.table("fact_model_daily")
+    facts.refresh_daily_activity(fact, load(*(record("a", jan(day, 1)) for day in (1, 2, 3))))
+    before = fact.partition_writes()
+    facts.refresh_daily_activity(fact, load(record("b", jan(2, 9))))
+    assert [day for day, writes in fact.partition_writes().items() if writes != before[day]] == ["2025-01-02"]
+    assert fact.read().count() == 4
+
+
+def test_writes_that_were_taken_in_are_not_opened_again_unless_raw_is_compacted(spark, warehouse):
+    raw, staged = warehouse.table("raw_models"), warehouse.table("stg_models")
+    staging.refresh_staged_models(staged, raw.append(raw_table(spark, record("a", jan(1)))), RUN)
+    old_files = set(raw.read().inputFiles())
+    raw.append(raw_table(spark, record("b", jan(2))))
+    increment = next_increment(staged, raw, "ingested_at", {"min_downloads": 100})
+    for rows in (increment.rows, increment.day_rows, increment.added):
+        assert rows.count() == 1 and old_files.isdisjoint(rows.inputFiles())
+    assert next_increment(staged, raw.compact(), "ingested_at", {"min_downloads": 100}).is_whole
+
+
 def test_increment_skips_known_rows_unless_the_settings_change(spark, warehouse):
     table, raw = warehouse.table("stg_models"), raw_table(spark, *FIRST_LOAD, record("new", jan(3)))
     staging.refresh_staged_models(table, raw_table(spark, *FIRST_LOAD), RUN)
@@ -92,3 +133,12 @@ def test_late_file_within_the_lookback_is_loaded_once(spark, warehouse):
         facts.load_fetches(fact, raw_table(spark, *first, *late), RUN)
         stored = values(fact.read(), "model_id", "downloads_count", "first_loaded_at")
         assert stored == bag(("a", 500, jan(10)), ("late", 500, RUN))
+
+
+def test_fetch_times_beyond_the_calendar_of_python_fail_no_load(spark, warehouse):
+    stamps = {"year 0": "0001-01-01T00:30:00+01:00", "usual": "2025-01-01", "year 10000": "9999-12-31T23:30:00-01:00"}
+    stamps |= {"within the lookback": "9999-12-30", "behind the watermark": "2025-01-02"}
+    fact, raw = warehouse.table("fact_model_fetches"), warehouse.table("raw_models")
+    for day, (model, stamp) in enumerate(stamps.items(), 1):
+        facts.load_fetches(fact, raw.append(raw_table(spark, record(model, jan(day), _ingested_at=stamp))), RUN)
+    assert values(fact.read(), "model_id") == bag(*zip(list(stamps)[:-1]))

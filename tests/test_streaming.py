@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakestar import sizing
 from lakestar.queries.statements import statement
-from lakestar.sources.inputs import LANDING_LINES_SCHEMA, Inputs
+from lakestar.sources.files import file_stream
+from lakestar.sources.inputs import LANDING_LINES_SCHEMA, RAW_SCHEMA, Inputs
+from lakestar.streaming import changes
 from lakestar.streaming.current import AuthorTotals, DailyFact, LatestModels
 from lakestar.streaming.loading import LineLoader
 from lakestar.streaming.monitors import DomainWindows, TierMilestones
@@ -15,8 +16,10 @@ from tests.support import (
     bag,
     frame_of,
     jan,
+    parquet_files,
     raw_table,
     record,
+    rows_in,
     run_in_duckdb,
     stopping_before,
     values,
@@ -63,14 +66,46 @@ def test_shuffled_arrival_with_a_crash_gives_the_batch_result(spark, awkward_dir
     assert_same_rows(result.select(columns).collect(), expected)
 
 
-def test_small_batch_rewrites_only_its_bucket_of_a_large_table(spark, tmp_path, monkeypatch):
-    job = LatestModels(spark, tmp_path, buckets=6)
-    deliver(job, raw_table(spark, *(record(f"m{number}", jan(1)) for number in range(12_000))))
-    before = job.models().partition_writes()
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
-    latest = deliver(job, raw_table(spark, record("m7", jan(2), 700)))
-    assert values(latest, "downloads_count") == {(100,): 11_999, (700,): 1}
-    assert sum(writes != before[bucket] for bucket, writes in job.models().partition_writes().items()) == 1
+@pytest.mark.parametrize("kind", [LatestModels, AuthorTotals, ModelVersions, TierMilestones])
+def test_a_small_batch_writes_few_rows_however_large_the_table(spark, tmp_path, kind):
+    def load(models, day, downloads):
+        fields = f"'modelId', string(id), 'author', string(id div 3), 'downloads', {downloads}, 'lastModified', day"
+        dated = spark.range(models).withColumn("day", F.lit(f"2025-01-0{day}"))
+        raw = dated.selectExpr(f"to_json(named_struct({fields}))", "to_timestamp_ntz(day)", "'a.json'")
+        return raw.toDF("raw_data", "ingested_at", "source_file")
+
+    job = kind(spark, tmp_path)
+    deliver(job, load(150_000, 1, 20_000))
+    before = parquet_files(tmp_path)
+    deliver(job, load(20, 2, 200_000))
+    assert 20 <= rows_in(parquet_files(tmp_path) - before - parquet_files(tmp_path / "inbox")) <= 40
+
+
+def test_a_backlog_is_cut_into_batches_whose_writes_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "WRITES_PER_MERGE", 2)
+    for day in (3, 1, 5, 2, 4):
+        rows = raw_table(spark, record("a", jan(day), 100 * day), record(f"m{day}", jan(day)))
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    job = LatestModels(spark, tmp_path)
+    job.catch_up(file_stream(spark, RAW_SCHEMA, batch_bytes=1).parquet(f"{tmp_path}/inbox"))
+    assert values(job.result(), "downloads_count") == {(500,): 1, (100,): 5}
+    assert {level: len(writes) for level, writes in job.models().table.partition_writes().items()} == {"0": 1, "2": 1}
+
+
+def test_a_stop_between_totals_and_models_still_takes_a_record_back(spark, tmp_path):
+    job = AuthorTotals(spark, tmp_path)
+    deliver(job, raw_table(spark, record("a", jan(1), author="x")))
+    with stopping_before("latest_models"):
+        deliver(job, raw_table(spark, record("a", jan(2), author="y")))
+    totals = deliver(job, raw_table(spark, record("b", jan(1), author="y")))
+    assert values(totals, "author_name", "total_models") == bag(("y", 2))
+
+
+def test_a_fetch_after_the_year_9999_is_counted(spark, tmp_path):
+    job = DomainWindows(spark, tmp_path)
+    for model in "ab":
+        windows = deliver(job, raw_table(spark, record(model, jan(1), _ingested_at="9999-12-31T23:30:00-01:00")))
+    assert values(windows, F.year("window_start"), "observation_count") == {(9999, 2): 6, (10_000, 2): 1}
 
 
 def test_restart_without_input_and_redelivery_add_no_line(spark, tmp_path):

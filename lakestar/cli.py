@@ -17,6 +17,7 @@ from lakestar.plans.reports.dashboard import REPORTS
 from lakestar.plans.staging import MIN_DOWNLOADS
 from lakestar.queries.index import QUERIES
 from lakestar.session import build_session, local_session
+from lakestar.sources.files import BATCH_BYTES
 from lakestar.sources.inputs import FEEDS
 
 
@@ -39,13 +40,23 @@ def _run_time(parser: ArgumentParser) -> None:
 
 def _rules(parser: ArgumentParser) -> None:
     parser.add_argument("--task-categories", metavar="CSV", help="task lookup (the stored one)")
-    parser.add_argument("--major-labs", metavar="CSV", help="accounts that count as major labs (the built-in ten)")
+    parser.add_argument("--major-labs", metavar="CSV", help="accounts that count as major labs (the stored ones)")
     parser.add_argument("--min-downloads", type=int, default=MIN_DOWNLOADS, help="threshold of staging (%(default)s)")
     parser.add_argument("--keep-departed", action="store_true", help="leave what drops out of staging in dimensions")
+    _dimensions(parser)
+
+
+def _dimensions(parser: ArgumentParser) -> None:
+    parser.add_argument("--all-dimensions", action="store_true", help="also test the fact's author, task and date keys")
+
+
+def _days(parser: ArgumentParser) -> None:
+    parser.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these days")
 
 
 def _trigger(parser: ArgumentParser) -> None:
     parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes' (catch up and stop)")
+    parser.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch (%(default)s)")
 
 
 def _result(parser: ArgumentParser) -> None:
@@ -79,7 +90,7 @@ def build_parser() -> ArgumentParser:
     command("day", commands.day, _inputs, _landing, _warehouse, _run_time, _rules)
     command("adopt", commands.adopt, _inputs, _warehouse)
     command("ingest", commands.ingest, _inputs, _landing, _run_time, _selection)
-    command("load", commands.load, _landing, _warehouse, _run_time, _result)
+    command("load", commands.load, _landing, _warehouse, _run_time, _days, _result)
     command("watch", commands.watch, _landing, _warehouse, _trigger)
 
     build = command("build", commands.build_warehouse, _warehouse, _run_time, _rules)
@@ -89,13 +100,12 @@ def build_parser() -> ArgumentParser:
     publish = command("publish", commands.publish, _warehouse, _run_time, _rules)
     publish.add_argument("--live", required=True, help="root of the warehouse that dashboards read")
 
-    daily_fact = command("daily-fact", commands.daily_fact, _warehouse)
-    daily_fact.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    command("daily-fact", commands.daily_fact, _warehouse, _days)
 
     replay = command("replay-history", commands.replay_history, _warehouse)
     replay.add_argument("--tracked", nargs="+", default=["downloads_count"], help="columns whose changes open versions")
 
-    test = command("test", commands.run_tests, _warehouse, _run_time, _result)
+    test = command("test", commands.run_tests, _warehouse, _run_time, _dimensions, _result)
     test.add_argument("--layers", nargs="+", choices=("staging", "marts"), default=[])
     test.add_argument("--tables", nargs="+", default=[])
     test.add_argument("--kinds", nargs="+", default=[], help="such as not_null, unique or relationships")

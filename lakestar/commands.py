@@ -10,6 +10,7 @@ from lakestar.operators.joins import union_all
 from lakestar.plans import build, facts, history, ingestion
 from lakestar.plans.reports.dashboard import REPORTS
 from lakestar.queries.index import QUERIES
+from lakestar.sources.files import file_stream
 from lakestar.sources.inputs import FEEDS, RAW_SCHEMA, SCHEMAS, TASK_CATEGORIES_SCHEMA, Inputs
 from lakestar.sources.landing import LandingZone
 from lakestar.sources.scratch import checkpoint
@@ -50,28 +51,29 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def load(spark: SparkSession, options: Namespace) -> None:
     """Append newly landed files to the raw tables, and quarantine their bad lines."""
     zone, warehouse = LandingZone(spark, options.landing), Warehouse(spark, options.warehouse)
-    files = (ingestion.load_new_files(zone, warehouse, feed, options.at) for feed in FEEDS)
+    files = (ingestion.load_new_files(zone, warehouse, feed, options.at, options.days) for feed in FEEDS)
     _deliver(union_all(files).where("NOT skipped").drop("skipped"), options)
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Load landed files as a stream. Use either this or the load command on a warehouse, not both."""
     loader = FileLoader(Warehouse(spark, options.warehouse))
-    _run_stream(loader, LandingZone(spark, options.landing).stream_lines(), options)
+    _run_stream(loader, LandingZone(spark, options.landing).stream_lines(options.batch_bytes), options)
 
 
 def build_warehouse(spark: SparkSession, options: Namespace) -> str | None:
     """Build staging, history, dimensions and fact from the raw tables, and test them."""
     warehouse = Warehouse(spark, options.warehouse)
-    raw, rules = warehouse.raw_feeds(), _rules(warehouse, options)
+    raw, rules = warehouse.raw_tables(), _rules(warehouse, options)
     build.build_tables(warehouse, raw, rules, options.at, options.full_refresh, options.only or build.BUILD_STEPS)
-    return None if options.only else build.check_warehouse(warehouse, options.at).status
+    return None if options.only else build.check_warehouse(warehouse, options.at, options.all_dimensions).status
 
 
 def publish(spark: SparkSession, options: Namespace) -> str:
     """Build and test the star schema, and release it to a live warehouse unless a test ends in an error."""
     sandbox, live = Warehouse(spark, options.warehouse), LiveWarehouse(spark, options.live)
-    return build.build_and_publish(sandbox, live, sandbox["raw_models"], _rules(sandbox, options), options.at).status
+    raw, rules = sandbox.table("raw_models"), _rules(sandbox, options)
+    return build.build_and_publish(sandbox, live, raw, rules, options.at).status
 
 
 def day(spark: SparkSession, options: Namespace) -> str:
@@ -86,9 +88,9 @@ def day(spark: SparkSession, options: Namespace) -> str:
 def daily_fact(spark: SparkSession, options: Namespace) -> None:
     """Bring the fact with one row per model and day up to date, or rebuild a range of its days."""
     warehouse = Warehouse(spark, options.warehouse)
-    fact, raw = warehouse.table("fact_model_daily"), warehouse["raw_models"]
+    fact, raw = warehouse.table("fact_model_daily"), warehouse.table("raw_models")
     if options.days:
-        facts.backfill_daily_activity(fact, raw, tuple(options.days))
+        facts.backfill_daily_activity(fact, raw.read(), tuple(options.days))
     else:
         facts.refresh_daily_activity(fact, raw)
 
@@ -105,7 +107,7 @@ def run_tests(spark: SparkSession, options: Namespace) -> str:
     """Run the data tests, or those of some layers, tables or kinds."""
     warehouse = open_warehouse(spark, options.warehouse)
     tables = [*options.tables, *(name for layer in options.layers for name in LAYERS[layer])]
-    chosen = checks.select_checks(build.warehouse_checks(options.at), tables, options.kinds)
+    chosen = checks.select_checks(build.warehouse_checks(options.at, options.all_dimensions), tables, options.kinds)
     outcome = checks.report(checkpoint(checks.run_checks(spark, chosen, warehouse)))
     _deliver(checks.all_violations(chosen, warehouse) if options.violations else outcome.results, options)
     return outcome.status
@@ -124,7 +126,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     warehouse, kind = Warehouse(spark, options.warehouse), STREAM_JOBS[options.job]
     lookups = [_stored_task_categories(warehouse)] if kind is DailyFact else []
     job = kind(spark, f"{warehouse.root}/streams/{options.job}", *lookups)
-    _run_stream(job, spark.readStream.schema(RAW_SCHEMA).parquet(options.source), options)
+    _run_stream(job, file_stream(spark, RAW_SCHEMA, options.batch_bytes).parquet(options.source), options)
     _deliver(job.result(), options)
 
 

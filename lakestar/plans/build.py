@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.times import naive_utc
 from lakestar.operators.checks import ERROR, Check, Outcome, freshness, report, run_checks
+from lakestar.operators.increments import Source
 from lakestar.operators.joins import lookup, union_all
 from lakestar.operators.labels import with_labels
 from lakestar.operators.merge import keep_departed
@@ -40,16 +41,20 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Rules:
-    """What a build needs besides the raw tables. Without ``major_labs`` the default labs apply.
+    """What a build needs besides the raw tables.
+
+    ``major_labs`` are stored with the warehouse. Without them the stored ones apply, or else the default labs.
 
     The fact keeps the rows of a model that leaves staging. They fail the integrity tests from then on, unless
-    ``keeps_departed`` leaves such models, and their authors and tasks, in the dimensions.
+    ``keeps_departed`` leaves such models, and their authors and tasks, in the dimensions. Those tests cover the model
+    keys, and with ``tests_all_dimensions`` the keys of authors, tasks and dates as well.
     """
 
     task_categories: DataFrame
     major_labs: DataFrame | None = None
     min_downloads: int = MIN_DOWNLOADS
     keeps_departed: bool = False
+    tests_all_dimensions: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,12 +67,15 @@ class DayTimes:
 
 
 def build_models(
-    warehouse: Warehouse, raw_models: DataFrame, rules: Rules, run_time: datetime, full_refresh: bool = False
+    warehouse: Warehouse, raw_models: Source, rules: Rules, run_time: datetime, full_refresh: bool = False
 ) -> DataFrame:
     """Store the staged and the tagged models, and return the latter. Every later step reads these, not the JSON."""
     staging_table = warehouse.table("stg_models")
     staged = refresh_staged_models(staging_table, raw_models, run_time, rules.min_downloads, full_refresh)
-    return warehouse.store("int_models_tagged", tag_models(staged, naive_utc(run_time).date(), rules.major_labs))
+    if rules.major_labs is not None:
+        warehouse.table("major_labs").overwrite(rules.major_labs)
+    major_labs = warehouse["major_labs"] if "major_labs" in warehouse else None
+    return warehouse.store("int_models_tagged", tag_models(staged, naive_utc(run_time).date(), major_labs))
 
 
 def build_dimensions(warehouse: Warehouse, tagged: DataFrame, rules: Rules, run_time: datetime) -> None:
@@ -93,22 +101,23 @@ def build_fact(warehouse: Warehouse, tagged: DataFrame, run_time: datetime, full
     load_activity(warehouse.table(FACT), lambda _: tagged, run_time, full_refresh)
 
 
-def warehouse_checks(run_time: datetime) -> list[Check]:
+def warehouse_checks(run_time: datetime, all_dimensions: bool = False) -> list[Check]:
     """The tests of staging and of the star schema that follow a build."""
-    return [*STAGING_CHECKS, *star_schema_checks(naive_utc(run_time).date())]
+    return [*STAGING_CHECKS, *star_schema_checks(naive_utc(run_time).date(), all_dimensions)]
 
 
-def check_warehouse(warehouse: Warehouse, run_time: datetime) -> Outcome:
+def check_warehouse(warehouse: Warehouse, run_time: datetime, all_dimensions: bool = False) -> Outcome:
     """Test the stored tables. The results are kept in ``check_results``, under the run time as ``run_id``."""
     run_id = int(f"{naive_utc(run_time):%Y%m%d%H%M%S}")
-    results = run_checks(warehouse.spark, warehouse_checks(run_time), warehouse).withColumn("run_id", F.lit(run_id))
+    checks = warehouse_checks(run_time, all_dimensions)
+    results = run_checks(warehouse.spark, checks, warehouse).withColumn("run_id", F.lit(run_id))
     stored = warehouse.table("check_results").replace_partitions(results, [run_id], clustered=True)
     return report(stored.read([run_id]))
 
 
 def build_tables(
     warehouse: Warehouse,
-    raw: Mapping[str, DataFrame],
+    raw: Mapping[str, Source],
     rules: Rules,
     run_time: datetime,
     full_refresh: bool = False,
@@ -138,21 +147,22 @@ def build_tables(
 
 
 def build_warehouse(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], rules: Rules, run_time: datetime, full_refresh: bool = False
+    warehouse: Warehouse, raw: Mapping[str, Source], rules: Rules, run_time: datetime, full_refresh: bool = False
 ) -> Outcome:
     """Build all tables from the raw table of each feed, and test them. Failed tests undo nothing."""
     build_tables(warehouse, raw, rules, run_time, full_refresh)
-    return check_warehouse(warehouse, run_time)
+    return check_warehouse(warehouse, run_time, rules.tests_all_dimensions)
 
 
 def build_and_publish(
-    sandbox: Warehouse, live: LiveWarehouse, raw_models: DataFrame, rules: Rules, run_time: datetime
+    sandbox: Warehouse, live: LiveWarehouse, raw_models: Source, rules: Rules, run_time: datetime
 ) -> Outcome:
     """Build and test the star schema in ``sandbox``, and release it to ``live`` unless the outcome is an error."""
+    sandbox.table("task_categories").overwrite(rules.task_categories)
     tagged = build_models(sandbox, raw_models, rules, run_time)
     build_dimensions(sandbox, tagged, rules, run_time)
     build_fact(sandbox, tagged, run_time)
-    outcome = check_warehouse(sandbox, run_time)
+    outcome = check_warehouse(sandbox, run_time, rules.tests_all_dimensions)
     if outcome.status == ERROR:
         _log.warning("tests have failed, so %s stays at release %d", live.root, live.release)
     else:
@@ -171,8 +181,8 @@ def run_day(
         ingest(zone, catalogs[feed], feed, times.fetch)
     run_together(warehouse.spark, *(partial(load_new_files, zone, warehouse, feed, times.load) for feed in FEEDS))
 
-    raw = warehouse.raw_feeds()
-    ages = freshness({f"raw_{feed}": rows for feed, rows in raw.items()}, times.build)
+    raw = warehouse.raw_tables()
+    ages = freshness({f"raw_{feed}": table.read() for feed, table in raw.items()}, times.build)
     return report(warehouse.store("source_freshness", ages)), build_warehouse(warehouse, raw, rules, times.build)
 
 

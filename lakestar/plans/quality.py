@@ -72,8 +72,11 @@ DIMENSION_CHECKS = {
 }
 
 
-def star_schema_checks(run_date: date) -> list[Check]:
-    """Keys, referential integrity, ranges and recency, for a build on ``run_date``."""
+def star_schema_checks(run_date: date, all_dimensions: bool = False) -> list[Check]:
+    """Keys, referential integrity, ranges and recency, for a build on ``run_date``.
+
+    Integrity is tested against the model dimension, or against ``all_dimensions``.
+    """
     keys = (
         (FACT, "activity_id"),
         ("dim_models", "model_key"),
@@ -89,7 +92,7 @@ def star_schema_checks(run_date: date) -> list[Check]:
             FACT, "downloads_count", least=0, name="no_negative_downloads", reason="Negative downloads detected"
         ),
         Relationship(FACT, "model_key", parent="dim_models", parent_column="model_key", spread_by="activity_id"),
-        DIMENSION_CHECKS["model"],
+        *(check for dimension, check in DIMENSION_CHECKS.items() if all_dimensions or dimension == "model"),
         Recency(FACT, "activity_date", on_day=run_date, max_age_days=MAX_FACT_AGE_DAYS),
     ]
 

@@ -16,7 +16,7 @@ from lakestar.operators.checks import (
 )
 from lakestar.operators.compare import compare_by_key, compare_rows
 from lakestar.plans import audits, quality
-from lakestar.plans.build import STAR_SCHEMA, warehouse_checks
+from lakestar.plans.build import warehouse_checks
 from lakestar.plans.dimensions import model_dimension
 from lakestar.plans.facts import activity_rows
 from lakestar.plans.staging import loaded_before, stage_datasets, stage_models
@@ -69,9 +69,10 @@ def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The side table keeps each row whole. The result shows the test, the offending value and the model concerned.
     """
-    star = scenario.star_schema(Inputs(spark, data_dir))
-    tables = {name: star[name] for name in STAR_SCHEMA} | {"stg_models": star["int_models_tagged"]}
-    stored = star.store("check_violations", all_violations(warehouse_checks(RUN_TIME), tables))
+    inputs = Inputs(spark, data_dir)
+    star = scenario.star_schema(inputs, inputs["major_labs"])
+    star.store("stg_models", staged_models(inputs))
+    stored = star.store("check_violations", all_violations(warehouse_checks(RUN_TIME), star))
     return stored.withColumn("model_id", F.get_json_object("row", "$.model_id")).drop("row")
 
 

@@ -125,3 +125,19 @@ def test_readers_see_only_whole_releases_that_passed(spark, warehouse, rules, tm
     assert last_release == contents(warehouse, build.STAR_SCHEMA)
     assert publish([*DAY_TWO, record("e", jan(3)), record("b", jan(4), 50)], jan(5)) == ERROR
     assert released() == last_release
+
+
+def test_an_orphaned_author_key_can_block_a_release(spark, after_day_one, rules, tmp_path):
+    sandbox, live = copy_of(after_day_one, tmp_path), LiveWarehouse(spark, tmp_path / "live")
+    raw = raw_table(spark, *DAY_ONE, record("b", jan(2), 500, author="renamed"))
+    strict = build.build_and_publish(sandbox, live, raw, replace(rules, tests_all_dimensions=True), jan(3))
+    assert values(strict.results.where(f"status = '{ERROR}'"), "check_name") == bag(("has_author_dimension",))
+    assert live.release == 0
+    assert build.build_and_publish(sandbox, live, raw, rules, jan(3)).status == PASS
+
+
+def test_a_later_build_keeps_the_stored_major_labs(spark, warehouse, rules):
+    with_labs = replace(rules, major_labs=frame_of(spark, [("x",)], "author string"))
+    for given in (with_labs, rules):
+        tagged = build.build_models(warehouse, raw_table(spark, *DAY_ONE), given, jan(2))
+        assert values(tagged, "author", "author_type") == bag(("x", "Major Lab"), ("y", "Community"))

@@ -28,14 +28,18 @@ _log = logging.getLogger(__name__)
 class Evidence:
     """The rows of ``table`` that a check counts: ``suspects``, or ``witnesses`` that can clear them.
 
-    Rows are counted by their value of the column ``by``, or all together without one.
+    They are either all rows that meet ``condition`` together, or the rows with each non-null value of column ``by``.
     """
 
     table: str
-    condition: Column
+    condition: Column | None = None
     by: str | None = None
     is_witness: bool = False
 
+    def counted_column(self) -> tuple[str, str] | None:
+        """Checks that count the values of the same column share that count."""
+        return (self.table, self.by) if self.by else None
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -51,7 +55,7 @@ class Check(ABC):
     severity: str = ERROR
     reason: str | None = None
 
-    failures: ClassVar[str] = "suspects"
+    failures: ClassVar[str] = "{suspects}"
 
     def labels(self) -> tuple[str, str, str, str]:
         """How results name the check: its table, kind, column and severity."""
@@ -140,14 +144,14 @@ class Unique(Check):
 
     name: str = "unique"
 
-    failures = "IF(suspects > 1, 1, 0)"
+    failures = "IF({suspects} > 1, 1, 0)"
 
     def find(self, tables: Tables) -> DataFrame:
         values = tables[self.table].where(F.col(self.column).isNotNull()).groupBy(self.column)
         return values.agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
     def evidence(self) -> list[Evidence]:
-        return [Evidence(self.table, F.isnotnull(self.column), by=self.column)]
+        return [Evidence(self.table, by=self.column)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -162,7 +166,7 @@ class Relationship(Check):
     parent_column: str
     spread_by: str = "*"
 
-    failures = "IF(witnesses = 0, suspects, 0)"
+    failures = "IF({witnesses} = 0, {suspects}, 0)"
 
     def needs(self) -> list[tuple[str, str]]:
         return [(self.table, self.column), (self.parent, self.parent_column)]
@@ -173,10 +177,7 @@ class Relationship(Check):
         return lookup(children, parents, self.column, self.spread_by, "left_anti").select(*children.columns)
 
     def evidence(self) -> list[Evidence]:
-        return [
-            Evidence(self.table, F.isnotnull(self.column), by=self.column),
-            Evidence(self.parent, F.isnotnull(self.parent_column), by=self.parent_column, is_witness=True),
-        ]
+        return [Evidence(self.table, by=self.column), Evidence(self.parent, by=self.parent_column, is_witness=True)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -187,7 +188,7 @@ class Recency(Check):
     on_day: date
     max_age_days: int
 
-    failures = "IF(witnesses = 0, 1, 0)"
+    failures = "IF({witnesses} = 0, 1, 0)"
 
     def find(self, tables: Tables) -> DataFrame:
         newest = tables[self.table].agg(F.max(self.column).alias(self.column))
@@ -208,23 +209,31 @@ def select_checks(checks: Iterable[Check], tables: Collection[str] = (), names:
 def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check: ``table_name``, ``check_name``, ``column_name``, ``severity``, ``failures``, ``status``.
 
-    However many checks there are, each table is scanned once and all evidence shares one shuffle, which tasks
-    count down beforehand. No check stops another: one whose table or column is missing gets null failures and
-    the status ``error``.
+    However many checks there are, each table is scanned once and each key column is shuffled once, after tasks have
+    counted it down. No check stops another: one whose table or column is missing gets null failures and the status
+    ``error``.
     """
     if not checks:
         raise ValueError("there are no checks to run")
     found = _readable(tables, {table for check in checks for table, _ in check.needs()})
     runnable = {number: check for number, check in enumerate(checks) if _can_run(check, found)}
 
-    # A row that is neither suspect nor witness gives a result to the checks that find no evidence.
-    blanks = spark.range(len(checks), numPartitions=1).selectExpr(
-        "int(id) AS number", "string(NULL) AS value", "boolean(NULL) AS is_witness"
-    )
-    groups = union_all([blanks, *_evidence(runnable, found)]).groupBy("number", "value")
-    counted = groups.agg(F.expr("count_if(NOT is_witness) AS suspects"), F.expr("count_if(is_witness) AS witnesses"))
-    cases = " ".join(f"WHEN {n} THEN {check.failures if n in runnable else 'NULL'}" for n, check in enumerate(checks))
-    totals = counted.groupBy("number").agg(F.expr(f"sum(bigint(CASE number {cases} END)) AS failures"))
+    columns = dict.fromkeys([None, *(part.counted_column() for check in checks for part in check.evidence())])
+    tallies = {column: index for index, column in enumerate(columns)}
+
+    # A row that is in no tally gives a result to the checks that find no evidence.
+    blanks = spark.range(len(checks), numPartitions=1).selectExpr("int(id)", "string(NULL)", "int(NULL)")
+    rows = union_all([blanks.toDF("number", "value", "tally"), *_evidence(runnable, found, tallies)])
+    counted = rows.groupBy("number", "value").agg(*(F.expr(f"count_if(tally = {n}) AS t{n}") for n in tallies.values()))
+
+    def failures(number: int, check: Check) -> str:
+        parts = check.evidence()
+        names = {"witnesses" if part.is_witness else "suspects": f"t{tallies[part.counted_column()]}" for part in parts}
+        own_groups = "true" if parts[0].by else f"number = {number}"
+        return f"sum(IF({own_groups}, {check.failures.format(**names)}, 0))" if number in runnable else "bigint(NULL)"
+
+    all_failures = ", ".join(failures(number, check) for number, check in enumerate(checks))
+    totals = counted.selectExpr(f"posexplode(array({all_failures})) AS (number, failures)")
 
     status = f"CASE WHEN failures = 0 THEN '{PASS}' WHEN failures > 0 THEN severity ELSE '{ERROR}' END"
     return with_labels(totals, _LABELS, [check.labels() for check in checks]).withColumn("status", F.expr(status))
@@ -259,16 +268,17 @@ def _can_run(check: Check, tables: Mapping[str, DataFrame]) -> bool:
     return True
 
 
-def _evidence(checks: Mapping[int, Check], tables: Tables) -> Iterator[DataFrame]:
-    """For each table: ``number``, ``value`` and ``is_witness`` of each row, once for each check that counts it."""
-    by_table = defaultdict(list)
+def _evidence(checks: Mapping[int, Check], tables: Tables, tallies: Mapping[tuple | None, int]) -> Iterator[DataFrame]:
+    """For each table: each row's ``value`` in each counted column, and the ``number`` of each condition it meets."""
+    by_table = defaultdict(dict)
     for number, check in checks.items():
-        for evidence in check.evidence():
-            value = f"`{evidence.by}`" if evidence.by else "NULL"
-            entry = F.expr(f"struct({number} AS number, string({value}) AS value, {evidence.is_witness} AS is_witness)")
-            by_table[evidence.table].append(F.when(evidence.condition, entry))
-    for table, entries in by_table.items():
-        yield tables[table].select(F.inline(F.array(*entries))).where("number IS NOT NULL")
+        for part in check.evidence():
+            owner, value = ("NULL", f"`{part.by}`") if part.by else (number, "NULL")
+            entry = f"int({owner}) AS number, string({value}) AS value, {tallies[part.counted_column()]} AS tally"
+            by_table[part.table][entry] = F.isnotnull(part.by) if part.by else part.condition
+    for table, conditions in by_table.items():
+        entries = (F.when(condition, F.expr(f"struct({entry})")) for entry, condition in conditions.items())
+        yield tables[table].select(F.inline(F.array(*entries))).where("tally IS NOT NULL")
 
 
 @dataclass(frozen=True)

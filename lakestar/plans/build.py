@@ -31,7 +31,8 @@ from lakestar.sources.inputs import FEEDS
 from lakestar.sources.landing import LandingZone
 from lakestar.sources.warehouse import FACT, LiveWarehouse, Warehouse, layer_of
 
-STAR_SCHEMA = ("dim_authors", "dim_tasks", "dim_models", "dim_date", FACT)
+DIMENSIONS = ("dim_authors", "dim_tasks", "dim_models", "dim_date")
+STAR_SCHEMA = (*DIMENSIONS, FACT)
 PUBLISHED_TABLES = ("stg_models", "int_models_tagged", *STAR_SCHEMA)
 BUILT_TABLES = ("task_categories", "stg_datasets", "scd_dim_models", *PUBLISHED_TABLES)
 BUILD_STEPS = ("staging", "snapshot", "dimensions", "fact")
@@ -78,22 +79,25 @@ def build_models(
     return warehouse.store("int_models_tagged", tag_models(staged, naive_utc(run_time).date(), major_labs))
 
 
-def build_dimensions(warehouse: Warehouse, tagged: DataFrame, rules: Rules, run_time: datetime) -> None:
-    """Replace the four dimensions. None of them reads another, so they are written at the same time."""
-
-    def store(name: str, rows: DataFrame, key: str | None = None) -> None:
+def build_dimensions(
+    warehouse: Warehouse, tagged: DataFrame, rules: Rules, run_time: datetime, names: Collection[str] = DIMENSIONS
+) -> None:
+    """Replace the dimensions that ``names`` lists. None of them reads another, so they are written at the same time."""
+    builders = {
+        "dim_authors": (partial(dimensions.author_dimension, tagged), "author_key"),
+        "dim_tasks": (partial(dimensions.task_dimension, tagged, rules.task_categories), "task_key"),
+        "dim_models": (partial(dimensions.model_dimension, tagged), "model_key"),
+        "dim_date": (partial(dimensions.date_dimension, warehouse.spark, naive_utc(run_time).date()), None),
+    }
+
+    def store(name: str) -> None:
+        build, key = builders[name]
         if key and rules.keeps_departed:
-            keep_departed(warehouse.table(name), rows, key)
+            keep_departed(warehouse.table(name), build(), key)
         else:
-            warehouse.table(name).overwrite(rows)
-
-    run_together(
-        warehouse.spark,
-        lambda: store("dim_authors", dimensions.author_dimension(tagged), "author_key"),
-        lambda: store("dim_tasks", dimensions.task_dimension(tagged, rules.task_categories), "task_key"),
-        lambda: store("dim_models", dimensions.model_dimension(tagged), "model_key"),
-        lambda: store("dim_date", dimensions.date_dimension(warehouse.spark, naive_utc(run_time).date())),
-    )
+            warehouse.table(name).overwrite(build())
+
+    run_together(warehouse.spark, *(partial(store, name) for name in builders if name in names))
 
 
 def build_fact(warehouse: Warehouse, tagged: DataFrame, run_time: datetime, full_refresh: bool = False) -> None:

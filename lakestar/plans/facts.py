@@ -4,12 +4,13 @@
 model and load day, and ``fact_model_fetches`` for each model and fetch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.functions.documents import Field
 from lakestar.functions.keys import date_key, surrogate_key
 from lakestar.functions.times import day_of, days_from, millisecond_text, naive_utc, time_literal
 from lakestar.operators.calendar import on_spine
@@ -45,6 +46,14 @@ DAILY_KEY = ("model_id", "activity_date")
 DAILY_VALUES = (staging.AUTHOR, staging.TASK, staging.LIBRARY, staging.DOWNLOADS, staging.LIKES, staging.CREATED)
 FETCH_LOOKBACK = timedelta(hours=72)
 
+_DERIVED_COLUMNS = {
+    staging.AUTHOR: ("author_key",),
+    staging.TASK: ("task_key", "domain_group"),
+    staging.LIBRARY: (),
+    staging.LIKES: ("likes_per_1k_downloads",),
+    staging.CREATED: ("model_age_days",),
+}
+
 TaggedSince = Callable[[datetime | None], DataFrame]
 
 
@@ -123,9 +132,18 @@ def daily_rows(records: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> DataFr
     )
 
 
-def daily_activity(raw: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> DataFrame:
-    """One row per model and load day, from that day's newest record if it has enough downloads."""
-    return daily_rows(staging.newest_per_day(raw, staging.MODEL_ID, DAILY_VALUES), min_downloads)
+def daily_activity(
+    raw: DataFrame, min_downloads: int = MIN_DOWNLOADS, values: Sequence[Field] = DAILY_VALUES
+) -> DataFrame:
+    """One row per model and load day, from that day's newest record if it has enough downloads.
+
+    Spark cannot prune fields from the parse, so a reader that needs only some ``values`` besides the downloads names
+    them. It then gets none of the columns that follow from the others.
+    """
+    records = staging.newest_per_day(raw, staging.MODEL_ID, values)
+    unread = [field for field in _DERIVED_COLUMNS if field not in values]
+    rows = daily_rows(records.withColumns({field.column: F.lit(None) for field in unread}), min_downloads)
+    return rows.drop(*(name for field in unread for name in (field.column, *_DERIVED_COLUMNS[field])))
 
 
 def backfill_daily_activity(fact: Table, raw: DataFrame, days: tuple[date, date] | None = None) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestar.plans import estimates
 from lakestar.plans.dimensions import author_dimension
 from lakestar.plans.learning import engagement, forecast, segments, tasks
+from lakestar.plans.staging import TASK
 from lakestar.plans.tagging import tag_models
 from lakestar.queries.scenario import RUN_DATE, daily_fact, new_warehouse, staged_models
 from lakestar.sources.inputs import Inputs
@@ -24,7 +25,7 @@ def approx_active_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_download_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate four percentiles of downloads per domain and month, to judge whether the tier bounds still fit."""
-    return estimates.download_percentiles(daily_fact(Inputs(spark, data_dir)))
+    return estimates.download_percentiles(daily_fact(Inputs(spark, data_dir), TASK))
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def mart_checks(spark: SparkSession, data_dir: str, tables: Sequence[str] = (),
     ``Check.violations`` gives the rows behind a failure, with the reason for it.
     """
     checks = select_checks(quality.star_schema_checks(RUN_DATE), tables, kinds)
-    return run_checks(spark, checks, scenario.star_schema(Inputs(spark, data_dir))).drop("severity")
+    tested = {table for check in checks for table, _ in check.needs()}
+    return run_checks(spark, checks, scenario.star_schema(Inputs(spark, data_dir), names=tested)).drop("severity")
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:

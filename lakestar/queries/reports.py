@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestar.plans.dimensions import task_dimension
 from lakestar.plans.reports import catalog, market, movements, trends
-from lakestar.plans.staging import newest_datasets
+from lakestar.plans.staging import AUTHOR, LIBRARY, LIKES, TASK, newest_datasets
 from lakestar.plans.tagging import tag_models
 from lakestar.queries.scenario import RUN_DATE, daily_fact, staged_models, star_schema, tagged_models
 from lakestar.sources.inputs import Inputs
@@ -68,12 +68,12 @@ def domain_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def library_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each library's share and rank in a month's downloads, beside its share in the month before."""
-    return trends.monthly_library_share(daily_fact(Inputs(spark, data_dir)))
+    return trends.monthly_library_share(daily_fact(Inputs(spark, data_dir), LIBRARY))
 
 
 def top_models_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each month's ten most downloaded models of every task, with their share of the whole task."""
-    return trends.monthly_task_leaders(daily_fact(Inputs(spark, data_dir)))
+    return trends.monthly_task_leaders(daily_fact(Inputs(spark, data_dir), TASK, AUTHOR))
 
 
 def generative_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,12 @@ def generative_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     The task lookup says which tasks are generative; those that it does not settle count as ``unknown``.
     """
     inputs = Inputs(spark, data_dir)
-    return trends.weekly_generative_share(daily_fact(inputs), inputs["task_categories"])
+    return trends.weekly_generative_share(daily_fact(inputs, TASK), inputs["task_categories"])
 
 
 def trending_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each week's ten models with the greatest relative growth in downloads, in every domain."""
-    return trends.weekly_risers(daily_fact(Inputs(spark, data_dir)))
+    return trends.weekly_risers(daily_fact(Inputs(spark, data_dir), TASK))
 
 
 def task_daily_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def task_daily_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A model's last row stands in for up to six days, so that a missed load does not look like a slump.
     """
-    return trends.daily_task_adoption(daily_fact(Inputs(spark, data_dir)))
+    return trends.daily_task_adoption(daily_fact(Inputs(spark, data_dir), TASK))
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +108,12 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn daily levels of downloads and likes into changes between consecutive observations of each model."""
-    return movements.level_changes(daily_fact(Inputs(spark, data_dir)))
+    return movements.level_changes(daily_fact(Inputs(spark, data_dir), LIKES))
 
 
 def library_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which libraries win models from which others. A change in spelling alone is no move."""
-    return movements.library_moves(daily_fact(Inputs(spark, data_dir)))
+    return movements.library_moves(daily_fact(Inputs(spark, data_dir), LIBRARY))
 
 
 def listing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """The times at which the queries run, and the steps that many of them start with."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestar.functions.documents import Field
 from lakestar.functions.times import time_literal
 from lakestar.plans import facts
-from lakestar.plans.build import DayTimes, Rules, build_dimensions
-from lakestar.plans.staging import loaded_before, stage_models
+from lakestar.plans.build import DIMENSIONS, DayTimes, Rules, build_dimensions
+from lakestar.plans.staging import DOWNLOADS, loaded_before, stage_models
 from lakestar.plans.tagging import tag_models
 from lakestar.session import run_together
 from lakestar.sources.inputs import TASK_CATEGORIES_SCHEMA, Inputs
@@ -72,9 +73,9 @@ def tagged_models(inputs: Inputs) -> DataFrame:
     return tag_models(staged_models(inputs), RUN_DATE, inputs["major_labs"])
 
 
-def daily_fact(inputs: Inputs) -> DataFrame:
-    """The daily fact, derived on the spot."""
-    return facts.daily_activity(inputs["raw_models"])
+def daily_fact(inputs: Inputs, *values: Field) -> DataFrame:
+    """The daily fact, derived on the spot, with only the columns that follow from downloads and ``values``."""
+    return facts.daily_activity(inputs["raw_models"], values=(DOWNLOADS, *values))
 
 
 def load_fact_monthly(inputs: Inputs, warehouse: Warehouse, full_refresh: bool = False) -> DataFrame:
@@ -84,13 +85,13 @@ def load_fact_monthly(inputs: Inputs, warehouse: Warehouse, full_refresh: bool =
     return warehouse[FACT]
 
 
-def star_schema(inputs: Inputs, major_labs: DataFrame | None = None) -> Warehouse:
-    """A warehouse with the fact of all monthly runs and the dimensions of the last, without task texts."""
+def star_schema(inputs: Inputs, major_labs: DataFrame | None = None, names: Collection[str] = DIMENSIONS) -> Warehouse:
+    """A warehouse with the fact of all monthly runs and the named dimensions of the last, without task texts."""
     spark, warehouse = inputs.spark, new_warehouse(inputs.spark)
 
     def dimensions() -> None:
         tagged = warehouse.store("int_models_tagged", tag_models(staged_models(inputs), RUN_DATE, major_labs))
-        build_dimensions(warehouse, tagged, Rules(no_rows(spark, TASK_CATEGORIES_SCHEMA)), RUN_TIME)
+        build_dimensions(warehouse, tagged, Rules(no_rows(spark, TASK_CATEGORIES_SCHEMA)), RUN_TIME, names)
 
     run_together(spark, dimensions, lambda: load_fact_monthly(inputs, warehouse))
     return warehouse

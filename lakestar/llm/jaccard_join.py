@@ -114,17 +114,22 @@ class JaccardJoin:
         """The inverted lists that may hold a similar pair, as ``shingle``, ``node``, ``rest`` and ``is_crowded``.
 
         ``rest`` counts the set's shingles after this one. Similar sets have sizes in one class or in neighbouring
-        classes, so a list is of no use if each of its sets has a class to itself and none of those are adjacent.
+        classes, so a list is of no use if each of its sets has a class to itself and none of those are adjacent. Nor
+        is a posting whose rest is too short for the overlap that even the list's smallest set would need.
         """
         exploded = nodes.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
         class_width = math.log(1 / self._ratio) + 1e-6
         size_class = F.expr(f"shiftleft(1L, cast(ln(size) / {class_width:.9f}D AS int) % 64)")
-        lists = exploded.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_or(size_class).alias("classes"))
+        lists = exploded.groupBy("shingle").agg(
+            F.count("*").alias("n"), F.bit_or(size_class).alias("classes"), F.min("size").alias("smallest")
+        )
         adjacent = "classes & (shiftleft(classes, 1) | shiftrightunsigned(classes, 63)) != 0"
         useful = lists.where(f"bit_count(classes) < n OR {adjacent}")
-        shared = spill(useful.select("shingle", (F.col("n") > self.crowded).alias("is_crowded")))
-        postings = exploded.select("shingle", "node", F.expr("size - position - 1 AS rest"))
-        return spill(lookup(postings, shared, "shingle", "node", "inner"))
+        shared = spill(useful.select("shingle", "smallest", (F.col("n") > self.crowded).alias("is_crowded")))
+        postings = lookup(exploded, shared, "shingle", "node", "inner")
+        rest = F.col("size") - F.col("position") - 1
+        has_room = self._suffices(rest + self.subset_size, F.col("size"), F.col("smallest"))
+        return spill(postings.where(has_room).select("shingle", "node", rest.alias("rest"), "is_crowded"))
 
     def _pivot_pairs(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
         """Pair the nodes of each crowded list with its fullest set, likely the others' original, and a random one."""
@@ -165,16 +170,17 @@ class JaccardJoin:
         return spill(reduced.where(F.size("postings") >= self.subset_size).join(sets.select("node", "outline"), "node"))
 
     def _cheapest_boundary(self, open_sets: DataFrame) -> int:
-        """A heavy set meets all partners of all its lists. A light one meets those that are in every list of a subset,
-        which are mostly its own near copies and so about as many as its shortest list has.
+        """A heavy set meets all partners of all its lists, and each subset of a light one those of its shortest list.
+
+        The list that ranks ``k``-th by partners among a set's ``n`` is the shortest of ``comb(n - k, subset_size - 1)``
+        subsets, so sums by ``n`` and ``k`` are all that has to be collected.
         """
-        size, partners = F.size("postings").alias("size"), F.col("postings.partners")
-        scanned = F.aggregate(partners, F.lit(0).cast("bigint"), lambda total, count: total + count)
-        by_size = open_sets.where(size <= LARGEST_LIGHT_SET).groupBy(size)
-        costs = by_size.agg(F.sum(F.array_min(partners)), F.sum(scanned)).collect()
+        size, partners = F.size("postings").alias("size"), F.sort_array("postings.partners")
+        ranked = open_sets.where(size <= LARGEST_LIGHT_SET).select(size, F.posexplode(partners))
+        sums = ranked.groupBy("size", F.col("pos") + 1).sum("col").collect()
 
         def cost(boundary: int) -> int:
-            return sum(math.comb(n, self.subset_size) * each if n <= boundary else scan for n, each, scan in costs)
+            return sum(met * (math.comb(n - k, self.subset_size - 1) if n <= boundary else 1) for n, k, met in sums)
 
         return min(reversed(range(LARGEST_LIGHT_SET + 1)), key=cost)
 
@@ -210,20 +216,20 @@ class JaccardJoin:
         right = entries.select("key", blocks, "block", "owner", "rest").toDF("key", "i", "j", "b", "b_rest")
         a, b = F.col("a.outline"), F.col("b.outline")
         # If this key is among the first common shingles of the two, the rest of their overlap comes after it.
-        has_room = self._suffices(F.least("a_rest", "b_rest") + self.subset_size, a, b)
+        has_room = self._suffices(F.least("a_rest", "b_rest") + self.subset_size, a["size"], b["size"])
         return left.join(right, ["key", "i", "j"]).where(
             (F.col("a.group") != F.col("b.group")) & has_room & self._may_be_similar(a, b)
         )
 
-    def _suffices(self, overlap: Column, a: Column, b: Column) -> Column:
-        """Whether sets with the outlines ``a`` and ``b`` would be similar if they had this many shingles in common."""
+    def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets of these sizes would be similar if they had ``overlap`` shingles in common."""
         top, bottom = self._ratio.as_integer_ratio()
-        return overlap.cast("bigint") * (top + bottom) >= (a["size"].cast("bigint") + b["size"]) * top
+        return overlap.cast("bigint") * (top + bottom) >= (size.cast("bigint") + other_size) * top
 
     def _may_be_similar(self, a: Column, b: Column) -> Column:
         differences = sum(F.bit_count(a["signature"][n].bitwiseXOR(b["signature"][n])) for n in range(SIGNATURE_WORDS))
         most = F.shiftright(a["size"].cast("bigint") + b["size"] - differences, 1)
-        return self._suffices(F.least(a["size"], b["size"]), a, b) & self._suffices(most, a, b)
+        return self._suffices(F.least(a["size"], b["size"], most), a["size"], b["size"])
 
     def _verify(self, pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs of ``source`` and ``target`` whose texts are similar."""

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame_of
@@ -12,6 +13,8 @@ DOCUMENT = "doc_id bigint, text string"
 
 
 def tokenizer_file(name):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizers")
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lakestar.llm import queries, statements
 from lakestar.sources.scratch import spill
-from tests.llm.corpus import edited, odd_rows, prose, with_clashes
+from tests.llm.corpus import edited, odd_rows, prose, tokenizer_file, with_clashes
 from tests.support import assert_same_rows, frame_of
 
 TABLES = {
@@ -50,6 +50,11 @@ def run_all(spark, data_dir, jobs=(*EXACT, *OTHERS)):
         return dict(zip(jobs, pool.map(lambda job: job(spark, data_dir).collect(), jobs), strict=True))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def tokenizer():
+    return Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+
+
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
     return run_all(spark, sample_dir)
@@ -68,8 +73,8 @@ def test_query_equals_its_statement(results, sample, query):
     assert_same_rows(results[query], sample(EXACT[query]))
 
 
-def test_counts_and_stream_equal_the_tokenizer(results, sample):
-    tokenizer, counts, stream, start = Tokenizer.from_file(queries.tokenizer_path()), [], [], 0
+def test_counts_and_stream_equal_the_tokenizer(results, sample, tokenizer):
+    counts, stream, start = [], [], 0
     for doc_id, text in sample("SELECT doc_id, text FROM documents ORDER BY doc_id"):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         counts.append((doc_id, len(text.encode()), len(ids), len(ids) > 2048))

@@ -2,7 +2,7 @@
 
 ``functions`` builds columns, ``operators`` transforms DataFrames, ``sources`` reads and writes storage,
 ``plans`` composes them into the warehouse's tables and reports, ``streaming`` keeps tables current from
-streams, and ``queries`` runs each job on a folder of input tables.
+streams, and ``queries`` runs each job on a folder of input tables. The optional ``llm`` prepares training data.
 """
 
 __version__ = "0.1.0"

@@ -67,6 +67,7 @@ _ALPHABETS = {
     r"\p{IsHan}": _letters("一", "丿"),
     r"[\p{L}\p{N}]": string.ascii_lowercase,
 }
+_HEXADECIMAL = {"[0-9]": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
 
 
 def person_words(text: Column) -> Column:
@@ -153,19 +154,15 @@ def _word_of(words: Sequence[str], seed: Column) -> Column:
 
 def _redraw(value: Column, seed: Column) -> Column:
     """Replace each letter and digit by one of its class. Hexadecimal numbers stay hexadecimal."""
-    is_hexadecimal = value.rlike(r"^[\p{XDigit}:-]+$")
-
-    def replace(character: Column, at: Column) -> Column:
-        hexadecimal = (
-            F.when(character.between(letters[0], letters[-1]) & is_hexadecimal, _character_of(letters, seed, at))
-            for letters in ("abcdef", "ABCDEF")
-        )
-        others = (
-            F.when(character.rlike(kind), _character_of(letters, seed, at)) for kind, letters in _ALPHABETS.items()
-        )
-        return F.coalesce(*hexadecimal, *others, character)
-
-    return F.array_join(F.transform(F.split(value, ""), replace), "")
+
+    def drawn_from(alphabets: dict[str, str]) -> Column:
+        def replace(old: Column, at: Column) -> Column:
+            draws = (F.when(old.rlike(kind), _character_of(letters, seed, at)) for kind, letters in alphabets.items())
+            return F.coalesce(*draws, old)
+
+        return F.array_join(F.transform(F.split(value, ""), replace), "")
+
+    return F.when(value.rlike(r"^[\p{XDigit}:-]+$"), drawn_from(_HEXADECIMAL)).otherwise(drawn_from(_ALPHABETS))
 
 
 def _ipv4(value: Column, seed: Column, attempt: Column) -> Column:

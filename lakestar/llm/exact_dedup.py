@@ -52,8 +52,9 @@ def find_exact_copies(
     unique = screened.where(is_cleared).select("id", "id", F.lit(1).cast("bigint"), F.lit(True), "digest")
 
     suspects = screened.where(~is_cleared)
-    groups = spill(suspects.groupBy("suspect").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")))
-    members = lookup(suspects, groups, "suspect", "id").drop("suspect")
+    equal = suspects.groupBy("digest", F.col("suspect").alias("group_text"))
+    groups = spill(equal.agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")))
+    members = lookup(suspects, groups, "digest", "id", "inner").where("suspect = group_text")
     turn = F.row_number().over(Window.partitionBy("digest", "id").orderBy("id"))
     is_kept = F.col("id").eqNullSafe(F.col("keep_id")) & (turn == 1)
     verified = members.select("id", "keep_id", "group_size", is_kept, "digest")

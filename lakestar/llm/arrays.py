@@ -86,6 +86,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def byte_mask(content: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes are among some ASCII characters."""
+    return np.frombuffer(content.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
 def texts_of(content: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     """The reverse of ``flat_bytes``. The bytes are not copied."""
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content))

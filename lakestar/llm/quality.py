@@ -112,7 +112,7 @@ def _spelling_features(words: arrays.Pieces) -> dict[str, np.ndarray]:
     content, bounds = arrays.flat_bytes(words.spellings)
 
     def count(characters: str) -> np.ndarray:
-        return arrays.row_sums(np.isin(np.arange(256), list(characters.encode()))[content], bounds)
+        return arrays.row_sums(arrays.byte_mask(content, characters), bounds)
 
     def per_text(per_spelling: np.ndarray) -> np.ndarray:
         return arrays.row_sums(per_spelling[words.codes], words.bounds)

@@ -7,9 +7,11 @@ text are handled as the library does by default. Invalid UTF-8 is read as the re
 import json
 import os
 import re
+import string
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,7 +27,11 @@ from lakestar.llm.executors import ship_library
 # A worker remembers the ids of this many short words, in some 70 MB.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_WORD_BYTES = 24
-_WORDS_PER_CALL = 256
+
+# Most words are some of these letters followed by some of these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 
 # Normalisers that neither remove white space nor look across it, and parts of a split pattern that never match it.
 _WORDWISE_NORMALISERS = [
@@ -58,6 +64,8 @@ class JsonEncoder:
         self.margin = max((len(token["content"]) for token in settings["added_tokens"]), default=1)
         self.is_wordwise = _ignores_white_space(settings)
         self._remembered: dict[bytes, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
+        self._plain_spelling = self._spell_plain_characters() if self.is_wordwise else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as a ragged array, and its bounds.
@@ -76,19 +84,33 @@ class JsonEncoder:
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         packed = list(map(self._remembered.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            indices = unknown[start : start + _WORDS_PER_CALL]
-            spelled = [words[index].decode(errors="replace") for index in indices]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            cuts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(indices) + 1))
-            for index, (first, end) in zip(indices, pairwise(cuts.tolist()), strict=True):
-                packed[index] = ids[first:end]
-                if len(self._remembered) < REMEMBERED_WORDS and len(words[index]) <= REMEMBERED_WORD_BYTES:
-                    self._remembered[words[index]] = packed[index]
+        for index in [index for index, ids in enumerate(packed) if ids is None]:
+            word = words[index]
+            packed[index] = array("I", self._word_ids(word.decode(errors="replace"))).tobytes()
+            if len(self._remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
+                self._remembered[word] = packed[index]
         return packed
 
+    def _word_ids(self, word: str) -> list[int]:
+        """Normalising and splitting take three times as long as the model does, so plain words go straight to it."""
+        if self._plain_spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+            units = (unit.translate(self._plain_spelling) for unit in plain.groups() if unit)
+            return [token.id for unit in units for token in self._merge(unit)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _spell_plain_characters(self) -> dict[int, str] | None:
+        """How each character of a plain word reaches the model, if its letters and its marks do so as two units."""
+
+        def units(text: str) -> list[str]:
+            normalised = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+            return [unit for unit, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+        plain = _LETTERS + _MARKS
+        spelling = {ord(character): "".join(units(character)) for character in plain}
+        if any(set(token.content) <= set(plain) for token in self._tokenizer.get_added_tokens_decoder().values()):
+            return None
+        return spelling if units(plain) == [_LETTERS.translate(spelling), _MARKS.translate(spelling)] else None
+
     def locate(self, text: str) -> Located:
         """Encode with offsets. The units are the pre-tokenizer's words, across which no merge reaches."""
         encoding = self._tokenizer.encode(text, add_special_tokens=False)

@@ -92,14 +92,14 @@ class LicenseModel:
         stated = np.flatnonzero(probabilities[:, self.classes.index(ORDINARY)] < 0.5)
         rows = np.searchsorted(text_bounds, bounds[stated], "right") - 1
         found = [
-            {"start": start - origin, "end": end - origin, **self._judge(content[start:end].tobytes(), chances)}
+            {"start": start - origin, "end": end - origin, **self._identify(content[start:end].tobytes(), chances)}
             for start, end, origin, chances in zip(
                 bounds[stated], bounds[stated + 1], text_bounds[rows], probabilities[stated], strict=True
             )
         ]
         return arrays.lists_of(pa.array(found, _FINDING), np.searchsorted(rows, np.arange(len(text_bounds))))
 
-    def _judge(self, paragraph: bytes, chances: np.ndarray) -> dict:
+    def _identify(self, paragraph: bytes, chances: np.ndarray) -> dict:
         ranked = zip(chances.tolist(), self.classes, strict=True)
         probability, family = max((chance, name) for chance, name in ranked if name != ORDINARY)
         words = _words(paragraph)

@@ -133,4 +133,4 @@ def _from_daily_counts(table: Table, source: DataFrame, time_column: str, progre
     rows = source.where(_since(time_column, earliest))
     day_rows = source.where(_in_days(time_column, list(starts), earliest))
     added = rows.where(is_later | day_name(time_column).isin(backdated))
-    return Increment(target, rows, day_rows, added, tuple(starts), tuple(backdated))
+    return Increment(target, rows, day_rows, added, tuple(starts), tuple(name for name in backdated if name in counts))

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.functions.audit import AUDIT_COLUMNS, audit_columns
 from lakestar.functions.documents import COUNT, TEXT, TEXT_LIST, TIME, Field
 from lakestar.functions.times import day_of, time_literal
-from lakestar.operators.audit import AUDIT_COLUMNS, with_audit_columns
 from lakestar.operators.documents import with_fields
 from lakestar.operators.increments import Source, day_name, next_increment
 from lakestar.operators.merge import revise, upsert
@@ -78,6 +78,11 @@ def has_enough_downloads(min_downloads: int = MIN_DOWNLOADS) -> Column:
     return F.col("downloads_count") >= min_downloads
 
 
+def with_audit_columns(rows: DataFrame, table_name: str, run_time: datetime) -> DataFrame:
+    """Record in every row which run built it, and for which table."""
+    return rows.withColumns(audit_columns(table_name, run_time))
+
+
 def parse_models(raw: DataFrame) -> DataFrame:
     """Every raw model row, typed. No row is dropped."""
     fields = (MODEL_ID, *MODEL_VALUES, FETCHED)

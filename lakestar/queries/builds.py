@@ -68,7 +68,7 @@ def ingest_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     warehouse, rules = scenario.warehouse_with_raw_tables(inputs), scenario.rules(inputs)
-    build.build_warehouse(warehouse, inputs.raw_feeds(), rules, RUN_TIME)
+    build.build_warehouse(warehouse, warehouse.raw_tables(), rules, RUN_TIME)
     catalogs = {feed: inputs[f"catalog_{feed}"] for feed in FEEDS}
     build.run_day(warehouse, scenario.new_landing_zone(spark), catalogs, rules, INGESTION_DAY)
     return build.described_activity(warehouse).select(

@@ -34,7 +34,7 @@ def stg_models(
 def stg_models_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the staged models current over three monthly runs, each of which parses only the newly loaded rows.
 
-    The result is that of ``stg_models``, at a cost per run that does not grow with the raw history.
+    The result is that of ``stg_models``. Of the earlier history, a run reads only the column of load times.
     """
     staged = new_warehouse(spark).table("stg_models")
     for run_time, raw in monthly_runs(Inputs(spark, data_dir)):

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.operators.audit import with_audit_columns
+from lakestar.functions.audit import audit_columns
 from lakestar.session import run_together
 from lakestar.sources.files import Journal
 from lakestar.sources.inputs import FEEDS, RAW_SCHEMA, Inputs
@@ -83,8 +83,8 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.table(name)
-        run_time = table.note().get(AUDITED_AT)
-        return with_audit_columns(table.read(), name, datetime.fromisoformat(run_time)) if run_time else table.read()
+        rows, run_time = table.read(), table.note().get(AUDITED_AT)
+        return rows.withColumns(audit_columns(name, datetime.fromisoformat(run_time))) if run_time else rows
 
     def names(self) -> list[str]:
         """The tables of all layers that have been stored."""

@@ -4,6 +4,8 @@ import json
 import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -62,6 +64,17 @@ class Folder:
         self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def short_lived(self, prefix: str) -> Iterator[str]:
+        """Like ``make_temporary``, but the new subfolder is removed as soon as the block ends."""
+        path = self.make_temporary(prefix)
+        own = self._path_class(path)
+        try:
+            yield path
+        finally:
+            self._fs.delete(own, True)
+            self._fs.cancelDeleteOnExit(own)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder its final name. An existing target is never replaced."""
         destination = self._resolve(target)

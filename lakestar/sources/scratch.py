@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -38,7 +41,17 @@ def spill(rows: DataFrame) -> DataFrame:
     Loops of joins need this, because a checkpoint inherits the size estimate of the plan that it replaces and
     every join multiplies the estimates of its sides.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _through_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def short_lived_spills(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``spill`` whose files are removed when the block ends, for the batches of a stream that never does."""
+    with Folder(spark, shared_root(spark)).short_lived("lakestar") as folder:
+        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -4,6 +4,8 @@ A record may arrive any time late, so the record that it has to beat is kept for
 that settle ties.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from lakestar.operators.ranking import first_per_key
 from lakestar.plans import staging
 from lakestar.plans.facts import DAILY_KEY, DAILY_VALUES, daily_rows
 from lakestar.sizing import broadcast_if_small, is_small
-from lakestar.sources.scratch import spill
+from lakestar.sources.scratch import short_lived_spills
 from lakestar.sources.tables import Table
 from lakestar.streaming.changes import ChangeLog
 from lakestar.streaming.job import StatefulJob, StreamJob, fold_into, partitions_of
@@ -57,31 +59,37 @@ class AuthorTotals(LatestModels):
         return self.change_log("author_totals", "author_name")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed, models = spill(self._typed(batch)), self.models()
-        records = changed
-        if models.table.exists():
-            withdrawn = models.read(changed).select("author")
-            authors = spill(withdrawn.union(changed.select("author")).distinct())
-            ever_theirs = models.table.read().join(broadcast_if_small(authors), "author", "left_semi")
-            unchanged = models.read(spill(ever_theirs.select("model_id").join(changed, "model_id", "left_anti")))
-            theirs = changed.unionByName(unchanged.join(authors, "author", "left_semi"))
-            records = theirs.unionByName(authors, allowMissingColumns=True)
-
-        counts = staging.has_enough_downloads()
-        downloads, likes = F.when(counts, F.col("downloads_count")), F.when(counts, F.col("likes_count"))
-        totals = records.groupBy(F.col("author").alias("author_name")).agg(
-            F.count(downloads).alias("total_models"),
-            F.sum(downloads).alias("total_downloads"),
-            F.sum(likes).alias("total_likes"),
-            F.max(downloads).alias("max_model_downloads"),
-        )
-        # The totals go first: once the models are stored, a repeated batch no longer sees whom they were taken from.
-        self.totals().add(totals.dropna(subset="author_name").withColumn("author_tier", author_tier()), batch_id)
-        models.add(changed, batch_id)
+        with short_lived_spills(self.spark) as spill:
+            changed = spill(self._typed(batch))
+            records = self._of_touched_authors(changed, spill) if self.models().table.exists() else changed
+            # The totals go first: once the models are stored, a repeated batch cannot see whom they were taken from.
+            self.totals().add(_author_totals(records), batch_id)
+            self.models().add(changed, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals().read().where(F.col("total_models") > 0)
 
+    def _of_touched_authors(self, changed: DataFrame, spill: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The newest records of the authors that ``changed`` models have or had, and a blank row for each of them."""
+        models = self.models()
+        authors = spill(models.read(changed).select("author").union(changed.select("author")).distinct())
+        ever_theirs = models.table.read().join(broadcast_if_small(authors), "author", "left_semi").select("model_id")
+        unchanged = models.read(spill(ever_theirs.join(changed, "model_id", "left_anti")))
+        theirs = changed.unionByName(unchanged.join(authors, "author", "left_semi"))
+        return theirs.unionByName(authors, allowMissingColumns=True)
+
+
+def _author_totals(records: DataFrame) -> DataFrame:
+    counts = staging.has_enough_downloads()
+    downloads, likes = F.when(counts, F.col("downloads_count")), F.when(counts, F.col("likes_count"))
+    authors = records.dropna(subset="author").groupBy(F.col("author").alias("author_name"))
+    return authors.agg(
+        F.count(downloads).alias("total_models"),
+        F.sum(downloads).alias("total_downloads"),
+        F.sum(likes).alias("total_likes"),
+        F.max(downloads).alias("max_model_downloads"),
+    ).withColumn("author_tier", author_tier())
+
 
 class DailyFact(StreamJob):
     """Keeps the daily fact, with task names, rewriting only the days that a batch has records for.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakestar.queries.statements import statement
 from lakestar.sources.files import file_stream
 from lakestar.sources.inputs import LANDING_LINES_SCHEMA, RAW_SCHEMA, Inputs
+from lakestar.sources.scratch import shared_root
 from lakestar.streaming import changes
 from lakestar.streaming.current import AuthorTotals, DailyFact, LatestModels
 from lakestar.streaming.loading import LineLoader
@@ -76,9 +77,10 @@ def test_a_small_batch_writes_few_rows_however_large_the_table(spark, tmp_path,
 
     job = kind(spark, tmp_path)
     deliver(job, load(150_000, 1, 20_000))
-    before = parquet_files(tmp_path)
+    before, scratch = parquet_files(tmp_path), parquet_files(shared_root(spark))
     deliver(job, load(20, 2, 200_000))
     assert 20 <= rows_in(parquet_files(tmp_path) - before - parquet_files(tmp_path / "inbox")) <= 40
+    assert parquet_files(shared_root(spark)) <= scratch
 
 
 def test_a_backlog_is_cut_into_batches_whose_writes_are_merged(spark, tmp_path, monkeypatch):

@@ -21,17 +21,15 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lakestar.llm.arrays import as_bytes, bounds_of, spans, split_words
+from lakestar.llm.arrays import as_bytes, bounds_of, byte_mask, flat_bytes, spans, split_words, texts_of
 from lakestar.llm.executors import ship_library
 
-# A worker remembers the ids of this many short words, in some 70 MB.
-REMEMBERED_WORDS = 500_000
+# A worker remembers the ids of this many short words, in some 40 MB.
+REMEMBERED_WORDS = 300_000
 REMEMBERED_WORD_BYTES = 24
 
-# Most words are some of these letters followed by some of these marks.
+# Most words are made of these letters only.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 
 # Normalisers that neither remove white space nor look across it, and parts of a split pattern that never match it.
 _WORDWISE_NORMALISERS = [
@@ -65,7 +63,9 @@ class JsonEncoder:
         self.is_wordwise = _ignores_white_space(settings)
         self._remembered: dict[bytes, bytes] = {}
         self._merge = self._tokenizer.model.tokenize
-        self._plain_spelling = self._spell_plain_characters() if self.is_wordwise else None
+        reserved = {"'", *"".join(token["content"] for token in settings["added_tokens"])}
+        self._marks = "".join(mark for mark in string.punctuation if mark not in reserved)
+        self._spelling = self._spell_letters() if self.is_wordwise else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as a ragged array, and its bounds.
@@ -75,13 +75,20 @@ class JsonEncoder:
         if not self.is_wordwise:
             encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
             return _ragged([encoding.ids for encoding in encodings])
-        words = split_words(texts)
+        words = split_words(self._with_marks_apart(texts) if self._spelling else texts)
         packed = self._packed_ids(as_bytes(words.spellings))
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         word_sizes = sizes[words.codes]
         ids = np.frombuffer(b"".join(packed), np.uint32)[spans(bounds_of(sizes)[words.codes], word_sizes)]
         return ids, bounds_of(word_sizes)[words.bounds]
 
+    def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
+        """Put a space between a letter and a mark, where a unit ends anyway. That leaves far fewer different words."""
+        content, bounds = flat_bytes(texts)
+        marks = np.flatnonzero(byte_mask(content, self._marks))
+        cuts = marks[byte_mask(content[marks - 1], string.ascii_letters)]
+        return texts_of(np.insert(content, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds))
+
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         packed = list(map(self._remembered.get, words))
         for index in [index for index, ids in enumerate(packed) if ids is None]:
@@ -93,23 +100,22 @@ class JsonEncoder:
 
     def _word_ids(self, word: str) -> list[int]:
         """Normalising and splitting take three times as long as the model does, so plain words go straight to it."""
-        if self._plain_spelling and (plain := _PLAIN_WORD.fullmatch(word)):
-            units = (unit.translate(self._plain_spelling) for unit in plain.groups() if unit)
-            return [token.id for unit in units for token in self._merge(unit)]
+        if self._spelling and not word.strip(_LETTERS):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
         return self._tokenizer.encode(word, add_special_tokens=False).ids
 
-    def _spell_plain_characters(self) -> dict[int, str] | None:
-        """How each character of a plain word reaches the model, if its letters and its marks do so as two units."""
+    def _spell_letters(self) -> dict[int, str] | None:
+        """How each plain letter reaches the model, provided that a run of them between marks is always one unit."""
 
         def units(text: str) -> list[str]:
             normalised = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
             return [unit for unit, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
-        plain = _LETTERS + _MARKS
-        spelling = {ord(character): "".join(units(character)) for character in plain}
-        if any(set(token.content) <= set(plain) for token in self._tokenizer.get_added_tokens_decoder().values()):
+        if any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values()):
             return None
-        return spelling if units(plain) == [_LETTERS.translate(spelling), _MARKS.translate(spelling)] else None
+        spelling, marks = {ord(letter): "".join(units(letter)) for letter in _LETTERS}, units(self._marks)
+        is_one_unit = units(self._marks + _LETTERS + self._marks) == [*marks, _LETTERS.translate(spelling), *marks]
+        return spelling if is_one_unit else None
 
     def locate(self, text: str) -> Located:
         """Encode with offsets. The units are the pre-tokenizer's words, across which no merge reaches."""

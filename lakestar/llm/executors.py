@@ -15,16 +15,24 @@ from pyarrow import parquet
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+from lakestar.llm.arrays import SLICE_BYTES
 from lakestar.sources.files import Folder
 from lakestar.sources.scratch import scratch_folder
 
 _LIBRARY = "lakestar"
 _ARCHIVE = f"{_LIBRARY}-tasks.zip"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the application's Python workers. Only the first call does anything."""
+    """Make this library importable in the application's Python workers, and have them fed in small batches.
+
+    Spark's default batch has up to 64 MB, and both the JVM and the worker hold several copies of it. A session that
+    has chosen its own size keeps that.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
     with _shipping:
         if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
             return

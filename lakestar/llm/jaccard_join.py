@@ -38,7 +38,9 @@ class JaccardJoin:
     """Documents are linked if the Jaccard similarity of their sets of ``shingle_words`` words reaches ``threshold``.
 
     The other settings change the work, never the result: ``subset_size``, the ``boundary`` up to which a set is light
-    (by default chosen by cost), the length above which a list is ``crowded``, and the sets per ``block``.
+    (by default chosen by cost), the length above which a list is ``crowded``, the sets per ``block``, and
+    ``frequency_bits``. Rare and common shingles are told apart by a broadcast table of ``4 * 2 ** frequency_bits``
+    bytes; a larger table keeps the lists of a larger corpus short.
 
     Null and wordless texts have the empty set and are linked with nothing. Rows are told apart by id and text, so ids
     may repeat or be null; a null id counts as the greatest. An empty table gives an empty result.
@@ -52,10 +54,11 @@ class JaccardJoin:
     boundary: int | None = None
     crowded: int = 8
     block: int = 128
+    frequency_bits: int = 22
 
     def __post_init__(self):
-        if min(self.shingle_words, self.subset_size, self.crowded, self.block) < 1:
-            raise ValueError("shingle_words, subset_size, crowded and block must be positive")
+        if min(self.shingle_words, self.subset_size, self.crowded, self.block, self.frequency_bits) < 1:
+            raise ValueError("shingle_words, subset_size, crowded, block and frequency_bits must be positive")
         # At a lower threshold two different sets could be similar with fewer common shingles than a subset has.
         if not Fraction(self.subset_size - 1, self.subset_size) < self._ratio <= 1:
             raise ValueError("threshold must be above 1 - 1 / subset_size, and at most 1")
@@ -102,7 +105,7 @@ class JaccardJoin:
 
     def _profile(self, texts: DataFrame) -> DataFrame:
         """Each row's ``number`` and set profile. Its ``node`` is the least number of the rows with the same set."""
-        frequencies = shingle_frequencies(texts, "text", self.shingle_words)
+        frequencies = shingle_frequencies(texts, "text", self.shingle_words, self.frequency_bits)
         profile = set_profile("text", self.shingle_words, self._ratio, self.subset_size, frequencies)
         profiled = texts.select("identity", profile.alias("set"))
         rows = spill(profiled.select("identity", "set.*", F.monotonically_increasing_id().alias("number")))

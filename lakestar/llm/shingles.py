@@ -20,27 +20,26 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lakestar.llm import arrays
 
-# Shingles are counted in 2 ** 22 buckets, so the table that is broadcast has 16 MB for a corpus of any size.
-BUCKET_BITS = 22
 SIGNATURE_WORDS = 8
 
-_TABLE_SLICES = 16
 _PROFILE = pa.struct(
     {"size": pa.int32(), "digest": pa.binary(), "prefix": pa.list_(pa.int64()), "signature": pa.list_(pa.int64())}
 )
 
 
-def shingle_frequencies(docs: DataFrame, text: str, width: int) -> Broadcast:
-    """For each hash bucket, how many shingles of all documents fall into it. A task reports 255 at most.
+def shingle_frequencies(docs: DataFrame, text: str, width: int, bits: int) -> Broadcast:
+    """For each of ``2 ** bits`` hash buckets, how many shingles of all documents fall into it, in four bytes.
 
-    The counts only put shingles in an order, rare ones first. Any order gives a join the same result.
+    A task reports 255 at most, and the table is added up in at least as many slices as a shuffle has partitions. The
+    counts only put shingles in an order, rare ones first. Any order gives a join the same result.
     """
-    schema = "slice bigint, counts binary"
-    partial_counts = docs.select(text).mapInArrow(partial(_count_buckets, width=width), schema)
-    table = np.zeros((_TABLE_SLICES, (1 << BUCKET_BITS) // _TABLE_SLICES), np.uint32)
+    spark, schema = docs.sparkSession, "slice bigint, counts binary"
+    slices = 1 << min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1, bits)
+    partial_counts = docs.select(text).mapInArrow(partial(_count_buckets, width, bits, slices), schema)
+    table = np.zeros(1 << bits, np.uint32)
     for number, counts in partial_counts.groupBy("slice").applyInArrow(_add_counts, schema).collect():
-        table[number] = np.frombuffer(counts, np.uint32)
-    return docs.sparkSession.sparkContext.broadcast(table.ravel())
+        table.reshape(slices, -1)[number] = np.frombuffer(counts, np.uint32)
+    return spark.sparkContext.broadcast(table)
 
 
 def set_profile(text: str, width: int, threshold: Fraction, overlap: int, frequencies: Broadcast) -> Column:
@@ -53,7 +52,7 @@ def set_profile(text: str, width: int, threshold: Fraction, overlap: int, freque
 
     def profile(hashes: np.ndarray) -> dict:
         length = len(hashes) - math.ceil(threshold * len(hashes)) + overlap
-        ranks = frequencies.value[_buckets(hashes)].astype(np.int64) << 31 | np.arange(len(hashes))
+        ranks = frequencies.value[_buckets(hashes, frequencies.value)].astype(np.int64) << 31 | np.arange(len(hashes))
         parities = np.bincount(hashes.view(np.int64) % (64 * SIGNATURE_WORDS), minlength=64 * SIGNATURE_WORDS) & 1
         return {
             "size": len(hashes),
@@ -111,23 +110,20 @@ def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - BUCKET_BITS)).view(np.int64)
+def _buckets(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (hashes >> (65 - len(table).bit_length())).view(np.int64)
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << BUCKET_BITS, np.uint8)
+def _count_buckets(width: int, bits: int, slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << bits, np.uint8)
     for batch in batches:
-        for buckets in map(_buckets, _hashed_sets(batch.column(0), width)):
+        for hashes in _hashed_sets(batch.column(0), width):
+            buckets = _buckets(hashes, counts)
             counts[buckets] = np.minimum(counts[buckets], 254) + 1
     if counts.any():
-        slices = [part.tobytes() for part in np.split(counts, _TABLE_SLICES)]
-        yield pa.record_batch({"slice": np.arange(_TABLE_SLICES), "counts": slices})
+        yield pa.record_batch({"slice": np.arange(slices), "counts": list(map(bytes, counts.reshape(slices, -1)))})
 
 
 def _add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((1 << BUCKET_BITS) // _TABLE_SLICES, np.uint32)
-    for batch in batches:
-        for counts in batch["counts"]:
-            total += np.frombuffer(counts.as_buffer(), np.uint8)
-    yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
+    parts = (np.frombuffer(counts.as_buffer(), np.uint8) for batch in batches for counts in batch["counts"])
+    yield pa.record_batch({"slice": [key[0].as_py()], "counts": [sum(parts, np.uint32(0)).tobytes()]})

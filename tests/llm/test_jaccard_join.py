@@ -13,7 +13,7 @@ pytestmark = pytest.mark.slow
 
 JOINS = {
     "by cost": JaccardJoin(3, 0.9),
-    "small blocks": JaccardJoin(5, 0.8, block=4),
+    "small blocks": JaccardJoin(5, 0.8, block=4, frequency_bits=3),
     "scans only": JaccardJoin(3, 0.9, boundary=0, crowded=1000, block=16),
     "triples": JaccardJoin(5, 0.8, boundary=20, crowded=1000, subset_size=3),
 }

@@ -46,6 +46,15 @@ def salted_join(
     return spread.drop("_salts").join(copied.drop("_salts"), [on, "_salt"], how).drop("_salt")
 
 
+def split_hot_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the ``hot_keys``, and all others. The latter are safe to shuffle by ``key``."""
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return rows.limit(0), rows
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    return rows.join(F.broadcast(hot), is_hot, "left_semi"), rows.join(F.broadcast(hot), is_hot, "left_anti")
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The heaviest keys and how many tasks each needs, or ``None`` if no key needs more than one.
 

@@ -17,14 +17,14 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.columns import row_identity, unpack_row, whole_row
 from lakestar.llm.executors import ship_library
 from lakestar.llm.shingles import SIGNATURE_WORDS, are_similar, set_profile, shingle_frequencies
 from lakestar.operators.graph import connected_components
-from lakestar.operators.joins import lookup
+from lakestar.operators.joins import lookup, split_hot_rows
 from lakestar.sizing import broadcast_if_small
 from lakestar.sources.scratch import spill
 
@@ -73,11 +73,11 @@ class JaccardJoin:
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns. Of repeated rows one stays."""
-        verdicts = self._members(docs).groupBy("identity", (F.col("identity") == F.col("first")).alias("stays")).count()
-        contested = spill(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+        fates = self._members(docs).groupBy("identity", (F.col("identity") == F.col("first")).alias("stays")).count()
+        contested = spill(fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
         rows = docs.select(whole_row(), row_identity(self.id_column, self.text))
-        judged = rows.join(broadcast_if_small(contested), "identity", "left")
-        return unpack_row(judged.where("stays IS NULL").union(judged.where("stays").dropDuplicates(["identity"])))
+        marked = rows.join(broadcast_if_small(contested), "identity", "left")
+        return unpack_row(marked.where("stays IS NULL").union(marked.where("stays").dropDuplicates(["identity"])))
 
     @property
     def _ratio(self) -> Fraction:
@@ -119,20 +119,24 @@ class JaccardJoin:
         ``rest`` counts the set's shingles after this one. Similar sets have sizes in one class or in neighbouring
         classes, so a list is of no use if each of its sets has a class to itself and none of those are adjacent. Nor
         is a posting whose rest is too short for the overlap that even the list's smallest set would need.
+
+        Postings are shuffled once. A list that is too long for one task is crowded for certain, and is kept as it is.
         """
         exploded = nodes.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
+        hot, others = split_hot_rows(exploded, "shingle")
         class_width = math.log(1 / self._ratio) + 1e-6
         size_class = F.expr(f"shiftleft(1L, cast(ln(size) / {class_width:.9f}D AS int) % 64)")
-        lists = exploded.groupBy("shingle").agg(
-            F.count("*").alias("n"), F.bit_or(size_class).alias("classes"), F.min("size").alias("smallest")
+        summary = {"n": F.count("*"), "classes": F.bit_or(size_class), "smallest": F.min("size")}
+        lists = others.repartition("shingle").withColumns(
+            {name: value.over(Window.partitionBy("shingle")) for name, value in summary.items()}
         )
+
         adjacent = "classes & (shiftleft(classes, 1) | shiftrightunsigned(classes, 63)) != 0"
-        useful = lists.where(f"bit_count(classes) < n OR {adjacent}")
-        shared = spill(useful.select("shingle", "smallest", (F.col("n") > self.crowded).alias("is_crowded")))
-        postings = lookup(exploded, shared, "shingle", "node", "inner")
-        rest = F.col("size") - F.col("position") - 1
+        rest = (F.col("size") - F.col("position") - 1).alias("rest")
         has_room = self._suffices(rest + self.subset_size, F.col("size"), F.col("smallest"))
-        return spill(postings.where(has_room).select("shingle", "node", rest.alias("rest"), "is_crowded"))
+        useful = lists.where(f"bit_count(classes) < n OR {adjacent}").where(has_room)
+        postings = useful.select("shingle", "node", rest, (F.col("n") > self.crowded).alias("is_crowded"))
+        return spill(postings.union(hot.select("shingle", "node", rest, F.lit(True))))
 
     def _pivot_pairs(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
         """Pair the nodes of each crowded list with its fullest set, likely the others' original, and a random one."""

@@ -74,13 +74,13 @@ def are_similar(left: str, right: str, width: int, threshold: Fraction) -> Colum
     @F.arrow_udf("boolean")
     def compare_sets(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         shingles = lru_cache(maxsize=8)(partial(_shingle_set, width=width))
-        verdicts = []
+        similar = []
         for rows in arrays.text_portions(lefts):
             for texts in zip(arrays.as_bytes(lefts[rows]), arrays.as_bytes(rights[rows]), strict=True):
                 one, other = map(shingles, texts)
                 common = len(one & other)
-                verdicts.append(common > 0 and common >= threshold * (len(one) + len(other) - common))
-        return pa.array(verdicts, pa.bool_())
+                similar.append(common > 0 and common >= threshold * (len(one) + len(other) - common))
+        return pa.array(similar, pa.bool_())
 
     return compare_sets(left, right)
 

@@ -5,7 +5,9 @@ from itertools import combinations
 
 import pytest
 
+from lakestar import sizing
 from lakestar.llm.jaccard_join import JaccardJoin
+from lakestar.operators import joins
 from tests.llm.corpus import assert_clashes_survive, documents, edited, odd_rows, prose, with_clashes
 from tests.support import bag, values
 
@@ -67,6 +69,12 @@ def test_components_equal_brute_force(components, name):
     assert components[name] == bag(*brute_force(families(), JOINS[name].shingle_words, JOINS[name].threshold))
 
 
+def test_the_same_holds_where_nothing_may_be_broadcast_and_lists_are_hot(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    assert values(JaccardJoin().components(documents(spark, families()))) == bag(*brute_force(families(), 5, 0.8))
+
+
 def test_one_row_of_each_component_stays(spark):
     rows = [*odd_rows(), (0, edited(prose(2), 40)), (9, edited(prose(3), 7))]
     kept = JaccardJoin().keep_first(with_clashes(documents(spark, rows), "stays", "identity"))

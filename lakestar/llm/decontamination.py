@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm import arrays
 from lakestar.llm.columns import unpack_row, whole_row
-from lakestar.llm.executors import ship_library
+from lakestar.llm.executors import prepare_workers
 from lakestar.sources.scratch import spill
 
 # Cursors start this many words apart and advance together, which turns the search into array operations.
@@ -49,7 +49,7 @@ def find_contamination(
     """
     if not 0 < window_words < 256:
         raise ValueError("window_words must be between 1 and 255")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_parts = max(math.ceil((size or 0) / index_bytes), 1)

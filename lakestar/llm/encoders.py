@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakestar.llm.arrays import as_bytes, bounds_of, byte_mask, flat_bytes, spans, split_words, texts_of
-from lakestar.llm.executors import ship_library
+from lakestar.llm.executors import prepare_workers
 
 # A worker remembers the ids of this many short words, in some 40 MB.
 REMEMBERED_WORDS = 300_000
@@ -158,7 +158,7 @@ def distribute_tokenizer(spark: SparkSession, path: str) -> Callable[[], Encoder
     suffix = Path(path).suffix
     if suffix not in _ENCODERS:
         raise ValueError(f"a tokenizer file ends in {' or '.join(_ENCODERS)}, but {path} does not")
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(path).read_bytes())
     return lambda: _load(suffix, definition.value)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm import golomb
 from lakestar.llm.arrays import as_bytes, run_starts, text_portions
-from lakestar.llm.executors import output_folder, read_rows, ship_library
+from lakestar.llm.executors import output_folder, prepare_workers, read_rows
 from lakestar.operators.joins import lookup
 from lakestar.sources.scratch import scratch_folder, spill
 
@@ -64,7 +64,7 @@ def find_exact_copies(
 def screen_by_fingerprint(docs: DataFrame, id_column: str, text: str, spare_bits: int) -> DataFrame:
     """Run the exchange. Returns ``id``, ``digest`` and, unless the row is cleared, its normal form as ``suspect``."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     n_rows = rows.count()
     bits = min(max(n_rows.bit_length() + spare_bits, 1), 62)

@@ -25,7 +25,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in the application's Python workers, and have them fed in small batches.
 
     Spark's default batch has up to 64 MB, and both the JVM and the worker hold several copies of it. A session that

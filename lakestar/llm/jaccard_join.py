@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.columns import row_identity, unpack_row, whole_row
-from lakestar.llm.executors import ship_library
+from lakestar.llm.executors import prepare_workers
 from lakestar.llm.shingles import SIGNATURE_WORDS, are_similar, set_profile, shingle_frequencies
 from lakestar.operators.graph import connected_components
 from lakestar.operators.joins import lookup, split_hot_rows
@@ -85,7 +85,7 @@ class JaccardJoin:
 
     def _members(self, docs: DataFrame) -> DataFrame:
         """For every row: its ``identity``, its set's ``size`` and the identity of its component's ``first`` row."""
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         texts = docs.select(row_identity(self.id_column, self.text), F.col(self.text).alias("text"))
         rows = self._profile(texts)
         nodes = rows.where("number = node AND size > 0")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lakestar.llm import arrays
-from lakestar.llm.executors import ship_library
+from lakestar.llm.executors import prepare_workers
 from lakestar.llm.license_templates import LICENSES, LOOK_ALIKES, NOTICES, OTHER_NAMES, License
 
 ORDINARY, UNKNOWN = "none", "unknown"
@@ -161,7 +161,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, text: str = "text") -> D
     Null and empty texts have no findings. Rows need no id, and repeated rows are each scanned. An empty table gives an
     empty result, and input columns named like the added ones are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))
     def find_licenses(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.columns import unpack_row, whole_row
-from lakestar.llm.executors import ship_library
+from lakestar.llm.executors import prepare_workers
 from lakestar.operators.joins import lookup
 from lakestar.operators.ordered import with_running_totals
 from lakestar.sources.scratch import spill, spill_measured
@@ -62,7 +62,7 @@ def mix_sources(
     """
     if max_copies < 1 or not 0 <= length_tilt <= 1:
         raise ValueError("max_copies must be at least 1, and length_tilt between 0 and 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), *identity)
     sized = docs.select(
         whole_row(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm import arrays
 from lakestar.llm.additive_model import AdditiveModel, fit_additive_model
-from lakestar.llm.executors import ship_library
+from lakestar.llm.executors import prepare_workers
 
 FEATURES = (
     "words",
@@ -51,7 +51,7 @@ def fit_quality_model(
     Labels other than 0 and 1, null ids and ids without a document are ignored. Several labels for one id count as
     their mean, and repeated documents count once. Without any labelled document every text scores ``PRIOR_QUALITY``.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     stated = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label"))
     votes = stated.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
@@ -71,7 +71,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") ->
     Null is scored like the empty text, and equal texts get equal scores. An empty table gives an empty result, and an
     input column named ``score`` is replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:

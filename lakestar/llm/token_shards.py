@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.arrays import bounds_of, text_portions
 from lakestar.llm.encoders import Encoder, distribute_tokenizer
-from lakestar.llm.executors import create_file, open_file, output_folder, ship_library
+from lakestar.llm.executors import create_file, open_file, output_folder, prepare_workers
 from lakestar.llm.grammar import Grammar, compress
 from lakestar.operators.ordered import with_running_totals
 from lakestar.sources.files import Folder, without_wildcards
@@ -157,7 +157,7 @@ def _decode_shards(
     index: DataFrame, path: str, decode: Callable[[dict, pa.Array, Grammar], pa.RecordBatch], schema: str
 ) -> DataFrame:
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Folder(spark, path).location()
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakestar.llm.arrays import as_bytes
-from lakestar.llm.executors import create_file, open_file, output_folder, ship_library
+from lakestar.llm.executors import create_file, open_file, output_folder, prepare_workers
 from lakestar.llm.warc_format import frame_record, http_payload, http_response, parse_records, payload_digest
 from lakestar.operators.joins import lookup
 from lakestar.sources.files import without_wildcards
@@ -71,7 +71,7 @@ def write_warc(
     """
     if min(segment_bytes, file_bytes) < 1:
         raise ValueError("segment_bytes and file_bytes must be positive")
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     folder = output_folder(pages.sparkSession, path)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
@@ -105,7 +105,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     digest has no payload and names its ``problem``, and so does one last row for a file that cannot be read to its end.
     A segment that was delivered twice counts once.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = listing.load(without_wildcards(str(path))).select("path")
     whole, segments = (

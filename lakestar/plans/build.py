@@ -134,6 +134,7 @@ def build_tables(
     """
     if unknown := set(steps) - set(BUILD_STEPS):
         raise ValueError(f"there is no build step named {', '.join(sorted(unknown))}")
+    warehouse.finish_change()
     if "staging" in steps:
         run_together(
             warehouse.spark,
@@ -162,6 +163,7 @@ def build_and_publish(
     sandbox: Warehouse, live: LiveWarehouse, raw_models: Source, rules: Rules, run_time: datetime
 ) -> Outcome:
     """Build and test the star schema in ``sandbox``, and release it to ``live`` unless the outcome is an error."""
+    sandbox.finish_change()
     sandbox.table("task_categories").overwrite(rules.task_categories)
     tagged = build_models(sandbox, raw_models, rules, run_time)
     build_dimensions(sandbox, tagged, rules, run_time)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_SCHEMA = "raw_data string, ingested_at timestamp_ntz, source_file string"
+RAW_COLUMNS = ("raw_data", "ingested_at", "source_file")
 LANDING_LINES_SCHEMA = "file_path string, line_no bigint, line string, landed_at timestamp_ntz"
 TASK_CATEGORIES_SCHEMA = "pipeline_tag string, display_name string, description string, is_generative boolean"
 

@@ -14,7 +14,7 @@ import copy
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Any, Protocol, Self
@@ -27,6 +27,7 @@ from lakestar.sizing import cluster_for_writing
 from lakestar.sources.files import Folder, Journal, without_wildcards
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ROW_ADDRESS = ["_file", "_row"]
 _OWN_FOLDER = "write="
 
 _log = logging.getLogger(__name__)
@@ -51,6 +52,18 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
+def located(stored: DataFrame) -> DataFrame:
+    """Add to an unpartitioned table's rows their ``_folder``, and a ``ROW_ADDRESS`` that tells even copies apart."""
+    path = F.col("_metadata.file_path")
+    return stored.withColumns(
+        {
+            "_folder": F.split_part(path, F.lit("/"), F.lit(-2)),
+            "_file": F.unhex(F.md5(path)),
+            "_row": F.col("_metadata.row_index"),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class _Version:
     """One state of a table. ``folders`` maps each of its folders to the partitions in there."""
@@ -77,6 +90,7 @@ class Table:
         self.partition_by = partition_by
         self._data = Folder(spark, f"{path}/data")
         self._pointers = Journal(spark, f"{path}/_versions")
+        self._add_pointer = self._pointers.add
         self._next_note: dict[str, Any] = {}
         # A version never changes, so its pointer is read and its files are listed only once.
         self._state = lru_cache(maxsize=1)(self._read_pointer)
@@ -115,6 +129,19 @@ class Table:
         table._next_note = {**self._next_note, **note}
         return table
 
+    def deferring(self, hold: Callable[[int, dict], None]) -> Self:
+        """This table, but a write hands its version and pointer to ``hold`` and has no effect until it is enacted."""
+        table = copy.copy(self)
+        table._add_pointer = hold
+        return table
+
+    def enact(self, version: int, pointer: dict) -> None:
+        """Put a deferred write in force, unless that has been done before."""
+        if self.version() < version:
+            self._pointers.add(version, pointer)
+        elif self._pointers.read(version) != pointer:
+            raise FileExistsError(f"another job has written version {version} of {self.path}")
+
     def note(self) -> dict[str, Any]:
         """The note of the last write, which is empty if that write had none."""
         return self._load().note
@@ -134,6 +161,12 @@ class Table:
         """The rows in some of the table's ``writes``. No other file is listed or opened."""
         return self._scan(self._existing().schema, writes)
 
+    def writes_of(self, rows: DataFrame) -> list[str]:
+        """The ``writes`` in which some of the table's ``located`` rows lie."""
+        folders, writes = {folder for (folder,) in rows.select("_folder").distinct().collect()}, self.writes()
+        adopted = {write for write in writes if not write.startswith(_OWN_FOLDER)} if folders - set(writes) else set()
+        return [write for write in writes if write in folders or write in adopted]
+
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace all rows and the schema."""
         self._commit(self.version() + 1, rows.schema, self._write(rows))
@@ -153,6 +186,12 @@ class Table:
         kept = state.partition_writes().keys() - set(map(partition_name, partitions))
         return self._extend(state, self._narrowed(state.folders, kept), rows, clustered)
 
+    def replace_writes(self, rows: DataFrame, writes: Iterable[str]) -> Self:
+        """In one step, drop some of the table's ``writes`` and ``append`` rows. Other writes keep their files."""
+        state, dropped = self._load(), set(writes)
+        kept = {folder: names for folder, names in state.folders.items() if folder not in dropped}
+        return self._extend(state, kept, rows)
+
     def compact(self) -> Self:
         """Rewrite the small files of many appends as one write. The rows and the note stay the same."""
         self.noting(self.note()).overwrite(self.read())
@@ -233,5 +272,5 @@ class Table:
 
     def _commit(self, number: int, schema: StructType, folders: dict[str, list[str]]) -> None:
         layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": folders}
-        self._pointers.add(number, layout | {"note": self._next_note})
+        self._add_pointer(number, layout | {"note": self._next_note})
         _log.info("stored version %d of %s", number, self.path)

@@ -1,8 +1,10 @@
 """Where each of the warehouse's tables lives."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ AUDITED_AT = "audited_at"
 
 LAYERS = {
     DEFAULT_LAYER: ("task_categories", "major_labs"),
-    "raw": ("raw_models", "raw_datasets"),
+    "raw": ("raw_models", "raw_datasets", "archived_models"),
     "staging": ("stg_models", "stg_datasets"),
     "intermediate": ("int_models_tagged",),
     "snapshots": ("scd_dim_models", "scd_dim_authors", "scd_models_nightly", "scd_model_popularity"),
@@ -42,6 +44,8 @@ LAYERS = {
         "source_freshness",
         "rejected_models",
         "rejected_datasets",
+        "retracted_models",
+        "retraction_log",
         "files_of_models",
         "files_of_datasets",
         "bad_raw_rows",
@@ -71,6 +75,8 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
+        self._changes = Journal(spark, f"{self.root}/_changes")
+        self._finishing = Lock()
 
     def table(self, name: str) -> Table:
         """The table of that name, in its layer and with its partitioning. It need not exist yet."""
@@ -90,12 +96,17 @@ class Warehouse:
         """The tables of all layers that have been stored."""
         return [name for names in LAYERS.values() for name in names if name in self]
 
+    def raw_history(self, feed: str) -> DataFrame:
+        """All raw rows of a feed, whether they are still in its raw table or have been archived."""
+        active, archive = self[f"raw_{feed}"], f"archived_{feed}"
+        return active.unionByName(self[archive]) if archive in self else active
+
     def raw_feeds(self) -> dict[str, DataFrame]:
-        """Both raw tables, by the name of their feed."""
-        return {feed: self[f"raw_{feed}"] for feed in FEEDS}
+        """The ``raw_history`` of both feeds, by their names."""
+        return {feed: self.raw_history(feed) for feed in FEEDS}
 
     def raw_tables(self) -> dict[str, Table]:
-        """Like ``raw_feeds``, for jobs that follow the tables write by write."""
+        """Both raw tables without their archives, for jobs that follow them write by write."""
         return {feed: self.table(f"raw_{feed}") for feed in FEEDS}
 
     def adopt_raw_tables(self, inputs: Inputs) -> None:
@@ -107,6 +118,33 @@ class Warehouse:
         """Replace a table by ``rows`` and return them as read from the table."""
         return self.table(name).overwrite(rows).read()
 
+    @contextmanager
+    def changing_together(self) -> Iterator[Callable[[str], Table]]:
+        """Like ``table``, for a block that writes several tables, each once, of which all or none must change.
+
+        Inside the block every table still reads as it was. At its end one file records all the writes, and only then
+        do they take effect. A stop before that file changes nothing; after it, ``finish_change`` does the rest.
+        """
+        self.finish_change()
+        held = {}
+
+        def hold(name: str, version: int, pointer: dict) -> None:
+            if name in held:
+                raise ValueError(f"{name} is written twice in one change")
+            held[name] = version, pointer
+
+        yield lambda name: self.table(name).deferring(partial(hold, name))
+        if held:
+            self._changes.add(self._changes.latest() + 1, held)
+            self.finish_change()
+
+    def finish_change(self) -> None:
+        """Complete the last change of several tables if it was cut short. A job calls this before it writes."""
+        with self._finishing:
+            if last := self._changes.latest():
+                for name, (version, pointer) in self._changes.read(last).items():
+                    self.table(name).enact(version, pointer)
+
     def create_views(self) -> None:
         """Make the stored tables, as they are now, available to ``spark.sql`` under their names."""
         for name in self.names():

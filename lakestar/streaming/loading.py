@@ -45,6 +45,7 @@ class FileLoader(StreamJob):
         return _judged(stream).withColumn("ingested_at", utc_now())
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.finish_change()
         lines = checkpoint(batch)
         routes = {}
         for feed in FEEDS:

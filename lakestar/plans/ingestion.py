@@ -61,12 +61,17 @@ def stamp_provenance(records: DataFrame, source: str, run_time: datetime) -> Dat
     return records.withColumns({"_ingested_at": F.lit(fetched_at), "_source": F.lit(source)})
 
 
+def fetch_records(catalog: DataFrame, feed: str, run_time: datetime, selection: Selection) -> DataFrame:
+    """A feed's selected entries as they are landed: under the source's field names, and stamped."""
+    entries = list_entries(catalog, selection).drop("list_position")
+    return stamp_provenance(entries.withColumnsRenamed(JSON_NAMES), f"catalog_api_{feed}", run_time)
+
+
 def ingest(
     zone: LandingZone, catalog: DataFrame, feed: str, run_time: datetime, selection: Selection | None = None
 ) -> DataFrame:
     """Land a feed's selection, by default the daily one, and return its records as read back from the files."""
-    entries = list_entries(catalog, selection or DAILY_SELECTIONS[feed]).drop("list_position")
-    records = stamp_provenance(entries.withColumnsRenamed(JSON_NAMES), f"catalog_api_{feed}", run_time)
+    records = fetch_records(catalog, feed, run_time, selection or DAILY_SELECTIONS[feed])
     return zone.read_records(zone.land(records, feed, run_time), records.schema)
 
 
@@ -93,14 +98,17 @@ def load_new_files(
 
     A file's rows appear all at once, so the raw table decides what has been loaded: known files are not opened again,
     and a load that was cut short is simply run again. Given the first and last of some ``days``, the folders of other
-    days are not even listed.
+    days are not even listed. A file stays known when its rows are archived or retracted.
 
     Returns one row per landed file: ``source_file``, ``feed``, whether it was ``skipped``, and its
     ``loaded_rows``, ``rejected_rows`` and ``blank_rows``.
     """
+    warehouse.finish_change()
     raw, quarantine = warehouse.table(f"raw_{feed}"), warehouse.table(f"rejected_{feed}")
-    ledger = _update_ledger(warehouse.table(f"files_of_{feed}"), {LOADED: raw, REJECTED: quarantine})
-    loaded, quarantined = (ledger.where(F.col("status") == status).drop("status") for status in (LOADED, REJECTED))
+    moved_on = {status: warehouse.table(f"{status}_{feed}") for status in ("archived", "retracted")}
+    ledger = _update_ledger(warehouse.table(f"files_of_{feed}"), {LOADED: raw, REJECTED: quarantine, **moved_on})
+    is_rejected = F.col("status") == REJECTED
+    loaded, quarantined = ledger.where(~is_rejected).drop("status").distinct(), ledger.where(is_rejected).drop("status")
     marked = zone.files(feed, days).join(loaded.withColumn("skipped", F.lit(True)), "source_file", "left")
     files = checkpoint(marked.fillna(False, "skipped"))
     tallies = [
@@ -122,7 +130,7 @@ def _update_ledger(ledger: Table, tables: Mapping[str, Table]) -> DataFrame:
     and no stop can leave the ledger at odds with the tables. After a table is compacted, the ledger starts anew.
     """
     writes, listed = {status: table.writes() for status, table in tables.items()}, ledger.note()
-    continues = ledger.exists() and all(set(listed[status]) <= set(writes[status]) for status in tables)
+    continues = listed.keys() == writes.keys() and all(set(listed[status]) <= set(writes[status]) for status in tables)
     entries = [no_rows(ledger.spark, "source_file string, status string")]
     for status, table in tables.items():
         if unlisted := set(writes[status]) - set(listed[status] if continues else ()):
@@ -161,7 +169,7 @@ def _load_lines(
 
 def summarize_days(zone: LandingZone, first: date, last: date) -> DataFrame:
     """Count the files, lines, records and different ids landed for each feed and day of a range."""
-    lines = classify_lines(zone.read_lines(zone.day_folders(first, last)))
+    lines = classify_lines(zone.read_days(first, last))
     path = F.col("source_file")
     return lines.groupBy(feed_of(path).alias("feed"), folder_date(path).alias("folder_date")).agg(
         F.count_distinct(path).alias("file_count"),

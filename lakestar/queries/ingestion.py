@@ -1,6 +1,6 @@
 """Landing records and loading them."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +8,22 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.documents import to_time
 from lakestar.operators.joins import union_all
-from lakestar.plans.ingestion import DAILY_SELECTIONS, Selection, ingest, list_entries, load_new_files, summarize_days
-from lakestar.queries.scenario import INGESTION_DAY, new_landing_zone, new_warehouse, warehouse_with_raw_tables
+from lakestar.plans.ingestion import (
+    DAILY_SELECTIONS,
+    Selection,
+    fetch_records,
+    ingest,
+    list_entries,
+    load_new_files,
+    summarize_days,
+)
+from lakestar.queries.scenario import (
+    INGESTION_DAY,
+    new_landing_zone,
+    new_warehouse,
+    run_number,
+    warehouse_with_raw_tables,
+)
 from lakestar.session import run_together
 from lakestar.sources.inputs import FEEDS, TASK_CATEGORIES_SCHEMA, Inputs
 from lakestar.sources.scratch import scratch_folder
@@ -91,6 +105,35 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.join(stored, ["source_file", "feed"], "left").fillna(0, "raw_rows")
 
 
+def landing_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the whole catalogue in three attempts, of which two are cut short, and run a load after each.
+
+    The first attempt stops inside the batch of models and the second inside that of datasets, each with data in the
+    final folder already. One row per raw row afterwards, with the attempt after which it was loaded as ``load_no``:
+    every entry is there once, and none was loaded before its batch was finished.
+    """
+    inputs, zone, warehouse = Inputs(spark, data_dir), new_landing_zone(spark), new_warehouse(spark)
+    run_time, stops = INGESTION_DAY.fetch, (*FEEDS, None)
+    load_times = tuple(INGESTION_DAY.load + timedelta(hours=attempt) for attempt in range(len(stops)))
+    for stops_in, load_time in zip(stops, load_times, strict=True):
+        for feed in FEEDS:
+            records = fetch_records(inputs[f"catalog_{feed}"], feed, run_time, Selection(None))
+            if feed == stops_in:
+                next(zone.land_in_steps(records, feed, run_time), None)
+                break
+            zone.land(records, feed, run_time)
+        run_together(spark, *(partial(load_new_files, zone, warehouse, feed, load_time) for feed in FEEDS))
+
+    raw = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in warehouse.raw_feeds().items())
+    fields = "id string, author string, downloads bigint, tags array<string>, _ingested_at string"
+    return raw.withColumn("record", F.from_json("raw_data", fields)).select(
+        "feed",
+        *(f"record.{name}" for name in ("id", "author", "downloads", "tags")),
+        to_time(F.col("record._ingested_at")).alias("fetched_at"),
+        run_number("ingested_at", load_times).alias("load_no"),
+    )
+
+
 def load_task_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the task lookup as CSV, the form in which people edit it, and load that as the typed lookup table.
 

@@ -7,7 +7,7 @@ that cannot be a folder's name is replaced there by its hash, and listed in the
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -26,6 +26,8 @@ _DAY_FOLDER = r"^bronze/[^/]+/year=(\d{4})/month=(\d\d)/day=(\d\d)/"
 _DAY_PARTS = {"year": 1, "month": 2, "day": 3}
 _PARTS_FOLDER = "file="
 _PATHS_TABLE = "_paths"
+_BATCHES, _DRAFTED, _COMPLETE = "_batches", ".drafted", ".complete"
+_BATCH_OF_FILE = r"/([a-z]+_\d{8}_\d{6})(_\d+_\d+)?\.json\z"
 # File systems allow a name 255 bytes.
 _LONGEST_ESCAPED_PATH = 240
 # Spark's text reader drops a byte-order mark at the start of a file. In parts, this character shields it.
@@ -49,6 +51,12 @@ def folder_date(path: Column) -> Column:
     return F.concat_ws("-", *parts).try_cast("date")
 
 
+def _place_of_batch(feed: str, run_time: datetime) -> tuple[str, str]:
+    """The folder of a batch, and the name that all its files start with."""
+    run_time = naive_utc(run_time)
+    return day_folder(feed, run_time), f"{feed}_{run_time:%Y%m%d_%H%M%S}"
+
+
 def _parts_name(path: Column) -> Column:
     """What a path is called in the name of its parts' folder. Escaping turns a character into three at most."""
     longest = F.length(path) + 2 * F.length(F.regexp_replace(path, r"[\w.-]+", ""))
@@ -75,26 +83,38 @@ class LandingZone:
     def land(self, records: DataFrame, feed: str, run_time: datetime) -> list[str]:
         """Write one JSON object per record, null fields included, to ``<feed>_YYYYMMDD_HHMMSS*.json``.
 
-        The files are finished outside ``bronze/``, a marker then says that they are all there, and only then are they
-        moved one by one. A loader thus never sees half a file, and no folder has to be renamed in one step, which an
-        object store could not do. There is one batch per feed and second: landing it again only completes the moves.
-        Returns the locations of the batch's files.
+        There is one batch per feed and second. Landing it again completes it if it was cut short, and otherwise leaves
+        it as it is. Returns the locations of the batch's files.
         """
-        run_time = naive_utc(run_time)
-        batch, folder = f"{feed}_{run_time:%Y%m%d_%H%M%S}", day_folder(feed, run_time)
-        marker = f"_batches/{batch}.complete"
-        if not self._root.exists(marker):
-            draft = f"_batches/{batch}-{uuid.uuid4().hex}"
+        for _ in self.land_in_steps(records, feed, run_time):
+            pass
+        folder, batch = _place_of_batch(feed, run_time)
+        return [f"{self._root.path}/{folder}/{name}" for name in self._root.list(folder) if name.startswith(batch)]
+
+    def land_in_steps(self, records: DataFrame, feed: str, run_time: datetime) -> Iterator[str]:
+        """``land``, yielding each file's path when it has reached its day's folder. It can be given up at any point.
+
+        The files are written outside ``bronze/``, a first marker names that draft, they are moved one by one, and a
+        second marker ends the batch. No folder has to be renamed in one step, which an object store could not do.
+        Between the two markers, ``files`` and ``read_days`` leave the whole batch out.
+        """
+        folder, batch = _place_of_batch(feed, run_time)
+        drafted, complete = (f"{_BATCHES}/{batch}{state}" for state in (_DRAFTED, _COMPLETE))
+        if self._root.exists(complete):
+            return
+        if not self._root.exists(drafted):
+            draft = f"_drafts/{batch}-{uuid.uuid4().hex}"
             records.write.options(ignoreNullFields=False, **_JSON_LINES).json(f"{self._root.path}/{draft}")
-            self._root.create_text(marker, draft)
-        finished = self._root.read_text(marker)
-        for name in self._root.list(finished):
+            self._root.create_text(drafted, draft)
+        draft = self._root.read_text(drafted)
+        for name in self._root.list(draft):
             if part := re.fullmatch(r"part-(\d+)-.*-c(\d+)\.json", name):
                 suffix = f"_{part[1]}_{part[2]}" if int(part[1]) or int(part[2]) else ""
                 # Where a move is a copy and a deletion, a stop between the two leaves the file in both places.
                 if not self._root.exists(target := f"{folder}/{batch}{suffix}.json"):
-                    self._root.move(f"{finished}/{name}", target)
-        return [f"{self._root.path}/{folder}/{name}" for name in self._root.list(folder) if name.startswith(batch)]
+                    self._root.move(f"{draft}/{name}", target)
+                yield target
+        self._root.create_text(complete, draft)
 
     def restore(self, lines: DataFrame) -> None:
         """Turn an archive of lines (``file_path``, ``line_no``, ``line``) back into landed files.
@@ -132,13 +152,17 @@ class LandingZone:
     def files(self, feed: str, days: Sequence[date] | None = None) -> DataFrame:
         """``source_file`` and ``location`` of a feed's files, or of those from the first through the last of ``days``.
 
-        No file is opened.
+        No file is opened, and those of unfinished batches are left out.
         """
-        if days:
-            locations = self.day_folders(*days, [feed])
-        else:
-            locations = [f"{self._root.path}/bronze/{feed}"] if self._root.exists(f"bronze/{feed}") else []
-        stored = self._read(self.spark.read.format("binaryFile"), locations, "path string")
+
+        def listing() -> DataFrame:
+            if days:
+                locations = self.day_folders(*days, [feed])
+            else:
+                locations = [f"{self._root.path}/bronze/{feed}"] if self._root.exists(f"bronze/{feed}") else []
+            return self._read(self.spark.read.format("binaryFile"), locations, "path string")
+
+        stored = self._without_unfinished_batches(listing)
         location = F.regexp_replace("path", rf"(/{_PARTS_FOLDER}[^/]+)/[^/]+\z", "$1")
         return stored.select("source_file", location.alias("location")).distinct()
 
@@ -146,8 +170,15 @@ class LandingZone:
         """``line`` and ``source_file`` for every line under the given files or folders."""
         return _unshielded(self._read(self.spark.read.format("text").schema("line string"), locations, "line string"))
 
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """``read_lines`` for all feeds from ``first`` through ``last``, without the files of unfinished batches."""
+        return self._without_unfinished_batches(lambda: self.read_lines(self.day_folders(first, last)))
+
     def stream_lines(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """Like ``read_lines`` for the whole zone, as a stream that delivers each file once, when it has landed."""
+        """Like ``read_lines`` for the whole zone, as a stream that delivers each file once.
+
+        A file comes as soon as it has landed, without waiting for the rest of its batch.
+        """
         lines = file_stream(self.spark, "line string", batch_bytes).text(f"{self._root.path}/bronze")
         return _unshielded(self._with_source_file(lines))
 
@@ -156,6 +187,16 @@ class LandingZone:
         reader = self.spark.read.format("json").schema(schema).options(mode="FAILFAST", **_JSON_LINES)
         return self._read(reader, locations, schema.toDDL())
 
+    def _without_unfinished_batches(self, list_files: Callable[[], DataFrame]) -> DataFrame:
+        """A batch that ends during the listing may have been seen in part, so it counts as unfinished too."""
+        finished = self._batches(_COMPLETE)
+        rows = list_files()
+        unfinished = sorted(self._batches(_DRAFTED) - finished)
+        return rows.where(~F.regexp_extract("source_file", _BATCH_OF_FILE, 1).isin(unfinished)) if unfinished else rows
+
+    def _batches(self, state: str) -> set[str]:
+        return {name.removesuffix(state) for name in self._root.list(_BATCHES) if name.endswith(state)}
+
     def _read(self, reader: DataFrameReader, locations: Sequence[str], columns: str) -> DataFrame:
         if not locations:
             return no_rows(self.spark, f"{columns}, source_file string")

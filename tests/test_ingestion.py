@@ -81,6 +81,25 @@ def test_a_stop_in_the_middle_of_a_move_neither_loses_nor_doubles_records(spark,
     assert values(zone.read_records(zone.land(records, "models", FETCH), records.schema), "id") == values(records)
 
 
+def test_a_batch_is_loaded_whole_or_not_at_all(spark, zone, warehouse, deliver, tmp_path):
+    records, other_file = spark.range(9, numPartitions=3), deliver(f"{DAY}/other.json")
+    for path in zone.land_in_steps(records, "models", FETCH):
+        assert (tmp_path / "landing" / path).exists()
+        assert values(ingestion.load_new_files(zone, warehouse, "models", jan(1)), "source_file") == bag((other_file,))
+        assert set(values(zone.read_days(FETCH.date(), FETCH.date()), "source_file")) == {(other_file,)}
+    for day in (2, 3):
+        assert list(zone.land_in_steps(records, "models", FETCH)) == []
+        ingestion.load_new_files(zone, warehouse, "models", jan(day))
+        assert values(warehouse["raw_models"], "ingested_at") == {(jan(1),): 2, (jan(2),): 9}
+
+
+def test_a_batch_that_ends_while_files_are_listed_waits_for_the_next_load(spark, zone, monkeypatch):
+    steps, read = zone.land_in_steps(spark.range(9, numPartitions=3), "models", FETCH), zone._read
+    next(steps)
+    monkeypatch.setattr(zone, "_read", lambda *arguments: (read(*arguments), list(steps))[0])
+    assert [zone.files("models").count() for _ in range(2)] == [0, 3]
+
+
 def test_odd_paths_and_byte_order_marks_load_like_any_others(spark, zone, warehouse, tmp_path):
     paths = [f"{DAY}/{name}.json" for name in ("short", "x" * 200, "é" * 5000)]
     texts = ["\ufeff{}", "\ufeff{}", "{}"]

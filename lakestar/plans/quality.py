@@ -7,8 +7,20 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.measures import best_by
 from lakestar.functions.text import clean_label
-from lakestar.operators.checks import WARN, AcceptedRange, AcceptedValues, Check, NotNull, Recency, Relationship, Unique
+from lakestar.operators.checks import (
+    ERROR,
+    PASS,
+    WARN,
+    AcceptedRange,
+    AcceptedValues,
+    Check,
+    NotNull,
+    Recency,
+    Relationship,
+    Unique,
+)
 from lakestar.operators.joins import union_all
+from lakestar.operators.labels import with_labels
 from lakestar.sources.tables import Tables
 from lakestar.sources.warehouse import FACT
 
@@ -97,6 +109,37 @@ def star_schema_checks(run_date: date, all_dimensions: bool = False) -> list[Che
     ]
 
 
+def key_integrity(star: Tables) -> DataFrame:
+    """For each of the fact's four keys: the rows that have one, those without a dimension row, and the keys they lack.
+
+    The fact is scanned once, and tasks count each key down before the shuffle, so a hot author or day costs no more
+    than any other. Null keys never fail. ``orphans`` lists the failing rows.
+    """
+    checks, fact = list(DIMENSION_CHECKS.values()), star[FACT]
+    keys = F.posexplode(F.array(*(F.col(check.column).cast("string") for check in checks)))
+    sides = [
+        fact.select(keys.alias("number", "key"), F.lit(True)).dropna(),
+        *(
+            star[check.parent].select(F.lit(number), F.col(check.parent_column).cast("string"), F.lit(False))
+            for number, check in enumerate(checks)
+        ),
+        # A row that counts as no use gives a result to a key that no table has.
+        fact.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "string(NULL)", "false"),
+    ]
+    per_key = (
+        union_all(side.toDF("number", "key", "is_use") for side in sides)
+        .groupBy("number", "key")
+        .agg(F.count_if("is_use").alias("uses"), F.bool_and("is_use").alias("is_missing"))
+    )
+    totals = per_key.groupBy("number").agg(
+        F.sum("uses").alias("checked_rows"),
+        F.expr("sum(IF(is_missing, uses, 0)) AS failures"),
+        F.count_if("is_missing").alias("missing_keys"),
+    )
+    named = with_labels(totals, ["column_name"], [(check.column,) for check in checks])
+    return named.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(ERROR))
+
+
 def orphans(star: Tables) -> DataFrame:
     """One row per fact row and dimension that lacks the row's key, as when a model has left staging."""
     return union_all(

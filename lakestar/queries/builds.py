@@ -1,5 +1,7 @@
 """Whole scheduled runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from lakestar.functions.times import date_literal
 from lakestar.operators.checks import ERROR, WARN
 from lakestar.operators.joins import union_all
 from lakestar.plans import build
+from lakestar.plans.quality import key_integrity
 from lakestar.queries import scenario
 from lakestar.queries.scenario import INGESTION_DAY, MONTHLY_RUNS, RUN_TIME
 from lakestar.sources.inputs import FEEDS, Inputs
@@ -56,6 +59,25 @@ def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(runs)
 
 
+def star_integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``checked_publish``, but an orphaned key in any of the four dimensions blocks the release as well.
+
+    One row per run and key of the fact: how many rows have that key, how many of them find no dimension row, and how
+    many different keys are missing; also whether the run was published and the size of the live fact after it.
+    """
+    inputs, root = Inputs(spark, data_dir), scratch_folder(spark)
+    sandbox, live = Warehouse(spark, f"{root}/sandbox"), LiveWarehouse(spark, f"{root}/live")
+    rules = replace(scenario.rules(inputs), tests_all_dimensions=True)
+    runs = []
+    for run_time, raw in scenario.monthly_runs(inputs):
+        release = live.release
+        build.build_and_publish(sandbox, live, raw, rules, run_time)
+        keys = key_integrity(sandbox).select(date_literal(run_time.date()).alias("run_date"), "*")
+        verdict = {"published": F.lit(live.release > release), "live_fact_rows": _rows_in(live, FACT)}
+        runs.append(keys.withColumns(verdict))
+    return union_all(runs)
+
+
 def _rows_in(warehouse: Warehouse, name: str) -> Column:
     return F.lit(warehouse[name].count() if name in warehouse else 0).cast("bigint")
 

@@ -8,7 +8,7 @@ import pytest
 
 from lakestar.operators.checks import ERROR, PASS
 from lakestar.plans import build
-from lakestar.plans.quality import orphans
+from lakestar.plans.quality import key_integrity, orphans
 from lakestar.sources.inputs import FEEDS, TASK_CATEGORIES_SCHEMA
 from lakestar.sources.warehouse import FACT, LiveWarehouse, Warehouse, open_warehouse
 from tests.support import bag, frame_of, jan, raw_table, record, stopping_before, values
@@ -132,6 +132,12 @@ def test_an_orphaned_author_key_can_block_a_release(spark, after_day_one, rules,
     raw = raw_table(spark, *DAY_ONE, record("b", jan(2), 500, author="renamed"))
     strict = build.build_and_publish(sandbox, live, raw, replace(rules, tests_all_dimensions=True), jan(3))
     assert values(strict.results.where(f"status = '{ERROR}'"), "check_name") == bag(("has_author_dimension",))
+    assert values(key_integrity(sandbox)) == bag(
+        ("model_key", 3, 0, 0, PASS),
+        ("author_key", 3, 1, 1, ERROR),
+        ("task_key", 1, 0, 0, PASS),
+        ("activity_date_key", 3, 0, 0, PASS),
+    )
     assert live.release == 0
     assert build.build_and_publish(sandbox, live, raw, rules, jan(3)).status == PASS
 

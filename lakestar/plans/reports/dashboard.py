@@ -41,6 +41,7 @@ REPORTS: dict[str, Report] = {
     "trending_models": _from_tables(trends.weekly_risers, "fact_model_daily"),
     "task_daily_adoption": _from_tables(trends.daily_task_adoption, "fact_model_daily"),
     "tier_transitions": _from_tables(trends.monthly_tier_moves, "fact_model_daily"),
+    "task_growth_breakdown": _from_tables(trends.monthly_task_growth, "fact_model_daily"),
     "model_download_changes": _from_tables(movements.level_changes, "fact_model_daily"),
     "library_migrations": _from_tables(movements.library_moves, "fact_model_daily"),
     "listing_streaks": _from_tables(movements.streaks, "fact_model_daily"),
@@ -56,6 +57,6 @@ REPORTS: dict[str, Report] = {
     "duplicate_raw_keys": _from_feeds(audits.repeated_keys),
     "raw_schema_drift": _from_feeds(audits.field_inventory),
     "daily_load_health": _from_feeds(audits.load_health),
-    "raw_staging_reconciliation": _from_tables(audits.reconcile_staging, "raw_models"),
-    "stale_staged_models": _from_tables(audits.stale_models, "raw_models"),
+    "raw_staging_reconciliation": lambda warehouse: audits.reconcile_staging(warehouse.raw_history("models")),
+    "stale_staged_models": lambda warehouse: audits.stale_models(warehouse.raw_history("models")),
 }

@@ -186,13 +186,51 @@ def monthly_tier_moves(daily: DataFrame) -> DataFrame:
     own_moves = F.when(F.col("tier_after").isNull(), F.array(arrival, departure)).otherwise(F.array(arrival))
     moves = monthly.select(F.inline(own_moves))
     counts = checkpoint(moves.groupBy(moves.columns).agg(F.count("*").alias("model_count")))
-    # Arrivals in the first month and departures after the last are only the edges of the data.
-    inside = (month > counts.agg(F.min(month)).scalar()) & (month < counts.agg(F.max(month)).scalar())
     leaving_tier = F.sum("model_count").over(Window.partitionBy(month, "from_tier"))
-    return counts.where(inside).select(
+    return _between_edges(counts).select(
         year_month(month).alias("year_month"),
         "from_tier",
         "to_tier",
         "model_count",
         (F.col("model_count") / leaving_tier).alias("from_share"),
     )
+
+
+def monthly_task_growth(daily: DataFrame) -> DataFrame:
+    """Each task's change in downloads on the month before, by models that entered, left, switched task or stayed.
+
+    A model's row counts twice: in its own month's total, and in the next month's previous downloads. The parts thus
+    always lead from the one to the other, and months are paired without a join.
+    """
+    downloads, month, task = F.col("downloads_count"), F.col("month"), F.col("pipeline_tag")
+    before, after = F.col("before"), F.col("after")
+    monthly = (
+        last_in_period(daily, month_start)
+        .withColumn("state", F.struct(task, downloads))
+        .withColumns({"before": _in_month(-1, "state", "model_id"), "after": _in_month(1, "state", "model_id")})
+    )
+
+    def side(into_month: Column, is_later: bool, other: Column) -> Column:
+        return F.struct(into_month.alias("month"), F.lit(is_later).alias("is_later"), other.alias("other"))
+
+    sides = F.array(side(F.col("period"), True, before), side(F.add_months("period", 1), False, after))
+    is_later, is_alone = F.col("is_later"), F.col("other").isNull()
+    stays = task.eqNullSafe(F.col("other.pipeline_tag"))
+    parts = {
+        "previous_downloads": F.when(~is_later, downloads),
+        "entered_downloads": F.when(is_later & is_alone, downloads),
+        "left_downloads": F.when(~is_later & is_alone, downloads),
+        "moved_in_downloads": F.when(is_later & ~is_alone & ~stays, downloads),
+        "moved_out_downloads": F.when(~is_later & ~is_alone & ~stays, downloads),
+        "staying_change": F.when(is_later & stays, downloads - F.col("other.downloads_count")),
+        "total_downloads": F.when(is_later, downloads),
+    }
+    sums = (F.sum(part.otherwise(0)).alias(name) for name, part in parts.items())
+    totals = checkpoint(monthly.select(task, downloads, F.inline(sides)).groupBy(month, task).agg(*sums))
+    return _between_edges(totals).where(task.isNotNull()).select(year_month(month).alias("year_month"), task, *parts)
+
+
+def _between_edges(changes: DataFrame) -> DataFrame:
+    """Drop the arrivals in the first ``month`` and the departures after the last, which are only the data's edges."""
+    month = F.col("month")
+    return changes.where((month > changes.agg(F.min(month)).scalar()) & (month < changes.agg(F.max(month)).scalar()))

@@ -106,6 +106,15 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_tier_moves(daily_fact(Inputs(spark, data_dir)))
 
 
+def task_growth_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each task's monthly change in downloads, to tell real adoption from turnover of the fetched list.
+
+    One row per month and task: the downloads of both months, those of the models that entered, left, moved in from or
+    out to another task, and the change among the models that stayed.
+    """
+    return trends.monthly_task_growth(daily_fact(Inputs(spark, data_dir), TASK))
+
+
 def model_download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn daily levels of downloads and likes into changes between consecutive observations of each model."""
     return movements.level_changes(daily_fact(Inputs(spark, data_dir), LIKES))

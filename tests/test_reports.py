@@ -156,6 +156,27 @@ def test_monthly_tier_moves(daily):
     expect(moves, ("2025-02", "Emerging", "Growing", 1, 0.5), ("2025-02", "Emerging", "Absent", 1, 0.5))
 
 
+def test_task_growth_is_split_by_what_became_of_each_model(spark):
+    months = {
+        "stays": [(1, MASK, 9000), (9, MASK, 500), (40, MASK, 300)],
+        "leaves": [(1, MASK, 1000)],
+        "enters": [(40, MASK, 2000)],
+        "switches": [(1, MASK, 110), (40, TEXT, 120)],
+        "gains a task": [(1, None, 700), (40, TEXT, 800)],
+        "skips two months": [(1, ROBOT, 100), (100, ROBOT, 400)],
+    }
+    records = (record(name, jan(n), count, pipeline_tag=task) for name in months for n, task, count in months[name])
+    expect(
+        trends.monthly_task_growth(facts.daily_activity(raw_table(spark, *records))),
+        ("2025-02", MASK, 1610, 2000, 1000, 0, 110, -200, 2300),
+        ("2025-02", TEXT, 0, 0, 0, 920, 0, 0, 920),
+        ("2025-02", ROBOT, 100, 0, 100, 0, 0, 0, 0),
+        ("2025-03", MASK, 2300, 0, 2300, 0, 0, 0, 0),
+        ("2025-03", TEXT, 920, 0, 920, 0, 0, 0, 0),
+        ("2025-04", ROBOT, 0, 400, 0, 0, 0, 0, 400),
+    )
+
+
 def test_level_changes(daily):
     changes = movements.level_changes(daily).where("model_id = 'b'")
     expect(changes, ("b", day(6), 300, None, None, None, None), ("b", day(8), 200, 2, -100, 2, -50.0))

@@ -50,6 +50,10 @@ def _dimensions(parser: ArgumentParser) -> None:
     parser.add_argument("--all-dimensions", action="store_true", help="also test the fact's author, task and date keys")
 
 
+def _violations(parser: ArgumentParser) -> None:
+    parser.add_argument("--violations", action="store_true", help="give the failing rows instead of their numbers")
+
+
 def _days(parser: ArgumentParser) -> None:
     parser.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these days")
 
@@ -102,14 +106,21 @@ def build_parser() -> ArgumentParser:
 
     command("daily-fact", commands.daily_fact, _warehouse, _days)
 
+    archive = command("archive", commands.archive, _warehouse)
+    archive.add_argument("--before", type=datetime.fromisoformat, required=True, help="cut-off of the load time")
+
+    retract = command("retract", commands.retract, _warehouse, _run_time, _result)
+    retract.add_argument("paths", nargs="+", help="landed files, or folders that end in a slash")
+
     replay = command("replay-history", commands.replay_history, _warehouse)
     replay.add_argument("--tracked", nargs="+", default=["downloads_count"], help="columns whose changes open versions")
 
-    test = command("test", commands.run_tests, _warehouse, _run_time, _dimensions, _result)
+    test = command("test", commands.run_tests, _warehouse, _run_time, _dimensions, _violations, _result)
     test.add_argument("--layers", nargs="+", choices=("staging", "marts"), default=[])
     test.add_argument("--tables", nargs="+", default=[])
     test.add_argument("--kinds", nargs="+", default=[], help="such as not_null, unique or relationships")
-    test.add_argument("--violations", action="store_true", help="give the failing rows instead of their numbers")
+
+    command("integrity", commands.integrity, _warehouse, _violations, _result)
 
     freshness = command("freshness", commands.freshness, _warehouse, _run_time, _result)
     freshness.add_argument("--warn-after", type=float, default=WARN_AFTER_HOURS, metavar="HOURS")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestar.operators import checks
 from lakestar.operators.joins import union_all
-from lakestar.plans import build, facts, history, ingestion
+from lakestar.plans import build, facts, history, ingestion, quality
+from lakestar.plans.archive import archive_models
 from lakestar.plans.reports.dashboard import REPORTS
+from lakestar.plans.retraction import retract_files
 from lakestar.queries.index import QUERIES
 from lakestar.sources.files import file_stream
 from lakestar.sources.inputs import FEEDS, RAW_SCHEMA, SCHEMAS, TASK_CATEGORIES_SCHEMA, Inputs
@@ -88,17 +90,29 @@ def day(spark: SparkSession, options: Namespace) -> str:
 def daily_fact(spark: SparkSession, options: Namespace) -> None:
     """Bring the fact with one row per model and day up to date, or rebuild a range of its days."""
     warehouse = Warehouse(spark, options.warehouse)
-    fact, raw = warehouse.table("fact_model_daily"), warehouse.table("raw_models")
+    warehouse.finish_change()
+    fact, raw = warehouse.table("fact_model_daily"), warehouse.raw_history("models")
     if options.days:
-        facts.backfill_daily_activity(fact, raw.read(), tuple(options.days))
+        facts.backfill_daily_activity(fact, raw, tuple(options.days))
     else:
-        facts.refresh_daily_activity(fact, raw)
+        facts.refresh_daily_activity(fact, raw if "archived_models" in warehouse else warehouse.table("raw_models"))
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Move superseded raw models to the archive, so that staging no longer reads them."""
+    print(f"{archive_models(Warehouse(spark, options.warehouse), options.before)} rows archived")
+
+
+def retract(spark: SparkSession, options: Namespace) -> None:
+    """Take loaded files of models back out, restate what was built from them, and give the changes."""
+    _deliver(retract_files(Warehouse(spark, options.warehouse), options.paths, options.at), options)
 
 
 def replay_history(spark: SparkSession, options: Namespace) -> None:
     """Rebuild from raw the model histories that a snapshot on every night would have produced."""
     warehouse = Warehouse(spark, options.warehouse)
-    raw = warehouse["raw_models"]
+    warehouse.finish_change()
+    raw = warehouse.raw_history("models")
     warehouse.store("scd_models_nightly", history.nightly_versions(history.nightly_states(raw)))
     warehouse.store("scd_model_popularity", history.popularity_versions(raw, options.tracked))
 
@@ -113,6 +127,14 @@ def run_tests(spark: SparkSession, options: Namespace) -> str:
     return outcome.status
 
 
+def integrity(spark: SparkSession, options: Namespace) -> str:
+    """Test the fact's keys against all four dimensions, without publishing anything."""
+    warehouse = open_warehouse(spark, options.warehouse)
+    outcome = checks.report(checkpoint(quality.key_integrity(warehouse)))
+    _deliver(quality.orphans(warehouse) if options.violations else outcome.results, options)
+    return outcome.status
+
+
 def freshness(spark: SparkSession, options: Namespace) -> str:
     """Check how long ago each raw table was last loaded."""
     tables = {f"raw_{feed}": rows for feed, rows in Warehouse(spark, options.warehouse).raw_feeds().items()}
@@ -152,6 +174,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     warehouse = open_warehouse(spark, options.warehouse)
     if isinstance(warehouse, LiveWarehouse):
         raise ValueError(f"{warehouse.root} is read by release, and a release may still need any of its folders")
+    warehouse.finish_change()
     for folder in warehouse.table(options.table).compact().unused_folders(keep_versions=2):
         print(folder)
 

@@ -8,7 +8,7 @@ from lakestar.cli import main
 from lakestar.plans.reports.dashboard import REPORTS
 from lakestar.sources.inputs import Inputs
 from lakestar.sources.warehouse import FACT, Warehouse, open_warehouse
-from tests.support import mapping
+from tests.support import jan, mapping, raw_table, record
 
 pytestmark = pytest.mark.slow
 
@@ -86,6 +86,22 @@ def test_raw_tables_can_be_adopted_or_streamed_in(spark, lakestar, awkward_dir,
     assert Warehouse(spark, tmp_path / "watched")["raw_models"].count() == inputs["catalog_models"].count()
 
 
+def test_history_can_be_archived_and_files_retracted(spark, lakestar, warehouse, capsys):
+    place = f"--warehouse={warehouse.root}"
+    records = [record("a", jan(day), 100 * day, f"{day}.json", author=f"owner {day}") for day in (1, 2, 3)]
+    for table in warehouse.raw_tables().values():
+        table.append(raw_table(spark, *records))
+    assert lakestar("build", place, "--at=2025-01-04") == lakestar("integrity", place) == 0
+    assert lakestar("archive", place, "--before=2025-02-01") == lakestar("daily-fact", place) == 0
+    assert "2 rows archived" in capsys.readouterr().out and warehouse["fact_model_daily"].count() == 3
+
+    assert lakestar("retract", place, "3.json") == 0
+    assert mapping(warehouse["dim_authors"], "author_name", "total_downloads") == {"owner 2": 200}
+    assert lakestar("integrity", place, "--violations") == 1
+    assert "Missing author dimension key" in capsys.readouterr().out
+    assert lakestar("build", place, "--at=2025-01-04", "--full-refresh") == lakestar("integrity", place) == 0
+
+
 def test_stream_job_and_ready_made_query_agree(spark, lakestar, awkward_dir, stored, tmp_path):
     Inputs(spark, awkward_dir)["raw_models"].write.parquet(str(tmp_path / "inbox"))
     lakestar("stream", "daily_fact", stored, "--source", tmp_path / "inbox", "--output", tmp_path / "streamed")

@@ -29,6 +29,8 @@ MAX_NEWTON_STEPS = 100
 # Documents of one source and size are ranked in this many lanes, so that no such group has to fit into one task.
 LANES = 4096
 
+_CELL = ["stratum", "size"]
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """A ``weight`` for each ``source``: the values of ``cycle`` in turn, with sources by code point and null last."""
@@ -55,6 +57,7 @@ def mix_sources(
     size, and the excess goes to the other sources by weight. With ``length_tilt`` 1, the classical form, long
     documents carry most of a change; with 0, entropy is counted per token and all documents of a source get one rate.
     Which of equally long documents gets an odd copy depends only on ``seed`` and the columns ``identity``.
+    Everything is decided on sizes and hashes; the documents only look up one row for their source and size.
 
     Null is a source like any other, and a source without a positive weight gets nothing. A null or negative size
     counts as 0. Repeated rows are separate documents. An empty table gives an empty result, and input columns named
@@ -63,29 +66,18 @@ def mix_sources(
     if max_copies < 1 or not 0 <= length_tilt <= 1:
         raise ValueError("max_copies must be at least 1, and length_tilt between 0 and 1")
     prepare_workers(docs.sparkSession)
-    draw = F.xxhash64(F.lit(seed), *identity)
-    sized = docs.select(
-        whole_row(),
-        _stratum(source),
-        F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.pmod(draw, F.lit(LANES)).alias("lane"),
-        draw.alias("draw"),
-    )
-    cell, lane = ["stratum", "size"], ["stratum", "size", "lane"]
-    lanes = spill(sized.groupBy(lane).agg(F.count("*").alias("in_lane")))
-    cells = spill(lanes.groupBy(cell).agg(F.sum("in_lane").alias("documents")))
+    draw = F.xxhash64(F.lit(seed), *identity).alias("draw")
+    sized = docs.select(whole_row(), _stratum(source), F.greatest(size.cast("bigint"), F.lit(0)).alias("size"), draw)
+    draws = spill(sized.drop("row"))
+    lanes = spill(draws.groupBy(*_CELL, _lane()).agg(F.count("*").alias("in_lane")))
+    cells = spill(lanes.groupBy(_CELL).agg(F.sum("in_lane").alias("documents")))
 
     feature = F.pow("size", F.lit(length_tilt))
     sources = _solve_dual(cells, _targets(cells, weights, max_copies), feature, max_copies)
     rated = lookup(cells, sources, "stratum", "size").withColumn("rate", _rate(feature, max_copies))
     schema = rated.withColumn("quota", F.lit(0).cast("bigint")).schema.toNullable()
-    quotas = rated.groupBy("stratum").applyInArrow(_round_rates, schema)
-
-    earlier = F.sum("in_lane").over(Window.partitionBy(cell).orderBy("lane")) - F.col("in_lane")
-    placed = spill(lanes.withColumn("earlier", earlier).join(quotas, cell))
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(lane).orderBy("draw"))
-    copies = F.expr("quota div documents") + (rank <= F.col("quota") % F.col("documents")).cast("int")
-    mixed = sized.join(placed, lane).withColumn("copies", copies.cast("int"))
+    quotas = spill(rated.groupBy("stratum").applyInArrow(_round_rates, schema))
+    mixed = _deal_copies(sized, quotas.join(_last_winners(draws, lanes, quotas), _CELL, "left"))
     return unpack_row(mixed, "size", "source_size", "target", "rate", "copies")
 
 
@@ -99,6 +91,10 @@ def _stratum(source: str) -> Column:
     return F.struct(F.col(source).alias("source")).alias("stratum")
 
 
+def _lane() -> Column:
+    return F.pmod("draw", F.lit(LANES)).alias("lane")
+
+
 def _rate(feature: Column, max_copies: int) -> Column:
     tilted = F.least(F.lit(float(max_copies)), F.exp(F.col("multiplier") * feature))
     return F.when(F.col("target") > 0, tilted).otherwise(0.0)
@@ -172,3 +168,41 @@ def _round_rates(cells: pa.Table) -> pa.Table:
         quotas.append(min(max(nearest, documents * math.floor(rate)), documents * math.ceil(rate)))
         owed += (documents * rate - quotas[-1]) * size
     return cells.append_column("quota", pa.array(quotas, pa.int64()))
+
+
+def _last_winners(draws: DataFrame, lanes: DataFrame, quotas: DataFrame) -> DataFrame:
+    """For each cell whose quota leaves odd copies, the ``last_draw`` that gets one, in order of lane and draw.
+
+    Counts find the lane in which the odd copies run out, and only that lane is sorted. Repeated rows have one draw:
+    ``tied`` rows have the last one, and ``tied_winners`` of them get a copy.
+    """
+    odd, in_lane, tied = F.col("odd"), F.col("in_lane"), F.col("tied")
+    uneven = quotas.select(*_CELL, (F.col("quota") % F.col("documents")).alias("odd")).where(odd > 0)
+    in_earlier_lanes = F.sum(in_lane).over(Window.partitionBy(_CELL).orderBy("lane")) - in_lane
+    last_lanes = lanes.join(uneven, _CELL).withColumn("odd", odd - in_earlier_lanes).where(odd.between(1, in_lane))
+
+    contenders = draws.select("*", _lane()).join(last_lanes, [*_CELL, "lane"])
+    counted = contenders.groupBy(*_CELL, "odd", "draw").agg(F.count("*").alias("tied"))
+    with_earlier_draws = F.sum(tied).over(Window.partitionBy(_CELL).orderBy("draw")) - tied
+    last = counted.withColumn("odd", odd - with_earlier_draws).where(odd.between(1, tied))
+    return last.select(*_CELL, F.col("draw").alias("last_draw"), tied, odd.alias("tied_winners"))
+
+
+def _deal_copies(sized: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each document's ``copies``. Only repeated rows of which just some get an odd copy have to be numbered."""
+    cell, draw, last_draw = F.struct(*_CELL), F.col("draw"), F.col("last_draw")
+    splits_a_tie = F.col("tied_winners") < F.col("tied")
+    cells, split_ties = spill_measured(cells.withColumn("cell", cell).drop(*_CELL), F.count_if(splits_a_tie))
+    placed = lookup(sized.withColumn("cell", cell), cells, "cell", "draw")
+
+    def dealt(rows: DataFrame, wins: Column) -> DataFrame:
+        return rows.withColumn("copies", (F.expr("quota div documents") + F.when(wins, 1).otherwise(0)).cast("int"))
+
+    comes_in_time = F.array(_lane(), draw) <= F.array(F.pmod(last_draw, F.lit(LANES)), last_draw)
+    wins = last_draw.isNotNull() & comes_in_time
+    if not split_ties:
+        return dealt(placed, wins)
+    is_contested = draw.eqNullSafe(last_draw) & splits_a_tie
+    turn = F.row_number().over(Window.partitionBy("cell").orderBy(draw))
+    contested = dealt(placed.where(is_contested), turn <= F.col("tied_winners"))
+    return dealt(placed.where(~is_contested), wins).union(contested)

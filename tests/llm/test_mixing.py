@@ -5,10 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar import sizing
+from lakestar.llm import mixing
 from lakestar.llm.columns import word_count
 from lakestar.llm.mixing import cyclic_weights, mix_sources, repeat_rows
+from lakestar.operators import joins
 from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, with_clashes
-from tests.support import bag, frame_of, mapping, values
+from tests.support import bag, frame_of, mapping, plan_of, values
 
 SIZED = "doc_id bigint, source string, words bigint"
 
@@ -62,6 +65,25 @@ def test_rates_are_tilted_to_the_targets_and_rounded_alike_in_every_run(spark, t
     assert mapping(again, "doc_id", "copies") == {row.doc_id: row.copies for row in rows}
 
 
+def test_odd_copies_of_a_hot_cell_are_dealt_exactly_and_without_sorting_the_documents(spark, monkeypatch):
+    docs = frame_of(spark, [(n, "hot" if n < 900 else "rare", 10) for n in range(1000)], SIZED)
+    weights = weights_of(spark, hot=777.0, rare=223.0)
+    monkeypatch.setattr(mixing, "LANES", 7)
+    mixed = mix_sources(docs, weights, F.col("words"))
+    assert values(mixed, "source", "copies") == {("hot", 0): 123, ("hot", 1): 777, ("rare", 2): 77, ("rare", 3): 23}
+    assert "Exchange hashpartitioning" not in plan_of(mixed)
+
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    assert values(mix_sources(docs, weights, F.col("words")), "doc_id", "copies") == values(mixed, "doc_id", "copies")
+
+
+def test_repeated_rows_can_get_different_numbers_of_copies(spark):
+    docs = frame_of(spark, [(1, "a", 10)] * 7 + [(None, "b", 10)] * 3, SIZED)
+    mixed = mix_sources(docs, weights_of(spark, a=1.0, b=1.0), F.col("words"))
+    assert values(mixed, "source", "copies") == {("a", 0): 2, ("a", 1): 5, ("b", 1): 1, ("b", 2): 2}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashes(documents(spark, odd_rows()), "size", "copies", "stratum", "lane", "weight")
     docs = docs.withColumn("source", F.lit(None).cast("string"))

@@ -5,6 +5,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestar.sizing import BROADCAST_BYTES, is_small
+
+# The most words in a Bloom filter. Each takes 16 bytes together with its number.
+FILTER_WORDS = BROADCAST_BYTES // 16
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int, position: str = "list_position"
@@ -23,8 +28,42 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
 
     A hash leads the key, because Spark sorts fastest on the first eight bytes and ids often share theirs.
     """
+    return _first_with_key_hash(rows, key, order).drop("_key_hash")
+
+
+def first_of_keys(rows: DataFrame, keys: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``first_per_key`` of the rows that match one of the distinct ``keys``.
+
+    Keys that are too many to broadcast are joined to the winners, in the partitions where those already lie. Joining
+    them first would shuffle every row, where this way a task sends only its own best row of each key.
+    """
+    key = keys.columns
+    if is_small(keys):
+        return first_per_key(rows.join(F.broadcast(keys), key, "left_semi"), key, order)
+    # An inner join, because Spark would move a semi-join below the window.
+    wanted = keys.withColumn("_key_hash", F.xxhash64(*key))
+    return _first_with_key_hash(rows, key, order).join(wanted, ["_key_hash", *key]).drop("_key_hash")
+
+
+def _first_with_key_hash(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    return top_per_group(hashed, ["_key_hash", *key], order, 1, "_position").drop("_key_hash", "_position")
+    return top_per_group(hashed, ["_key_hash", *key], order, 1, "_position").drop("_position")
+
+
+def blank_unless_tied(rows: DataFrame, by: Sequence[str], tie_breaker: str) -> DataFrame:
+    """Set a bulky ``tie_breaker`` to null in rows that no other row equals in ``by``, to spare a shuffle its bytes.
+
+    A first pass over ``rows`` puts the repeated hashes of ``by`` into a Bloom filter of bounded size. Tied rows always
+    keep their value. So do a few others, and more as the filter fills up, which costs bytes but changes no ranking.
+    """
+    word = F.pmod(F.shiftright("_tie_hash", 18), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_tie_hash, {start}) & 63))" for start in (0, 6, 12)))
+    hashed = rows.withColumn("_tie_hash", F.xxhash64(*by))
+    repeated = hashed.groupBy("_tie_hash").count().where(F.col("count") > 1)
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_be_tied = F.col("_bits").bitwiseAND(bits) == bits
+    return marked.withColumn(tie_breaker, F.when(may_be_tied, F.col(tie_breaker))).select(rows.columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int, position: str = "list_position") -> DataFrame:

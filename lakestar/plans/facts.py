@@ -21,6 +21,7 @@ from lakestar.plans import staging
 from lakestar.plans.dimensions import CALENDAR_START, with_dimension_keys
 from lakestar.plans.staging import MIN_DOWNLOADS, has_enough_downloads
 from lakestar.plans.tagging import tag_models, with_classes, with_measures
+from lakestar.sizing import cluster_for_writing
 from lakestar.sources.landing import feed_of, folder_date
 from lakestar.sources.tables import Table
 
@@ -133,14 +134,19 @@ def daily_rows(records: DataFrame, min_downloads: int = MIN_DOWNLOADS) -> DataFr
 
 
 def daily_activity(
-    raw: DataFrame, min_downloads: int = MIN_DOWNLOADS, values: Sequence[Field] = DAILY_VALUES
+    raw: DataFrame, min_downloads: int = MIN_DOWNLOADS, values: Sequence[Field] = DAILY_VALUES, to_store: bool = False
 ) -> DataFrame:
     """One row per model and load day, from that day's newest record if it has enough downloads.
 
     Spark cannot prune fields from the parse, so a reader that needs only some ``values`` besides the downloads names
     them. It then gets none of the columns that follow from the others.
+
+    Rows ``to_store`` come clustered by day. Their records are shuffled without the raw text, and before they get the
+    keys, which are most of a fact row's bytes.
     """
-    records = staging.newest_per_day(raw, staging.MODEL_ID, values)
+    records = staging.newest_per_day(raw, staging.MODEL_ID, values, with_text=not to_store)
+    if to_store:
+        records = cluster_for_writing(records.where(has_enough_downloads(min_downloads)), "activity_date")
     unread = [field for field in _DERIVED_COLUMNS if field not in values]
     rows = daily_rows(records.withColumns({field.column: F.lit(None) for field in unread}), min_downloads)
     return rows.drop(*(name for field in unread for name in (field.column, *_DERIVED_COLUMNS[field])))
@@ -149,22 +155,23 @@ def daily_activity(
 def backfill_daily_activity(fact: Table, raw: DataFrame, days: tuple[date, date] | None = None) -> None:
     """Rebuild the stored daily fact, or only the first through the last of ``days``, leaving all other days."""
     if days is None:
-        fact.overwrite(daily_activity(raw))
+        fact.overwrite(daily_activity(raw, to_store=True), clustered=True)
         return
     first, last = days
     start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
-    rebuilt = daily_activity(raw.where(F.col("ingested_at").between(time_literal(start), time_literal(end))))
-    fact.noting(fact.note()).replace_partitions(rebuilt, days_from(first, last))
+    of_days = raw.where(F.col("ingested_at").between(time_literal(start), time_literal(end)))
+    rebuilt = daily_activity(of_days, to_store=True)
+    fact.noting(fact.note()).replace_partitions(rebuilt, days_from(first, last), clustered=True)
 
 
 def refresh_daily_activity(fact: Table, raw: Source, min_downloads: int = MIN_DOWNLOADS) -> None:
     """Make a stored table equal to ``daily_activity``, rebuilding only the days that have got new raw rows."""
     increment = next_increment(fact, raw, "ingested_at", {"min_downloads": min_downloads})
-    rebuilt = daily_activity(increment.day_rows, min_downloads)
+    rebuilt = daily_activity(increment.day_rows, min_downloads, to_store=True)
     if increment.is_whole:
-        increment.target.overwrite(rebuilt)
+        increment.target.overwrite(rebuilt, clustered=True)
     else:
-        increment.target.replace_partitions(rebuilt, increment.days)
+        increment.target.replace_partitions(rebuilt, increment.days, clustered=True)
 
 
 def landed_daily_activity(lines: DataFrame) -> DataFrame:

@@ -18,13 +18,13 @@ from lakestar.operators.compare import compare_by_key
 from lakestar.operators.increments import day_name
 from lakestar.operators.joins import lookup, union_all
 from lakestar.operators.merge import upsert
-from lakestar.operators.ranking import first_per_key
+from lakestar.operators.ranking import first_of_keys
 from lakestar.plans.dimensions import author_dimension
 from lakestar.plans.facts import daily_activity
 from lakestar.plans.staging import MIN_DOWNLOADS, MODEL_ID, keyed, newest_first, stage_models
 from lakestar.plans.tagging import tag_models
 from lakestar.session import run_together
-from lakestar.sizing import broadcast_if_small
+from lakestar.sizing import broadcast_if_small, is_small
 from lakestar.sources.inputs import RAW_COLUMNS
 from lakestar.sources.scratch import spill
 from lakestar.sources.tables import ROW_ADDRESS, Table, located, no_rows
@@ -57,14 +57,13 @@ def retract_files(warehouse: Warehouse, paths: Collection[str], run_time: dateti
     with warehouse.changing_together() as table:
         homes = [ACTIVE, ARCHIVE] if ARCHIVE in warehouse else [ACTIVE]
         history = union_all(located(warehouse[name]).withColumn("_home", F.lit(name)) for name in homes)
-        faulty, remaining = spill(history.where(is_faulty)), history.where(~is_faulty)
+        faulty, remaining = history.where(is_faulty), history.where(~is_faulty)
         if faulty.isEmpty():
             _log.warning("no raw row is left to retract from %s", ", ".join(paths))
             return changes[0].withColumns(stamp)
 
         models = spill(keyed(faulty, [MODEL_ID]).select("model_id").distinct())
-        candidates = lookup(keyed(remaining, [MODEL_ID]), models, "model_id", "_row", "left_semi")
-        successors = spill(first_per_key(candidates, ["model_id"], newest_first()))
+        successors = spill(first_of_keys(keyed(remaining, [MODEL_ID]), models, newest_first()))
         of_models, of_days, _ = run_together(
             warehouse.spark,
             partial(_restate_models, table, models, successors.select(*RAW_COLUMNS), run_time),
@@ -108,7 +107,8 @@ def _restate_models(table: TableByName, models: DataFrame, newest: DataFrame, ru
 
     before, others = _split(staging, models)
     after = spill(stage_models(newest, built_at, _threshold(staging)))
-    staged = others.unionByName(after)
+    # Three writes read these rows, and each would repeat a join that shuffles.
+    staged = (others if is_small(models) else spill(others)).unionByName(after)
     authors = spill(before.unionByName(after).select("author").dropna().distinct())
     *_, of_authors = run_together(
         staging.spark,

@@ -13,7 +13,7 @@ from lakestar.functions.times import day_of, time_literal
 from lakestar.operators.documents import with_fields
 from lakestar.operators.increments import Source, day_name, next_increment
 from lakestar.operators.merge import revise, upsert
-from lakestar.operators.ranking import first_per_key
+from lakestar.operators.ranking import blank_unless_tied, first_per_key
 from lakestar.sizing import is_small
 from lakestar.sources.scratch import spill
 from lakestar.sources.tables import Table
@@ -99,12 +99,17 @@ def with_activity_date(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("ingested_at").isNotNull()).withColumn("activity_date", day_of("ingested_at"))
 
 
-def newest_per_day(raw: DataFrame, key: Field, values: Sequence[Field]) -> DataFrame:
+def newest_per_day(raw: DataFrame, key: Field, values: Sequence[Field], with_text: bool = True) -> DataFrame:
     """For each ``key``, the newest raw row of each ``activity_date`` on which it was loaded.
 
-    Most rows are the only one of their day, so ``values`` are read together with the key.
+    Most rows are the only one of their day, so ``values`` are read together with the key. Unless the rows are wanted
+    ``with_text``, ``raw_data`` is shuffled only where it may have to settle a tie, at the price of a second parse.
     """
-    return first_per_key(keyed(with_activity_date(raw), [key], values), [key.column, "activity_date"], newest_first())
+    records, day_key = keyed(with_activity_date(raw), [key], values), [key.column, "activity_date"]
+    if with_text:
+        return first_per_key(records, day_key, newest_first())
+    narrow = blank_unless_tied(records, [key.column, "ingested_at", "source_file"], "raw_data")
+    return first_per_key(narrow, day_key, newest_first()).drop("raw_data")
 
 
 def _typed_newest_models(raw: DataFrame) -> DataFrame:

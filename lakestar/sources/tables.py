@@ -167,9 +167,9 @@ class Table:
         adopted = {write for write in writes if not write.startswith(_OWN_FOLDER)} if folders - set(writes) else set()
         return [write for write in writes if write in folders or write in adopted]
 
-    def overwrite(self, rows: DataFrame) -> Self:
-        """Replace all rows and the schema."""
-        self._commit(self.version() + 1, rows.schema, self._write(rows))
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> Self:
+        """Replace all rows and the schema. Rows that are ``clustered`` by partition are written without a shuffle."""
+        self._commit(self.version() + 1, rows.schema, self._write(rows, clustered))
         return self
 
     def append(self, rows: DataFrame) -> Self:

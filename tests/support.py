@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -60,6 +61,22 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, job):
+    """Run ``job``, and add up what its stages have written to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds}
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 def run_in_duckdb(sql, data_dir):
     """The column names and rows of a statement over a folder of input tables."""
     with duckdb.connect(config={"threads": 1}) as connection:

@@ -37,6 +37,19 @@ def of_group(amounts, group):
     return [amount for _, other, amount in amounts if other == group]
 
 
+def test_tied_rows_keep_their_tie_breaker_however_full_the_filter_is(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id", "nullif(if(id < 400, id DIV 2, id), 0) AS grp", "string(id) AS text")
+
+    def kept():
+        texts = mapping(ranking.blank_unless_tied(rows, ["grp"], "text"), "id", "text")
+        assert len(texts) == 1000
+        return {row for row, text in texts.items() if text == str(row)}
+
+    assert kept() == set(range(400))
+    monkeypatch.setattr(ranking, "FILTER_WORDS", 2)
+    assert kept() > set(range(400))
+
+
 def test_first_per_key_treats_null_as_a_key(table, amounts):
     expected = {group: n for n, group, _ in sorted(amounts, key=lambda row: (row[2], -row[0]))}
     assert mapping(ranking.first_per_key(table, ["grp"], [F.desc("amount"), F.asc("id")]), "grp", "id") == expected

@@ -38,6 +38,11 @@ def test_fact_rows_need_one_shuffle_which_tasks_reduce_beforehand(raw):
     assert "Join" not in plan_of(rows)
 
 
+def test_daily_fact_gets_its_keys_after_its_last_shuffle(raw):
+    after, before = plan_of(facts.daily_activity(raw, to_store=True)).split("Exchange ", 1)
+    assert "md5(" in after and "md5(" not in before
+
+
 def test_watermark_reaches_the_scan_of_raw(raw):
     assert "PushedFilters: [Or(GreaterThan(ingested_at" in plan_of(facts.tagged_from_raw(raw, jan(9))(jan(5)))
 

@@ -1,11 +1,13 @@
 """Archiving raw history and retracting loaded files."""
 
+import random
 import shutil
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
+from lakestar import sizing
 from lakestar.plans import build, facts
 from lakestar.plans.archive import archive_models
 from lakestar.plans.ingestion import load_new_files
@@ -14,7 +16,7 @@ from lakestar.plans.staging import stage_models
 from lakestar.sources.inputs import TASK_CATEGORIES_SCHEMA
 from lakestar.sources.tables import no_rows
 from lakestar.sources.warehouse import Warehouse
-from tests.support import bag, frame_of, jan, parquet_files, raw_table, record, stopping_before, values
+from tests.support import bag, frame_of, jan, parquet_files, raw_table, record, shuffled_bytes, stopping_before, values
 
 pytestmark = pytest.mark.slow
 
@@ -172,3 +174,39 @@ def test_retraction_keeps_to_the_rules_of_the_build(warehouse):
     retract_files(warehouse, ["bad/"], jan(9))
     assert warehouse["stg_models"].isEmpty() and warehouse["fact_model_daily"].isEmpty()
     assert values(warehouse["dim_authors"], "author_name", "is_active") == bag(("x", False))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """No table passes a size check, as in a large warehouse."""
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_retraction_of_too_many_models_to_broadcast_gives_the_same_tables(copy, assert_retracted, as_if_large):
+    archive_models(copy, jan(3))
+    retract_files(copy, ["bad/"], jan(9))
+    assert_retracted(copy)
+
+
+def long_history():
+    """Five models on forty days. Their cards are made up for the test: a megabyte of noise that does not compress."""
+    noise = random.Random(0)
+    return [record(f"m{n}", jan(day), card=noise.randbytes(2500).hex()) for n in range(5) for day in range(1, 41)]
+
+
+def test_retraction_does_not_shuffle_the_text_of_superseded_records(spark, warehouse, as_if_large):
+    with_loads(warehouse, long_history(), [record("m0", jan(41), 900, "bad/1.json")])
+    assert 0 < shuffled_bytes(spark, lambda: retract_files(warehouse, ["bad/"], jan(42))) < 200_000
+
+
+@pytest.mark.parametrize("store", [facts.backfill_daily_activity, facts.refresh_daily_activity])
+def test_storing_the_daily_fact_does_not_shuffle_the_text_of_untied_records(spark, warehouse, as_if_large, store):
+    tied = [record("tied", jan(1), downloads) for downloads in (1000, 904, 903, 904, 2000)]
+    raw, fact = with_loads(warehouse, long_history(), tied[:2], tied[2:])["raw_models"], "fact_model_daily"
+    assert 0 < shuffled_bytes(spark, lambda: store(warehouse.table(fact), raw)) < 200_000
+    assert values(warehouse[fact]) == values(facts.daily_activity(raw))
+    assert values(warehouse[fact].where("model_id = 'tied'"), "downloads_count") == bag((904,))
